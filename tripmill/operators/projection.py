@@ -1,0 +1,30 @@
+"""Helpers that reshape rows without a shuffle."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that each is evaluated once per row.
+
+    Catalyst pastes a column's expression into every later filter that uses it, which would parse
+    the same text many times over. It does not look through a generator.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))
+
+
+def labelled_values(values: Mapping[str, Column], label: str, value: str) -> Column:
+    """Generator: one row per entry, with its name in column ``label`` and its value in ``value``."""
+    pairs = (F.struct(F.lit(name).alias(label), column.alias(value)) for name, column in values.items())
+    return F.inline(F.array(*pairs))
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more frames, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

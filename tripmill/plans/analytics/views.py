@@ -1,0 +1,31 @@
+"""Named views for SQL users. A view stores no rows; each read computes it from its tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripmill.functions.trips import trip_fare, trip_minutes
+from tripmill.operators.joins import with_child_figures
+from tripmill.plans.analytics.drivers import scorecards
+
+
+def _publish(name: str, definition: DataFrame) -> DataFrame:
+    definition.createOrReplaceTempView(name)
+    return definition.sparkSession.table(name)
+
+
+def create_trip_details(trips: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """Create or replace ``trip_details``: each trip with its fare, duration and cancellation."""
+    derived = trips.withColumns({"fare_amount": trip_fare(), "duration_minutes": trip_minutes()})
+    return _publish("trip_details", derived.join(cancellations, "trip_id", "left"))
+
+
+def create_promo_usage(promo_codes: DataFrame, trips: DataFrame) -> DataFrame:
+    """Create or replace ``promo_usage``: each promo code with the number of trips that used it."""
+    return _publish("promo_usage", with_child_figures(promo_codes, trips, "promo_code_id", {"times_used": F.count("*")}))
+
+
+def create_driver_cancellations(drivers: DataFrame, trips: DataFrame) -> DataFrame:
+    """Create or replace ``driver_cancellations``: each driver's trips and the percentage cancelled."""
+    return _publish("driver_cancellations", scorecards(drivers, trips).drop("completed_trips", "avg_rating"))

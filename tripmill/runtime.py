@@ -1,0 +1,80 @@
+"""Intermediate results on shared storage, and independent Spark actions side by side."""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from typing import TypeVar
+from uuid import uuid4
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+from tripmill.session import runs_in_one_process
+from tripmill.sources.filesystem import locate
+
+T = TypeVar("T")
+
+_job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach, which a cluster names in ``spark.checkpoint.dir``."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not runs_in_one_process(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tripmill-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder."""
+    parent = _job_folder.get() or f"{shared_folder(spark)}/tripmill-{spark.sparkContext.applicationId}"
+    return f"{parent}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Make a new folder for the scratch data of a block, and remove that folder when it ends.
+
+    Jobs that leave their results in stored tables use this so that repeated runs and long streams
+    don't fill the shared folder. A frame staged inside the block must not be used after it.
+    """
+    folder = scratch_path(spark, "job")
+    filesystem, path = locate(spark, folder)
+    filesystem.mkdirs(path)
+    token = _job_folder.set(folder)
+    try:
+        yield
+    finally:
+        _job_folder.reset(token)
+        filesystem.delete(path, True)
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder and read them back.
+
+    The result outlives any executor and has no lineage. Spark also learns its true size, so a join
+    broadcasts it only if it is small, and otherwise stays free to split a hot key, which it cannot
+    do when one side comes straight out of an aggregation.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "stage")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run a few independent actions at once, so that small ones don't leave the cluster idle.
+
+    Results come in the order given. All actions finish before the first failure is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]

@@ -1,0 +1,21 @@
+"""A folder of table exports, one ``<table>.parquet`` file or folder per table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripmill.schema import TableSpec
+
+
+def export_path(folder: str, spec: TableSpec) -> str:
+    return f"{folder}/{spec.name}.parquet"
+
+
+def read_export(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+    """Scan one table under its declared schema, which saves the job that would infer it."""
+    return spark.read.schema(spec.ddl).parquet(export_path(folder, spec))
+
+
+def read_exports(spark: SparkSession, folder: str, *specs: TableSpec) -> dict[TableSpec, DataFrame]:
+    """Scan several tables, in the order given."""
+    return {spec: read_export(spark, folder, spec) for spec in specs}
