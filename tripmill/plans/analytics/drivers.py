@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import percentage, rounded_mean
@@ -17,6 +17,10 @@ def named(drivers: DataFrame) -> DataFrame:
     return drivers.select("driver_id", F.col("name").alias("driver_name"))
 
 
+def cancellation_rate() -> Column:
+    return percentage(F.col("cancelled_trips"), F.col("total_trips"))
+
+
 def scorecards(drivers: DataFrame, trips: DataFrame) -> DataFrame:
     """Trips, cancellations and mean rating per driver. Without trips, counts are 0 and ratios null."""
     counts = {
@@ -25,9 +29,8 @@ def scorecards(drivers: DataFrame, trips: DataFrame) -> DataFrame:
         "cancelled_trips": F.count_if(is_cancelled()),
     }
     rating = {"avg_rating": rounded_mean("driver_rating", precision=3)}
-    rate = percentage(F.col("cancelled_trips"), F.col("total_trips"))
     return with_child_figures(named(drivers), trips, "driver_id", counts, rating).select(
-        "driver_id", "driver_name", *counts, rate.alias("cancellation_rate"), "avg_rating"
+        "driver_id", "driver_name", *counts, cancellation_rate().alias("cancellation_rate"), "avg_rating"
     )
 
 

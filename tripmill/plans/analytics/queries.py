@@ -1,4 +1,4 @@
-"""The standard reports and models on the operational tables, run on a folder of Parquet exports."""
+"""The standard reports and models on the operational tables, run on a dataset folder."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ from tripmill.plans.operational.tables import (
     VEHICLE_ASSIGNMENTS,
 )
 from tripmill.schema import TableSpec
-from tripmill.sources.exports import read_export
+from tripmill.sources.dataset import read_table
 
 # Models learn from the trips requested before this moment and are applied to the others.
 TRAINING_ENDS = datetime(2026, 1, 1)
@@ -34,7 +34,7 @@ RECENT_WINDOWS = {f"last_{days}_days": timedelta(days=days) for days in (1, 7, 3
 
 
 def _read(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
-    return [read_export(spark, data_dir, spec) for spec in specs]
+    return [read_table(spark, data_dir, spec) for spec in specs]
 
 
 def driver_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,17 +126,17 @@ def promo_usage_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_time_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's time fields, display labels and duration."""
-    return trips.time_labels(read_export(spark, data_dir, TRIPS))
+    return trips.time_labels(read_table(spark, data_dir, TRIPS))
 
 
 def trip_time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and their mean duration by day, week, month, hour and weekday."""
-    return trips.time_buckets(read_export(spark, data_dir, TRIPS))
+    return trips.time_buckets(read_table(spark, data_dir, TRIPS))
 
 
 def recent_trip_activity(spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
     """Trips, cancellations and fares of the last day, week, month and quarter."""
-    return trips.recent_activity(read_export(spark, data_dir, TRIPS), as_of, RECENT_WINDOWS)
+    return trips.recent_activity(read_table(spark, data_dir, TRIPS), as_of, RECENT_WINDOWS)
 
 
 def route_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +157,7 @@ def vehicles_not_in_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of active passengers and drivers, per month and overall."""
-    return trips.active_people(read_export(spark, data_dir, TRIPS))
+    return trips.active_people(read_table(spark, data_dir, TRIPS))
 
 
 def passenger_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,12 +167,12 @@ def passenger_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passenger_duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passenger accounts grouped into people by shared emails and phones."""
-    return passengers.duplicate_accounts(read_export(spark, data_dir, PASSENGERS))
+    return passengers.duplicate_accounts(read_table(spark, data_dir, PASSENGERS))
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str, training_ends: datetime = TRAINING_ENDS) -> DataFrame:
     """Predicted and actual minutes of the later trips, by a model of the earlier ones."""
-    timed = models.timed_trips(read_export(spark, data_dir, TRIPS))
+    timed = models.timed_trips(read_table(spark, data_dir, TRIPS))
     is_past = F.col("requested_at") < moment(training_ends)
     predicted = models.DurationModel.fit(timed.where(is_past)).predict(timed.where(~is_past))
     return predicted.select("trip_id", trip_minutes().alias("actual_minutes"), "predicted_minutes")
@@ -180,7 +180,7 @@ def trip_duration_model(spark: SparkSession, data_dir: str, training_ends: datet
 
 def cancellation_risk_model(spark: SparkSession, data_dir: str, training_ends: datetime = TRAINING_ENDS) -> DataFrame:
     """Cancellation risk and outcome of the later trips, by a model of the earlier ones."""
-    requests = read_export(spark, data_dir, TRIPS)
+    requests = read_table(spark, data_dir, TRIPS)
     is_past = F.col("requested_at") < moment(training_ends)
     scored = models.CancellationModel.fit(requests.where(is_past)).predict(requests.where(~is_past))
     return scored.select("trip_id", is_cancelled().alias("was_cancelled"), "risk")

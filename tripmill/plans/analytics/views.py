@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.trips import trip_fare, trip_minutes
+from tripmill.functions.trips import is_cancelled, trip_fare, trip_minutes
 from tripmill.operators.joins import with_child_figures
-from tripmill.plans.analytics.drivers import scorecards
+from tripmill.plans.analytics.drivers import cancellation_rate, named
 
 
 def _publish(name: str, definition: DataFrame) -> DataFrame:
@@ -28,4 +28,6 @@ def create_promo_usage(promo_codes: DataFrame, trips: DataFrame) -> DataFrame:
 
 def create_driver_cancellations(drivers: DataFrame, trips: DataFrame) -> DataFrame:
     """Create or replace ``driver_cancellations``: each driver's trips and the percentage cancelled."""
-    return _publish("driver_cancellations", scorecards(drivers, trips).drop("completed_trips", "avg_rating"))
+    counts = {"total_trips": F.count("*"), "cancelled_trips": F.count_if(is_cancelled())}
+    summary = with_child_figures(named(drivers), trips, "driver_id", counts)
+    return _publish("driver_cancellations", summary.withColumn("cancellation_rate", cancellation_rate()))

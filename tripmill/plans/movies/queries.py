@@ -1,4 +1,4 @@
-"""The standard movie loads and reports, run on the response log in a folder of Parquet exports.
+"""The standard movie loads and reports, run on the response log in a dataset folder.
 
 Each load writes to the shared scratch folder and returns what it stored.
 """
@@ -19,11 +19,11 @@ from tripmill.plans.movies.parsing import movie_genres, movies_in_log
 from tripmill.plans.movies.tables import DIM_GENRE, DIM_MOVIE, MANIFEST, MOVIE_RESPONSES, NAME_DIMENSIONS, PAYLOADS, SEARCH_HITS
 from tripmill.plans.movies.warehouse import MovieWarehouse, members_of, release_calendar
 from tripmill.runtime import scratch_path, stage
-from tripmill.sources.exports import read_export
+from tripmill.sources.dataset import read_table
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_export(spark, data_dir, MOVIE_RESPONSES)
+    return read_table(spark, data_dir, MOVIE_RESPONSES)
 
 
 def _movies(spark: SparkSession, data_dir: str, *columns: str, as_of: datetime = REPORTING_TIME) -> DataFrame:

@@ -1,6 +1,6 @@
-"""The standard checks and changes of the operational tables, run on a folder of Parquet exports.
+"""The standard checks and changes of the operational tables, run on a dataset folder.
 
-Queries that store or change a table work in the shared scratch folder and leave the exports alone.
+Queries that store or change a table work in the shared scratch folder and leave the dataset alone.
 """
 
 from __future__ import annotations
@@ -27,63 +27,63 @@ from tripmill.plans.operational.tables import (
     VEHICLE_ASSIGNMENTS,
 )
 from tripmill.runtime import scratch_path
-from tripmill.sources.exports import read_export, read_exports
+from tripmill.sources.dataset import read_table, read_tables
 
 
 def operational_checked_load(spark: SparkSession, data_dir: str, database: str = "ride_operations_trial") -> DataFrame:
     """Load all operational tables under their constraints and report where each table's rows went."""
-    return checked_load(read_exports(spark, data_dir, *OPERATIONAL_TABLES), scratch_path(spark, "operational"), database)
+    return checked_load(read_tables(spark, data_dir, *OPERATIONAL_TABLES), scratch_path(spark, "operational"), database)
 
 
 def operational_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that break a rule or a length, with each rule that they break."""
-    return audits.broken_rules(read_exports(spark, data_dir, *OPERATIONAL_TABLES))
+    return audits.broken_rules(read_tables(spark, data_dir, *OPERATIONAL_TABLES))
 
 
 def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that share a value which should be unique."""
-    return audits.shared_unique_values(read_exports(spark, data_dir, *OPERATIONAL_TABLES))
+    return audits.shared_unique_values(read_tables(spark, data_dir, *OPERATIONAL_TABLES))
 
 
 def current_record_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drivers with several current licences and the vehicles with several open assignments."""
-    return audits.competing_current_rows(read_exports(spark, data_dir, DRIVER_LICENSES, VEHICLE_ASSIGNMENTS))
+    return audits.competing_current_rows(read_tables(spark, data_dir, DRIVER_LICENSES, VEHICLE_ASSIGNMENTS))
 
 
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The foreign keys that point to no row."""
-    return audits.missing_parents(read_exports(spark, data_dir, *OPERATIONAL_TABLES))
+    return audits.missing_parents(read_tables(spark, data_dir, *OPERATIONAL_TABLES))
 
 
 def name_phone_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The driver names with several phone numbers, which show that a name cannot serve as a key."""
-    return audits.names_with_several_phones(read_export(spark, data_dir, DRIVERS))
+    return audits.names_with_several_phones(read_table(spark, data_dir, DRIVERS))
 
 
 def promo_discount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's discount against what its promo code grants."""
-    return audits.discounts_against_promos(*read_exports(spark, data_dir, TRIPS, PROMO_CODES).values())
+    return audits.discounts_against_promos(*read_tables(spark, data_dir, TRIPS, PROMO_CODES).values())
 
 
 def trip_assignment_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each trip was driven in a vehicle that its driver held at the time."""
-    return audits.trips_against_assignments(*read_exports(spark, data_dir, TRIPS, VEHICLE_ASSIGNMENTS).values())
+    return audits.trips_against_assignments(*read_tables(spark, data_dir, TRIPS, VEHICLE_ASSIGNMENTS).values())
 
 
 def trip_license_lookup(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The current licence behind each trip, or whether there is none or more than one."""
-    return audits.trips_with_license(*read_exports(spark, data_dir, TRIPS, DRIVER_LICENSES).values(), strict=strict)
+    return audits.trips_with_license(*read_tables(spark, data_dir, TRIPS, DRIVER_LICENSES).values(), strict=strict)
 
 
 def driver_onboarding_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each driver with all their trips or not at all, and show per driver what was stored."""
-    drivers, trips = read_exports(spark, data_dir, DRIVERS, TRIPS).values()
+    drivers, trips = read_tables(spark, data_dir, DRIVERS, TRIPS).values()
     return upkeep.onboard_drivers(drivers, trips, scratch_path(spark, "onboarding"))
 
 
 def drivers_update_by_subquery(spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
     """A copy of the drivers in which those whose current licence has expired are suspended."""
-    drivers, licenses = read_exports(spark, data_dir, DRIVERS, DRIVER_LICENSES).values()
+    drivers, licenses = read_tables(spark, data_dir, DRIVERS, DRIVER_LICENSES).values()
     copy = snapshot(drivers, DRIVERS)
     upkeep.suspend_unlicensed(copy, licenses, as_of.date())
     compared = copy.read().join(drivers.select("driver_id", F.col("status").alias("old_status")), "driver_id")
@@ -92,7 +92,7 @@ def drivers_update_by_subquery(spark: SparkSession, data_dir: str, as_of: dateti
 
 def drivers_delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the inactive drivers who have no trips, with their licences and assignments; list the effects."""
-    database = read_exports(spark, data_dir, DRIVERS, TRIPS, DRIVER_LICENSES, VEHICLE_ASSIGNMENTS)
+    database = read_tables(spark, data_dir, DRIVERS, TRIPS, DRIVER_LICENSES, VEHICLE_ASSIGNMENTS)
     deletion = plan_delete(database, DRIVERS, F.col("status") == "inactive")
     deletion.store(scratch_path(spark, "operational"))
     return deletion.effects.withColumnsRenamed({"parent_id": "driver_id", "blocking_rows": "blocking_trips"})
@@ -100,7 +100,7 @@ def drivers_delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_method_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the retired payment methods; show each trip's method afterwards and whether it was cleared."""
-    deletion = plan_delete(read_exports(spark, data_dir, PAYMENT_METHODS, TRIPS), PAYMENT_METHODS, ~F.col("is_active"))
+    deletion = plan_delete(read_tables(spark, data_dir, PAYMENT_METHODS, TRIPS), PAYMENT_METHODS, ~F.col("is_active"))
     trips = deletion.store(scratch_path(spark, "operational"))[TRIPS]
     cleared = deletion.effects.where(F.col("table_name") == TRIPS.name).select(F.col("row_id").alias("trip_id"), "action")
     was_cleared = F.col("action").isNotNull().alias("was_cleared")
@@ -109,7 +109,7 @@ def payment_method_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_clustered_lookup(spark: SparkSession, data_dir: str, driver_id: int = 3) -> DataFrame:
     """Lay the trips out for lookups, then find a driver's trips, cancelled trips and the driver's completed ones."""
-    trips = ClusteredTrips.write(read_export(spark, data_dir, TRIPS), scratch_path(spark, "lookups"))
+    trips = ClusteredTrips.write(read_table(spark, data_dir, TRIPS), scratch_path(spark, "lookups"))
     lookups = {
         "driver": trips.find(driver_id=driver_id),
         "status": trips.find(status="cancelled"),

@@ -1,6 +1,6 @@
-"""The standard queries on the flat rides and their feed, run on a folder of Parquet exports.
+"""The standard queries on the flat rides and their feed, run on a dataset folder.
 
-Queries that store or change a table work in the shared scratch folder and leave the exports alone.
+Queries that store or change a table work in the shared scratch folder and leave the dataset alone.
 """
 
 from __future__ import annotations
@@ -22,18 +22,18 @@ from tripmill.plans.rides.tables import MERGED_RIDES, RIDE_FILE_LINES, RIDES
 from tripmill.runtime import scratch_path, stage
 from tripmill.schema import Check, Field
 from tripmill.sources.database import Database, private_database
-from tripmill.sources.exports import read_export
+from tripmill.sources.dataset import read_table
 
 # The proposed list of allowed payment methods.
 PAYMENT_RULE = Check("payment_method", "payment_method IN ('cash', 'esewa', 'khalti', 'card', 'wallet')")
 
 
 def _rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_export(spark, data_dir, RIDES)
+    return read_table(spark, data_dir, RIDES)
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_export(spark, data_dir, RIDE_FILE_LINES)
+    return read_table(spark, data_dir, RIDE_FILE_LINES)
 
 
 def revenue_by_city(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The standard loads and summaries of the ride warehouse, run on a folder of Parquet exports.
+"""The standard loads and summaries of the ride warehouse, run on a dataset folder.
 
 Each load fills a new warehouse in the shared scratch folder and returns what it stored.
 """
@@ -21,7 +21,7 @@ from tripmill.plans.warehouse.dimensions import DRIVER, LOCATION, PAYMENT_METHOD
 from tripmill.plans.warehouse.store import RideWarehouse
 from tripmill.plans.warehouse.tables import FACT_TRIPS, REJECTED_TRIPS, SOURCE_TABLES
 from tripmill.runtime import scratch_path, side_by_side
-from tripmill.sources.exports import read_export, read_exports
+from tripmill.sources.dataset import read_table, read_tables
 
 
 def _new_warehouse(spark: SparkSession) -> RideWarehouse:
@@ -30,7 +30,7 @@ def _new_warehouse(spark: SparkSession) -> RideWarehouse:
 
 def _loaded_dimension(spark: SparkSession, data_dir: str, dimension: Dimension, as_of: datetime) -> DataFrame:
     warehouse = _new_warehouse(spark)
-    warehouse.load_dimension(dimension, read_export(spark, data_dir, dimension.source), as_of, run=1)
+    warehouse.load_dimension(dimension, read_table(spark, data_dir, dimension.source), as_of, run=1)
     if dimension.placeholder:
         warehouse.add_placeholder(dimension, run=1)
     key, natural_key, *attributes = dimension.spec.columns
@@ -40,7 +40,7 @@ def _loaded_dimension(spark: SparkSession, data_dir: str, dimension: Dimension,
 def ride_warehouse_refresh(spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
     """Load the whole star schema; return the facts with the ids that their surrogate keys lead to."""
     warehouse = _new_warehouse(spark)
-    warehouse.refresh(read_exports(spark, data_dir, *SOURCE_TABLES), as_of)
+    warehouse.refresh(read_tables(spark, data_dir, *SOURCE_TABLES), as_of)
     return facts.with_source_ids(warehouse.read(FACT_TRIPS), warehouse.dimensions()).select(
         "source_trip_id",
         "trip_key",
@@ -62,14 +62,14 @@ def ride_warehouse_refresh(spark: SparkSession, data_dir: str, as_of: datetime =
 
 def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the trips that a load skips, each with the first lookup that fails."""
-    source = read_exports(spark, data_dir, *SOURCE_TABLES)
+    source = read_tables(spark, data_dir, *SOURCE_TABLES)
     rejected = facts.rejects(facts.resolve_trips(source[TRIPS], preview_dimensions(source)))
     return _new_warehouse(spark).table(REJECTED_TRIPS).append(rejected)
 
 
 def star_measure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures of the loadable trips per quarter, pickup city and payment method."""
-    source = read_exports(spark, data_dir, *SOURCE_TABLES)
+    source = read_tables(spark, data_dir, *SOURCE_TABLES)
     dimensions = preview_dimensions(source)
     return reports.quarterly_summary(facts.sound_facts(facts.resolve_trips(source[TRIPS], dimensions)), dimensions)
 
@@ -86,7 +86,7 @@ def dim_location_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_payment_promo_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the payment and promo dimensions with their placeholders, and count each member's trips."""
-    trips = read_export(spark, data_dir, TRIPS)
+    trips = read_table(spark, data_dir, TRIPS)
 
     def usage(name: str, dimension: Dimension, kind_column: str) -> DataFrame:
         natural_key, (label_column, _) = dimension.source.key, dimension.placeholder
@@ -105,11 +105,11 @@ def dim_payment_promo_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_date_daily_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar dimension with the trips of each day, quiet days included."""
-    trips = read_export(spark, data_dir, TRIPS)
+    trips = read_table(spark, data_dir, TRIPS)
     return reports.with_trip_counts(calendar_days(spark, *RIDE_CALENDAR), "date_key", trips, date_key(F.col("requested_at")))
 
 
 def dim_time_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarter-hour dimension with the requests that fall in each quarter hour of the day."""
-    trips = read_export(spark, data_dir, TRIPS)
+    trips = read_table(spark, data_dir, TRIPS)
     return reports.with_trip_counts(quarter_hours(spark), "time_key", trips, time_key(F.col("requested_at")))

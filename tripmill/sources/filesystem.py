@@ -32,6 +32,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    filesystem, hadoop_path = locate(spark, path)
+    return filesystem.exists(hadoop_path)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     filesystem, hadoop_path = locate(spark, path)
     return filesystem.exists(hadoop_path) and filesystem.getFileStatus(hadoop_path).isFile()
