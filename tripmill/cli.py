@@ -7,33 +7,42 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmill.operators.gates import insert_all_or_nothing
+from tripmill.operators.rulebook import Rulebook
 from tripmill.plans.adhoc import run_sql
 from tripmill.plans.analytics import queries as analytics_queries
 from tripmill.plans.movies import queries as movie_queries
+from tripmill.plans.movies import reports as movie_reports
 from tripmill.plans.movies.landing import MovieLanding
 from tripmill.plans.movies.tables import MOVIE_RESPONSES
 from tripmill.plans.movies.warehouse import MovieWarehouse
 from tripmill.plans.operational import queries as operational_queries
-from tripmill.plans.operational.extract import extract_tables
+from tripmill.plans.operational.extract import extract_tables, with_cancelling_side
 from tripmill.plans.operational.load import checked_load
 from tripmill.plans.operational.lookup import ClusteredTrips
-from tripmill.plans.operational.tables import OPERATIONAL_TABLES, TRIPS
+from tripmill.plans.operational.tables import OPERATIONAL_TABLES, TRIP_CANCELLATIONS, TRIPS
 from tripmill.plans.rides import queries as ride_queries
+from tripmill.plans.rides.feed import merge_ratings
 from tripmill.plans.rides.ingest import DailyIngest, reload_rides
 from tripmill.plans.rides.normalize import NormalizedRides
 from tripmill.plans.rides.summary import publish_report, report_text
-from tripmill.plans.rides.tables import RIDE_FILE_LINES, RIDES
+from tripmill.plans.rides.tables import RIDE_FILE_LINES, RIDES, SOURCED_RIDES
 from tripmill.plans.warehouse import queries as warehouse_queries
+from tripmill.plans.warehouse.calendars import RIDE_CALENDAR
+from tripmill.plans.warehouse.reports import quarterly_summary
 from tripmill.plans.warehouse.store import RideWarehouse
-from tripmill.plans.warehouse.tables import SOURCE_TABLES
-from tripmill.runtime import scratch_scope
+from tripmill.plans.warehouse.tables import FACT_TRIPS, SOURCE_TABLES
+from tripmill.schema import Check
+from tripmill.scratch import scratch_scope
 from tripmill.session import build_session
 from tripmill.sources.database import SETTINGS_PREFIX, Database
-from tripmill.sources.dataset import read_table, read_tables
+from tripmill.sources.dataset import has_table, read_database, read_for_parsing, read_table
 from tripmill.sources.drop_folder import DropFolder
+from tripmill.sources.table import Table
 from tripmill.streaming import queries as stream_queries
 from tripmill.streaming.demand import start_demand_stream
 from tripmill.streaming.facts import start_fact_stream
@@ -42,7 +51,43 @@ from tripmill.streaming.runner import read_stream
 
 logger = logging.getLogger(__name__)
 
-Command = Callable[[SparkSession, Namespace], None]
+Job = Callable[[SparkSession, Namespace], None]
+Argument = tuple[str, dict[str, Any]]
+
+_COMMANDS: dict[str, tuple[Job, Sequence[Argument]]] = {}
+
+
+def _argument(name: str, help: str, **options: Any) -> Argument:
+    return name, {"help": help, **options}
+
+
+def _command(name: str, *arguments: Argument) -> Callable[[Job], Job]:
+    """Offer a job as a command. Its docstring becomes the help text."""
+
+    def register(job: Job) -> Job:
+        _COMMANDS[name] = job, arguments
+        return job
+
+    return register
+
+
+_DATASET = _argument("dataset", "folder of Parquet exports or stored tables")
+_TARGET = _argument("target", "folder under which the job keeps its tables")
+_DROP_FOLDER = _argument("drop_folder", "folder in which the daily CSV files arrive")
+_RAW_FOLDER = _argument("raw_folder", "folder of the landed JSON")
+_STRICT = _argument("--strict", "write nothing if any row is refused", action="store_true")
+_AS_OF = _argument("--as-of", "the time to treat as now", type=datetime.fromisoformat)
+_LAST_YEAR = _argument("--last-year", "end of the calendar (%(default)s)", type=int, default=RIDE_CALENDAR[1].year)
+_RESULT = (
+    _argument("--output", "write the whole result to this new Parquet folder"),
+    _argument("--show", "rows to print without --output (%(default)s)", type=int, default=20, metavar="ROWS"),
+)
+_STREAM = (
+    _argument("stream_folder", "folder in which Parquet files keep arriving"),
+    _TARGET,
+    _argument("--interval", 'keep running with this trigger, such as "1 minute"'),
+    _argument("--files-per-batch", "take at most this many files at a time", type=int),
+)
 
 
 def standard_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -62,6 +107,11 @@ def _database(spark: SparkSession, name: str) -> Database:
     raise ValueError(f"set {SETTINGS_PREFIX}.{name}.url")
 
 
+def _warehouse(spark: SparkSession, args: Namespace) -> RideWarehouse:
+    first_day, last_day = RIDE_CALENDAR
+    return RideWarehouse(spark, args.target, calendar=(first_day, last_day.replace(year=args.last_year)))
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -69,89 +119,193 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
         result.show(args.show, truncate=False)
 
 
+@_command("reload-rides", _DROP_FOLDER, _TARGET, _STRICT)
 def _reload_rides(spark: SparkSession, args: Namespace) -> None:
     """Replace the rides table with the content of all daily CSV files."""
     reload_rides(DropFolder(spark, args.drop_folder), args.target, args.strict)
 
 
+@_command("ingest-rides", _DROP_FOLDER, _TARGET, _argument("--retry", "a rejected file to try again", metavar="NAME"))
 def _ingest_rides(spark: SparkSession, args: Namespace) -> None:
     """Append the daily CSV files that are not in the ledger yet."""
-    DailyIngest.under(spark, args.target).run(DropFolder(spark, args.drop_folder))
+    ingest = DailyIngest.under(spark, args.target)
+    if args.retry and not ingest.forget_rejected(args.retry):
+        logger.warning("%s is not a rejected file", args.retry)
+    ingest.run(DropFolder(spark, args.drop_folder))
+
+
+@_command("merge-ratings", _DATASET, _TARGET)
+def _merge_ratings(spark: SparkSession, args: Namespace) -> None:
+    """Merge the new rides and late ratings of a table of feed lines into the rides table."""
+    lines = read_for_parsing(spark, args.dataset, RIDE_FILE_LINES)
+    merge_ratings(Table.under(spark, args.target, SOURCED_RIDES), lines)
 
 
+@_command("adopt-ride-rule", _TARGET, _argument("name", "the rule's name"), _argument("condition", "its SQL condition"))
+def _adopt_ride_rule(spark: SparkSession, args: Namespace) -> None:
+    """Make later loads of the rides table obey a new rule, unless stored rides break it."""
+    rulebook, rule = Rulebook(Table.under(spark, args.target, SOURCED_RIDES)), Check(args.name, args.condition)
+    if not rulebook.adopt(rule):
+        raise ValueError(f"{rulebook.blockers(rule).count()} stored rides break the rule")
+
+
+@_command("normalize-rides", _DATASET, _TARGET)
 def _normalize_rides(spark: SparkSession, args: Namespace) -> None:
     """Migrate the flat rides to entity tables and trips."""
     NormalizedRides(spark, args.target).migrate(read_table(spark, args.dataset, RIDES))
 
 
+@_command("report-rides", _DATASET, _TARGET, *_RESULT)
 def _report_rides(spark: SparkSession, args: Namespace) -> None:
-    """Store and print the three-section ride report."""
-    rows = publish_report(read_table(spark, args.dataset, RIDES), args.target)
-    for (line,) in report_text(rows).toLocalIterator():
-        print(line)
+    """Store the three-section ride report as text."""
+    _deliver(report_text(publish_report(read_table(spark, args.dataset, RIDES), args.target)), args)
 
 
+@_command("export-rides", _DATASET, _argument("--append", "keep the table's present rows", action="store_true"))
 def _export_rides(spark: SparkSession, args: Namespace) -> None:
     """Bulk load the rides into the target database."""
     _database(spark, "target").load(read_table(spark, args.dataset, RIDES), RIDES, args.append)
 
 
+@_command("load-operational", _DATASET, _TARGET, _STRICT, _argument("--catalog", "catalog database to declare them in"))
 def _load_operational(spark: SparkSession, args: Namespace) -> None:
     """Load the operational tables under all their constraints."""
-    checked_load(read_tables(spark, args.dataset, *OPERATIONAL_TABLES), args.target, args.catalog, args.strict).show()
+    checked_load(spark, read_database(spark, args.dataset, OPERATIONAL_TABLES), args.target, args.catalog, args.strict)
+
+
+@_command("insert-operational", _DATASET, _TARGET)
+def _insert_operational(spark: SparkSession, args: Namespace) -> None:
+    """Append whichever operational tables the dataset has, all of them or none."""
+    tables = [Table.under(spark, args.target, spec) for spec in OPERATIONAL_TABLES]
+    offered = [table for table in tables if has_table(spark, args.dataset, table.spec)]
+    batch = {table: read_table(spark, args.dataset, table.spec) for table in offered}
+    insert_all_or_nothing(batch, parents=[table for table in tables if not table.spec.optional or table.exists()])
 
 
+@_command("cluster-trips", _DATASET, _TARGET)
 def _cluster_trips(spark: SparkSession, args: Namespace) -> None:
     """Store the trips laid out for lookups by driver and status."""
     ClusteredTrips.write(read_table(spark, args.dataset, TRIPS), args.target)
 
 
+@_command(
+    "find-trips",
+    _TARGET,
+    _argument("--driver", "only this driver's trips", type=int, metavar="ID"),
+    _argument("--status", "only trips with this status"),
+    *_RESULT,
+)
+def _find_trips(spark: SparkSession, args: Namespace) -> None:
+    """Look trips up in the copy that cluster-trips made."""
+    _deliver(ClusteredTrips.open(spark, args.target).find(args.driver, args.status), args)
+
+
+@_command(
+    "refresh-warehouse",
+    _TARGET,
+    _argument("--dataset", "read this folder instead of the source database"),
+    _argument("--incremental", "take only trips after the high-water mark", action="store_true"),
+    _argument("--lookback-days", "start this long before the mark", type=int, default=0),
+    _AS_OF,
+    _LAST_YEAR,
+)
 def _refresh_warehouse(spark: SparkSession, args: Namespace) -> None:
-    """Load the ride star schema from a dataset or from the source database."""
-    warehouse = RideWarehouse(spark, args.target)
-    after = warehouse.extract_start(timedelta(days=args.lookback_days)) if args.incremental else None
+    """Load the ride star schema from the source database or from a dataset."""
+    warehouse = _warehouse(spark, args)
+    after = warehouse.progress().extract_start(timedelta(days=args.lookback_days)) if args.incremental else None
     if args.dataset:
-        source = read_tables(spark, args.dataset, *SOURCE_TABLES)
+        source = read_database(spark, args.dataset, SOURCE_TABLES)
+        source[TRIPS] = with_cancelling_side(source[TRIPS], read_table(spark, args.dataset, TRIP_CANCELLATIONS))
     else:
         source = extract_tables(_database(spark, "source"), SOURCE_TABLES, after)
-    warehouse.refresh(source, args.as_of, after)
+    warehouse.refresh(source, args.as_of or datetime.now(), after)
 
 
+@_command("report-warehouse", _TARGET, _argument("report", "which report", choices=("quarters", "rejects")), *_RESULT)
+def _report_warehouse(spark: SparkSession, args: Namespace) -> None:
+    """Show the stored facts by quarter, city and payment method, or the trips still skipped."""
+    warehouse = RideWarehouse(spark, args.target)
+    if args.report == "quarters":
+        _deliver(quarterly_summary(warehouse.read(FACT_TRIPS), warehouse.dimensions()), args)
+    else:
+        _deliver(warehouse.open_rejects(), args)
+
+
+@_command("land-movies", _DATASET, _RAW_FOLDER)
 def _land_movies(spark: SparkSession, args: Namespace) -> None:
     """Land the movies and search results of the response log as raw JSON."""
-    landing, responses = MovieLanding(spark, args.raw_folder), read_table(spark, args.dataset, MOVIE_RESPONSES)
+    landing, responses = MovieLanding(spark, args.raw_folder), read_for_parsing(spark, args.dataset, MOVIE_RESPONSES)
     landing.land_titles(responses)
     landing.land_searches(responses)
 
 
+@_command("refresh-movies", _RAW_FOLDER, _TARGET, _AS_OF)
 def _refresh_movies(spark: SparkSession, args: Namespace) -> None:
     """Load the movie star schema from the raw JSON."""
-    MovieWarehouse(spark, args.target).refresh(MovieLanding(spark, args.raw_folder), args.as_of.date())
+    today = (args.as_of or datetime.now()).date()
+    MovieWarehouse(spark, args.target).refresh(MovieLanding(spark, args.raw_folder), today)
+
+
+@_command(
+    "report-movies", _TARGET, _argument("report", "which report", choices=("genres", "decades", "directors")), *_RESULT
+)
+def _report_movies(spark: SparkSession, args: Namespace) -> None:
+    """Show the best stored movie per genre, ratings per decade, or takings per director."""
+    warehouse = MovieWarehouse(spark, args.target)
+    if args.report == "genres":
+        _deliver(movie_reports.genre_winners(warehouse.movies().join(warehouse.genres(), "movie_key")), args)
+    elif args.report == "decades":
+        _deliver(movie_reports.decade_ratings(warehouse.movies()), args)
+    else:
+        _deliver(movie_reports.director_takings(warehouse.movies()), args)
 
 
+@_command("stream-rides", *_STREAM)
 def _stream_rides(spark: SparkSession, args: Namespace) -> None:
-    """Stream feed lines into the rides table."""
+    """Stream feed lines into a table that holds each ride once."""
     lines = read_stream(spark, args.stream_folder, RIDE_FILE_LINES, args.files_per_batch)
     RideStream(spark, args.target).start(lines, args.interval).awaitTermination()
 
 
+@_command("stream-facts", *_STREAM, _LAST_YEAR)
 def _stream_facts(spark: SparkSession, args: Namespace) -> None:
     """Stream trips into the fact table of a loaded warehouse."""
     trips = read_stream(spark, args.stream_folder, TRIPS, args.files_per_batch)
-    start_fact_stream(trips, RideWarehouse(spark, args.target), args.interval).awaitTermination()
+    start_fact_stream(trips, _warehouse(spark, args), args.interval).awaitTermination()
 
 
+@_command("stream-demand", *_STREAM)
 def _stream_demand(spark: SparkSession, args: Namespace) -> None:
     """Stream trips into the daily demand table."""
     trips = read_stream(spark, args.stream_folder, TRIPS, args.files_per_batch)
     start_demand_stream(trips, args.target, args.interval).awaitTermination()
 
 
+@_command("compact", _argument("store", "what the target holds", choices=("warehouse", "ride-stream")), _TARGET)
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold the many small loads of a stopped stream, or of many runs, into one per table."""
+    store = RideWarehouse if args.store == "warehouse" else RideStream
+    store(spark, args.target).compact()
+
+
+@_command(
+    "query",
+    _argument("name", "one of: %(choices)s", choices=sorted(standard_queries()), metavar="name"),
+    _DATASET,
+    *_RESULT,
+)
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a standard query."""
     _deliver(standard_queries()[args.name](spark, args.dataset), args)
 
 
+@_command(
+    "sql",
+    _argument("statement", "a Spark SQL query"),
+    _DATASET,
+    _argument("--param", "bind :NAME to a value", action="append", default=[], metavar="NAME=VALUE"),
+    *_RESULT,
+)
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a Spark SQL statement over the tables of a dataset."""
     parameters = dict(parameter.split("=", 1) for parameter in args.param)
@@ -162,47 +316,11 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tripmill", description=__doc__)
     parser.add_argument("--log-file", help="also append the log to this local file")
     commands = parser.add_subparsers(required=True, metavar="command")
-
-    def add(command: Command, *positionals: str) -> ArgumentParser:
-        name = command.__name__.strip("_").replace("_", "-")
-        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        subparser.set_defaults(command=command)
-        for positional in positionals:
-            subparser.add_argument(positional)
-        return subparser
-
-    reload = add(_reload_rides, "drop_folder", "target")
-    add(_ingest_rides, "drop_folder", "target")
-    add(_normalize_rides, "dataset", "target")
-    add(_report_rides, "dataset", "target")
-    add(_export_rides, "dataset").add_argument("--append", action="store_true", help="keep the table's present rows")
-    load = add(_load_operational, "dataset", "target")
-    load.add_argument("--catalog", metavar="DATABASE", help="also declare the tables in this catalog database")
-    for subparser in (reload, load):
-        subparser.add_argument("--strict", action="store_true", help="write nothing if any row is refused")
-    add(_cluster_trips, "dataset", "target")
-
-    refresh = add(_refresh_warehouse, "target")
-    refresh.add_argument("--dataset", help="read this folder instead of the source database")
-    refresh.add_argument("--incremental", action="store_true", help="take only trips after the high-water mark")
-    refresh.add_argument("--lookback-days", type=int, default=0, help="start this long before the mark")
-    add(_land_movies, "dataset", "raw_folder")
-    for subparser in (refresh, add(_refresh_movies, "raw_folder", "target")):
-        subparser.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
-
-    for stream in (_stream_rides, _stream_facts, _stream_demand):
-        subparser = add(stream, "stream_folder", "target")
-        subparser.add_argument("--interval", help='keep running with this trigger, such as "1 minute"')
-        subparser.add_argument("--files-per-batch", type=int)
-
-    query = add(_query)
-    query.add_argument("name", choices=sorted(standard_queries()), metavar="name", help="one of: %(choices)s")
-    query.add_argument("dataset")
-    sql = add(_sql, "statement", "dataset")
-    sql.add_argument("--param", action="append", default=[], metavar="NAME=VALUE", help="bind :NAME to a value")
-    for subparser in (query, sql):
-        subparser.add_argument("--output", help="write the whole result to this new Parquet folder")
-        subparser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print without --output")
+    for name, (job, arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        command.set_defaults(job=job)
+        for argument, options in arguments:
+            command.add_argument(argument, **options)
     return parser
 
 
@@ -210,7 +328,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
     """Run a parsed command and remove its scratch data. A failure is logged and raised."""
     try:
         with scratch_scope(spark):
-            args.command(spark, args)
+            args.job(spark, args)
     except Exception as failure:
         logger.error("failed: %s", failure)
         raise

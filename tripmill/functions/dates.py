@@ -34,14 +34,9 @@ def period_start(time: Column, period: str) -> Column:
     return day if period == "day" else F.trunc(day, period)
 
 
-def month_key(time: Column) -> Column:
-    """The month as the integer YYYYMM."""
-    return F.year(time) * 100 + F.month(time)
-
-
 def date_key(time: Column) -> Column:
     """The date as the integer YYYYMMDD."""
-    return month_key(time) * 100 + F.dayofmonth(time)
+    return F.year(time) * 10_000 + F.month(time) * 100 + F.dayofmonth(time)
 
 
 def time_key(time: Column) -> Column:
@@ -94,13 +89,3 @@ def display_label(time: Column) -> Column:
         two_digits(F.minute(time)),
         F.when(hour < 12, " AM").otherwise(" PM"),
     )
-
-
-def seconds_between(start: Column, end: Column) -> Column:
-    """The exact span in seconds, negative if ``end`` comes first."""
-    return (end - start).cast("decimal(18,6)")
-
-
-def minutes_between(start: Column, end: Column) -> Column:
-    """The span in minutes as an unrounded double."""
-    return seconds_between(start, end).cast("double") / 60

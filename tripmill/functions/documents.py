@@ -28,7 +28,12 @@ def json_object(text: Column, members: Sequence[str]) -> Column:
     marker = F.xxhash64(text).cast("string")
     framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"'), marker, F.lit('"}]'))
     parsed = F.from_json(framed, f"array<{_as_text([*members, _END])}>", _STANDARD_JSON)
-    return F.transform(F.array(parsed), lambda values: F.when(F.get(values, 1)[_END] == marker, F.get(values, 0)))[0]
+
+    def only_value(values: Column) -> Column:
+        return F.when(F.get(values, 1)[_END] == marker, F.get(values, 0))
+
+    # As the argument of a lambda, the parsed list is computed once although it is used twice.
+    return F.transform(F.array(parsed), only_value)[0]
 
 
 def json_objects(text: Column, members: Sequence[str]) -> Column:

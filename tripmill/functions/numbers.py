@@ -16,8 +16,8 @@ def whole_quotient(dividend: Column, divisor: Column) -> Column:
 def rounded_ratio(dividend: Column, divisor: Column, precision: int, scale: int = 2) -> Column:
     """``dividend / divisor`` rounded half away from zero; null if the divisor is 0.
 
-    Spark's decimal division and ``avg`` already round to a few more places, which on large tables
-    can push a value onto a tie. Cutting the quotient one digit past ``scale`` cannot.
+    Spark's decimal division and ``avg`` give a result already rounded to a few more places, which on
+    large tables can land on a false tie. A quotient cut off one digit past ``scale`` cannot.
     """
     shift = 10 ** (scale + 1)
     digits = whole_quotient(dividend * shift, divisor).cast("decimal(19,0)")
@@ -39,11 +39,6 @@ def ratio(dividend: Column, divisor: Column) -> Column:
     return F.try_divide(dividend.cast("double"), divisor.cast("double"))
 
 
-def zero_if_null(value: Column | str, data_type: str = "bigint") -> Column:
-    """The value as ``data_type``, or 0 where there was nothing to count or add."""
-    return F.coalesce(value, F.lit(0)).cast(data_type)
-
-
 def whole_number(text: Column, data_type: str, prefix: str = "", suffix: str = "") -> Column:
     """Read unsigned digits between a fixed prefix and suffix, ignoring commas: ``$1,250`` is 1250.
 

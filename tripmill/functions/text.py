@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Matches, without consuming anything, after each character that is neither a letter nor a digit.
 _WORD_START = r"(?<=[^\p{L}\p{N}])"
 
+# Capitalised words with single spaces between them.
+_PLAINLY_CLEAN = r"\A\p{Lu}\p{Ll}*+(?: \p{Lu}\p{Ll}*+)*+\z"
+
 
 def collapse_spaces(text: Column) -> Column:
     """Turn each run of ASCII white space into one space and trim the ends."""
@@ -17,12 +20,10 @@ def collapse_spaces(text: Column) -> Column:
 def _capitalise(word: Column) -> Column:
     # A letter whose other case is several characters (ß, İ) would be cased again by a second
     # cleaning, so those keep to a single character.
-    first, rest = F.left(word, F.lit(1)), F.substr(word, F.lit(2))
+    first = F.left(word, F.lit(1))
     capital = F.upper(first)
-    return F.concat(
-        F.when(F.length(capital) == 1, capital).otherwise(first),
-        F.lower(F.replace(rest, F.lit("İ"), F.lit("i"))),
-    )
+    lowered = F.lower(F.replace(word, F.lit("İ"), F.lit("i")))
+    return F.concat(F.when(F.length(capital) == 1, capital).otherwise(first), F.substr(lowered, F.lit(2)))
 
 
 def title_case(text: Column) -> Column:
@@ -34,8 +35,11 @@ def title_case(text: Column) -> Column:
 
 
 def clean_name(name: Column) -> Column:
-    """The standard spelling of a person's name, whatever its case and spacing."""
-    return title_case(collapse_spaces(name))
+    """The standard spelling of a person's name, whatever its case and spacing.
+
+    Most names are clean already, and recognising that costs a fraction of taking one apart.
+    """
+    return F.when(name.rlike(_PLAINLY_CLEAN), name).otherwise(title_case(collapse_spaces(name)))
 
 
 def contains_ignoring_case(text: Column, term: str) -> Column:

@@ -1,7 +1,7 @@
 """Figures derived from the columns of an operational trip.
 
-Reports round ties away from zero, as a receipt would. The warehouse rounds them to even, so that
-they cancel out in sums over many facts. The two can differ by one in the last place.
+Reports take ties away from zero, as a receipt would. The warehouse takes them to even, so that they
+cancel out in sums over many facts. The two can differ by one in the last place.
 """
 
 from __future__ import annotations
@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripmill.functions.dates import minutes_between, seconds_between
+# These are SQL text so that saved views can share them.
+FARE = "CAST(round(base_fare * surge_multiplier + (tip_amount - discount_amount), 2) AS DECIMAL(14,2))"
+SECONDS = "CAST(completed_at - requested_at AS DECIMAL(18,6))"
+MINUTES = f"CAST({SECONDS} AS DOUBLE) / 60"
 
 
 def is_completed() -> Column:
@@ -22,24 +25,23 @@ def is_cancelled() -> Column:
 
 def trip_fare() -> Column:
     """What the passenger pays: the surged base fare plus tip less discount, ties away from zero."""
-    exact = F.col("base_fare") * F.col("surge_multiplier") + F.col("tip_amount") - F.col("discount_amount")
-    return F.round(exact, 2).cast("decimal(14,2)")
+    return F.expr(FARE)
 
 
 def warehouse_fare() -> Column:
     """The fare as the warehouse stores it: missing parts count as 0 and ties go to even."""
     base, surge, tip, discount = map(F.zeroifnull, ("base_fare", "surge_multiplier", "tip_amount", "discount_amount"))
-    return F.bround(base * surge + tip - discount, 2).cast("decimal(14,2)")
+    return F.bround(base * surge + (tip - discount), 2).cast("decimal(14,2)")
 
 
 def trip_seconds() -> Column:
     """Exact seconds from request to end, whatever the status; null without an end."""
-    return seconds_between(F.col("requested_at"), F.col("completed_at"))
+    return F.expr(SECONDS)
 
 
 def trip_minutes() -> Column:
     """Unrounded minutes from request to end, whatever the status; null without an end."""
-    return minutes_between(F.col("requested_at"), F.col("completed_at"))
+    return F.expr(MINUTES)
 
 
 def warehouse_minutes() -> Column:

@@ -1,25 +1,37 @@
 """Updates, deletes and upserts on stored tables.
 
 Files cannot be edited in place, so a change writes the table anew. It takes effect whole or not at
-all, and one that matches no row writes nothing.
+all, and an update or delete that matches no row writes nothing.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.operators.joins import join_null_safe
-from tripmill.runtime import scratch_path, scratch_scope, stage
 from tripmill.schema import TableSpec
+from tripmill.scratch import scratch_path, scratch_scope, stage
 from tripmill.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
 
+class Update(NamedTuple):
+    """New values for the rows for which a condition is true. Both see the row as it was."""
+
+    condition: Column
+    values: Mapping[str, Column]
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        changed = {name: F.when(self.condition, value).otherwise(F.col(name)) for name, value in self.values.items()}
+        return rows.withColumns(changed)
+
+
 def snapshot(rows: DataFrame, spec: TableSpec, path: str | None = None) -> Table:
     """An independent stored copy, to be changed without touching its source.
 
@@ -31,14 +43,9 @@ def snapshot(rows: DataFrame, spec: TableSpec, path: str | None = None) -> Table
     return copy
 
 
-def assign_where(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
-    """Set columns where ``condition`` is true. Condition and values all see the row as it was."""
-    return rows.withColumns({name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()})
-
-
-def update_where(table: Table, condition: Column, values: Mapping[str, Column]) -> int:
-    """Update the rows for which ``condition`` is true; return how many there were."""
-    return _update(table, table.read(), condition, values)
+def update_rows(table: Table, *updates: Update) -> list[int]:
+    """Apply updates one after the other, in a single rewrite; return how many rows each matched."""
+    return _rewrite(table, table.read(), updates)
 
 
 def update_matching(table: Table, keys: DataFrame, values: Mapping[str, Column]) -> int:
@@ -48,15 +55,21 @@ def update_matching(table: Table, keys: DataFrame, values: Mapping[str, Column])
     """
     with scratch_scope(table.spark):
         chosen = stage(keys.distinct()).withColumn("_chosen", F.lit(True))
-        return _update(table, table.read().join(chosen, keys.columns, "left"), F.col("_chosen"), values)
+        marked = table.read().join(chosen, keys.columns, "left")
+        (matched,) = _rewrite(table, marked, [Update(F.col("_chosen"), values)])
+    return matched
 
 
-def _update(table: Table, rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> int:
-    matched = rows.where(condition).count()
-    if matched:
-        table.replace(assign_where(rows, condition, values))
-    logger.info("%s: %d rows updated", table.spec.name, matched)
-    return matched
+def _rewrite(table: Table, rows: DataFrame, updates: Sequence[Update]) -> list[int]:
+    flags = [f"_matched_{index}" for index in range(len(updates))]
+    for flag, update in zip(flags, updates):
+        rows = update.apply(rows.withColumn(flag, update.condition))
+    counts = list(rows.agg(*map(F.count_if, flags)).first())
+    if any(counts):
+        table.replace(rows)
+    for count in counts:
+        logger.info("%s: %d rows updated", table.spec.name, count)
+    return counts
 
 
 def delete_where(table: Table, condition: Column) -> int:
@@ -73,6 +86,6 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     """Store ``rows`` in place of the stored rows that have any of their ``keys``; the others stay."""
     with scratch_scope(table.spark):
         if table.exists():
-            rows = stage(rows)
-            rows = join_null_safe(table.read(), rows.select(*keys), keys, "left_anti").unionByName(rows)
+            replaced = stage(rows.select(*keys).distinct())
+            rows = join_null_safe(table.read(), replaced, keys, "left_anti").unionByName(rows)
         table.replace(rows)

@@ -1,15 +1,15 @@
-"""Connected components by randomised contraction.
+"""Connected components by repeatedly merging nodes into randomly preferred neighbours.
 
 The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.operators.joins import with_group_figures
-from tripmill.runtime import stage
+from tripmill.scratch import stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,28 +23,32 @@ def connected_components(links: DataFrame) -> DataFrame:
     the size of the largest group and each is cheaper than the one before. Neighbours are only ever
     aggregated, never listed or paired, so a node may have any number of them.
     """
-    remaining = stage(links.select("a", "b").where(F.col("a") != F.col("b")))
-    merges = [_choose_targets(remaining, seed=0)]
-    while not (remaining := _contract(remaining, merges[-1])).isEmpty():
-        merges.append(_choose_targets(remaining, seed=len(merges)))
+    remaining = stage(links.select("a", "b").where("a != b"))
+    merges: list[DataFrame] = []
+    while not merges or not remaining.isEmpty():
+        merges.append(stage(_merge_targets(remaining, seed=len(merges))))
+        remaining = stage(_links_between_targets(remaining, merges[-1]))
 
+    # Following the merges from the last pass back to the first joins the smallest tables first.
     labels = merges.pop()
     for earlier in reversed(merges):
-        onward = labels.toDF("target", "final")
-        labels = earlier.join(onward, "target", "left").select("node", F.coalesce("final", "target").alias("target"))
+        followed = earlier.join(labels.toDF("target", "final"), "target", "left")
+        labels = followed.select("node", F.coalesce("final", "target").alias("target"))
     figures = {"component": F.min("node"), "size": F.count("*")}
     return with_group_figures(stage(labels), ["target"], figures).drop("target")
 
 
-def _choose_targets(links: DataFrame, seed: int) -> DataFrame:
+def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
     """The ``target`` into which each ``node`` merges, which may be the node itself."""
-    better_end = F.when(F.xxhash64("a", F.lit(seed)) <= F.xxhash64("b", F.lit(seed)), F.col("a")).otherwise(F.col("b"))
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), better_end.alias("target"))
-    return stage(offers.groupBy("node").agg(F.min_by("target", F.xxhash64("target", F.lit(seed))).alias("target")))
 
+    def lot(node: str) -> Column:
+        return F.xxhash64(node, F.lit(seed))
 
-def _contract(links: DataFrame, targets: DataFrame) -> DataFrame:
-    """The links that are left between different targets."""
+    preferred_end = F.when(lot("a") <= lot("b"), F.col("a")).otherwise(F.col("b"))
+    offers = links.select(F.explode(F.array("a", "b")).alias("node"), preferred_end.alias("target"))
+    return offers.groupBy("node").agg(F.min_by("target", lot("target")).alias("target"))
+
+
+def _links_between_targets(links: DataFrame, targets: DataFrame) -> DataFrame:
     moved = links.join(targets.toDF("a", "to_a"), "a").join(targets.toDF("b", "to_b"), "b")
-    between = moved.where(F.col("to_a") != F.col("to_b"))
-    return stage(between.select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).distinct())
+    return moved.where("to_a != to_b").selectExpr("least(to_a, to_b) AS a", "greatest(to_a, to_b) AS b").distinct()

@@ -7,14 +7,17 @@ Checks read only the columns that they test, and whole rows never go through a s
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.concurrency import for_each
 from tripmill.operators.ordering import first_per_key
-from tripmill.operators.projection import union_all
-from tripmill.runtime import stage
-from tripmill.schema import ForeignKey, TableSpec, Unique
+from tripmill.operators.reshape import labelled_values, union_all
+from tripmill.schema import TableSpec, Unique
+from tripmill.scratch import stage
+from tripmill.sources.generated import no_rows
 
 # Why a row is refused, in order of precedence.
 REFUSAL_KINDS = ("bad", "duplicate", "orphan")
@@ -24,64 +27,72 @@ class ConstraintViolation(ValueError):
     """Rows break a constraint, and nothing was written."""
 
 
+def _row_id(spec: TableSpec) -> Column:
+    return F.col(spec.key).alias("row_id")
+
+
 def broken_rules(spec: TableSpec) -> Column:
     """The comma-separated names of the rules that a row breaks on its own; empty for a good row.
 
     These are the table's checks, ``not_null:<column>`` and ``length:<column>``.
     """
-    failures = {f"not_null:{field.name}": f"`{field.name}` IS NULL" for field in spec.fields if not field.nullable}
-    failures |= {
-        f"length:{field.name}": f"length(`{field.name}`) > {field.max_length}"
-        for field in spec.fields
-        if field.max_length is not None
-    }
-    failures |= {check.name: f"NOT ({check.condition})" for check in spec.checks}
+    failures = {check.name: f"NOT ({check.condition})" for check in spec.checks}
+    for field in spec.fields:
+        if not field.nullable:
+            failures[f"not_null:{field.name}"] = f"`{field.name}` IS NULL"
+        if field.max_length is not None:
+            failures[f"length:{field.name}"] = f"length(`{field.name}`) > {field.max_length}"
     return F.concat_ws(",", *(F.when(F.expr(failure), name) for name, failure in failures.items()))
 
 
 def rule_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """``row_id`` and ``rule`` for every rule that a row breaks on its own, all in one scan."""
     broken = broken_rules(spec)
-    return rows.where(broken != "").select(F.col(spec.key).alias("row_id"), F.explode(F.split(broken, ",")).alias("rule"))
+    return rows.where(broken != "").select(_row_id(spec), F.explode(F.split(broken, ",")).alias("rule"))
 
 
 def _subject_to(rows: DataFrame, spec: TableSpec, unique: Unique) -> DataFrame:
     chosen = rows.where(unique.where) if unique.where else rows
-    return chosen.dropna(subset=list(unique.columns)).select(F.col(spec.key).alias("row_id"), *unique.columns)
+    return chosen.dropna(subset=list(unique.columns)).select(_row_id(spec), *unique.columns)
 
 
 def repeated_values(rows: DataFrame, spec: TableSpec, unique: Unique) -> DataFrame:
     """Each value of a unique set that several rows share, with ``group_size``, ``first_id`` and ``last_id``."""
-    groups = _subject_to(rows, spec, unique).groupBy(*unique.columns)
-    return groups.agg(
-        F.count("*").alias("group_size"), F.min("row_id").alias("first_id"), F.max("row_id").alias("last_id")
-    ).where(F.col("group_size") > 1)
+    return (
+        _subject_to(rows, spec, unique)
+        .groupBy(*unique.columns)
+        .agg(F.count("*").alias("group_size"), F.min("row_id").alias("first_id"), F.max("row_id").alias("last_id"))
+        .where(F.col("group_size") > 1)
+    )
 
 
-def unique_violations(rows: DataFrame, spec: TableSpec, uniques: tuple[Unique, ...]) -> DataFrame:
-    """``rule``, ``row_id``, ``first_id`` and ``group_size`` for every row that shares a unique value.
-
-    All the unique sets are checked in one pass, by comparing their values as JSON text.
-    """
+def unique_violations(rows: DataFrame, spec: TableSpec, unique: Unique) -> DataFrame:
+    """``rule``, ``row_id``, ``first_id`` and ``group_size`` for every row that shares a unique value."""
+    sharing = _subject_to(rows, spec, unique).join(stage(repeated_values(rows, spec, unique)), list(unique.columns))
+    return sharing.select(F.lit(unique.name).alias("rule"), "row_id", "first_id", "group_size")
 
-    def entry(unique: Unique) -> Column:
-        applies = " AND ".join([f"({unique.where or 'true'})", *(f"`{name}` IS NOT NULL" for name in unique.columns)])
-        value = F.to_json(F.array(*(F.col(name).cast("string") for name in unique.columns)))
-        return F.struct(F.lit(unique.name).alias("rule"), F.when(F.expr(applies), value).alias("value"))
 
-    values = rows.select(F.col(spec.key).alias("row_id"), F.inline(F.array(*map(entry, uniques))))
-    values = values.where(F.col("value").isNotNull())
-    groups = values.groupBy("rule", "value").agg(F.min("row_id").alias("first_id"), F.count("*").alias("group_size"))
-    shared = stage(groups.where(F.col("group_size") > 1))
-    return values.join(shared, ["rule", "value"]).select("rule", "row_id", "first_id", "group_size")
+def orphans(rows: DataFrame, spec: TableSpec, parents: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    """``column_name``, ``row_id`` and ``missing_id`` for every non-null foreign key that no parent has.
 
-
-def orphans(rows: DataFrame, spec: TableSpec, foreign_key: ForeignKey, parents: DataFrame) -> DataFrame:
-    """``row_id`` and ``missing_id`` for every non-null value of a foreign key that no parent has."""
-    pointers = rows.select(F.col(spec.key).alias("row_id"), F.col(foreign_key.column).alias("missing_id"))
-    known = parents.select(F.col(foreign_key.parent.key).alias("missing_id"))
-    dangling = pointers.where(F.col("missing_id").isNotNull()).join(known, "missing_id", "left_anti")
-    return dangling.select("row_id", "missing_id")
+    All foreign keys are checked in one scan. Each is blanked once its parent is found, so it adds
+    almost nothing to any later shuffle.
+    """
+    keys = spec.foreign_keys_into(parents)
+    if not keys:
+        return no_rows(rows.sparkSession, f"column_name string, row_id {spec.fields[0].type}, missing_id bigint")
+    columns = {key.column: F.col(key.column) for key in keys}
+    missing = rows.select(_row_id(spec), *columns)
+    for key in keys:
+        known = parents[key.parent].select(F.col(key.parent.key).alias(key.column), F.lit(True).alias("_known"))
+        unless_known = F.when(F.col("_known").isNull(), columns[key.column])
+        missing = missing.join(known, key.column, "left").withColumn(key.column, unless_known).drop("_known")
+    return (
+        missing.dropna(how="all", subset=list(columns))
+        .select("row_id", labelled_values(columns, "column_name", "missing_id"))
+        .dropna(subset=["missing_id"])
+        .select("column_name", "row_id", "missing_id")
+    )
 
 
 def refusals(rows: DataFrame, spec: TableSpec, parents: Mapping[TableSpec, DataFrame]) -> DataFrame:
@@ -89,22 +100,19 @@ def refusals(rows: DataFrame, spec: TableSpec, parents: Mapping[TableSpec, DataF
 
     ``kind`` is the first that applies: ``bad`` if the row breaks a rule on its own, ``duplicate``
     if a row with a lower key has the same value in a unique set, ``orphan`` if a foreign key is not
-    among ``parents``. Rows that share a primary key have no order, so all of them are duplicates.
+    among ``parents``. Rows that share a primary key have no order, so all of them are refused.
     """
 
     def refuse(offenders: DataFrame, kind: str, reason: Column) -> DataFrame:
-        precedence = F.lit(REFUSAL_KINDS.index(kind))
-        return offenders.select("row_id", precedence.alias("precedence"), F.lit(kind).alias("kind"), reason.alias("reason"))
+        return offenders.select("row_id", F.lit(kind).alias("kind"), reason.alias("reason"))
 
-    identified = rows.withColumn("row_id", F.col(spec.key))
-    broken = broken_rules(spec)
+    repeated_keys = rows.groupBy(_row_id(spec)).count().where("count > 1")
+    sharing = for_each(rows.sparkSession, spec.uniques, partial(unique_violations, rows, spec))
     found = [
-        refuse(identified.where(broken != ""), "bad", broken),
-        refuse(identified.groupBy("row_id").count().where(F.col("count") > 1), "duplicate", F.lit(spec.key)),
+        refuse(rule_violations(rows, spec), "bad", F.col("rule")),
+        refuse(repeated_keys, "duplicate", F.lit(spec.key)),
+        *(refuse(group.where("row_id > first_id"), "duplicate", F.col("rule")) for group in sharing.values()),
+        refuse(orphans(rows, spec, parents), "orphan", F.col("column_name")),
     ]
-    if spec.uniques:
-        later = unique_violations(rows, spec, spec.uniques).where(F.col("row_id") > F.col("first_id"))
-        found.append(refuse(later, "duplicate", F.col("rule")))
-    for key in spec.foreign_keys:
-        found.append(refuse(orphans(rows, spec, key, parents[key.parent]), "orphan", F.lit(key.column)))
-    return first_per_key(union_all(found), ["row_id"]).drop("precedence")
+    precedence = F.array_position(F.lit(list(REFUSAL_KINDS)), F.col("kind"))
+    return first_per_key(union_all(found), ["row_id"], [precedence, "reason"])

@@ -6,57 +6,20 @@ checking everything before the first write.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.operators.constraints import ConstraintViolation, broken_rules, refusals
+from tripmill.operators import constraints
 from tripmill.operators.joins import with_child_figures
-from tripmill.operators.keys import insert_absent, stored_in_range
-from tripmill.runtime import scratch_scope, stage
-from tripmill.schema import Check, Field, TableSpec, dependency_levels
-from tripmill.sources.generated import literal_rows
+from tripmill.operators.keys import absent_rows, stored_in_range
+from tripmill.operators.reshape import union_all
+from tripmill.operators.rulebook import Rulebook
+from tripmill.schema import TableSpec, Unique, parents_first
+from tripmill.scratch import scratch_scope, stage
 from tripmill.sources.table import Table
 
-logger = logging.getLogger(__name__)
-
-ADOPTED_RULES = TableSpec("adopted_rules", (Field("name", "string"), Field("condition", "string")))
-
-
-@dataclass(frozen=True)
-class Rulebook:
-    """The rules adopted for a stored table after it was declared. They are kept inside its folder."""
-
-    table: Table
-
-    def spec(self) -> TableSpec:
-        """The table's declaration with the adopted rules, which replace declared ones of their name."""
-        return self.table.spec.with_checks(*self._adopted())
-
-    def blockers(self, rule: Check) -> DataFrame:
-        """The stored rows that break a proposed rule."""
-        return self.table.read().where(~F.expr(rule.condition))
-
-    def adopt(self, rule: Check) -> bool:
-        """Adopt a rule, unless a stored row breaks it. No row is changed either way."""
-        if not self.blockers(rule).isEmpty():
-            logger.warning("%s: rule %s refused, since stored rows break it", self.table.spec.name, rule.name)
-            return False
-        rules = [asdict(other) for other in self._adopted() if other.name != rule.name]
-        self._store.replace(literal_rows(self.table.spark, [*rules, asdict(rule)], ADOPTED_RULES.ddl))
-        logger.info("%s: rule %s adopted", self.table.spec.name, rule.name)
-        return True
-
-    @property
-    def _store(self) -> Table:
-        return Table.under(self.table.spark, self.table.path, ADOPTED_RULES)
-
-    def _adopted(self) -> list[Check]:
-        return [Check(*rule) for rule in self._store.read().collect()]
-
 
 def insert_all_or_nothing(batch: Mapping[Table, DataFrame], parents: Sequence[Table] = ()) -> None:
     """Append rows to several tables, or raise ``ConstraintViolation`` and append to none.
@@ -65,21 +28,42 @@ def insert_all_or_nothing(batch: Mapping[Table, DataFrame], parents: Sequence[Ta
     keys and unique sets. A foreign key may point into the batch, or to a stored row of one of its
     tables or of ``parents``. Parents are written first, so a stop between writes leaves no orphan.
     """
-    tables = {table.spec: table for table in batch}
-    ordered = [tables[spec] for level in dependency_levels(tuple(tables)) for spec in level]
+    if not batch:
+        return
+    by_spec = {table.spec: table for table in batch}
+    tables = [by_spec[spec] for spec in parents_first(by_spec)]
     visible = {table.spec: table.read() for table in parents}
-    with scratch_scope(ordered[0].spark):
-        offered = {table: stage(table.spec.conform(batch[table])) for table in ordered}
+    with scratch_scope(tables[0].spark):
+        # Staging makes sure that the rows written are the very rows that were checked.
+        offered = {table: stage(table.spec.conform(batch[table])) for table in tables}
         for table, rows in offered.items():
-            spec = Rulebook(table).spec()
-            rivals = table.read() if spec.uniques else stored_in_range(table, rows, spec.key)
-            if refused := refusals(rivals.unionByName(rows), spec, visible).first():
-                raise ConstraintViolation(f"{spec.name} row {refused.row_id} is {refused.kind}: {refused.reason}")
+            if example := _violations(table, rows, visible).first():
+                raise constraints.ConstraintViolation(f"{table.spec.name} row {example.row_id} breaks {example.rule}")
             visible[table.spec] = table.read().unionByName(rows)
         for table, rows in offered.items():
             table.append(rows)
 
 
+def _violations(table: Table, rows: DataFrame, parents: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    """``row_id`` and ``rule`` for what is wrong with new rows. Faults among the stored rows alone don't count."""
+    spec = table.spec.with_checks(*Rulebook(table).rules())
+
+    def clashes(stored: DataFrame, unique: Unique) -> DataFrame:
+        sharing = constraints.unique_violations(stored.unionByName(rows), spec, unique)
+        new = sharing.join(rows.select(F.col(spec.key).alias("row_id")).distinct(), "row_id", "left_semi")
+        return new.select("row_id", F.lit(f"unique:{unique.name}").alias("rule"))
+
+    dangling = constraints.orphans(rows, spec, parents)
+    return union_all(
+        [
+            constraints.rule_violations(rows, spec),
+            clashes(stored_in_range(table, rows, spec.key), Unique(spec.key, (spec.key,))),
+            *(clashes(table.read(), unique) for unique in spec.uniques),
+            dangling.select("row_id", F.concat(F.lit("foreign_key:"), "column_name").alias("rule")),
+        ]
+    )
+
+
 def insert_whole_units(parent_table: Table, parents: DataFrame, child_table: Table, children: DataFrame) -> DataFrame:
     """Store each parent with all its children, or nothing of it if any of those rows breaks a rule.
 
@@ -88,12 +72,16 @@ def insert_whole_units(parent_table: Table, parents: DataFrame, child_table: Tab
     skip rows that are already stored, so running again after a stop completes every accepted unit.
     """
     key = parent_table.spec.key
-    judged = parents.select(key, (broken_rules(parent_table.spec) == "").alias("accepted"))
-    figures = {"children_offered": F.count("*"), "bad_children": F.count_if(broken_rules(child_table.spec) != "")}
-    verdicts = with_child_figures(judged, children, key, figures)
-    verdicts = stage(verdicts.withColumn("accepted", F.col("accepted") & (F.col("bad_children") == 0)))
+    parent_is_bad, child_is_bad = (
+        constraints.broken_rules(table.spec.with_checks(*Rulebook(table).rules())) != ""
+        for table in (parent_table, child_table)
+    )
+    figures = {"children_offered": F.count("*"), "bad_children": F.count_if(child_is_bad)}
+    units = with_child_figures(parents.select(key, parent_is_bad.alias("is_bad")), children, key, figures)
+    verdicts = stage(units.select(key, *figures, F.expr("NOT is_bad AND bad_children = 0").alias("accepted")))
 
     accepted = verdicts.where("accepted").select(key)
     for table, rows in ((parent_table, parents), (child_table, children)):
-        insert_absent(table, rows.join(accepted, key, "left_semi"), [table.spec.key])
+        new = absent_rows(table, rows, [table.spec.key])
+        table.append(new.join(accepted, key, "left_semi"))
     return verdicts

@@ -11,15 +11,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.numbers import whole_quotient, zero_if_null
-from tripmill.operators.ordering import number_rows
-from tripmill.runtime import stage
+from tripmill.scratch import stage
 
 
 class AmbiguousLookup(ValueError):
     """A lookup that may match one row at most matched several."""
 
 
+def _aggregate(rows: DataFrame, keys: Sequence[str], figures: Mapping[str, Column]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(figure.alias(name) for name, figure in figures.items()))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join on equally named columns in which null matches null, as in grouping."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -27,13 +29,22 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An anti join for ``rows`` that have just been reduced to one per key.
+
+    Catalyst would move a ``left_anti`` join ahead of that reduction, and so shuffle every copy of a
+    hot key to one task. It leaves an outer join where it stands.
+    """
+    marks = others.select(*keys, F.lit(True).alias("_matched"))
+    return rows.join(marks, list(keys), "left").where(F.col("_matched").isNull()).drop("_matched")
+
+
 def with_group_figures(rows: DataFrame, keys: Sequence[str], figures: Mapping[str, Column]) -> DataFrame:
     """Put aggregates of each group beside its rows, as a window over the whole group would.
 
     Unlike that window, no task has to hold a whole group.
     """
-    groups = stage(rows.groupBy(*keys).agg(*(figure.alias(name) for name, figure in figures.items())))
-    return join_null_safe(rows, groups, keys)
+    return join_null_safe(rows, stage(_aggregate(rows, keys, figures)), keys)
 
 
 def with_child_figures(
@@ -48,13 +59,12 @@ def with_child_figures(
     Children are aggregated before the join, so a parent with very many is no burden, and figures
     from several child tables never multiply each other.
     """
-    figures = {**totals, **(others or {})}
-    per_parent = children.groupBy(key).agg(*(figure.alias(name) for name, figure in figures.items()))
+    per_parent = _aggregate(children, [key], {**totals, **(others or {})})
     return parents.join(per_parent, key, "left").fillna(0, subset=list(totals))
 
 
 def without_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
-    """The parents that no child refers to. Null keys among the children have no effect."""
+    """The parents that no child points to. Null keys among the children have no effect."""
     return parents.join(children.select(key).distinct(), key, "left_anti")
 
 
@@ -64,7 +74,7 @@ def parents_with_children(parents: DataFrame, children: DataFrame, key: str, kee
     Spark can split a hot key neither on the optional side of a left join nor in a full join, so
     the matched rows and the childless parents are found separately.
     """
-    matched = children.join(parents, key, "left" if keep_orphans else "inner")
+    matched = parents.join(children, key, "right" if keep_orphans else "inner")
     return matched.unionByName(without_children(parents, children, key), allowMissingColumns=True)
 
 
@@ -75,12 +85,12 @@ def scalar_lookup(rows: DataFrame, lookup: DataFrame, key: str, value: str, stri
     several matches for any of the rows raise ``AmbiguousLookup``.
     """
     matches = F.count("*")
-    answers = stage(lookup.groupBy(key).agg(matches.alias("matches"), F.when(matches == 1, F.max(value)).alias(value)))
+    answers = stage(_aggregate(lookup, [key], {"matches": matches, value: F.when(matches == 1, F.max(value))}))
     if strict:
-        asked = answers.where(F.col("matches") > 1).join(rows.select(key).distinct(), key, "left_semi")
-        if example := asked.first():
+        ambiguous = answers.where(F.col("matches") > 1).join(rows.select(key).distinct(), key, "left_semi")
+        if example := ambiguous.first():
             raise AmbiguousLookup(f"{key} {example[key]} has {example['matches']} values of {value}")
-    return rows.join(answers, key, "left").withColumn("matches", zero_if_null("matches"))
+    return rows.join(answers, key, "left").fillna(0, subset=["matches"])
 
 
 def with_absence(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
@@ -91,28 +101,9 @@ def with_absence(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     ``NOT IN`` broadcasts all of ``others`` whatever their size; this joins their distinct keys.
     """
     seen = stage(others.select(key).distinct())
-    any_key = seen.agg(F.count("*") > 0).scalar()
-    any_null = seen.agg(F.count("*") > F.count(key)).scalar()
+    all_keys, known_keys = seen.agg(F.count("*"), F.count(key)).first()
+    undecided = F.lit(all_keys > known_keys) | (F.col(key).isNull() & F.lit(all_keys > 0))
     absent = F.col("_seen").isNull()
-    undecided = any_null | (F.col(key).isNull() & any_key)
     marked = rows.join(seen.withColumn("_seen", F.lit(True)), key, "left")
     verdicts = {"not_exists": absent, "not_in": F.when(~absent, False).when(~undecided, True)}
     return marked.withColumns(verdicts).drop("_seen")
-
-
-def square_grid(members: DataFrame, key: str, row_prefix: str, column_prefix: str) -> DataFrame:
-    """The cells of a matrix that has the ``members`` of a dimension along both axes.
-
-    Cells are generated like the days of a calendar, as a range spread over the cluster, and look
-    their two members up by number. The work is proportional to the size of the result, which is the
-    square of the dimension's, so this is for dimensions and never for facts.
-    """
-    numbered, size = number_rows(members, [key], "_index", after=-1)
-    cell, side = F.col("id"), F.lit(size)
-    grid = members.sparkSession.range(size * size).select(
-        whole_quotient(cell, side).alias(f"{row_prefix}_index"), (cell % side).alias(f"{column_prefix}_index")
-    )
-    for prefix in (row_prefix, column_prefix):
-        axis = numbered.toDF(*(f"{prefix}{name}" for name in numbered.columns))
-        grid = grid.join(axis, f"{prefix}_index").drop(f"{prefix}_index")
-    return grid

@@ -4,64 +4,93 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.operators.ordering import first_per_key, number_rows
+from tripmill.operators.joins import join_null_safe, unmatched
+from tripmill.operators.ordering import first_per_key
 from tripmill.sources.table import Table
 
+# The surrogate key of the member that stands for no value. Real members have positive keys.
+PLACEHOLDER_KEY = 0
+
+# New members are numbered in this many independent lanes, so that as many tasks can share the work.
+_KEY_LANES = 65_536
+
 
 def stored_in_range(table: Table, rows: DataFrame, key: str) -> DataFrame:
     """The stored rows whose ``key`` lies between the lowest and highest of ``rows``.
 
-    Ids mostly grow with time, so Parquet statistics let a new batch skip nearly all of a large table.
+    Ids mostly grow with time, so Parquet statistics let a new batch skip most of a large table.
     """
     stored = table.read()
     if not table.exists():
         return stored
-    bounds = rows.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
-    (field,) = table.spec.pick(key)
-    return stored.where(F.col(key).between(*(F.lit(bound).cast(field.type) for bound in bounds)))
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    return stored.where(F.col(key).between(low, high))
 
 
-def absent_rows(table: Table, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str] = ()) -> DataFrame:
-    """The rows whose keys are not stored yet, the first by ``order`` where the batch repeats a key.
+def absent_rows(table: Table, rows: DataFrame, keys: Sequence[str], first_by: Sequence[Column | str] = ()) -> DataFrame:
+    """The rows whose keys are not stored yet.
 
-    As with a unique constraint, a row with a null in a nullable key never conflicts.
+    ``rows`` must be unique by ``keys``, unless ``first_by`` gives the order that decides among
+    repeats. As with a unique constraint, a row with a null in a nullable key never conflicts.
     """
-    keys = list(keys)
+    stored = stored_in_range(table, rows, keys[0])
+    if not first_by:
+        return rows.join(stored, list(keys), "left_anti")
     nullable = [field.name for field in table.spec.pick(*keys) if field.nullable]
-    unkeyed = F.expr(" OR ".join(f"`{name}` IS NULL" for name in nullable) or "false")
-    stored = stored_in_range(table, rows, keys[0]).select(*keys)
-    absent = first_per_key(rows.where(~unkeyed), keys, order).join(stored, keys, "left_anti")
-    return absent.unionByName(rows.where(unkeyed)) if nullable else absent
+    has_null = F.expr(" OR ".join(f"`{name}` IS NULL" for name in nullable) or "false")
+    firsts = first_per_key(rows.where(~has_null), keys, first_by)
+    return unmatched(firsts, stored, keys).unionByName(rows.where(has_null))
 
 
-def insert_absent(table: Table, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str] = ()) -> DataFrame:
-    """Append the rows whose keys are not stored yet and return them. The first write wins."""
-    return table.append(absent_rows(table, rows, keys, order))
+def insert_absent(
+    table: Table, rows: DataFrame, keys: Sequence[str], first_by: Sequence[Column | str] = ()
+) -> DataFrame:
+    """Append the ``absent_rows`` and return them as stored. The first write of a key wins."""
+    return table.append(absent_rows(table, rows, keys, first_by))
 
 
 def fill_gaps(table: Table, rows: DataFrame) -> None:
     """Make sure that a table holds generated rows, such as a calendar; write nothing if it already does."""
-    if not table.exists():
-        table.append(rows)
-    elif not (missing := rows.join(table.read(), table.spec.key, "left_anti")).isEmpty():
+    missing = rows.join(table.read(), table.spec.key, "left_anti")
+    if not table.exists() or not missing.isEmpty():
         table.append(missing)
 
 
-def last_key(table: Table) -> int:
-    """The highest surrogate key handed out so far, 0 for a new table."""
-    return (table.read().agg(F.max(table.spec.key)).first()[0] or 0) if table.exists() else 0
+def insert_members(table: Table, rows: DataFrame, natural_key: str) -> DataFrame:
+    """Insert the rows whose natural key is absent, each under a new surrogate key; return them as stored.
 
-
-def insert_members(table: Table, rows: DataFrame, natural_key: str) -> int:
-    """Insert the rows whose natural key is absent, each under a new surrogate key; return how many.
-
-    The surrogate key is the table's first column. New keys continue after the stored ones without
-    gaps, in the order of the natural key, so they don't depend on how the input is partitioned.
+    The surrogate key is the table's first column, and every new key exceeds all stored ones.
+    Nothing is written if every member is there already.
+    """
+    last_key = 0
+    if table.exists():
+        stored = table.read()
+        rows = join_null_safe(rows, stored.select(natural_key), [natural_key], "left_anti")
+        if rows.isEmpty():
+            return stored.limit(0)
+        last_key = stored.agg(F.max(table.spec.key)).first()[0] or 0
+    return table.append(_with_surrogate_keys(rows, natural_key, table.spec.key, last_key))
+
+
+def _with_surrogate_keys(rows: DataFrame, natural_key: str, name: str, last_key: int) -> DataFrame:
+    """One row per natural key, with a unique key above ``last_key``; ``PLACEHOLDER_KEY`` for a null.
+
+    A hash of the natural key picks a lane, and of ``n`` lanes the ``i``-th hands out ``i``,
+    ``i + n``, ``i + 2n`` and so on. That takes one shuffle and no coordination, and the keys depend
+    on neither partitioning nor retries. Like those of a database sequence, they have gaps.
     """
-    new = number_rows(absent_rows(table, rows, [natural_key]), [natural_key], table.spec.key, after=last_key(table))
-    if new.size:
-        table.append(new.rows)
-    return new.size
+    member = F.col(natural_key)
+    lane = F.pmod(F.xxhash64(member), F.lit(_KEY_LANES))
+    attributes = [column for column in rows.columns if column != natural_key]
+    in_lane = Window.partitionBy(lane).orderBy(member, *attributes)
+    number = (F.row_number().over(in_lane).cast("bigint") - 1) * _KEY_LANES + lane + 1
+    keyed = rows.withColumns(
+        {
+            name: F.when(member.isNull(), PLACEHOLDER_KEY).otherwise(number + last_key),
+            "_is_repeat": F.lag(member).over(in_lane) == member,
+        }
+    )
+    return keyed.where("_is_repeat IS NOT TRUE").drop("_is_repeat")

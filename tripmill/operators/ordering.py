@@ -4,23 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.runtime import stage
+from tripmill.operators.windows import with_row_number
+from tripmill.scratch import stage
 
-# monotonically_increasing_id holds the row's place in its partition in this many low bits.
-_ROW_BITS = 33
-
-# Pages that end within this many rows are cut from a top-k; deeper ones from a distributed sort.
-SHALLOW_PAGE_ROWS = 1_000
+# Up to this many leading rows are picked inside every task, before any shuffle. It is the default
+# of spark.sql.optimizer.windowGroupLimitThreshold. Longer stretches take a distributed sort.
+FEW_ROWS = 1_000
 
-
-class Numbered(NamedTuple):
-    rows: DataFrame
-    size: int
+# As documented, monotonically_increasing_id holds a row's place in its partition in this many low bits.
+_ROW_BITS = 33
 
 
 def ascending(column: Column | str) -> Column:
@@ -33,32 +29,33 @@ def descending(column: Column | str) -> Column:
     return F.desc_nulls_first(column)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str] = ()) -> DataFrame:
-    """Each key's row with the smallest values of ``order``, or of all other columns if none is given.
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1) -> DataFrame:
+    """Each key's first row in the given order, or its first ``count`` rows.
 
-    This is an aggregate, so every task sends at most one row per key however many copies it holds.
+    Spark plans this window with a partial ``WindowGroupLimit`` before the shuffle, so every task
+    sends at most ``count`` rows per key, and a key with very many rows never gathers in one place.
     """
-    others = [name for name in rows.columns if name not in keys]
-    if not others:
-        return rows.distinct()
-    row = F.struct(*others)
-    first = F.min_by(row, F.struct(*order)) if order else F.min(row)
-    return rows.groupBy(*keys).agg(first.alias("_first")).select(*keys, "_first.*").select(*rows.columns)
+    if count <= FEW_ROWS:
+        numbered = rows.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    else:
+        numbered = with_row_number(rows, keys, order, "_place")
+    return numbered.where(F.col("_place") <= count).drop("_place")
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> Numbered:
-    """Number a whole table ``after + 1``, ``after + 2`` and so on in the given order.
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number a whole table from 1 in the given order, without gaps.
 
     The table is sorted across the cluster and staged with each row's place in its partition. Only
     the partition sizes, one number each, are collected to turn those places into one sequence.
     """
     stamped = stage(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(stamped.groupBy(partition).count().collect())
-    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
-    first_number = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})")[partition]
     place = F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
-    return Numbered(stamped.withColumn(name, first_number + place), sum(sizes.values()))
+
+    sizes = dict(stamped.groupBy(partition).count().collect())
+    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
+    first_numbers = F.expr(f"array({', '.join(map(str, firsts))})")
+    return stamped.withColumn(name, first_numbers[partition] + place)
 
 
 def page(rows: DataFrame, order: Sequence[Column | str], size: int, offset: int = 0) -> DataFrame:
@@ -69,9 +66,9 @@ def page(rows: DataFrame, order: Sequence[Column | str], size: int, offset: int
     if size < 0 or offset < 0:
         raise ValueError("size and offset must not be negative")
     end = offset + size
-    if end <= SHALLOW_PAGE_ROWS:
-        position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-        numbered = rows.orderBy(*order).limit(end).withColumn("position", position)
+    if end <= FEW_ROWS:
+        leading = rows.orderBy(*order).limit(end)
+        numbered = leading.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     else:
-        numbered = number_rows(rows, order, "position").rows
+        numbered = number_rows(rows, order, "position")
     return numbered.where(F.col("position").between(offset + 1, end)).orderBy("position")

@@ -1,42 +1,57 @@
-"""Matching points in time with validity periods."""
+"""Matching points in time with validity periods, without pairing every event with every period."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.operators.windows import with_running_totals
+from tripmill.scratch import stage
 
+# Events are compared directly with a history of up to this many periods. Longer ones are swept.
+SHORT_HISTORY = 64
 
-def with_covering_count(
-    events: DataFrame,
-    periods: DataFrame,
-    keys: Sequence[str],
-    *,
-    event_id: str,
-    time: str,
-    start: str,
-    end: str,
-    name: str,
-) -> DataFrame:
-    """Add to each event the number of periods with its keys that cover its ``time``.
-
-    A period runs from ``start`` up to but not including ``end``, or for ever if ``end`` is null.
-    Reversed periods and null keys cover nothing. ``event_id`` is unique and never null.
-
-    A range join would compare every event of a key with every period of it. Instead each period
-    becomes +1 at its start and -1 at its end, and an event reads the running total at its time.
+
+def with_covering_counts(events: DataFrame, periods: DataFrame) -> DataFrame:
+    """Add to each event how many periods of its subject are ``covering`` it, and how many are its holder's ``own``.
+
+    ``events`` have a unique ``event_id``, a ``subject``, a ``holder`` and a ``time``. ``periods``
+    say that a ``holder`` had a ``subject`` from ``start`` up to but not including ``end``, or for
+    ever if ``end`` is null. Reversed periods cover nothing, and null matches nothing.
     """
-    real = periods.dropna(subset=[*keys, start]).where(F.col(end).isNull() | (F.col(start) < F.col(end)))
-    bounds = (F.struct(F.col(bound).alias(time), F.lit(step).alias("_step")) for bound, step in ((start, 1), (end, -1)))
-    steps = (
-        real.select(*keys, F.inline(F.array(*bounds)))
-        .where(F.col(time).isNotNull())
-        .groupBy(*keys, time)
-        .agg(F.sum("_step").alias("_step"))
-    )
-    timeline = events.withColumn("_step", F.lit(0)).unionByName(steps, allowMissingColumns=True)
-    counted = with_running_totals(timeline, keys, [time], {name: F.col("_step")}, split_ties_by=event_id)
-    return counted.where(F.col(event_id).isNotNull()).drop("_step")
+    periods = periods.dropna(subset=["subject", "start"]).where("end IS NULL OR start < end")
+    crowded = stage(periods.groupBy("subject").count().where(F.col("count") > SHORT_HISTORY).select("subject"))
+    if crowded.isEmpty():
+        return _by_comparing(events, periods)
+    short_events, short_periods = (rows.join(crowded, "subject", "left_anti") for rows in (events, periods))
+    long_events, long_periods = (stage(rows.join(crowded, "subject", "left_semi")) for rows in (events, periods))
+    swept = stage(_by_sweeping(long_events, long_periods, ["subject"], "covering"))
+    swept = _by_sweeping(swept, long_periods, ["subject", "holder"], "own")
+    return _by_comparing(short_events, short_periods).unionByName(swept)
+
+
+def _by_comparing(events: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each event looks through the list of its subject's periods, of which there are ``SHORT_HISTORY`` at most."""
+    lists = periods.groupBy("subject").agg(F.collect_list(F.struct("holder", "start", "end")).alias("_history"))
+
+    def covers(period: Column) -> Column:
+        return (period["start"] <= F.col("time")) & (period["end"].isNull() | (F.col("time") < period["end"]))
+
+    def size(found: Column) -> Column:
+        return F.zeroifnull(F.array_size(found)).cast("bigint")
+
+    found = events.join(stage(lists), "subject", "left").withColumn("_history", F.filter("_history", covers))
+    own = F.filter("_history", lambda period: period["holder"] == F.col("holder"))
+    return found.withColumns({"covering": size(F.col("_history")), "own": size(own)}).drop("_history")
+
+
+def _by_sweeping(events: DataFrame, periods: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Each period becomes +1 at its start and -1 at its end, and an event reads the running total at its time."""
+    starts = periods.select(*keys, F.col("start").alias("time"), F.lit(1).alias("_step"))
+    ends = periods.select(*keys, F.col("end").alias("time"), F.lit(-1).alias("_step"))
+    steps = starts.union(ends).dropna().groupBy(*keys, "time").agg(F.sum("_step").alias("_step"))
+    timeline = events.withColumn("_step", F.lit(0)).unionByName(stage(steps), allowMissingColumns=True)
+    counted = with_running_totals(timeline, keys, ["time"], {name: F.col("_step")}, split_ties_by="event_id")
+    return counted.where(F.col("event_id").isNotNull()).drop("_step")

@@ -1,33 +1,33 @@
-"""Deleting rows that other tables refer to, by the ``on_delete`` of each foreign key."""
+"""Deleting rows that other tables point to, by the ``on_delete`` of each foreign key."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.operators.changes import assign_where
+from tripmill.concurrency import for_each
+from tripmill.operators.changes import Update
 from tripmill.operators.joins import with_child_figures
-from tripmill.operators.projection import union_all
-from tripmill.runtime import side_by_side, stage
+from tripmill.operators.reshape import union_all
 from tripmill.schema import TableSpec, dependency_levels
+from tripmill.scratch import stage
 from tripmill.sources.table import Table
 
 
 @dataclass(frozen=True)
 class Deletion:
-    """What a delete does, worked out before anything is written."""
+    """What a delete does, worked out before anything is written.
 
-    effects: DataFrame
-    """``table_name``, ``row_id``, ``parent_id``, ``action`` and ``blocking_rows`` per affected row.
-
-    A parent is ``deleted`` or ``refused``; a child is ``cascaded`` or has its foreign key ``cleared``.
+    ``effects`` has ``table_name``, ``row_id``, ``parent_id``, ``action`` and ``blocking_rows`` for
+    each affected row. A parent is ``deleted`` or ``refused``; a child is ``cascaded`` or has its
+    foreign key ``cleared``. ``tables`` has the new content of each table that can change.
     """
+
+    effects: DataFrame
     tables: dict[TableSpec, DataFrame]
-    """The new content of each table that can change."""
 
     def store(self, root: str) -> dict[TableSpec, DataFrame]:
         """Replace the changed tables under ``root`` and return them as stored.
@@ -36,49 +36,56 @@ class Deletion:
         """
         spark = self.effects.sparkSession
         stored = {}
-        for level in reversed(dependency_levels(tuple(self.tables))):
-            writes = (partial(Table.under(spark, root, spec).replace, self.tables[spec]) for spec in level)
-            stored.update(zip(level, side_by_side(spark, writes)))
+        for level in reversed(dependency_levels(self.tables)):
+            stored |= for_each(spark, level, lambda spec: Table.under(spark, root, spec).replace(self.tables[spec]))
         return stored
 
 
-def plan_delete(database: Mapping[TableSpec, DataFrame], parent: TableSpec, condition: Column) -> Deletion:
+def delete_parents(database: Mapping[TableSpec, DataFrame], parent: TableSpec, condition: Column) -> Deletion:
     """Try to delete, each on its own, the rows of ``parent`` for which ``condition`` is true.
 
     A row with a ``restrict`` child is refused and keeps all its children. Any other row goes, its
     ``cascade`` children with it, and its ``set_null`` children lose the foreign key. ``database``
-    must hold every table that refers to ``parent``. Cascades reach one level.
+    must hold every table that points to ``parent``. Cascades reach one level.
     """
-    links = [(spec, key) for spec in database for key in spec.foreign_keys if key.parent == parent]
-    parents = {key.parent for spec in database for key in spec.foreign_keys}
-    if chained := [spec.name for spec, key in links if key.on_delete == "cascade" and spec in parents]:
-        raise NotImplementedError(f"{', '.join(chained)} has children of its own; delete from it first")
+    links = [(child, key) for child in database for key in child.foreign_keys if key.parent == parent]
+    tables_with_children = {key.parent for spec in database for key in spec.foreign_keys}
+    for child, key in links:
+        if key.on_delete == "cascade" and child in tables_with_children:
+            raise ValueError(f"{child.name} has children of its own; delete from it first")
 
     candidates = database[parent].where(condition).select(F.col(parent.key).alias("parent_id"))
-    blockers = [database[spec].select(F.col(key.column).alias("parent_id")) for spec, key in links if key.on_delete == "restrict"]
-    blocking = union_all([candidates.limit(0), *blockers])
-    verdicts = stage(with_child_figures(candidates, blocking, "parent_id", {"blocking_rows": F.count("*")}))
+    blockers = [database[child].select(key.column) for child, key in links if key.on_delete == "restrict"]
+    verdicts = stage(_with_blocking_rows(candidates, blockers))
     is_free = F.col("blocking_rows") == 0
-    gone = verdicts.where(is_free).select("parent_id")
-
-    def effect(rows: DataFrame, spec: TableSpec, row_id: str, action: Column) -> DataFrame:
-        return rows.select(
-            F.lit(spec.name).alias("table_name"), F.col(row_id).alias("row_id"), "parent_id", action.alias("action"), "blocking_rows"
-        )
+    gone = verdicts.where(is_free)
 
-    effects = [effect(verdicts, parent, "parent_id", F.when(is_free, "deleted").otherwise("refused"))]
+    effects = [_effects(verdicts, parent, "parent_id", F.when(is_free, "deleted").otherwise("refused"))]
     tables = {parent: database[parent].join(gone, F.col(parent.key) == F.col("parent_id"), "left_anti")}
-    for spec, key in links:
-        if key.on_delete == "restrict":
-            continue
-        children = tables.get(spec, database[spec])
-        refers = F.col(key.column) == F.col("parent_id")
-        affected = children.join(verdicts.where(is_free), refers)
+    for child, key in links:
+        children, points_to = tables.get(child, database[child]), F.col(key.column) == F.col("parent_id")
         if key.on_delete == "cascade":
-            effects.append(effect(affected, spec, spec.key, F.lit("cascaded")))
-            tables[spec] = children.join(gone, refers, "left_anti")
-        else:
-            effects.append(effect(affected, spec, spec.key, F.lit("cleared")))
-            marked = children.join(gone, refers, "left")
-            tables[spec] = assign_where(marked, F.col("parent_id").isNotNull(), {key.column: F.lit(None)}).drop("parent_id")
+            effects.append(_effects(children.join(gone, points_to), child, child.key, F.lit("cascaded")))
+            tables[child] = children.join(gone, points_to, "left_anti")
+        elif key.on_delete == "set_null":
+            effects.append(_effects(children.join(gone, points_to), child, child.key, F.lit("cleared")))
+            clear = Update(F.col("parent_id").isNotNull(), {key.column: F.lit(None)})
+            tables[child] = clear.apply(children.join(gone, points_to, "left")).drop(*gone.columns)
     return Deletion(union_all(effects), tables)
+
+
+def _with_blocking_rows(candidates: DataFrame, blockers: list[DataFrame]) -> DataFrame:
+    if not blockers:
+        return candidates.withColumn("blocking_rows", F.lit(0).cast("bigint"))
+    pointers = union_all(ids.toDF("parent_id") for ids in blockers)
+    return with_child_figures(candidates, pointers, "parent_id", {"blocking_rows": F.count("*")})
+
+
+def _effects(rows: DataFrame, spec: TableSpec, row_id: str, action: Column) -> DataFrame:
+    return rows.select(
+        F.lit(spec.name).alias("table_name"),
+        F.col(row_id).alias("row_id"),
+        "parent_id",
+        action.alias("action"),
+        "blocking_rows",
+    )

@@ -5,8 +5,10 @@ and cut, by range partitioning, into consecutive slices. The window runs per sli
 needs from its neighbours (a running figure, or a few rows) is worked out separately and handed to it.
 Results equal those of the plain window, and a table without hot groups gets exactly that window.
 
-With ``p`` shuffle partitions there are fewer than ``2p`` hot groups and ``3p`` slices, whatever the
-size of the data. That bounds everything collected or broadcast in this module.
+With ``p`` shuffle partitions there are at most ``2p`` hot groups and ``3p`` slices, whatever the size
+of the data. That bounds everything collected or broadcast in this module.
+
+The input is read more than once, so stage it first if it is costly to compute.
 """
 
 from __future__ import annotations
@@ -18,35 +20,43 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripmill.operators.joins import join_null_safe
-from tripmill.runtime import stage
+from tripmill.scratch import stage
+
+# A group with fewer rows than this setting is never cut, as sorting it is quicker than cutting it.
+MIN_HOT_ROWS_SETTING = "spark.tripmill.window.minHotRows"
+_DEFAULT_MIN_HOT_ROWS = "20000"
 
 _SLICE = "_slice"
 _UNCUT = -1
 
 
 class _Sliced(NamedTuple):
+    """All ``rows``, the ``groups`` by which they can be windowed safely, and the ``hot`` rows if any were cut."""
+
     rows: DataFrame
-    """Every row."""
     groups: list[str]
-    """The columns by which ``rows`` can be windowed safely."""
     hot: DataFrame | None
-    """The rows of the groups that were cut, if there are any."""
 
 
-def _hot_rows(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def _in_hot_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for the rows of groups larger than half an average shuffle partition; None if none is."""
     if not keys:
         return F.lit(True)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    settings = rows.sparkSession.conf
+    half_partitions = 2 * int(settings.get("spark.sql.shuffle.partitions"))
+    min_rows = int(settings.get(MIN_HOT_ROWS_SETTING, _DEFAULT_MIN_HOT_ROWS))
+
+    # Two groups with one hash are merely cut together; the windows still go by the keys themselves.
     group = F.xxhash64(*keys)
-    sizes = rows.groupBy(group.alias("group")).count()
-    hot = sizes.where(F.col("count") * (2 * partitions) > sizes.agg(F.sum("count")).scalar())
-    hot_groups = [row["group"] for row in hot.collect()]
+    sizes = rows.groupBy(group).count().where(F.col("count") >= min_rows)
+    largest = sizes.orderBy(F.desc("count")).take(half_partitions)
+    total = rows.count() if largest else 0
+    hot_groups = [hashed for hashed, size in largest if size * half_partitions > total]
     return group.isin(hot_groups) if hot_groups else None
 
 
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> _Sliced:
-    is_hot = _hot_rows(rows, keys)
+    is_hot = _in_hot_group(rows, keys)
     if is_hot is None:
         return _Sliced(rows, list(keys), None)
     # Range bounds differ from one execution to the next, so the slices are fixed by staging them.
@@ -55,24 +65,21 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str])
     return _Sliced(uncut.unionByName(hot), [*keys, _SLICE], hot)
 
 
-def _sums_of_other_slices(
-    hot: DataFrame, keys: Sequence[str], amounts: Mapping[str, Column], slice_order: Column
+def _add_other_slices(
+    rows: DataFrame, hot: DataFrame, keys: Sequence[str], amounts: Mapping[str, Column], slice_order: Column
 ) -> DataFrame:
-    """Per group and slice, the sums over the slices that come before it in ``slice_order``."""
-    before = Window.partitionBy(*keys).orderBy(slice_order).rowsBetween(Window.unboundedPreceding, -1)
-    sums = (F.sum(F.sum(amount)).over(before).alias(f"_carried_{name}") for name, amount in amounts.items())
-    return hot.groupBy(*keys, _SLICE).agg(*sums)
-
-
-def _carry(rows: DataFrame, sums: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Add the sums from other slices to the named columns, skipping nulls as ``sum`` does."""
+    """Add to each named column its amount's sum over the group's slices that come earlier in ``slice_order``."""
+    earlier = Window.partitionBy(*keys).orderBy(slice_order).rowsBetween(Window.unboundedPreceding, -1)
+    carried = {name: f"_carried_{name}" for name in amounts}
+    sums = (F.sum(F.sum(amount)).over(earlier).alias(carried[name]) for name, amount in amounts.items())
+    one_row_per_slice = hot.groupBy(*keys, _SLICE).agg(*sums)
+    joined = join_null_safe(rows, F.broadcast(one_row_per_slice), [*keys, _SLICE], "left")
+
+    # As in any sum, a null part is skipped.
     types = dict(rows.dtypes)
-    carried = {name: f"_carried_{name}" for name in names}
-    totals = {
-        name: F.coalesce(F.col(name) + F.col(other), name, other).cast(types[name]) for name, other in carried.items()
-    }
-    joined = join_null_safe(rows, F.broadcast(sums), [*keys, _SLICE], "left")
-    return joined.withColumns(totals).drop(*carried.values())
+    for name, other in carried.items():
+        joined = joined.withColumn(name, F.coalesce(F.col(name) + F.col(other), name, other).cast(types[name]))
+    return joined.drop(*carried.values())
 
 
 def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
@@ -82,8 +89,7 @@ def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     numbered = sliced.rows.withColumn(name, F.row_number().over(window).cast("bigint"))
     if sliced.hot is None:
         return numbered
-    earlier = _sums_of_other_slices(sliced.hot, keys, {name: F.lit(1)}, F.asc(_SLICE))
-    return _carry(numbered, earlier, keys, [name]).drop(_SLICE)
+    return _add_other_slices(numbered, sliced.hot, keys, {name: F.lit(1)}, F.asc(_SLICE)).drop(_SLICE)
 
 
 def with_running_totals(
@@ -104,12 +110,13 @@ def with_running_totals(
     if sliced.hot is None:
         return totals
 
-    totals = _carry(totals, _sums_of_other_slices(sliced.hot, keys, amounts, F.asc(_SLICE)), keys, list(amounts))
+    totals = _add_other_slices(totals, sliced.hot, keys, amounts, F.asc(_SLICE))
     if split_ties_by:
+        # The rows that end a slice also count the rows tied with them in later slices.
         tie = [*keys, *order]
         slice_ends = sliced.hot.groupBy(*sliced.groups).agg(F.max(F.struct(*order)).alias("_end"))
         at_an_end = join_null_safe(sliced.hot, F.broadcast(slice_ends.select(*keys, "_end.*")), tie, "left_semi")
-        totals = _carry(totals, _sums_of_other_slices(at_an_end, tie, amounts, F.desc(_SLICE)), tie, list(amounts))
+        totals = _add_other_slices(totals, at_an_end, tie, amounts, F.desc(_SLICE))
     return totals.drop(_SLICE)
 
 
@@ -122,10 +129,10 @@ def _lent_rows(
     """
     along = Window.partitionBy(*keys).orderBy(nearest_first(_SLICE))
     size = F.count("*")
-    spans = hot.groupBy(*keys, _SLICE).agg(size.alias("size"), F.sum(size).over(along).alias("end"))
-    nearby = F.collect_list(F.struct(_SLICE, "end")).over(along.rowsBetween(-reach, -1))
-    within_reach = F.filter("nearby", lambda other: F.col("end") - F.col("size") - other["end"] < reach)
-    routes = spans.withColumn("nearby", nearby).select(*keys, _SLICE, F.explode(within_reach[_SLICE]).alias("_to"))
+    spans = hot.groupBy(*keys, _SLICE).agg(size.alias("_size"), F.sum(size).over(along).alias("_end"))
+    nearby = F.collect_list(F.struct(_SLICE, "_end")).over(along.rowsBetween(-reach, -1))
+    within_reach = F.filter("_nearby", lambda other: F.col("_end") - F.col("_size") - other["_end"] < reach)
+    routes = spans.withColumn("_nearby", nearby).select(*keys, _SLICE, F.explode(within_reach[_SLICE]).alias("_to"))
 
     place = F.row_number().over(Window.partitionBy(*keys, _SLICE).orderBy(*map(nearest_first, order)))
     edge = hot.withColumn("_place", place).where(F.col("_place") <= reach)
@@ -159,12 +166,12 @@ def with_neighbours(
     return padded.withColumns(columns(window)).where(~F.col("_lent")).drop(_SLICE, "_lent")
 
 
-def with_ranks(rows: DataFrame, value: str, rank: str, dense_rank: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Rank rows by ``value``, highest first and nulls last, with and without gaps after ties.
+def with_ranks(rows: DataFrame, value: str, rank: str, dense_rank: str) -> DataFrame:
+    """Rank a whole table by ``value``, highest first and nulls last, with and without gaps after ties.
 
     Only the distinct values are ordered; the rows then look their ranks up.
     """
-    levels = stage(rows.groupBy(*keys, value).agg(F.count("*").alias("_tied")))
-    running = with_running_totals(levels, keys, [F.desc(value)], {rank: F.col("_tied"), dense_rank: F.lit(1)})
+    levels = rows.groupBy(value).agg(F.count("*").alias("_tied"))
+    running = with_running_totals(levels, [], [F.desc(value)], {rank: F.col("_tied"), dense_rank: F.lit(1)})
     ranks = running.withColumn(rank, F.col(rank) - F.col("_tied") + 1).drop("_tied")
-    return join_null_safe(rows, stage(ranks), [*keys, value])
+    return join_null_safe(rows, stage(ranks), [value])

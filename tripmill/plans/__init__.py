@@ -1,8 +1,8 @@
 """The jobs and reports, one package per subject.
 
 In each package ``tables`` declares the data and the other modules work on DataFrames and stored
-tables. ``queries`` runs them with their standard parameters on a dataset folder, and
-``sql`` states the same results in DuckDB's SQL, as an independent definition to test against.
+tables. ``queries`` runs them with their standard parameters on a dataset folder, and ``sql`` states
+the same results in DuckDB's SQL, as an independent definition to test against.
 """
 
 from datetime import datetime

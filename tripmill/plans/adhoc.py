@@ -6,28 +6,23 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmill.plans.analytics import views
+from tripmill.plans.operational.views import VIEWS
 from tripmill.sources.dataset import discover_tables
 
-# The saved views, each with the tables that it is made from.
-_VIEWS = {
-    views.create_trip_details: ("trips", "trip_cancellations"),
-    views.create_promo_usage: ("promo_codes", "trips"),
-    views.create_driver_cancellations: ("drivers", "trips"),
-}
-
 
 def register_dataset(spark: SparkSession, folder: str) -> None:
     """Make each table of a dataset a temporary view, and add the saved views that those tables allow."""
     tables = discover_tables(spark, folder)
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
-    for create_view, inputs in _VIEWS.items():
-        if tables.keys() >= set(inputs):
-            create_view(*(tables[name] for name in inputs))
+    for view in VIEWS:
+        if all(spec.name in tables for spec in view.tables):
+            view.create_temporary(spark, {spec: tables[spec.name] for spec in view.tables})
 
 
-def run_sql(spark: SparkSession, folder: str, statement: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
+def run_sql(
+    spark: SparkSession, folder: str, statement: str, parameters: Mapping[str, object] | None = None
+) -> DataFrame:
     """Run a statement over a dataset. Each ``:name`` in it is bound to a value, which never becomes SQL text."""
     register_dataset(spark, folder)
     return spark.sql(statement, dict(parameters or {}))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import percentage, rounded_mean
@@ -14,13 +14,10 @@ from tripmill.operators.ordering import first_per_key, page
 
 
 def named(drivers: DataFrame) -> DataFrame:
+    """Each driver's id and ``driver_name``."""
     return drivers.select("driver_id", F.col("name").alias("driver_name"))
 
 
-def cancellation_rate() -> Column:
-    return percentage(F.col("cancelled_trips"), F.col("total_trips"))
-
-
 def scorecards(drivers: DataFrame, trips: DataFrame) -> DataFrame:
     """Trips, cancellations and mean rating per driver. Without trips, counts are 0 and ratios null."""
     counts = {
@@ -29,8 +26,9 @@ def scorecards(drivers: DataFrame, trips: DataFrame) -> DataFrame:
         "cancelled_trips": F.count_if(is_cancelled()),
     }
     rating = {"avg_rating": rounded_mean("driver_rating", precision=3)}
+    cancellation_rate = percentage(F.col("cancelled_trips"), F.col("total_trips"))
     return with_child_figures(named(drivers), trips, "driver_id", counts, rating).select(
-        "driver_id", "driver_name", *counts, cancellation_rate().alias("cancellation_rate"), "avg_rating"
+        "driver_id", "driver_name", *counts, cancellation_rate.alias("cancellation_rate"), "avg_rating"
     )
 
 
@@ -39,10 +37,11 @@ def without_trips(drivers: DataFrame, trips: DataFrame) -> DataFrame:
     return without_children(named(drivers), trips, "driver_id")
 
 
-def best_trips(drivers: DataFrame, trips: DataFrame) -> DataFrame:
-    """Each driver's single highest-fare trip; ties go to the lower id."""
+def best_trips(drivers: DataFrame, trips: DataFrame, count: int = 1) -> DataFrame:
+    """Each driver's ``count`` highest-fare trips; ties go to the lower id."""
     fares = trips.select("driver_id", "trip_id", trip_fare().alias("fare_amount"))
-    return named(drivers).join(first_per_key(fares, ["driver_id"], [-F.col("fare_amount"), "trip_id"]), "driver_id")
+    best = first_per_key(fares, ["driver_id"], [F.desc("fare_amount"), "trip_id"], count)
+    return named(drivers).join(best, "driver_id")
 
 
 def trips_of_top_earners(drivers: DataFrame, trips: DataFrame, count: int, offset: int = 0) -> DataFrame:
@@ -50,7 +49,7 @@ def trips_of_top_earners(drivers: DataFrame, trips: DataFrame, count: int, offse
     fares = trips.where(is_completed()).select("trip_id", "driver_id", "requested_at", trip_fare().alias("fare_amount"))
     earnings = named(drivers).join(fares.groupBy("driver_id").agg(F.sum("fare_amount").alias("earned")), "driver_id")
     chosen = page(earnings, [F.desc("earned"), "driver_id"], count, offset)
-    return fares.join(chosen, "driver_id").select(*fares.columns, "driver_name", F.col("position").alias("driver_position"))
+    return fares.join(chosen, "driver_id").selectExpr(*fares.columns, "driver_name", "position AS driver_position")
 
 
 def combined_totals(drivers: DataFrame, trips: DataFrame, licenses: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -77,7 +76,8 @@ def with_valid_licenses(drivers: DataFrame, licenses: DataFrame, today: date) ->
 def with_open_assignments(drivers: DataFrame, assignments: DataFrame) -> DataFrame:
     """Drivers paired with their open vehicle assignments, keeping what is unmatched on either side."""
     known = named(drivers).withColumn("is_known", F.lit(True))
-    paired = parents_with_children(known, assignments.where(F.col("unassigned_at").isNull()), "driver_id", keep_orphans=True)
+    still_open = assignments.where(F.col("unassigned_at").isNull())
+    paired = parents_with_children(known, still_open, "driver_id", keep_orphans=True)
     match_kind = (
         F.when(F.col("is_known").isNull(), "assignment_only")
         .when(F.col("assignment_id").isNull(), "driver_only")

@@ -13,7 +13,7 @@ from tripmill.functions.numbers import ratio
 from tripmill.functions.trips import trip_fare
 from tripmill.operators.windows import with_neighbours, with_ranks, with_row_number, with_running_totals
 from tripmill.plans.analytics.drivers import named
-from tripmill.runtime import stage
+from tripmill.scratch import stage
 
 _DRIVER = ["driver_id"]
 _REQUEST_ORDER = ["requested_at", "trip_id"]
@@ -36,8 +36,8 @@ def trip_numbers(trips: DataFrame, drivers: DataFrame) -> DataFrame:
 
 def running_earnings(trips: DataFrame, drivers: DataFrame) -> DataFrame:
     """What the driver had earned by each request. Trips requested at the same moment share a total."""
-    earned = {"running_total": F.col("fare_amount")}
-    running = with_running_totals(_fares(trips, "requested_at"), _DRIVER, ["requested_at"], earned, split_ties_by="trip_id")
+    fares, earned = _fares(trips, "requested_at"), {"running_total": F.col("fare_amount")}
+    running = with_running_totals(fares, _DRIVER, ["requested_at"], earned, split_ties_by="trip_id")
     return _with_names(running, drivers, "running_total")
 
 
@@ -86,7 +86,9 @@ def fare_ranks(trips: DataFrame, drivers: DataFrame) -> DataFrame:
 def fare_shares(trips: DataFrame, drivers: DataFrame) -> DataFrame:
     """Each fare beside its driver's figures, and as a percentage of the driver's and the overall total."""
     fares = _fares(trips)
-    per_driver = fares.groupBy("driver_id").agg(F.count("*").alias("driver_trips"), F.sum("fare_amount").alias("driver_total"))
+    per_driver = fares.groupBy("driver_id").agg(
+        F.count("*").alias("driver_trips"), F.sum("fare_amount").alias("driver_total")
+    )
     totals = stage(named(drivers).join(per_driver, "driver_id"))
     hundredfold = F.col("fare_amount").cast("double") * 100
     return fares.join(totals, "driver_id").select(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tripmill.functions.dates import is_rush_hour
 from tripmill.functions.numbers import ratio
 from tripmill.functions.trips import is_cancelled, is_completed, trip_seconds
-from tripmill.runtime import stage
+from tripmill.scratch import stage
 
 _DAY_SECONDS = 24 * 60 * 60
 
@@ -30,8 +30,8 @@ _NIGHT_ENDS = 5
 # Surges beyond this are taken as this, so that a few mistyped ones cannot flatten the fitted slope.
 _HIGHEST_SURGE = 5
 
-# Doubles are summed as this type, because decimal sums don't depend on their order.
-_EXACT = "decimal(28,9)"
+# Doubles are summed as whole numbers of this unit, because such sums don't depend on their order.
+_SUMMING_UNIT = 1e-6
 
 
 @dataclass(frozen=True)
@@ -110,14 +110,15 @@ class CancellationModel:
         if self.line is None:
             return trips.withColumn("risk", F.lit(None).cast("double"))
         log_odds = self.line.at(list(self._inputs().values())) + F.zeroifnull("_tendency")
-        return trips.join(self.tendencies, "driver_id", "left").select(*trips.columns, _probability(log_odds).alias("risk"))
+        with_tendency = trips.join(self.tendencies, "driver_id", "left")
+        return with_tendency.select(*trips.columns, _probability(log_odds).alias("risk"))
 
     @staticmethod
     def _inputs() -> dict[str, Column]:
         hour = F.hour("requested_at")
         inputs = {
             "_surge": F.least(F.greatest("surge_multiplier", F.lit(0)), F.lit(_HIGHEST_SURGE)),
-            "_log_distance": F.round(F.log1p(F.greatest("distance_km", F.lit(0))), 1),
+            "_log_distance": F.rint(F.log1p(F.greatest("distance_km", F.lit(0))) * 10) / 10,
             "_rush": is_rush_hour(hour),
             "_night": hour < _NIGHT_ENDS,
         }
@@ -128,7 +129,8 @@ class CancellationModel:
         expected = _probability(line.at([F.col(name) for name in cls._inputs()]))
         drivers = stage(
             labelled.groupBy("driver_id").agg(
-                _exact_sum(F.col("label") - expected).alias("excess"), _exact_sum(expected * (1 - expected)).alias("variance")
+                _exact_sum(F.col("label") - expected).alias("excess"),
+                _exact_sum(expected * (1 - expected)).alias("variance"),
             )
         )
         excess, variance = F.col("excess"), F.col("variance")
@@ -143,4 +145,4 @@ def _probability(log_odds: Column) -> Column:
 
 
 def _exact_sum(value: Column) -> Column:
-    return F.sum(value.cast(_EXACT)).cast("double")
+    return F.sum(F.rint(value / _SUMMING_UNIT).cast("bigint")) * _SUMMING_UNIT

@@ -9,8 +9,8 @@ from tripmill.functions.dates import month_label, month_number, period_start
 from tripmill.functions.numbers import percentage
 from tripmill.functions.trips import is_completed, trip_fare
 from tripmill.operators.components import connected_components
-from tripmill.operators.projection import labelled_values
-from tripmill.runtime import stage
+from tripmill.operators.reshape import labelled_values
+from tripmill.scratch import stage
 
 
 def cohort_activity(passengers: DataFrame, trips: DataFrame) -> DataFrame:
@@ -48,9 +48,9 @@ def duplicate_accounts(passengers: DataFrame) -> DataFrame:
     contact are each linked to the first of them, so links grow with the accounts, not their pairs.
     """
     spelt = {"email": F.lower(F.trim("email")), "phone": F.regexp_replace("phone_number", "[^0-9]", "")}
-    contacts = passengers.select("passenger_id", labelled_values(spelt, "kind", "contact")).where(F.col("contact") != "")
-    holders = contacts.groupBy("kind", "contact").agg(F.min("passenger_id").alias("first"), F.count("*").alias("accounts"))
-    shared = contacts.join(stage(holders.where(F.col("accounts") > 1)), ["kind", "contact"])
+    contacts = passengers.select("passenger_id", labelled_values(spelt, "kind", "contact")).where("contact != ''")
+    holders = contacts.groupBy("kind", "contact").agg(F.min("passenger_id").alias("first"), F.count("*").alias("size"))
+    shared = contacts.join(stage(holders.where("size > 1")), ["kind", "contact"])
     groups = connected_components(shared.select(F.col("passenger_id").alias("a"), F.col("first").alias("b")))
     return passengers.join(groups, F.col("passenger_id") == F.col("node"), "left").select(
         "passenger_id",

@@ -10,22 +10,18 @@ from pyspark.sql import functions as F
 from tripmill.functions.dates import moment
 from tripmill.functions.trips import is_cancelled, trip_minutes
 from tripmill.operators.joins import without_children
-from tripmill.operators.ordering import number_rows
 from tripmill.plans import REPORTING_TIME
-from tripmill.plans.analytics import drivers, histories, models, passengers, trips, views
+from tripmill.plans.analytics import drivers, histories, models, passengers, routes, trips
 from tripmill.plans.operational.tables import (
     DRIVER_LICENSES,
     DRIVERS,
     LOCATIONS,
     PASSENGERS,
     PAYMENT_METHODS,
-    PROMO_CODES,
-    TRIP_CANCELLATIONS,
     TRIPS,
     VEHICLE_ASSIGNMENTS,
 )
-from tripmill.schema import TableSpec
-from tripmill.sources.dataset import read_table
+from tripmill.sources.dataset import read_table, read_tables
 
 # Models learn from the trips requested before this moment and are applied to the others.
 TRAINING_ENDS = datetime(2026, 1, 1)
@@ -33,95 +29,74 @@ TRAINING_ENDS = datetime(2026, 1, 1)
 RECENT_WINDOWS = {f"last_{days}_days": timedelta(days=days) for days in (1, 7, 30, 90)}
 
 
-def _read(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
-    return [read_table(spark, data_dir, spec) for spec in specs]
-
-
 def driver_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's trips, cancellation rate and mean rating, idle drivers included."""
-    return drivers.scorecards(*_read(spark, data_dir, DRIVERS, TRIPS))
-
-
-def high_cancellation_drivers(spark: SparkSession, data_dir: str, percent: int = 20) -> DataFrame:
-    """The drivers with more than a given percentage of cancelled trips, asked of the saved view."""
-    views.create_driver_cancellations(*_read(spark, data_dir, DRIVERS, TRIPS))
-    return spark.sql("SELECT * FROM driver_cancellations WHERE cancellation_rate > :percent", {"percent": percent})
+    return drivers.scorecards(*read_tables(spark, data_dir, DRIVERS, TRIPS))
 
 
 def idle_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drivers who signed up but never had a trip."""
-    return drivers.without_trips(*_read(spark, data_dir, DRIVERS, TRIPS))
+    return drivers.without_trips(*read_tables(spark, data_dir, DRIVERS, TRIPS))
 
 
-def driver_top_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each driver's single highest-fare trip."""
-    return drivers.best_trips(*_read(spark, data_dir, DRIVERS, TRIPS))
+def driver_top_trip(spark: SparkSession, data_dir: str, count: int = 1) -> DataFrame:
+    """Each driver's single highest-fare trip, or their ``count`` highest."""
+    return drivers.best_trips(*read_tables(spark, data_dir, DRIVERS, TRIPS), count)
 
 
 def top_earner_trips(spark: SparkSession, data_dir: str, count: int = 10, offset: int = 0) -> DataFrame:
     """Every completed trip of the highest-earning drivers, for auditing their payouts."""
-    return drivers.trips_of_top_earners(*_read(spark, data_dir, DRIVERS, TRIPS), count, offset)
+    return drivers.trips_of_top_earners(*read_tables(spark, data_dir, DRIVERS, TRIPS), count, offset)
 
 
 def driver_fanout_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's trips, licences and assignments side by side, none inflated by the others."""
-    return drivers.combined_totals(*_read(spark, data_dir, DRIVERS, TRIPS, DRIVER_LICENSES, VEHICLE_ASSIGNMENTS))
+    return drivers.combined_totals(*read_tables(spark, data_dir, DRIVERS, TRIPS, DRIVER_LICENSES, VEHICLE_ASSIGNMENTS))
 
 
 def drivers_with_valid_license(spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
     """Every driver with their valid licences, including the drivers who have none."""
-    return drivers.with_valid_licenses(*_read(spark, data_dir, DRIVERS, DRIVER_LICENSES), as_of.date())
+    return drivers.with_valid_licenses(*read_tables(spark, data_dir, DRIVERS, DRIVER_LICENSES), as_of.date())
 
 
 def driver_vehicle_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who holds which vehicle now, with the drivers who hold none and the holders who are unknown."""
-    return drivers.with_open_assignments(*_read(spark, data_dir, DRIVERS, VEHICLE_ASSIGNMENTS))
+    return drivers.with_open_assignments(*read_tables(spark, data_dir, DRIVERS, VEHICLE_ASSIGNMENTS))
 
 
 def driver_trip_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's trips numbered in the order of their requests."""
-    return histories.trip_numbers(*_read(spark, data_dir, TRIPS, DRIVERS))
+    return histories.trip_numbers(*read_tables(spark, data_dir, TRIPS, DRIVERS))
 
 
 def driver_running_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each driver's earnings add up from trip to trip."""
-    return histories.running_earnings(*_read(spark, data_dir, TRIPS, DRIVERS))
+    return histories.running_earnings(*read_tables(spark, data_dir, TRIPS, DRIVERS))
 
 
 def driver_fare_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fare against the same driver's previous and next one."""
-    return histories.fare_changes(*_read(spark, data_dir, TRIPS, DRIVERS))
+    return histories.fare_changes(*read_tables(spark, data_dir, TRIPS, DRIVERS))
 
 
 def driver_moving_average(spark: SparkSession, data_dir: str, span: int = 7) -> DataFrame:
     """Each driver's fares and ratings smoothed over their latest trips."""
-    return histories.moving_averages(*_read(spark, data_dir, TRIPS, DRIVERS), span)
+    return histories.moving_averages(*read_tables(spark, data_dir, TRIPS, DRIVERS), span)
 
 
 def trip_fare_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaderboard of all trips by fare."""
-    return histories.fare_ranks(*_read(spark, data_dir, TRIPS, DRIVERS))
+    return histories.fare_ranks(*read_tables(spark, data_dir, TRIPS, DRIVERS))
 
 
 def trip_fare_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fare as a share of its driver's earnings and of all earnings."""
-    return histories.fare_shares(*_read(spark, data_dir, TRIPS, DRIVERS))
+    return histories.fare_shares(*read_tables(spark, data_dir, TRIPS, DRIVERS))
 
 
 def completed_trip_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """A readable log of the completed trips."""
-    return trips.completed_log(*_read(spark, data_dir, TRIPS, DRIVERS, PASSENGERS, LOCATIONS))
-
-
-def trip_detail_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips with fare, duration and cancellation, read through the saved view."""
-    return views.create_trip_details(*_read(spark, data_dir, TRIPS, TRIP_CANCELLATIONS))
-
-
-def promo_usage_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Promo codes with their uses, read through the saved view and placed from most to least used."""
-    usage = views.create_promo_usage(*_read(spark, data_dir, PROMO_CODES, TRIPS))
-    return number_rows(usage, [F.desc("times_used"), "promo_code_id"], "position").rows
+    return trips.completed_log(*read_tables(spark, data_dir, TRIPS, DRIVERS, PASSENGERS, LOCATIONS))
 
 
 def trip_time_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,18 +116,18 @@ def recent_trip_activity(spark: SparkSession, data_dir: str, as_of: datetime = R
 
 def route_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The origin and destination matrix of completed trips, which also shows the unserved routes."""
-    return trips.origin_destination_matrix(*_read(spark, data_dir, TRIPS, LOCATIONS))
+    return routes.origin_destination_matrix(*read_tables(spark, data_dir, TRIPS, LOCATIONS))
 
 
 def unused_payment_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment methods that no trip has used."""
-    unused = without_children(*_read(spark, data_dir, PAYMENT_METHODS, TRIPS), "payment_method_id")
+    unused = without_children(*read_tables(spark, data_dir, PAYMENT_METHODS, TRIPS), "payment_method_id")
     return unused.select("payment_method_id", "name")
 
 
 def vehicles_not_in_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which assigned vehicles no trip names, and whether trips without a vehicle leave that in doubt."""
-    return trips.vehicle_use(*_read(spark, data_dir, VEHICLE_ASSIGNMENTS, TRIPS))
+    return trips.vehicle_use(*read_tables(spark, data_dir, VEHICLE_ASSIGNMENTS, TRIPS))
 
 
 def approx_active_people(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +137,7 @@ def approx_active_people(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passenger_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each sign-up cohort of passengers rides in the months that follow."""
-    return passengers.cohort_activity(*_read(spark, data_dir, PASSENGERS, TRIPS))
+    return passengers.cohort_activity(*read_tables(spark, data_dir, PASSENGERS, TRIPS))
 
 
 def passenger_duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,10 +20,6 @@ SELECT driver_id, name AS driver_name, count(trip_id) AS total_trips,
 FROM drivers LEFT JOIN trips USING (driver_id) GROUP BY driver_id, name
 """
 
-HIGH_CANCELLATION_DRIVERS = f"""
-SELECT * EXCLUDE (completed_trips, avg_rating) FROM ({DRIVER_SCORECARD}) WHERE cancellation_rate > 20
-"""
-
 IDLE_DRIVERS = "SELECT driver_id, name AS driver_name FROM drivers ANTI JOIN trips USING (driver_id)"
 
 DRIVER_TOP_TRIP = f"""
@@ -113,20 +109,6 @@ JOIN locations AS destination ON destination.location_id = dropoff_location_id
 WHERE trips.status = 'completed'
 """
 
-TRIP_DETAILS = f"""
-SELECT trips.* EXCLUDE (recorded_at), {FARE} AS fare_amount, {MICROSECONDS} / 60e6 AS duration_minutes,
-       trip_cancellations.* EXCLUDE (trip_id)
-FROM trips LEFT JOIN trip_cancellations USING (trip_id)
-"""
-
-PROMO_USAGE = """
-SELECT *, row_number() OVER (ORDER BY times_used DESC, promo_code_id) AS position
-FROM (
-    SELECT *, (SELECT count(*) FROM trips WHERE promo_code_id = promo.promo_code_id) AS times_used
-    FROM promo_codes AS promo
-)
-"""
-
 TRIP_TIME_LABELS = f"""
 SELECT trip_id, CAST(CAST(requested_at AS DATE) AS TIMESTAMP) AS trip_day,
        CAST(hour(requested_at) AS INT) AS hour_of_day, CAST(dayofweek(requested_at) AS INT) AS day_of_week,

@@ -1,4 +1,4 @@
-"""Trips by time and by route, and what no trip has used."""
+"""Trips as a readable log and by time, and what no trip has used."""
 
 from __future__ import annotations
 
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tripmill.functions import dates
 from tripmill.functions.numbers import ratio
 from tripmill.functions.trips import is_cancelled, is_completed, trip_fare, trip_seconds
-from tripmill.operators.joins import square_grid, with_absence
-from tripmill.operators.projection import labelled_values
+from tripmill.operators.joins import with_absence
+from tripmill.operators.reshape import labelled_values
 from tripmill.sources.generated import literal_rows
 
 
@@ -22,10 +22,10 @@ def completed_log(trips: DataFrame, drivers: DataFrame, passengers: DataFrame, l
     return (
         trips.where(is_completed())
         .withColumn("fare_amount", trip_fare())
-        .join(cities.toDF("pickup_location_id", "pickup_city"), "pickup_location_id")
-        .join(cities.toDF("dropoff_location_id", "dropoff_city"), "dropoff_location_id")
         .join(drivers.select("driver_id", F.col("name").alias("driver_name")), "driver_id")
         .join(passengers.select("passenger_id", F.col("name").alias("passenger_name")), "passenger_id")
+        .join(cities.toDF("pickup_location_id", "pickup_city"), "pickup_location_id")
+        .join(cities.toDF("dropoff_location_id", "dropoff_city"), "dropoff_location_id")
         .select("trip_id", "driver_name", "passenger_name", "pickup_city", "dropoff_city", "fare_amount", "requested_at")
     )
 
@@ -92,18 +92,6 @@ def recent_activity(trips: DataFrame, as_of: datetime, windows: Mapping[str, tim
     return periods.join(figures, "period", "left").fillna(0)
 
 
-def served_routes(trips: DataFrame) -> DataFrame:
-    """Completed trips and their fares per pair of location ids that has any."""
-    routes = trips.where(is_completed()).groupBy("pickup_location_id", "dropoff_location_id")
-    return routes.agg(F.count("*").alias("trip_count"), F.sum(trip_fare()).alias("total_fare"))
-
-
-def origin_destination_matrix(trips: DataFrame, locations: DataFrame) -> DataFrame:
-    """Completed trips and fares from every location to every location, with 0 where there are none."""
-    cells = square_grid(locations.select("location_id", F.col("city_name").alias("city")), "location_id", "pickup_", "dropoff_")
-    return cells.join(served_routes(trips), ["pickup_location_id", "dropoff_location_id"], "left").fillna(0)
-
-
 def vehicle_use(assignments: DataFrame, trips: DataFrame) -> DataFrame:
     """For each assigned vehicle, whether no trip names it and whether that proves it unused.
 
@@ -121,9 +109,11 @@ def active_people(trips: DataFrame, sketch_bits: int = 15) -> DataFrame:
     """
     people = {"approx_passengers": "passenger_id", "approx_drivers": "driver_id"}
     months = trips.groupBy(dates.period_start(F.col("requested_at"), "month").alias("month")).agg(
-        F.count("*").alias("trips"), *(F.hll_sketch_agg(column, sketch_bits).alias(name) for name, column in people.items())
+        F.count("*").alias("trips"),
+        *(F.hll_sketch_agg(column, sketch_bits).alias(name) for name, column in people.items()),
     )
     periods = months.withColumn("period", F.explode(F.array(dates.month_label(F.col("month")), F.lit("all"))))
     return periods.groupBy("period").agg(
-        F.sum("trips").alias("trip_count"), *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in people)
+        F.sum("trips").alias("trip_count"),
+        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in people),
     )

@@ -8,12 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.concurrency import side_by_side
 from tripmill.operators.changes import upsert
+from tripmill.operators.joins import unmatched
 from tripmill.plans.movies.responses import FETCH_ORDER, earliest_good, of_kind, request_key, with_answer
 from tripmill.plans.movies.search import collect_hits, search_pages
 from tripmill.plans.movies.tables import MANIFEST, PAYLOADS, SEARCH_HITS
-from tripmill.runtime import scratch_scope, side_by_side, stage
 from tripmill.schema import TableSpec
+from tripmill.scratch import scratch_scope, stage
 from tripmill.sources.documents import read_documents
 from tripmill.sources.table import Table
 
@@ -53,18 +55,12 @@ class MovieLanding:
 
         The manifest is written last, so a request counts as finished only once its movie is stored.
         """
-        payloads = self.table(PAYLOADS)
         with scratch_scope(self.spark):
             parsed = with_answer(self.pending(of_kind(responses, "title")), "body")
             payload = F.when(F.col("imdb_id").isNotNull(), F.col("body")).alias("payload")
             answers = stage(parsed.select("request_key", *FETCH_ORDER, "outcome", "imdb_id", payload))
-            movies = earliest_good(answers, "imdb_id", "response_id", "payload")
-            new = movies.join(payloads.read(), "imdb_id", "left_anti").withColumn("shard", _shard(F.col("imdb_id")))
-            side_by_side(
-                self.spark,
-                [lambda: payloads.append(new.hint("rebalance", "shard")), lambda: _log_failures(answers, "title answers")],
-            )
-            self.table(MANIFEST).append(earliest_good(answers, "request_key", "imdb_id"))
+            side_by_side(self.spark, lambda: self._add_movies(answers), lambda: _log_failures(answers, "title answers"))
+            self.table(MANIFEST).append(earliest_good(answers, "request_key"))
 
     def land_searches(self, responses: DataFrame) -> None:
         """Store the combined list of hits of each keyword in ``responses``, in place of its earlier list."""
@@ -72,10 +68,8 @@ class MovieLanding:
             pages = stage(search_pages(responses))
             side_by_side(
                 self.spark,
-                [
-                    lambda: upsert(self.table(SEARCH_HITS), collect_hits(pages), ["keyword"]),
-                    lambda: _log_failures(pages, "search pages"),
-                ],
+                lambda: upsert(self.table(SEARCH_HITS), collect_hits(pages), ["keyword"]),
+                lambda: _log_failures(pages, "search pages"),
             )
 
     def find(self, imdb_id: str) -> DataFrame:
@@ -90,3 +84,8 @@ class MovieLanding:
         """
         landed = self.table(PAYLOADS).read().select("payload", F.lit("").alias("precedence"))
         return landed.union(read_documents(self.spark, self.root, "tt*.json").select("text", "file_name"))
+
+    def _add_movies(self, answers: DataFrame) -> None:
+        payloads = self.table(PAYLOADS)
+        new = unmatched(earliest_good(answers, "imdb_id"), payloads.read(), ["imdb_id"])
+        payloads.append(new.withColumn("shard", _shard(F.col("imdb_id"))).hint("rebalance", "shard"))

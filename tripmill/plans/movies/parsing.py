@@ -1,11 +1,15 @@
 """From the all-text answers of the movie service to typed movies.
 
 A value that is missing, unknown, written in another form or too large becomes null; the movie stays.
+Answers are typed before repeats are removed, so only the columns that a caller uses are shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +18,7 @@ from tripmill.functions.documents import json_objects
 from tripmill.functions.numbers import whole_number
 from tripmill.functions.text import entries, first_entry, null_if_in
 from tripmill.operators.ordering import first_per_key
-from tripmill.plans.movies.responses import earliest_good, of_kind, with_answer
+from tripmill.plans.movies.responses import FETCH_ORDER, earliest_good, of_kind, with_answer
 
 # The first day of the release calendar. Earlier dates are taken to be mistakes.
 FIRST_RELEASE = date(1900, 1, 1)
@@ -29,6 +33,13 @@ _MEMBERS = (
 ).split()
 
 
+class _Reading(NamedTuple):
+    """The text of a date or number, and the function that reads it."""
+
+    text: Column
+    read: Callable[[Column], Column]
+
+
 def _known(text: Column) -> Column:
     return null_if_in(text, *_UNKNOWN)
 
@@ -44,16 +55,31 @@ def score_out_of_ten(text: Column) -> Column:
     return F.when(text.rlike(r"\A\d{1,2}\.\d\z"), text.try_cast("decimal(3,1)"))
 
 
-def percentage_from(ratings: Column, source: str) -> Column:
-    """The percentage in the first entry of a JSON list of ratings that comes from ``source``."""
+def rating_from(ratings: Column, source: str) -> Column:
+    """The value of the first entry of a JSON list of ratings that comes from ``source``."""
     from_source = F.filter(json_objects(ratings, ["Source", "Value"]), lambda rating: rating["Source"] == source)
-    return whole_number(F.get(from_source, 0)["Value"], "int", suffix="%")
+    return F.get(from_source, 0)["Value"]
+
 
+def _readings(today: date) -> dict[str, _Reading]:
+    answer, integer = F.col("answer"), partial(whole_number, data_type="int")
+    return {
+        "release_date": _Reading(answer["Released"], partial(release_date, today=today)),
+        "runtime_minutes": _Reading(answer["Runtime"], partial(integer, suffix=" min")),
+        "imdb_rating": _Reading(answer["imdbRating"], score_out_of_ten),
+        "imdb_votes": _Reading(answer["imdbVotes"], partial(whole_number, data_type="bigint")),
+        "metascore": _Reading(answer["Metascore"], integer),
+        "rotten_tomatoes_pct": _Reading(
+            rating_from(answer["Ratings"], "Rotten Tomatoes"), partial(integer, suffix="%")
+        ),
+        "box_office_usd": _Reading(answer["BoxOffice"], partial(whole_number, data_type="decimal(14,2)", prefix="$")),
+    }
 
-def _typed(movies: DataFrame, today: date) -> DataFrame:
+
+def _movie_columns(today: date) -> list[Column]:
     answer = F.col("answer")
-    return movies.select(
-        "imdb_id",
+    return [
+        F.col("imdb_id"),
         _known(answer["Title"]).alias("title"),
         _known(answer["Plot"]).alias("plot"),
         _known(answer["Poster"]).alias("poster_url"),
@@ -61,34 +87,47 @@ def _typed(movies: DataFrame, today: date) -> DataFrame:
         _known(first_entry(answer["Director"])).alias("director_name"),
         _known(first_entry(answer["Country"])).alias("country_name"),
         _known(first_entry(answer["Language"])).alias("language_name"),
-        release_date(answer["Released"], today).alias("release_date"),
-        whole_number(answer["Runtime"], "int", suffix=" min").alias("runtime_minutes"),
-        score_out_of_ten(answer["imdbRating"]).alias("imdb_rating"),
-        whole_number(answer["imdbVotes"], "bigint").alias("imdb_votes"),
-        whole_number(answer["Metascore"], "int").alias("metascore"),
-        percentage_from(answer["Ratings"], "Rotten Tomatoes").alias("rotten_tomatoes_pct"),
-        whole_number(answer["BoxOffice"], "decimal(14,2)", prefix="$").alias("box_office_usd"),
+        *(read(text).alias(name) for name, (text, read) in _readings(today).items()),
         F.array_except(entries(answer["Genre"]), F.lit(list(_UNKNOWN))).alias("genres"),
-        *(name for name in movies.columns if name not in ("imdb_id", "answer")),
-    )
+    ]
 
 
-def movies_in_log(responses: DataFrame, today: date, *columns: str) -> DataFrame:
-    """One row per movie in the log, from its earliest good answer, with the named typed columns.
-
-    Answers are typed before they are compared, so only the wanted values are shuffled.
-    """
+def movies_in_log(responses: DataFrame, today: date) -> DataFrame:
+    """One typed row per movie in the log, from its earliest good answer."""
     answers = with_answer(of_kind(responses, "title"), "body", _MEMBERS)
-    return earliest_good(_typed(answers, today), "imdb_id", *columns)
+    return earliest_good(answers.select(*_movie_columns(today), *FETCH_ORDER), "imdb_id").drop(*FETCH_ORDER)
 
 
 def movies_in_payloads(payloads: DataFrame, today: date) -> DataFrame:
-    """One fully typed row per movie among raw ``payload`` texts; the lowest ``precedence`` wins a repeat."""
+    """One typed row per movie among raw ``payload`` texts; the lowest ``precedence`` wins a repeat."""
     answers = with_answer(payloads, "payload", _MEMBERS).where(F.col("imdb_id").isNotNull())
-    typed = _typed(answers.select("imdb_id", "answer", "precedence"), today)
+    typed = answers.select(*_movie_columns(today), "precedence")
     return first_per_key(typed, ["imdb_id"], ["precedence"]).drop("precedence")
 
 
 def movie_genres(movies: DataFrame) -> DataFrame:
     """One row per movie and ``genre_name``."""
     return movies.withColumn("genre_name", F.explode("genres")).drop("genres")
+
+
+def field_coverage(responses: DataFrame, today: date) -> DataFrame:
+    """For each date and number, in how many movies it is read, unknown to the service, or unreadable.
+
+    The last two both load as null, so a rise in the unreadable is the only sign of a changed format.
+    """
+    readings = _readings(today)
+    states = (
+        F.when(_known(text).isNotNull(), read(text).isNotNull()).alias(name) for name, (text, read) in readings.items()
+    )
+    answers = with_answer(of_kind(responses, "title"), "body", _MEMBERS)
+    movies = earliest_good(answers.select("imdb_id", *FETCH_ORDER, *states), "imdb_id")
+    is_read = F.col("is_read")
+    return (
+        movies.unpivot([], list(readings), "field", "is_read")
+        .groupBy("field")
+        .agg(
+            F.count_if(is_read).alias("read_movies"),
+            F.count_if(is_read.isNull()).alias("unknown_movies"),
+            F.count_if(~is_read).alias("unreadable_movies"),
+        )
+    )

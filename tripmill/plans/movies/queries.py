@@ -11,23 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.operators.joins import with_child_figures
-from tripmill.operators.projection import union_all
+from tripmill.operators.reshape import union_all
 from tripmill.plans import REPORTING_TIME
-from tripmill.plans.movies import reports, responses
+from tripmill.plans.movies import parsing, reports, responses, tables
 from tripmill.plans.movies.landing import MovieLanding
-from tripmill.plans.movies.parsing import movie_genres, movies_in_log
-from tripmill.plans.movies.tables import DIM_GENRE, DIM_MOVIE, MANIFEST, MOVIE_RESPONSES, NAME_DIMENSIONS, PAYLOADS, SEARCH_HITS
 from tripmill.plans.movies.warehouse import MovieWarehouse, members_of, release_calendar
-from tripmill.runtime import scratch_path, stage
-from tripmill.sources.dataset import read_table
+from tripmill.schema import TableSpec
+from tripmill.scratch import scratch_path, stage
+from tripmill.sources.dataset import read_for_parsing
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, MOVIE_RESPONSES)
+    return read_for_parsing(spark, data_dir, tables.MOVIE_RESPONSES)
 
 
-def _movies(spark: SparkSession, data_dir: str, *columns: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
-    return movies_in_log(_log(spark, data_dir), as_of.date(), *columns)
+def _movies(spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
+    return parsing.movies_in_log(_log(spark, data_dir), as_of.date())
 
 
 def _new_landing(spark: SparkSession) -> MovieLanding:
@@ -48,19 +47,24 @@ def movie_pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.unanswered_requests(_log(spark, data_dir))
 
 
+def movie_field_coverage(spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
+    """How many movies have each date and number, lack it, or give it in a form that cannot be read."""
+    return parsing.field_coverage(_log(spark, data_dir), as_of.date())
+
+
 def movie_raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each movie's raw JSON; return it with the number of requests that the manifest maps to it."""
     landing = _new_landing(spark)
     landing.land_titles(_log(spark, data_dir))
-    landed = landing.table(PAYLOADS).read().drop("shard")
-    return with_child_figures(landed, landing.table(MANIFEST).read(), "imdb_id", {"manifest_entries": F.count("*")})
+    landed, manifest = (landing.table(spec).read() for spec in (tables.PAYLOADS, tables.MANIFEST))
+    return with_child_figures(landed.drop("shard"), manifest, "imdb_id", {"manifest_entries": F.count("*")})
 
 
 def movie_search_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge and store the pages of each keyword search, and return the hits."""
     landing = _new_landing(spark)
     landing.land_searches(_log(spark, data_dir))
-    return landing.table(SEARCH_HITS).read()
+    return landing.table(tables.SEARCH_HITS).read()
 
 
 def movie_warehouse_refresh(spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
@@ -73,43 +77,46 @@ def movie_warehouse_refresh(spark: SparkSession, data_dir: str, as_of: datetime
 
 def movie_lookup_dims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the director, country, language, certificate and genre dimensions, and count each member's movies."""
-    movies = stage(_movies(spark, data_dir, "director_name", "country_name", "language_name", "certificate", "genres"))
-    warehouse = _new_warehouse(spark)
-    warehouse.load_dimensions(movies, NAME_DIMENSIONS)
-    return union_all(
-        with_child_figures(warehouse.read(spec), members_of(spec, movies), spec.columns[1], {"movies": F.count("*")})
-        .toDF("name", "member_key", "movie_count")
-        .select(F.lit(spec.name.removeprefix("dim_")).alias("dimension"), "*")
-        for spec in NAME_DIMENSIONS
-    )
+    names = ("director_name", "country_name", "language_name", "certificate", "genres")
+    movies, warehouse = stage(_movies(spark, data_dir).select(*names)), _new_warehouse(spark)
+    warehouse.load_dimensions(movies, tables.NAME_DIMENSIONS)
+
+    def usage(dimension: TableSpec) -> DataFrame:
+        stored, given = warehouse.read(dimension).toDF("member_key", "name"), members_of(dimension, movies).toDF("name")
+        counted = with_child_figures(stored, given, "name", {"movie_count": F.count("*")})
+        return counted.select(F.lit(dimension.name.removeprefix("dim_")).alias("dimension"), "*")
+
+    return union_all(map(usage, tables.NAME_DIMENSIONS))
 
 
 def movie_genre_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the movies, the genres and the bridge between them, and read the bridge through both."""
-    movies = stage(_movies(spark, data_dir, "title", "certificate", "plot", "poster_url", "genres"))
+    movies = stage(_movies(spark, data_dir).select("imdb_id", "title", "certificate", "plot", "poster_url", "genres"))
     warehouse = _new_warehouse(spark)
-    warehouse.load_dimensions(movies, [DIM_MOVIE, DIM_GENRE])
+    warehouse.load_dimensions(movies, [tables.DIM_MOVIE, tables.DIM_GENRE])
     warehouse.load_bridge(movies)
-    return warehouse.genres().join(warehouse.read(DIM_MOVIE), "movie_key").select("imdb_id", "genre_name", "movie_key", "genre_key")
+    bridge = warehouse.genres().join(warehouse.read(tables.DIM_MOVIE), "movie_key")
+    return bridge.select("imdb_id", "genre_name", "movie_key", "genre_key")
 
 
 def movie_release_calendar(spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
     """The release calendar up to today, with the number of movies released on each day."""
-    releases = _movies(spark, data_dir, "release_date", as_of=as_of).withColumnRenamed("release_date", "full_date")
-    calendar = release_calendar(spark, as_of.date())
-    return with_child_figures(calendar, releases, "full_date", {"movie_count": F.count("*")}).select(*calendar.columns, "movie_count")
+    days = release_calendar(spark, as_of.date())
+    releases = _movies(spark, data_dir, as_of).withColumnRenamed("release_date", "full_date")
+    counted = with_child_figures(days, releases, "full_date", {"movie_count": F.count("*")})
+    return counted.select(*days.columns, "movie_count")
 
 
 def best_movie_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single best-rated movie of every genre."""
-    return reports.genre_winners(movie_genres(_movies(spark, data_dir, "title", "imdb_rating", "genres")))
+    return reports.genre_winners(parsing.movie_genres(_movies(spark, data_dir)))
 
 
 def rating_by_decade(spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
     """Movies and their mean rating per decade of release."""
-    return reports.decade_ratings(_movies(spark, data_dir, "release_date", "imdb_rating", as_of=as_of))
+    return reports.decade_ratings(_movies(spark, data_dir, as_of))
 
 
 def director_box_office(spark: SparkSession, data_dir: str, min_movies: int = 2) -> DataFrame:
     """The directors with a track record, by the mean takings of their movies."""
-    return reports.director_takings(_movies(spark, data_dir, "director_name", "box_office_usd"), min_movies)
+    return reports.director_takings(_movies(spark, data_dir), min_movies)

@@ -12,9 +12,8 @@ from tripmill.operators.ordering import first_per_key
 
 def genre_winners(movie_genres: DataFrame) -> DataFrame:
     """The best-rated movie of each genre. Unrated movies come last, and ties go to the smallest id."""
-    rating = F.col("imdb_rating")
-    candidates = movie_genres.select("genre_name", "imdb_id", "title", rating)
-    return first_per_key(candidates, ["genre_name"], [rating.isNull(), -rating, "imdb_id"])
+    candidates = movie_genres.select("genre_name", "imdb_id", "title", "imdb_rating")
+    return first_per_key(candidates, ["genre_name"], [F.desc_nulls_last("imdb_rating"), "imdb_id"])
 
 
 def decade_ratings(movies: DataFrame) -> DataFrame:
@@ -30,8 +29,11 @@ def director_takings(movies: DataFrame, min_movies: int = 2) -> DataFrame:
 
     A movie with unknown takings counts as a movie but not in the mean.
     """
-    directors = movies.dropna(subset=["director_name"]).groupBy("director_name")
-    takings = directors.agg(
-        F.count("*").alias("movies_loaded"), rounded_mean("box_office_usd", precision=14).alias("avg_box_office_usd")
+    mean_takings = rounded_mean("box_office_usd", precision=14)
+    return (
+        movies.dropna(subset=["director_name"])
+        .groupBy("director_name")
+        .agg(F.count("*").alias("movies_loaded"), mean_takings.alias("avg_box_office_usd"))
+        .where(F.col("movies_loaded") >= min_movies)
+        .orderBy(F.desc_nulls_last("avg_box_office_usd"), "director_name")
     )
-    return takings.where(F.col("movies_loaded") >= min_movies).orderBy(F.desc_nulls_last("avg_box_office_usd"), "director_name")

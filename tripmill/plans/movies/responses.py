@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.documents import json_object
 from tripmill.operators.ordering import first_per_key
-from tripmill.operators.projection import compute_once
+from tripmill.operators.reshape import compute_once
 
 FETCH_ORDER = ("fetched_at", "response_id")
 
@@ -21,11 +21,15 @@ def with_answer(rows: DataFrame, text: str, members: Sequence[str] = ()) -> Data
     otherwise ``malformed``. Only an ``ok`` answer with a well-formed id has an ``imdb_id``.
     """
     parsed = compute_once(rows, answer=json_object(F.col(text), ["Response", "imdbID", *members]))
-    flag, imdb_id = F.col("answer.Response"), F.col("answer.imdbID")
+    flag, given_id = F.col("answer.Response"), F.col("answer.imdbID")
     outcome = (
-        F.when(flag == "True", "ok").when(flag == "False", "refused").when(F.col(text).isNull(), "no_answer").otherwise("malformed")
+        F.when(flag == "True", "ok")
+        .when(flag == "False", "refused")
+        .when(F.col(text).isNull(), "no_answer")
+        .otherwise("malformed")
     )
-    return parsed.withColumns({"outcome": outcome, "imdb_id": F.when((flag == "True") & imdb_id.rlike(r"\Att\d+\z"), imdb_id)})
+    imdb_id = F.when((flag == "True") & given_id.rlike(r"\Att\d+\z"), given_id)
+    return parsed.withColumns({"outcome": outcome, "imdb_id": imdb_id})
 
 
 def request_key() -> Column:
@@ -37,16 +41,16 @@ def of_kind(responses: DataFrame, kind: str) -> DataFrame:
     return responses.where(F.col("request_kind") == kind)
 
 
-def earliest_good(answers: DataFrame, key: str, *columns: str) -> DataFrame:
-    """Per ``key``, the given columns of the earliest answer that identifies a movie."""
-    good = answers.where(F.col("imdb_id").isNotNull()).select(*dict.fromkeys([key, *columns, *FETCH_ORDER]))
-    return first_per_key(good, [key], FETCH_ORDER).select(key, *columns)
+def earliest_good(answers: DataFrame, key: str) -> DataFrame:
+    """Per ``key``, the earliest answer that identifies a movie."""
+    return first_per_key(answers.where(F.col("imdb_id").isNotNull()), [key], FETCH_ORDER)
 
 
 def triage(responses: DataFrame) -> DataFrame:
     """Each response once, with its outcome, the error message of a refusal and the id of a found movie."""
-    error = F.when(F.col("outcome") == "refused", F.col("answer.Error")).alias("error")
-    return with_answer(responses, "body", ["Error"]).select("response_id", "request_kind", "outcome", error, "imdb_id").distinct()
+    error = F.when(F.col("outcome") == "refused", F.col("answer.Error"))
+    answers = with_answer(responses, "body", ["Error"])
+    return answers.select("response_id", "request_kind", "outcome", error.alias("error"), "imdb_id").distinct()
 
 
 def unanswered_requests(responses: DataFrame) -> DataFrame:
@@ -54,7 +58,9 @@ def unanswered_requests(responses: DataFrame) -> DataFrame:
     answers = with_answer(of_kind(responses, "title"), "body")
     attempts = answers.select("request_text", "request_year", *FETCH_ORDER, "imdb_id").distinct()
     requests = attempts.groupBy("request_text", "request_year").agg(
-        F.count("imdb_id").alias("successes"), F.count("*").alias("attempts"), F.max("fetched_at").alias("last_tried_at")
+        F.count("imdb_id").alias("successes"),
+        F.count("*").alias("attempts"),
+        F.max("fetched_at").alias("last_tried_at"),
     )
     return requests.where(F.col("successes") == 0).select(
         request_key().alias("request_key"),

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tripmill.functions.documents import json_objects
 from tripmill.operators.joins import with_group_figures
 from tripmill.operators.ordering import first_per_key
-from tripmill.operators.projection import compute_once
+from tripmill.operators.reshape import compute_once
 from tripmill.operators.windows import with_running_totals
 from tripmill.plans.movies.responses import FETCH_ORDER, of_kind, with_answer
-from tripmill.runtime import stage
+from tripmill.scratch import stage
 
 # The members of a search hit and the columns that they become.
 _HIT_COLUMNS = {"imdbID": "imdb_id", "Title": "title", "Year": "year", "Type": "type", "Poster": "poster"}
@@ -39,7 +39,8 @@ def collect_hits(pages: DataFrame) -> DataFrame:
     missing, or until they hold the total that page 1 announced.
     """
     page, size = F.col("page_number"), F.array_size("hits")
-    good = stage(first_per_key(pages.where((F.col("outcome") == "ok") & (page >= 1)), ["keyword", "page_number"], FETCH_ORDER))
+    answered = pages.where((F.col("outcome") == "ok") & (page >= 1))
+    good = stage(first_per_key(answered, ["keyword", "page_number"], FETCH_ORDER))
     amounts = {"pages_so_far": F.lit(1), "hits_so_far": size, "total_results": F.when(page == 1, F.col("announced"))}
     progress = with_running_totals(good, ["keyword"], ["page_number"], amounts)
 

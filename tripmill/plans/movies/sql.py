@@ -1,4 +1,7 @@
-"""The results of the movie queries, stated in DuckDB's SQL over views named after the tables."""
+"""The results of the movie queries, stated in DuckDB's SQL over views named after the tables.
+
+Surrogate keys have no stated values and are left out.
+"""
 
 from tripmill.plans.sql import half_away
 
@@ -33,14 +36,15 @@ answers AS MATERIALIZED (
     FROM parsed
 ),
 good_titles AS (FROM answers WHERE request_kind = 'title' AND imdb_id IS NOT NULL),
-first_answers AS (FROM good_titles QUALIFY row_number() OVER (PARTITION BY imdb_id ORDER BY fetched_at, response_id) = 1)
+first_answers AS (
+    FROM good_titles QUALIFY row_number() OVER (PARTITION BY imdb_id ORDER BY fetched_at, response_id) = 1
+)
 """
 
 _MOVIES = rf"""
 {_ANSWERS},
 movies AS MATERIALIZED (
-    SELECT imdb_id, row_number() OVER (ORDER BY imdb_id) AS movie_key,
-           {_member("Title")} AS title, {_member("Plot")} AS plot, {_member("Poster")} AS poster_url,
+    SELECT imdb_id, {_member("Title")} AS title, {_member("Plot")} AS plot, {_member("Poster")} AS poster_url,
            {_member("Rated")} AS certificate, {_first("Director")} AS director_name,
            {_first("Country")} AS country_name, {_first("Language")} AS language_name,
            CAST(try_strptime(answer ->> 'Released', '%d %b %Y') AS DATE) AS released,
@@ -122,15 +126,28 @@ given AS (
     UNION ALL SELECT 'certificate', certificate FROM movies
     UNION ALL SELECT 'genre', genre_name FROM movie_genres
 )
-SELECT dimension, name, row_number() OVER (PARTITION BY dimension ORDER BY name) AS member_key, count(*) AS movie_count
+SELECT dimension, name, count(*) AS movie_count
 FROM given WHERE name IS NOT NULL GROUP BY dimension, name
 """
 
-GENRE_BRIDGE = f"""
-WITH {_MOVIES}
-SELECT imdb_id, genre_name, movie_key, dense_rank() OVER (ORDER BY genre_name) AS genre_key
-FROM movie_genres JOIN movies USING (imdb_id)
-"""
+GENRE_BRIDGE = f"WITH {_MOVIES} SELECT imdb_id, genre_name FROM movie_genres"
+
+_TEXTS = {
+    "release_date": _member("Released"),
+    "runtime_minutes": _member("Runtime"),
+    "imdb_rating": _member("imdbRating"),
+    "imdb_votes": _member("imdbVotes"),
+    "metascore": _member("Metascore"),
+    "rotten_tomatoes_pct": _known(_TOMATOES),
+    "box_office_usd": _member("BoxOffice"),
+}
+
+FIELD_COVERAGE = f"WITH {_MOVIES}" + " UNION ALL ".join(
+    f"""SELECT '{field}' AS field, count({field}) AS read_movies, count(*) - count({text}) AS unknown_movies,
+               count({text}) - count({field}) AS unreadable_movies
+        FROM movies JOIN first_answers USING (imdb_id) HAVING count(*) > 0"""
+    for field, text in _TEXTS.items()
+)
 
 RELEASES_PER_DAY = f"""
 WITH {_MOVIES},

@@ -1,21 +1,22 @@
 """The movie star schema, with a bridge for genres.
 
-A movie counts as loaded once it has a fact, and facts are written after all that they refer to.
+A movie counts as loaded once it has a fact, and facts are written after all that they point to.
 Readers go through the facts, so they never see half a movie, and a stopped load is simply run again.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.concurrency import for_each, side_by_side
 from tripmill.functions.dates import date_key, decade
+from tripmill.operators.joins import unmatched
 from tripmill.operators.keys import fill_gaps, insert_absent, insert_members
 from tripmill.plans.movies.landing import MovieLanding
 from tripmill.plans.movies.parsing import FIRST_RELEASE, movie_genres, movies_in_payloads
@@ -30,8 +31,8 @@ from tripmill.plans.movies.tables import (
     SINGLE_VALUED_DIMENSIONS,
 )
 from tripmill.plans.warehouse.calendars import calendar_days
-from tripmill.runtime import scratch_scope, side_by_side, stage
 from tripmill.schema import TableSpec
+from tripmill.scratch import scratch_scope, stage
 from tripmill.sources.table import Table
 
 logger = logging.getLogger(__name__)
@@ -54,6 +55,8 @@ def members_of(dimension: TableSpec, movies: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class MovieWarehouse:
+    """The movie star schema under ``root``."""
+
     spark: SparkSession
     root: str
 
@@ -66,10 +69,13 @@ class MovieWarehouse:
     def refresh(self, landing: MovieLanding, today: date) -> int:
         """Load the landed movies that have no fact yet and return how many there were."""
         loaded = self.read(DIM_MOVIE).join(self.read(FACT_MOVIE), "movie_key", "left_semi")
-        absent = movies_in_payloads(landing.payloads(), today).join(loaded, "imdb_id", "left_anti")
-        fill_calendar = partial(fill_gaps, self.table(DIM_RELEASE_DATE), release_calendar(self.spark, today))
+        absent = unmatched(movies_in_payloads(landing.payloads(), today), loaded, ["imdb_id"])
         with scratch_scope(self.spark):
-            movies, _ = side_by_side(self.spark, [partial(stage, absent), fill_calendar])
+            movies, _ = side_by_side(
+                self.spark,
+                lambda: stage(absent),
+                lambda: fill_gaps(self.table(DIM_RELEASE_DATE), release_calendar(self.spark, today)),
+            )
             if count := movies.count():
                 self.load_dimensions(movies, [DIM_MOVIE, *NAME_DIMENSIONS])
                 self.load_bridge(movies)
@@ -77,20 +83,22 @@ class MovieWarehouse:
         logger.info("%s: %d inserted", FACT_MOVIE.name, count)
         return count
 
-    def load_dimensions(self, movies: DataFrame, dimensions: Iterable[TableSpec]) -> None:
-        """Insert the members that ``movies`` give and the dimensions lack."""
+    def load_dimensions(self, movies: DataFrame, dimensions: Collection[TableSpec]) -> None:
+        """Insert the members that ``movies``, unique by id, give and the dimensions lack."""
 
         def load(dimension: TableSpec) -> None:
-            inserted = insert_members(self.table(dimension), members_of(dimension, movies), dimension.columns[1])
-            logger.info("%s: %d inserted", dimension.name, inserted)
+            members = members_of(dimension, movies)
+            if dimension is not DIM_MOVIE:
+                members = members.distinct()
+            insert_members(self.table(dimension), members, dimension.columns[1])
 
-        with scratch_scope(self.spark):
-            side_by_side(self.spark, (partial(load, dimension) for dimension in dimensions))
+        for_each(self.spark, dimensions, load)
 
     def load_bridge(self, movies: DataFrame) -> None:
         """Insert the absent pairs of movie and genre. Both dimensions must be loaded."""
-        pairs = movie_genres(self._with_movie_key(movies.select("imdb_id", "genres"))).join(self.read(DIM_GENRE), "genre_name")
-        insert_absent(self.table(BRIDGE_MOVIE_GENRE), pairs.select(*BRIDGE_MOVIE_GENRE.columns), BRIDGE_MOVIE_GENRE.columns)
+        named = movie_genres(self._with_movie_key(movies.select("imdb_id", "genres")))
+        pairs = named.join(self.read(DIM_GENRE), "genre_name")
+        insert_absent(self.table(BRIDGE_MOVIE_GENRE), pairs, BRIDGE_MOVIE_GENRE.columns)
 
     def movies(self) -> DataFrame:
         """Each loaded movie with its attributes and measures."""
@@ -122,4 +130,5 @@ class MovieWarehouse:
     def _load_facts(self, movies: DataFrame) -> None:
         for dimension in SINGLE_VALUED_DIMENSIONS:
             movies = movies.join(self.read(dimension), dimension.columns[1], "left")
-        self.table(FACT_MOVIE).append(self._with_movie_key(movies).withColumn("release_date_key", date_key(F.col("release_date"))))
+        dated = movies.withColumn("release_date_key", date_key(F.col("release_date")))
+        self.table(FACT_MOVIE).append(self._with_movie_key(dated))

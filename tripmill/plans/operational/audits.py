@@ -1,65 +1,23 @@
-"""Reports of what is wrong in the operational tables. They change nothing."""
+"""Checks of business rules that span rows or tables, which no declared constraint can express."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.text import clean_name
-from tripmill.operators import constraints
+from tripmill.functions.trips import is_cancelled
+from tripmill.operators.constraints import unique_violations
 from tripmill.operators.joins import scalar_lookup
-from tripmill.operators.periods import with_covering_count
-from tripmill.operators.projection import union_all
-from tripmill.runtime import side_by_side, stage
-from tripmill.schema import TableSpec
-
-
-def _from_table(findings: DataFrame, spec: TableSpec) -> DataFrame:
-    return findings.select(F.lit(spec.name).alias("table_name"), "*")
-
-
-def broken_rules(database: Mapping[TableSpec, DataFrame]) -> DataFrame:
-    """Each row and each range, allowed-value, cross-column, length or not-null rule that it breaks."""
-    return union_all(_from_table(constraints.rule_violations(rows, spec), spec) for spec, rows in database.items())
-
-
-def shared_unique_values(database: Mapping[TableSpec, DataFrame]) -> DataFrame:
-    """Each row that shares with another a value declared unique over the whole table."""
-
-    def check(spec: TableSpec) -> DataFrame | None:
-        uniques = tuple(unique for unique in spec.uniques if not unique.where)
-        return _from_table(constraints.unique_violations(database[spec], spec, uniques), spec) if uniques else None
-
-    spark = next(iter(database.values())).sparkSession
-    findings = side_by_side(spark, (partial(check, spec) for spec in database))
-    return union_all(found for found in findings if found is not None)
-
-
-def competing_current_rows(database: Mapping[TableSpec, DataFrame]) -> DataFrame:
-    """Each owner with several rows where only one may be current or open."""
-    return union_all(
-        constraints.repeated_values(rows, spec, unique)
-        .toDF("owner_id", "row_count", "first_row_id", "last_row_id")
-        .select(F.lit(unique.name).alias("rule"), "*")
-        for spec, rows in database.items()
-        for unique in spec.uniques
-        if unique.where
-    )
+from tripmill.operators.periods import with_covering_counts
+from tripmill.operators.windows import with_row_number
+from tripmill.plans.operational.tables import TRIPS
+from tripmill.schema import Unique
 
-
-def missing_parents(database: Mapping[TableSpec, DataFrame]) -> DataFrame:
-    """Each foreign key value that points to no row."""
-    return union_all(
-        _from_table(
-            constraints.orphans(rows, spec, key, database[key.parent]).select(F.lit(key.column).alias("column_name"), "*"),
-            spec,
-        )
-        for spec, rows in database.items()
-        for key in spec.foreign_keys
-    )
+# Nobody can ask for the same ride twice in the same instant.
+_ONE_REQUEST = Unique(
+    "request", ("passenger_id", "driver_id", "pickup_location_id", "dropoff_location_id", "requested_at")
+)
 
 
 def names_with_several_phones(drivers: DataFrame) -> DataFrame:
@@ -74,6 +32,25 @@ def names_with_several_phones(drivers: DataFrame) -> DataFrame:
     return names.where(F.col("phone_count") > 1)
 
 
+def resubmitted_trips(trips: DataFrame) -> DataFrame:
+    """The trips that repeat the request of a trip with a lower id, and would be counted twice."""
+    sharing = unique_violations(trips, TRIPS, _ONE_REQUEST).where("row_id > first_id")
+    return sharing.selectExpr("row_id AS trip_id", "first_id AS first_trip_id", "group_size AS submissions")
+
+
+def inconsistent_cancellations(trips: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """The trips and cancellations that break the rule of one cancellation for each cancelled trip."""
+    has_details = F.col("cancelled_at").isNotNull()
+    problem = (
+        F.when(F.col("status").isNull(), "unknown_trip")
+        .when(is_cancelled() & ~has_details, "no_details")
+        .when(~is_cancelled() & has_details, "not_cancelled")
+        .when(F.col("cancelled_at") < F.col("requested_at"), "before_request")
+    )
+    paired = trips.join(cancellations, "trip_id", "full")
+    return paired.select("trip_id", "status", problem.alias("problem")).dropna(subset=["problem"])
+
+
 def discounts_against_promos(trips: DataFrame, promo_codes: DataFrame) -> DataFrame:
     """Each trip's stored discount beside the one that its promo code grants.
 
@@ -83,31 +60,46 @@ def discounts_against_promos(trips: DataFrame, promo_codes: DataFrame) -> DataFr
     base, value = F.col("base_fare"), F.col("discount_value")
     granted = F.when(F.col("discount_type") == "percent", base * value / 100).otherwise(value)
     expected = F.when(F.col("promo_code_id").isNull(), 0).when(value.isNotNull(), F.least(granted, base))
-    expected = expected.cast("decimal(16,2)")
-    return trips.join(promo_codes, "promo_code_id", "left").select(
+    return (
+        trips.join(promo_codes, "promo_code_id", "left")
+        .select("trip_id", "promo_code_id", "discount_amount", expected.cast("decimal(16,2)").alias("expected"))
+        .withColumn("difference", (F.col("discount_amount") - F.col("expected")).cast("decimal(16,2)"))
+        .withColumnRenamed("expected", "expected_discount")
+    )
+
+
+def uses_outside_promo_terms(trips: DataFrame, promo_codes: DataFrame) -> DataFrame:
+    """The trips that used a promo code before or after its validity, or beyond its number of uses.
+
+    ``use_number`` counts a code's uses in the order of their requests. A missing limit is no limit.
+    """
+    uses = trips.select("trip_id", "promo_code_id", "requested_at").dropna(subset=["promo_code_id"])
+    numbered = with_row_number(uses, ["promo_code_id"], ["requested_at", "trip_id"], "use_number")
+    judged = numbered.join(promo_codes, "promo_code_id").selectExpr(
         "trip_id",
         "promo_code_id",
-        "discount_amount",
-        expected.alias("expected_discount"),
-        (F.col("discount_amount") - expected).cast("decimal(16,2)").alias("difference"),
+        "use_number",
+        "(requested_at < valid_from) IS TRUE AS too_early",
+        "(requested_at > valid_until) IS TRUE AS too_late",
+        "(use_number > max_uses) IS TRUE AS over_limit",
     )
+    return judged.where("too_early OR too_late OR over_limit")
 
 
 def trips_against_assignments(trips: DataFrame, assignments: DataFrame) -> DataFrame:
     """Whether each trip's vehicle was assigned, and to the trip's driver, when it was requested."""
-    count_covering = partial(
-        with_covering_count, event_id="trip_id", time="requested_at", start="assigned_at", end="unassigned_at"
+    who = ("vehicle_id AS subject", "driver_id AS holder")
+    counted = with_covering_counts(
+        trips.selectExpr("trip_id AS event_id", *who, "requested_at AS time"),
+        assignments.selectExpr(*who, "assigned_at AS start", "unassigned_at AS end"),
     )
-    requests = trips.select("trip_id", "vehicle_id", "driver_id", "requested_at")
-    to_anyone = stage(count_covering(requests, assignments, ["vehicle_id"], name="covering_assignments"))
-    counted = count_covering(to_anyone, assignments, ["vehicle_id", "driver_id"], name="own_assignments")
     verdict = (
-        F.when(F.col("vehicle_id").isNull(), "no_vehicle")
-        .when(F.col("own_assignments") > 0, "assigned")
-        .when(F.col("covering_assignments") > 0, "other_driver")
+        F.when(F.col("subject").isNull(), "no_vehicle")
+        .when(F.col("own") > 0, "assigned")
+        .when(F.col("covering") > 0, "other_driver")
         .otherwise("unassigned")
     )
-    return counted.select("trip_id", "covering_assignments", verdict.alias("verdict"))
+    return counted.select("event_id", "covering", verdict).toDF("trip_id", "covering_assignments", "verdict")
 
 
 def trips_with_license(trips: DataFrame, licenses: DataFrame, strict: bool = False) -> DataFrame:

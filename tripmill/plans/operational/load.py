@@ -3,120 +3,118 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass, replace
-from functools import partial
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.concurrency import for_each, side_by_side
 from tripmill.operators.constraints import REFUSAL_KINDS, ConstraintViolation, refusals
-from tripmill.runtime import scratch_scope, side_by_side, stage
-from tripmill.schema import Field, TableSpec, dependency_levels
+from tripmill.operators.reshape import union_all
+from tripmill.plans.operational.views import VIEWS
+from tripmill.schema import Field, TableSpec, dependency_levels, parents_first
+from tripmill.scratch import scratch_scope, stage
 from tripmill.sources import catalog
 from tripmill.sources.generated import literal_rows
 from tripmill.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
+# The columns of the load report, each with the rows that it counts.
+_REPORT_FIGURES = {"rows_read": "read", **{f"{kind}_rows": kind for kind in REFUSAL_KINDS}, "rows_loaded": "loaded"}
+
 LOAD_REPORT = TableSpec(
-    "load_report",
-    (
-        Field("table_name", "string"),
-        *(Field(name, "bigint") for name in ("rows_read", "bad_rows", "duplicate_rows", "orphan_rows", "rows_loaded")),
-    ),
+    "load_report", (Field("table_name", "string"), *(Field(name, "bigint") for name in _REPORT_FIGURES))
 )
 
 
-@dataclass(frozen=True)
-class _Counts:
-    table_name: str
-    rows_read: int
-    bad_rows: int
-    duplicate_rows: int
-    orphan_rows: int
-    rows_loaded: int
-
-
 class _Checked(NamedTuple):
-    """A table's input, with the keys of the rows that it must not take."""
-
-    spec: TableSpec
-    rows: DataFrame
-    refusals: DataFrame
+    """A table's input, parted into the rows that it may take and those that it must not."""
 
-    def accepted(self) -> DataFrame:
-        return self._join_refusals("left_anti")
-
-    def refused(self) -> DataFrame:
-        return self._join_refusals("inner")
-
-    def _join_refusals(self, how: str) -> DataFrame:
-        return self.rows.join(self.refusals, F.col(self.spec.key).eqNullSafe(F.col("row_id")), how)
+    accepted: DataFrame
+    refused: DataFrame
 
 
 def quarantine_of(spec: TableSpec) -> TableSpec:
     """The table that keeps the refused rows of ``spec``, each with the ``kind`` of fault and the ``reason``."""
-    return replace(spec.with_fields(Field("kind", "string"), Field("reason", "string")), name=f"refused_{spec.name}")
+    return spec.with_fields(Field("kind", "string"), Field("reason", "string")).renamed(f"refused_{spec.name}")
 
 
 def checked_load(
-    source: Mapping[TableSpec, DataFrame], root: str, database: str | None = None, strict: bool = False
+    spark: SparkSession,
+    source: Mapping[TableSpec, DataFrame],
+    root: str,
+    database: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Replace the tables under ``root`` with the rows of ``source`` that satisfy their constraints.
 
     A refused row goes to its table's quarantine and makes orphans of its children. Every table is
     checked before the first is written; with ``strict``, one refusal raises ``ConstraintViolation``
-    and nothing is. If ``database`` is given, the tables are also declared in the catalog under that
-    name. Returns the stored report of how many rows each table read, refused and loaded.
+    and nothing is. If ``database`` is given, the tables and their views are also declared in the
+    catalog under that name. Returns the stored report of the rows read, refused and loaded.
     """
-    spark = next(iter(source.values())).sparkSession
-    levels = dependency_levels(tuple(source))
-    with scratch_scope(spark):
-        checked: dict[TableSpec, _Checked] = {}
-        for level in levels:
-            parents = {spec: table.accepted() for spec, table in checked.items()}
-            checks = (partial(_check, spec, source[spec], parents, strict) for spec in level)
-            checked.update(zip(level, side_by_side(spark, checks)))
+    checked: dict[TableSpec, _Checked] = {}
+    stored: dict[TableSpec, _Checked] = {}
+
+    def check(spec: TableSpec) -> _Checked:
+        parents = {parent: table.accepted for parent, table in checked.items()}
+        return _check(spec, spec.conform(source[spec]), parents, strict)
 
-        counts: list[_Counts] = []
-        for level in levels:
-            counts += side_by_side(spark, (partial(_store, checked[spec], root) for spec in level))
+    def store(spec: TableSpec) -> _Checked:
+        accepted, refused = side_by_side(
+            spark,
+            lambda: Table.under(spark, root, spec).replace(checked[spec].accepted),
+            lambda: Table.under(spark, root, quarantine_of(spec)).replace(checked[spec].refused),
+        )
+        return _Checked(accepted, refused)
 
+    with scratch_scope(spark):
+        for level in dependency_levels(source):
+            checked |= for_each(spark, level, check)
+        for level in dependency_levels(source):
+            stored |= for_each(spark, level, store)
     if database:
-        _declare(spark, database, root, [spec for level in levels for spec in level])
-    report = literal_rows(spark, [asdict(table) for table in counts], LOAD_REPORT.ddl)
-    return Table.under(spark, root, LOAD_REPORT).replace(report)
+        _declare(spark, database, root, source)
+
+    report = Table.under(spark, root, LOAD_REPORT).replace(_count_rows(spark, source, stored))
+    for table in sorted(report.collect()):
+        logger.info("%s: %d rows read, %d bad, %d duplicate, %d orphaned, %d loaded", *table)
+    return report
 
 
 def _check(spec: TableSpec, rows: DataFrame, parents: Mapping[TableSpec, DataFrame], strict: bool) -> _Checked:
-    rows = spec.conform(rows)
-    refused = stage(refusals(rows, spec, parents))
-    if strict and (example := refused.first()):
+    refused_keys = stage(refusals(rows, spec, parents))
+    if strict and (example := refused_keys.first()):
         raise ConstraintViolation(f"{spec.name} row {example.row_id} is {example.kind}: {example.reason}")
-    return _Checked(spec, rows, refused)
-
-
-def _store(checked: _Checked, root: str) -> _Counts:
-    spark, spec = checked.rows.sparkSession, checked.spec
+    same_row = F.col(spec.key).eqNullSafe(F.col("row_id"))
+    return _Checked(rows.join(refused_keys, same_row, "left_anti"), rows.join(refused_keys, same_row))
 
-    def load() -> int:
-        return Table.under(spark, root, spec).replace(checked.accepted()).count()
 
-    def quarantine() -> dict[str, int]:
-        refused = Table.under(spark, root, quarantine_of(spec)).replace(checked.refused())
-        return dict(refused.groupBy("kind").count().collect())
-
-    read, refused, loaded = side_by_side(spark, [checked.rows.count, quarantine, load])
-    logger.info("%s: %d rows read, %d loaded, refused: %s", spec.name, read, loaded, refused or "none")
-    return _Counts(spec.name, read, *(refused.get(kind, 0) for kind in REFUSAL_KINDS), loaded)
-
-
-def _declare(spark: SparkSession, database: str, root: str, parents_first: list[TableSpec]) -> None:
+def _count_rows(
+    spark: SparkSession, source: Mapping[TableSpec, DataFrame], stored: Mapping[TableSpec, _Checked]
+) -> DataFrame:
+    """The load report, counted in the source and in what was stored."""
+    tagged = []
+    for spec, (loaded, refused) in stored.items():
+        for rows, fate in ((source[spec], "'read'"), (refused, "kind"), (loaded, "'loaded'")):
+            tagged.append(rows.selectExpr(f"'{spec.name}' AS table_name", f"{fate} AS fate"))
+    figures = (F.count_if(F.col("fate") == fate).alias(name) for name, fate in _REPORT_FIGURES.items())
+    tables = literal_rows(spark, [{"table_name": spec.name} for spec in stored], "table_name string")
+    return tables.join(union_all(tagged).groupBy("table_name").agg(*figures), "table_name", "left").fillna(0)
+
+
+def _declare(spark: SparkSession, database: str, root: str, specs: Collection[TableSpec]) -> None:
+    """Drop the database's views and tables, dependants first, and create them over the new folders."""
+    views = [view for view in VIEWS if all(spec in specs for spec in view.tables)]
     catalog.create_database(spark, database, root)
-    for spec in reversed(parents_first):
+    for view in views:
+        catalog.drop_view(spark, f"{database}.{view.name}")
+    for spec in reversed(parents_first(specs)):
         catalog.drop_table(spark, f"{database}.{spec.name}")
-    for spec in parents_first:
-        (folder,) = Table.under(spark, root, spec).current_folders()
+    for spec in parents_first(specs):
+        (folder,) = Table.under(spark, root, spec).folders()
         catalog.create_table(spark, f"{database}.{spec.name}", spec, folder)
+    for view in views:
+        view.save(spark, database)

@@ -1,20 +1,21 @@
-"""The standard checks and changes of the operational tables, run on a dataset folder.
+"""The standard checks, views and changes of the operational tables, run on a dataset folder.
 
 Queries that store or change a table work in the shared scratch folder and leave the dataset alone.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.operators.changes import snapshot
-from tripmill.operators.projection import union_all
-from tripmill.operators.referential import plan_delete
+from tripmill.operators.ordering import number_rows
+from tripmill.operators.referential import delete_parents
+from tripmill.operators.reshape import union_all
 from tripmill.plans import REPORTING_TIME
-from tripmill.plans.operational import audits, upkeep
+from tripmill.plans.operational import audits, integrity, upkeep, views
 from tripmill.plans.operational.load import checked_load
 from tripmill.plans.operational.lookup import ClusteredTrips, with_fare_total
 from tripmill.plans.operational.tables import (
@@ -23,36 +24,46 @@ from tripmill.plans.operational.tables import (
     OPERATIONAL_TABLES,
     PAYMENT_METHODS,
     PROMO_CODES,
+    TRIP_CANCELLATIONS,
     TRIPS,
     VEHICLE_ASSIGNMENTS,
 )
-from tripmill.runtime import scratch_path
-from tripmill.sources.dataset import read_table, read_tables
+from tripmill.scratch import scratch_path
+from tripmill.sources.dataset import read_database, read_table, read_tables
+
+# The first day on which trips were requested.
+SERVICE_START = date(2023, 1, 1)
+
+
+def _through_view(spark: SparkSession, data_dir: str, view: views.View) -> DataFrame:
+    return view.create_temporary(spark, read_database(spark, data_dir, view.tables))
 
 
 def operational_checked_load(spark: SparkSession, data_dir: str, database: str = "ride_operations_trial") -> DataFrame:
     """Load all operational tables under their constraints and report where each table's rows went."""
-    return checked_load(read_tables(spark, data_dir, *OPERATIONAL_TABLES), scratch_path(spark, "operational"), database)
+    source = read_database(spark, data_dir, OPERATIONAL_TABLES)
+    return checked_load(spark, source, scratch_path(spark, "operational"), database)
 
 
 def operational_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that break a rule or a length, with each rule that they break."""
-    return audits.broken_rules(read_tables(spark, data_dir, *OPERATIONAL_TABLES))
+    return integrity.broken_rules(read_database(spark, data_dir, OPERATIONAL_TABLES))
 
 
 def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that share a value which should be unique."""
-    return audits.shared_unique_values(read_tables(spark, data_dir, *OPERATIONAL_TABLES))
+    tables = [spec for spec in OPERATIONAL_TABLES if spec.uniques]
+    return integrity.shared_unique_values(read_database(spark, data_dir, tables))
 
 
 def current_record_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drivers with several current licences and the vehicles with several open assignments."""
-    return audits.competing_current_rows(read_tables(spark, data_dir, DRIVER_LICENSES, VEHICLE_ASSIGNMENTS))
+    return integrity.competing_current_rows(read_database(spark, data_dir, [DRIVER_LICENSES, VEHICLE_ASSIGNMENTS]))
 
 
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The foreign keys that point to no row."""
-    return audits.missing_parents(read_tables(spark, data_dir, *OPERATIONAL_TABLES))
+    return integrity.missing_parents(read_database(spark, data_dir, OPERATIONAL_TABLES))
 
 
 def name_phone_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,30 +71,61 @@ def name_phone_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.names_with_several_phones(read_table(spark, data_dir, DRIVERS))
 
 
+def repeated_trip_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips submitted again under another id, which a primary key cannot catch."""
+    return audits.resubmitted_trips(read_table(spark, data_dir, TRIPS))
+
+
+def cancellation_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cancelled trips without details, and the details that belong to no cancelled trip."""
+    return audits.inconsistent_cancellations(*read_tables(spark, data_dir, TRIPS, TRIP_CANCELLATIONS))
+
+
 def promo_discount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's discount against what its promo code grants."""
-    return audits.discounts_against_promos(*read_tables(spark, data_dir, TRIPS, PROMO_CODES).values())
+    return audits.discounts_against_promos(*read_tables(spark, data_dir, TRIPS, PROMO_CODES))
+
+
+def promo_terms_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that used a promo code outside its dates or beyond its limit of uses."""
+    return audits.uses_outside_promo_terms(*read_tables(spark, data_dir, TRIPS, PROMO_CODES))
 
 
 def trip_assignment_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each trip was driven in a vehicle that its driver held at the time."""
-    return audits.trips_against_assignments(*read_tables(spark, data_dir, TRIPS, VEHICLE_ASSIGNMENTS).values())
+    return audits.trips_against_assignments(*read_tables(spark, data_dir, TRIPS, VEHICLE_ASSIGNMENTS))
 
 
 def trip_license_lookup(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The current licence behind each trip, or whether there is none or more than one."""
-    return audits.trips_with_license(*read_tables(spark, data_dir, TRIPS, DRIVER_LICENSES).values(), strict=strict)
+    return audits.trips_with_license(*read_tables(spark, data_dir, TRIPS, DRIVER_LICENSES), strict=strict)
+
+
+def trip_detail_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips with fare, duration and cancellation, read through the saved view."""
+    return _through_view(spark, data_dir, views.TRIP_DETAILS).drop("recorded_at")
+
+
+def promo_usage_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promo codes with their uses, read through the saved view and placed from most to least used."""
+    usage = _through_view(spark, data_dir, views.PROMO_USAGE)
+    return number_rows(usage, [F.desc("times_used"), "promo_code_id"], "position")
+
+
+def high_cancellation_drivers(spark: SparkSession, data_dir: str, percent: int = 20) -> DataFrame:
+    """The drivers with more than a given percentage of cancelled trips, asked of the saved view."""
+    return _through_view(spark, data_dir, views.DRIVER_CANCELLATIONS).where(F.col("cancellation_rate") > percent)
 
 
 def driver_onboarding_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each driver with all their trips or not at all, and show per driver what was stored."""
-    drivers, trips = read_tables(spark, data_dir, DRIVERS, TRIPS).values()
+    drivers, trips = read_tables(spark, data_dir, DRIVERS, TRIPS)
     return upkeep.onboard_drivers(drivers, trips, scratch_path(spark, "onboarding"))
 
 
 def drivers_update_by_subquery(spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
     """A copy of the drivers in which those whose current licence has expired are suspended."""
-    drivers, licenses = read_tables(spark, data_dir, DRIVERS, DRIVER_LICENSES).values()
+    drivers, licenses = read_tables(spark, data_dir, DRIVERS, DRIVER_LICENSES)
     copy = snapshot(drivers, DRIVERS)
     upkeep.suspend_unlicensed(copy, licenses, as_of.date())
     compared = copy.read().join(drivers.select("driver_id", F.col("status").alias("old_status")), "driver_id")
@@ -92,19 +134,23 @@ def drivers_update_by_subquery(spark: SparkSession, data_dir: str, as_of: dateti
 
 def drivers_delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the inactive drivers who have no trips, with their licences and assignments; list the effects."""
-    database = read_tables(spark, data_dir, DRIVERS, TRIPS, DRIVER_LICENSES, VEHICLE_ASSIGNMENTS)
-    deletion = plan_delete(database, DRIVERS, F.col("status") == "inactive")
+    database = read_database(spark, data_dir, [DRIVERS, TRIPS, DRIVER_LICENSES, VEHICLE_ASSIGNMENTS])
+    deletion = delete_parents(database, DRIVERS, F.col("status") == "inactive")
     deletion.store(scratch_path(spark, "operational"))
     return deletion.effects.withColumnsRenamed({"parent_id": "driver_id", "blocking_rows": "blocking_trips"})
 
 
 def payment_method_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the retired payment methods; show each trip's method afterwards and whether it was cleared."""
-    deletion = plan_delete(read_tables(spark, data_dir, PAYMENT_METHODS, TRIPS), PAYMENT_METHODS, ~F.col("is_active"))
-    trips = deletion.store(scratch_path(spark, "operational"))[TRIPS]
-    cleared = deletion.effects.where(F.col("table_name") == TRIPS.name).select(F.col("row_id").alias("trip_id"), "action")
-    was_cleared = F.col("action").isNotNull().alias("was_cleared")
-    return trips.join(cleared, "trip_id", "left").select("trip_id", "payment_method_id", was_cleared)
+    methods, trips = read_tables(spark, data_dir, PAYMENT_METHODS, TRIPS)
+    return upkeep.delete_retired_payment_methods(methods, trips, scratch_path(spark, "operational"))
+
+
+def misdated_trips_delete(spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
+    """Delete the trips whose clock was wrong, with their cancellations; list the rows removed."""
+    trips, cancellations = read_tables(spark, data_dir, TRIPS, TRIP_CANCELLATIONS)
+    root = scratch_path(spark, "operational")
+    return upkeep.delete_trips_outside(trips, cancellations, root, SERVICE_START, as_of.date())
 
 
 def trips_clustered_lookup(spark: SparkSession, data_dir: str, driver_id: int = 3) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of the operational queries, stated in DuckDB's SQL over views named after the tables."""
 
-from tripmill.plans.sql import FARE, cleaned
+from tripmill.plans.sql import FARE, MICROSECONDS, cleaned, half_away
 
 _KEYS = {
     "locations": "location_id",
@@ -149,6 +149,33 @@ SELECT {cleaned("name")} AS driver_name, count(*) AS driver_count, count(DISTINC
 FROM drivers GROUP BY ALL HAVING phone_count > 1
 """
 
+REPEATED_TRIP_SUBMISSIONS = """
+SELECT trip_id, min(trip_id) OVER request AS first_trip_id, count(*) OVER request AS submissions
+FROM trips
+WINDOW request AS (PARTITION BY passenger_id, driver_id, pickup_location_id, dropoff_location_id, requested_at)
+QUALIFY trip_id <> first_trip_id
+"""
+
+CANCELLATION_MISMATCHES = """
+SELECT trip_id, status, 'no_details' AS problem
+FROM trips ANTI JOIN trip_cancellations USING (trip_id) WHERE status = 'cancelled'
+UNION ALL
+SELECT trip_id, NULL, 'unknown_trip' FROM trip_cancellations ANTI JOIN trips USING (trip_id)
+UNION ALL
+SELECT trip_id, status, if(status = 'cancelled', 'before_request', 'not_cancelled')
+FROM trips JOIN trip_cancellations USING (trip_id) WHERE status <> 'cancelled' OR cancelled_at < requested_at
+"""
+
+USES_OUTSIDE_PROMO_TERMS = """
+WITH uses AS (
+    SELECT *, row_number() OVER (PARTITION BY promo_code_id ORDER BY requested_at, trip_id) AS use_number
+    FROM trips JOIN promo_codes USING (promo_code_id)
+)
+SELECT trip_id, promo_code_id, use_number, coalesce(requested_at < valid_from, false) AS too_early,
+       coalesce(requested_at > valid_until, false) AS too_late, coalesce(use_number > max_uses, false) AS over_limit
+FROM uses WHERE too_early OR too_late OR over_limit
+"""
+
 PROMO_DISCOUNT_AUDIT = """
 SELECT trip_id, promo_code_id, discount_amount,
        CAST(CASE WHEN promo_code_id IS NULL THEN 0
@@ -180,6 +207,27 @@ FROM trips LEFT JOIN (FROM driver_licenses WHERE is_current) USING (driver_id)
 GROUP BY trip_id, driver_id
 """
 
+TRIP_DETAILS = f"""
+SELECT trips.* EXCLUDE (recorded_at), {FARE} AS fare_amount, {MICROSECONDS} / 60e6 AS duration_minutes,
+       trip_cancellations.* EXCLUDE (trip_id)
+FROM trips LEFT JOIN trip_cancellations USING (trip_id)
+"""
+
+PROMO_USAGE = """
+SELECT *, row_number() OVER (ORDER BY times_used DESC, promo_code_id) AS position
+FROM (
+    SELECT *, (SELECT count(*) FROM trips WHERE promo_code_id = promo.promo_code_id) AS times_used
+    FROM promo_codes AS promo
+)
+"""
+
+HIGH_CANCELLATION_DRIVERS = f"""
+SELECT driver_id, name AS driver_name, count(*) AS total_trips,
+       count(*) FILTER (trips.status = 'cancelled') AS cancelled_trips,
+       {half_away("100 * cancelled_trips", "total_trips", 5)} AS cancellation_rate
+FROM drivers JOIN trips USING (driver_id) GROUP BY driver_id, name HAVING cancellation_rate > 20
+"""
+
 ONBOARDING_VERDICTS = f"""
 WITH bad AS ({OPERATIONAL_RULE_VIOLATIONS}),
 units AS (
@@ -228,6 +276,13 @@ SELECT trip_id, if(is_active IS false, NULL, payment_method_id) AS payment_metho
 FROM trips LEFT JOIN payment_methods USING (payment_method_id)
 """
 
+MISDATED_TRIP_REMOVALS = """
+WITH misdated AS (FROM trips WHERE requested_at < TIMESTAMP '2023-01-01' OR requested_at >= TIMESTAMP '2026-07-02')
+SELECT 'trips' AS table_name, trip_id, 'deleted' AS action FROM misdated
+UNION ALL
+SELECT 'trip_cancellations', trip_id, 'cascaded' FROM trip_cancellations SEMI JOIN misdated USING (trip_id)
+"""
+
 TRIP_LOOKUPS = f"""
 WITH found AS (
     SELECT 'driver' AS lookup, * FROM trips WHERE driver_id = 3

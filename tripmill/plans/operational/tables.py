@@ -96,6 +96,23 @@ DRIVER_LICENSES = TableSpec(
     foreign_keys=(ForeignKey("driver_id", DRIVERS, "cascade"),),
 )
 
+VEHICLES = TableSpec(
+    "vehicles",
+    (
+        Field("vehicle_id", "bigint"),
+        Field("plate_number", "string", max_length=20),
+        Field("make", "string", nullable=True, max_length=50),
+        Field("model", "string", nullable=True, max_length=50),
+        Field("year", "smallint", nullable=True),
+        Field("color", "string", nullable=True, max_length=30),
+        Field("category", "string", nullable=True),
+        Field("is_active", "boolean", default="true"),
+    ),
+    checks=(Check("year", "year > 1980"), _one_of("category", "economy", "comfort", "xl", "luxury")),
+    uniques=(_unique("plate_number"),),
+    optional=True,
+)
+
 VEHICLE_ASSIGNMENTS = TableSpec(
     "vehicle_assignments",
     (
@@ -107,7 +124,7 @@ VEHICLE_ASSIGNMENTS = TableSpec(
     ),
     checks=(Check("dates", "assigned_at < unassigned_at"),),
     uniques=(Unique("one_open_assignment", ("vehicle_id",), where="unassigned_at IS NULL"),),
-    foreign_keys=(ForeignKey("driver_id", DRIVERS, "cascade"),),
+    foreign_keys=(ForeignKey("vehicle_id", VEHICLES, "cascade"), ForeignKey("driver_id", DRIVERS, "cascade")),
 )
 
 TRIPS = TableSpec(
@@ -131,6 +148,7 @@ TRIPS = TableSpec(
         Field("completed_at", "timestamp_ntz", nullable=True),
         Field("driver_rating", "decimal(2,1)", nullable=True),
         Field("passenger_rating", "decimal(2,1)", nullable=True),
+        Field("recorded_at", "timestamp_ntz", default=_NOW),
     ),
     checks=(
         Check("base_fare", "base_fare >= 0"),
@@ -144,13 +162,15 @@ TRIPS = TableSpec(
         Check("end_time", "status != 'completed' OR completed_at IS NOT NULL"),
         Check("discount_cap", "discount_amount <= base_fare"),
     ),
+    # They are checked in this order, so the small parents come before those that may need a shuffle.
     foreign_keys=(
-        ForeignKey("driver_id", DRIVERS),
-        ForeignKey("passenger_id", PASSENGERS),
         ForeignKey("pickup_location_id", LOCATIONS),
         ForeignKey("dropoff_location_id", LOCATIONS),
         ForeignKey("payment_method_id", PAYMENT_METHODS, "set_null"),
         ForeignKey("promo_code_id", PROMO_CODES),
+        ForeignKey("vehicle_id", VEHICLES),
+        ForeignKey("driver_id", DRIVERS),
+        ForeignKey("passenger_id", PASSENGERS),
     ),
 )
 
@@ -172,6 +192,7 @@ OPERATIONAL_TABLES = (
     PROMO_CODES,
     DRIVERS,
     PASSENGERS,
+    VEHICLES,
     DRIVER_LICENSES,
     VEHICLE_ASSIGNMENTS,
     TRIPS,

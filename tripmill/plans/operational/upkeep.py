@@ -1,4 +1,4 @@
-"""Routine changes to the stored drivers."""
+"""Routine changes to the stored operational tables."""
 
 from __future__ import annotations
 
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tripmill.operators.changes import update_matching
 from tripmill.operators.gates import insert_whole_units
 from tripmill.operators.joins import with_child_figures
-from tripmill.plans.operational.tables import DRIVERS, TRIPS
+from tripmill.operators.referential import delete_parents
+from tripmill.plans.operational.tables import DRIVERS, PAYMENT_METHODS, TRIP_CANCELLATIONS, TRIPS
 from tripmill.sources.table import Table
 
 
@@ -37,3 +38,28 @@ def onboard_drivers(drivers: DataFrame, trips: DataFrame, root: str) -> DataFram
         (F.col("drivers_stored") > 0).alias("driver_stored"),
         "trips_stored",
     )
+
+
+def delete_retired_payment_methods(payment_methods: DataFrame, trips: DataFrame, root: str) -> DataFrame:
+    """Store both tables under ``root`` without the inactive methods, whose trips lose their method.
+
+    Returns each stored trip's ``payment_method_id``, and whether it ``was_cleared`` by this delete.
+    """
+    deletion = delete_parents({PAYMENT_METHODS: payment_methods, TRIPS: trips}, PAYMENT_METHODS, ~F.col("is_active"))
+    stored = deletion.store(root)[TRIPS].select("trip_id", "payment_method_id")
+    cleared = deletion.effects.where("action = 'cleared'").selectExpr("row_id AS trip_id", "true AS was_cleared")
+    # Only a trip that now has no method can have been cleared, so the others skip the join.
+    lacks_method = F.col("payment_method_id").isNull()
+    marked = stored.where(lacks_method).join(cleared, "trip_id", "left")
+    return marked.unionByName(stored.where(~lacks_method), allowMissingColumns=True).fillna(False)
+
+
+def delete_trips_outside(trips: DataFrame, cancellations: DataFrame, root: str, first: date, last: date) -> DataFrame:
+    """Store both tables under ``root`` without the trips requested before ``first`` or after ``last``.
+
+    A trip's cancellation goes with it. Returns the ``table_name``, ``trip_id`` and ``action`` of each row removed.
+    """
+    is_outside = ~F.col("requested_at").cast("date").between(first, last)
+    deletion = delete_parents({TRIPS: trips, TRIP_CANCELLATIONS: cancellations}, TRIPS, is_outside)
+    deletion.store(root)
+    return deletion.effects.select("table_name", F.col("row_id").alias("trip_id"), "action")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.plans.rides.tables import RIDES
-from tripmill.runtime import stage
+from tripmill.scratch import stage
 from tripmill.sources.csv_lines import list_problems, parse_lines
 from tripmill.sources.table import Table
 
@@ -42,23 +42,25 @@ def line_violations(lines: DataFrame) -> DataFrame:
 def key_conflicts(rides: DataFrame, lines: DataFrame) -> DataFrame:
     """The ride ids that the table and the feed together hold more than once.
 
-    One ``version`` means a harmless resend; more mean that the copies disagree. Repeats are found
-    from the ids alone, and only their rows are compared in full.
+    One ``version`` means a harmless resend; more mean that the copies disagree. A valid line starts
+    with its ride id, so repeats are found from that alone and only their lines are parsed in full.
     """
-    pool = rides.unionByName(stage(valid_rides(lines).select(*RIDES.columns, "file_name")), allowMissingColumns=True)
-    per_source = pool.groupBy("ride_id", "file_name").count()
-    repeats = stage(
-        per_source.groupBy("ride_id")
-        .agg(
-            F.sum("count").alias("copies"),
-            F.count("file_name").alias("file_count"),
-            F.bool_or(F.col("file_name").isNull()).alias("in_table"),
-        )
-        .where(F.col("copies") > 1)
+    first_field = F.btrim(F.substring_index("line", ",", 1), F.lit('"'))
+    lines = lines.withColumn("leading_id", F.when(first_field.rlike(r"\A-?\d+\z"), first_field.try_cast("bigint")))
+    ids = lines.select("leading_id").dropna().union(rides.select("ride_id"))
+    suspects = stage(ids.groupBy("leading_id").count().where("count > 1").select("leading_id"))
+
+    stored = rides.join(suspects.toDF("ride_id"), "ride_id", "left_semi")
+    sent = valid_rides(lines.join(suspects, "leading_id", "left_semi"))
+    pool = stored.unionByName(sent, allowMissingColumns=True)
+    variants = pool.groupBy(*RIDES.columns, "file_name").count()
+    repeats = variants.groupBy("ride_id").agg(
+        F.sum("count").alias("copies"),
+        F.count_distinct(F.struct(*RIDES.columns)).alias("versions"),
+        F.count_distinct("file_name").alias("file_count"),
+        F.bool_or(F.col("file_name").isNull()).alias("in_table"),
     )
-    copies = stage(pool.join(repeats, "ride_id", "left_semi").select(*RIDES.columns))
-    versions = copies.distinct().groupBy("ride_id").agg(F.count("*").alias("versions"))
-    return repeats.join(versions, "ride_id").select("ride_id", "copies", "versions", "file_count", "in_table")
+    return repeats.where(F.col("copies") > 1)
 
 
 def merge_ratings(table: Table, lines: DataFrame) -> DataFrame:
@@ -68,16 +70,17 @@ def merge_ratings(table: Table, lines: DataFrame) -> DataFrame:
     non-null one to arrive. A table declared with an ``action`` column records what happened to each
     ride. The feed is reduced to one row per ride before it meets the table.
     """
-    values = RIDES.columns[1:]
+    values = F.struct(*(name for name in table.spec.columns if name not in ("ride_id", "action")))
     offered = (
         valid_rides(lines)
+        .withColumnRenamed("file_name", "source_file")
         .groupBy("ride_id")
         .agg(
-            F.min_by(F.struct(*values), arrival()).alias("first"),
+            F.min_by(values, arrival()).alias("first"),
             F.max_by("rating", F.when(F.col("rating").isNotNull(), arrival())).alias("last_rating"),
         )
     )
-    stored = table.read().select("ride_id", F.struct(*values).alias("stored"))
+    stored = table.read().select("ride_id", values.alias("stored"))
     rating = F.coalesce("last_rating", "stored.rating")
     action = (
         F.when(F.col("stored").isNull(), "inserted")

@@ -5,16 +5,21 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.concurrency import side_by_side
+from tripmill.operators.changes import delete_where
 from tripmill.operators.constraints import ConstraintViolation
+from tripmill.operators.counts import row_counts
 from tripmill.operators.joins import with_child_figures
 from tripmill.operators.keys import insert_absent
+from tripmill.operators.rulebook import Rulebook
 from tripmill.plans.rides.feed import DAILY_FILE, batch_date
 from tripmill.plans.rides.tables import FILE_LEDGER, QUARANTINED_LINES, RIDES, SOURCED_RIDES
-from tripmill.runtime import scratch_scope, side_by_side, stage
+from tripmill.scratch import scratch_scope, stage
 from tripmill.sources.csv_lines import parse_lines
 from tripmill.sources.drop_folder import DropFolder
 from tripmill.sources.generated import literal_rows
@@ -22,15 +27,21 @@ from tripmill.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
-_FILE_ORDER = ("file_name", "position")
+# Among lines with the same ride id, the first in this order is loaded.
+_LINE_ORDER = ("source_file", "position")
 
 
-@dataclass(frozen=True)
-class ReloadCounts:
+class ReloadCounts(NamedTuple):
     loaded: int
     quarantined: int
 
 
+def _checked_lines(source: DropFolder, names: Sequence[str], target: Table) -> DataFrame:
+    """The data lines of the named files, typed and checked against the target's declared and adopted rules."""
+    lines = parse_lines(source.read_lines(names), RIDES.with_checks(*Rulebook(target).rules()))
+    return lines.withColumn("source_file", F.col("file_name"))
+
+
 def reload_rides(source: DropFolder, root: str, strict: bool = False) -> ReloadCounts:
     """Replace the rides table under ``root`` with the content of all daily files.
 
@@ -39,22 +50,30 @@ def reload_rides(source: DropFolder, root: str, strict: bool = False) -> ReloadC
     last, so any failure keeps its old content.
     """
     spark = source.spark
+    rides, quarantine = Table.under(spark, root, SOURCED_RIDES), Table.under(spark, root, QUARANTINED_LINES)
     with scratch_scope(spark):
-        lines = stage(parse_lines(source.read_lines(source.names(DAILY_FILE)), RIDES))
-        place = F.struct(*_FILE_ORDER)
-        ids = lines.where(F.col("problems").isNull()).groupBy("ride_id")
-        repeated = stage(ids.agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1"))
-        reason = F.coalesce("problems", F.when(place > F.col("first"), "ride_id:repeated"))
-        judged = lines.join(repeated, "ride_id", "left").withColumn("reason", reason)
-
-        refused = judged.where(F.col("reason").isNotNull())
+        lines = _with_refusal_reason(stage(_checked_lines(source, source.names(DAILY_FILE), rides)))
+        refused = lines.where(F.col("reason").isNotNull())
         if strict and (example := refused.first()):
             raise ConstraintViolation(f"{example.file_name} has a bad line: {example.reason}")
-        quarantined = Table.under(spark, root, QUARANTINED_LINES).replace(refused)
-        loaded = Table.under(spark, root, RIDES).replace(judged.where(F.col("reason").isNull()))
-    counts = ReloadCounts(*side_by_side(spark, [loaded.count, quarantined.count]))
-    logger.info("rides reloaded: %d loaded, %d quarantined", counts.loaded, counts.quarantined)
-    return counts
+        quarantined = quarantine.replace(refused)
+        loaded = rides.replace(lines.where(F.col("reason").isNull()))
+    counts = row_counts({"loaded": loaded, "quarantined": quarantined})
+    logger.info("rides reloaded: %d loaded, %d quarantined", counts["loaded"], counts["quarantined"])
+    return ReloadCounts(counts["loaded"], counts["quarantined"])
+
+
+def _with_refusal_reason(lines: DataFrame) -> DataFrame:
+    """Add why each line cannot load, if it cannot. Only ids and places are shuffled to find the repeats."""
+    place = F.struct(*_LINE_ORDER)
+    repeated = (
+        lines.where(F.col("problems").isNull())
+        .groupBy("ride_id")
+        .agg(F.min(place).alias("first_place"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    reason = F.coalesce("problems", F.when(place > F.col("first_place"), "ride_id:repeated"))
+    return lines.join(stage(repeated), "ride_id", "left").withColumn("reason", reason)
 
 
 @dataclass(frozen=True)
@@ -74,9 +93,9 @@ class DailyIngest:
         return cls(*(Table.under(spark, root, spec) for spec in (SOURCED_RIDES, QUARANTINED_LINES, FILE_LEDGER)))
 
     def pending_files(self, source: DropFolder) -> list[str]:
-        """The daily files that the ledger doesn't know yet, in name order."""
-        unseen = self._files(source.names(DAILY_FILE)).join(self.ledger.read(), "filename", "left_anti")
-        return sorted(file.filename for file in unseen.collect())
+        """The daily files that the ledger, which has one row per file, doesn't know yet; in name order."""
+        known = {entry.filename for entry in self.ledger.read().select("filename").collect()}
+        return [name for name in source.names(DAILY_FILE) if name not in known]
 
     def run(self, source: DropFolder) -> list[str]:
         """Load or reject every pending file and return their names.
@@ -88,45 +107,49 @@ class DailyIngest:
             logger.info("no new files in %s", source.path)
             return names
         with scratch_scope(source.spark):
-            parsed = parse_lines(source.read_lines(names), RIDES)
-            lines = stage(parsed.withColumn("line", F.when(F.col("problems").isNotNull(), F.col("line"))))
-            verdicts = stage(
-                lines.groupBy(F.col("file_name").alias("filename")).agg(
-                    F.count("*").alias("data_lines"),
-                    F.count("problems").alias("invalid_lines"),
-                    F.min("problems").alias("reason"),
-                )
-            )
-            side_by_side(source.spark, [lambda: self._store_rides(lines, verdicts), lambda: self._set_aside(lines)])
-            self._record(names, verdicts)
+            text_if_invalid = F.when(F.col("problems").isNotNull(), F.col("line"))
+            lines = stage(_checked_lines(source, names, self.rides).withColumn("line", text_if_invalid))
+            files = stage(self._judge_files(names, lines))
+            side_by_side(source.spark, lambda: self._store_rides(lines, files), lambda: self._set_aside(lines))
+            self._record(names, files)
         return names
 
-    def _files(self, names: Sequence[str]) -> DataFrame:
-        return literal_rows(self.ledger.spark, [{"filename": name} for name in names], "filename string")
+    def forget_rejected(self, name: str) -> bool:
+        """Let the next run try a rejected file again, once it has been corrected; say whether there was one."""
+        is_rejected = (F.col("filename") == name) & (F.col("status") == "rejected")
+        if self.ledger.read().where(is_rejected).isEmpty():
+            return False
+        delete_where(self.quarantine, F.col("file_name") == name)
+        delete_where(self.ledger, is_rejected)
+        return True
+
+    def _judge_files(self, names: Sequence[str], lines: DataFrame) -> DataFrame:
+        """One row per file, those without data lines included, with its ``status`` and the figures behind it."""
+        figures = lines.groupBy(F.col("file_name").alias("filename")).agg(
+            F.count("*").alias("data_lines"),
+            F.count("problems").alias("invalid_lines"),
+            F.min("problems").alias("reason"),
+        )
+        files = literal_rows(self.ledger.spark, [{"filename": name} for name in names], "filename string")
+        status = F.when(F.col("invalid_lines") > 0, "rejected").otherwise("loaded")
+        return files.join(figures, "filename", "left").fillna(0).withColumn("status", status)
 
-    def _store_rides(self, lines: DataFrame, verdicts: DataFrame) -> None:
-        sound_files = verdicts.where(F.col("invalid_lines") == 0).select(F.col("filename").alias("file_name"))
-        rides = lines.join(sound_files, "file_name", "left_semi").select(*RIDES.columns, *_FILE_ORDER)
-        rides = rides.withColumnRenamed("file_name", "source_file")
-        insert_absent(self.rides, rides, ["ride_id"], order=["source_file", "position"])
+    def _store_rides(self, lines: DataFrame, files: DataFrame) -> None:
+        sound_files = files.where(F.col("status") == "loaded").select(F.col("filename").alias("source_file"))
+        insert_absent(self.rides, lines.join(sound_files, "source_file", "left_semi"), ["ride_id"], _LINE_ORDER)
 
     def _set_aside(self, lines: DataFrame) -> None:
         invalid = lines.where(F.col("problems").isNotNull()).withColumnRenamed("problems", "reason")
         done = self.quarantine.read().select("file_name").distinct()
         self.quarantine.append(invalid.join(done, "file_name", "left_anti"))
 
-    def _record(self, names: Sequence[str], verdicts: DataFrame) -> None:
+    def _record(self, names: Sequence[str], files: DataFrame) -> None:
         # Counting in the table rather than in this run includes what a stopped run had stored.
-        stored = self.rides.read().where(F.col("source_file").isin(*names)).select(F.col("source_file").alias("filename"))
-        files = self._files(names).join(verdicts, "filename", "left").fillna(0)
-        entries = with_child_figures(files, stored, "filename", {"row_count": F.count("*")}).withColumns(
-            {
-                "batch_date": batch_date(F.col("filename")),
-                "status": F.when(F.col("invalid_lines") > 0, "rejected").otherwise("loaded"),
-            }
-        )
-        for entry in sorted(self.ledger.append(entries).collect()):
-            if entry.status == "loaded":
-                logger.info("%s: %d rides added", entry.filename, entry.row_count)
+        added = self.rides.read().select(F.col("source_file").alias("filename")).where(F.col("filename").isin(*names))
+        counted = with_child_figures(files, added, "filename", {"row_count": F.count("*")})
+        entries = self.ledger.append(counted.withColumn("batch_date", batch_date(F.col("filename"))))
+        for file in sorted(entries.collect()):
+            if file.status == "loaded":
+                logger.info("%s: %d rides added", file.filename, file.row_count)
             else:
-                logger.warning("%s rejected: %d invalid lines, such as %s", entry.filename, entry.invalid_lines, entry.reason)
+                logger.warning("%s rejected: %d invalid lines (%s)", file.filename, file.invalid_lines, file.reason)

@@ -11,18 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.dates import moment
-from tripmill.operators.changes import delete_where, snapshot, update_where
-from tripmill.operators.gates import Rulebook
+from tripmill.operators.changes import Update, delete_where, snapshot, update_rows
 from tripmill.operators.joins import with_group_figures
 from tripmill.operators.ordering import ascending, descending, page
+from tripmill.operators.rulebook import Rulebook
 from tripmill.plans.rides import feed, reports, spellings
 from tripmill.plans.rides.normalize import NormalizedRides
 from tripmill.plans.rides.summary import publish_report
 from tripmill.plans.rides.tables import MERGED_RIDES, RIDE_FILE_LINES, RIDES
-from tripmill.runtime import scratch_path, stage
 from tripmill.schema import Check, Field
+from tripmill.scratch import scratch_path, stage
 from tripmill.sources.database import Database, private_database
-from tripmill.sources.dataset import read_table
+from tripmill.sources.dataset import read_for_parsing, read_table
 
 # The proposed list of allowed payment methods.
 PAYMENT_RULE = Check("payment_method", "payment_method IN ('cash', 'esewa', 'khalti', 'card', 'wallet')")
@@ -33,22 +33,22 @@ def _rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, RIDE_FILE_LINES)
+    return read_for_parsing(spark, data_dir, RIDE_FILE_LINES)
 
 
 def revenue_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rides, revenue and mean fare per pickup city, each with a line for the printed report."""
-    return reports.city_revenue(_rides(spark, data_dir))
+    """Rides, revenue and mean fare per pickup city, each with a line for the printed report; the best first."""
+    return reports.city_revenue(_rides(spark, data_dir)).orderBy(F.desc("total_revenue"), "pickup_city")
 
 
-def loyalty_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The drivers who have completed enough rides for the loyalty bonus."""
-    return reports.loyal_drivers(_rides(spark, data_dir))
+def loyalty_drivers(spark: SparkSession, data_dir: str, threshold: int = reports.LOYALTY_THRESHOLD) -> DataFrame:
+    """The drivers who have completed enough rides for the loyalty bonus, the busiest first."""
+    return reports.loyal_drivers(_rides(spark, data_dir), threshold).orderBy(F.desc("completed_rides"), "driver_name")
 
 
 def outcomes_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rides end in each status, and how long they are on average."""
-    return reports.status_outcomes(_rides(spark, data_dir))
+    """How many rides end in each status, and how long they are on average; the most frequent first."""
+    return reports.status_outcomes(_rides(spark, data_dir)).orderBy(F.desc("ride_count"), "ride_status")
 
 
 def ride_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +103,11 @@ def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.totals_by(_rides(spark, data_dir), "rating")
 
 
+def fare_range_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lowest and highest fare for each distance, which shows where equal rides were priced unequally."""
+    return reports.fare_range_per_distance(_rides(spark, data_dir))
+
+
 def above_average_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides that cost more than the mean of all rides."""
     return reports.above_mean_fare(_rides(spark, data_dir))
@@ -152,10 +157,7 @@ def rides_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalized_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the drivers, passengers, cities and payment methods, and list them with their ids."""
-    rides = _rides(spark, data_dir)
-    target = NormalizedRides(spark, scratch_path(spark, "normalized"))
-    target.load_entities(rides)
-    return target.entity_usage(rides)
+    return NormalizedRides(spark, scratch_path(spark, "normalized")).load_entities(_rides(spark, data_dir))
 
 
 def ride_line_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +167,7 @@ def ride_line_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ride_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ride ids that loading the feed would repeat, and whether their copies agree."""
-    return feed.key_conflicts(_rides(spark, data_dir), _lines(spark, data_dir))
+    return feed.key_conflicts(_rides(spark, data_dir), read_table(spark, data_dir, RIDE_FILE_LINES))
 
 
 def rides_rating_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,8 +194,11 @@ def rides_snapshot_update(
     """A copy of the rides with a phone column, filled for one driver who changed number along the way."""
     copy = snapshot(_rides(spark, data_dir), RIDES.with_fields(Field("phone_number", "string", nullable=True)))
     is_theirs = F.col("driver_name").contains(driver_name)
-    update_where(copy, is_theirs, {"phone_number": F.lit(old_phone)})
-    update_where(copy, is_theirs & (F.col("requested_at") >= moment(changed_at)), {"phone_number": F.lit(new_phone)})
+    update_rows(
+        copy,
+        Update(is_theirs, {"phone_number": F.lit(old_phone)}),
+        Update(is_theirs & (F.col("requested_at") >= moment(changed_at)), {"phone_number": F.lit(new_phone)}),
+    )
     return copy.read()
 
 

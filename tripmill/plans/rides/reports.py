@@ -12,8 +12,8 @@ from tripmill.functions.dates import moment
 from tripmill.functions.numbers import rounded_mean, whole_quotient
 from tripmill.functions.text import contains_ignoring_case, money_label, pad_left, pad_right
 from tripmill.operators.ordering import page
-from tripmill.operators.projection import labelled_values
-from tripmill.runtime import stage
+from tripmill.operators.reshape import labelled_values
+from tripmill.scratch import stage
 
 CURRENCY = "NPR"
 
@@ -69,7 +69,8 @@ def above_mean_fare(rides: DataFrame) -> DataFrame:
 def at_driver_maximum(rides: DataFrame) -> DataFrame:
     """The rides whose fare is the highest of their driver, all tied rides included."""
     maxima = stage(rides.groupBy("driver_name").agg(F.max("fare_amount").alias("fare_amount")))
-    return rides.join(maxima, ["driver_name", "fare_amount"], "left_semi").select("ride_id", "driver_name", "fare_amount")
+    highest = rides.join(maxima, ["driver_name", "fare_amount"], "left_semi")
+    return highest.select("ride_id", "driver_name", "fare_amount")
 
 
 def overall_totals(rides: DataFrame) -> DataFrame:
@@ -95,8 +96,16 @@ def totals_by(rides: DataFrame, *keys: str) -> DataFrame:
     return totals.orderBy(F.desc("total_count"), *keys)
 
 
+def fare_range_per_distance(rides: DataFrame) -> DataFrame:
+    """The lowest and highest fare charged for each distance, the shortest distance first."""
+    ranges = rides.groupBy("ride_distance_km").agg(
+        F.count("*").alias("ride_count"), F.min("fare_amount").alias("min_fare"), F.max("fare_amount").alias("max_fare")
+    )
+    return ranges.orderBy("ride_distance_km")
+
+
 def city_revenue(rides: DataFrame) -> DataFrame:
-    """Rides, revenue and mean fare per pickup city, with a report ``line``; the highest revenue first."""
+    """Rides, revenue and mean fare per pickup city, with a report ``line``."""
     cities = rides.groupBy("pickup_city").agg(
         F.count("*").alias("total_rides"),
         F.sum("fare_amount").alias("total_revenue"),
@@ -109,30 +118,32 @@ def city_revenue(rides: DataFrame) -> DataFrame:
         money_label(F.col("total_revenue"), CURRENCY),
         money_label(F.col("avg_fare"), CURRENCY),
     )
-    return cities.withColumn("line", line).orderBy(F.desc("total_revenue"), "pickup_city")
+    return cities.withColumn("line", line)
 
 
 def loyal_drivers(rides: DataFrame, threshold: int = LOYALTY_THRESHOLD) -> DataFrame:
-    """The drivers with more than ``threshold`` completed rides, the busiest first."""
+    """The drivers with more than ``threshold`` completed rides."""
     drivers = rides.where(_is_completed()).groupBy("driver_name").agg(F.count("*").alias("completed_rides"))
-    return drivers.where(F.col("completed_rides") > threshold).orderBy(F.desc("completed_rides"), "driver_name")
+    return drivers.where(F.col("completed_rides") > threshold)
 
 
 def status_outcomes(rides: DataFrame) -> DataFrame:
-    """Rides and their mean distance per status, the most frequent first."""
-    outcomes = rides.groupBy("ride_status").agg(
+    """Rides and their mean distance per status."""
+    return rides.groupBy("ride_status").agg(
         F.count("*").alias("ride_count"), rounded_mean("ride_distance_km", precision=10).alias("avg_distance_km")
     )
-    return outcomes.orderBy(F.desc("ride_count"), "ride_status")
 
 
 def city_sets(rides: DataFrame) -> DataFrame:
     """The union, intersection and differences of pickup and dropoff cities, from a single scan."""
-    sides = rides.select(labelled_values({"pickup": F.col("pickup_city"), "dropoff": F.col("dropoff_city")}, "side", "city"))
-    cities = sides.groupBy("city").agg(F.count("*").alias("mentions"), F.count_if(F.col("side") == "pickup").alias("pickups"))
-    own_set = (
-        F.when(F.col("pickups") == F.col("mentions"), "pickup_only").when(F.col("pickups") == 0, "dropoff_only").otherwise("both")
+    sides = {"pickup": F.col("pickup_city"), "dropoff": F.col("dropoff_city")}
+    cities = (
+        rides.select(labelled_values(sides, "side", "city"))
+        .groupBy("city")
+        .agg(F.count("*").alias("mentions"), F.count_if(F.col("side") == "pickup").alias("pickups"))
     )
+    pickups = F.col("pickups")
+    own_set = F.when(pickups == F.col("mentions"), "pickup_only").when(pickups == 0, "dropoff_only").otherwise("both")
     return cities.select(F.explode(F.array(F.lit("either"), own_set)).alias("set_name"), "city", "mentions")
 
 
@@ -143,4 +154,5 @@ def city_fare_quantiles(rides: DataFrame, quantiles: Mapping[str, float], rank_e
     """
     estimates = F.percentile_approx("fare_amount", list(quantiles.values()), round(1 / rank_error))
     cities = rides.groupBy("pickup_city").agg(F.count("*").alias("ride_count"), estimates.alias("estimates"))
-    return cities.withColumns({name: F.col("estimates")[index] for index, name in enumerate(quantiles)}).drop("estimates")
+    named = (F.col("estimates")[index].alias(name) for index, name in enumerate(quantiles))
+    return cities.select("pickup_city", "ride_count", *named)

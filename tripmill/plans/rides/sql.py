@@ -111,6 +111,12 @@ FROM rides GROUP BY ALL
 ORDER BY total_count DESC, rating NULLS FIRST
 """
 
+FARE_RANGE_BY_DISTANCE = """
+SELECT ride_distance_km, count(*) AS ride_count, min(fare_amount) AS min_fare, max(fare_amount) AS max_fare
+FROM rides GROUP BY ALL
+ORDER BY ride_distance_km
+"""
+
 ABOVE_AVERAGE_RIDES = """
 SELECT ride_id, driver_name, fare_amount FROM rides QUALIFY fare_amount * count(*) OVER () > sum(fare_amount) OVER ()
 """
@@ -190,8 +196,7 @@ WITH mentions AS (
     UNION SELECT 'location', dropoff_city, ride_id FROM rides
     UNION SELECT 'payment_method', payment_method, ride_id FROM rides WHERE payment_method IS NOT NULL
 )
-SELECT entity, name, row_number() OVER (PARTITION BY entity ORDER BY name) AS entity_id, count(*) AS ride_count
-FROM mentions GROUP BY entity, name
+SELECT entity, name, count(*) AS ride_count FROM mentions GROUP BY entity, name
 """
 
 PAYMENT_RULE_BLOCKERS = """

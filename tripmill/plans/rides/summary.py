@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.text import pad_left, pad_right
-from tripmill.operators.ordering import number_rows
-from tripmill.operators.projection import union_all
+from tripmill.operators.reshape import union_all
+from tripmill.operators.windows import with_row_number
 from tripmill.plans.rides import reports
 from tripmill.schema import Field, TableSpec
+from tripmill.scratch import stage
 from tripmill.sources.generated import literal_rows
 from tripmill.sources.table import Table
 
@@ -26,10 +27,6 @@ SECTION_TITLES = {
 REPORT_TEXT = TableSpec("ride_report", (Field("line", "string"),))
 
 
-def _section_order() -> Column:
-    return F.array_position(F.lit(list(SECTION_TITLES)), F.col("section"))
-
-
 def _sections(rides: DataFrame, loyalty_threshold: int) -> DataFrame:
     label, count = pad_right(F.col("label"), 25), pad_left(F.col("ride_count"), 4)
     revenue = reports.city_revenue(rides).toDF("label", "ride_count", "total_revenue", "average", "line")
@@ -45,34 +42,35 @@ def _sections(rides: DataFrame, loyalty_threshold: int) -> DataFrame:
 
 
 def report_rows(rides: DataFrame, loyalty_threshold: int = reports.LOYALTY_THRESHOLD) -> DataFrame:
-    """The rows of all sections, each with its ``position`` in its section and a readable ``line``."""
-    order = [_section_order(), F.coalesce("total_revenue", "ride_count").desc(), "label"]
-    rows = number_rows(_sections(rides, loyalty_threshold), order, "row").rows
+    """The rows of all sections, each with its ``position`` in its section and a readable ``line``.
+
+    Cities are placed by revenue, drivers and statuses by their rides; ties go by label.
+    """
+    rows = stage(_sections(rides, loyalty_threshold))
     sizes = dict(rows.groupBy("section").count().collect())
-    position, rows_before = F.lit(None), 0
     for section, title in SECTION_TITLES.items():
         logger.info("%s: %d rows", title, sizes.get(section, 0))
-        position = F.when(F.col("section") == section, F.col("row") - rows_before).otherwise(position)
-        rows_before += sizes.get(section, 0)
-    return rows.select("section", "label", position.alias("position"), "ride_count", "total_revenue", "average", "line")
+    placed = with_row_number(rows, ["section"], [F.coalesce("total_revenue", "ride_count").desc(), "label"], "position")
+    return placed.select("section", "label", "position", "ride_count", "total_revenue", "average", "line")
 
 
 def report_text(rows: DataFrame) -> DataFrame:
     """The lines of the report in reading order, each section under its title even if it is empty."""
     titles = [{"section": name, "position": 0, "line": f"== {title} =="} for name, title in SECTION_TITLES.items()]
     headings = literal_rows(rows.sparkSession, titles, "section string, position bigint, line string")
-    return union_all([headings, rows]).orderBy(_section_order(), "position").select("line")
+    section_order = F.array_position(F.lit(list(SECTION_TITLES)), F.col("section"))
+    return union_all([headings, rows]).orderBy(section_order, "position").select("line")
 
 
 def publish_report(rides: DataFrame, root: str, loyalty_threshold: int = reports.LOYALTY_THRESHOLD) -> DataFrame:
     """Build the report, store its text under ``root`` and return its rows. Failures are logged and raised."""
+    text = Table.under(rides.sparkSession, root, REPORT_TEXT, format="text")
     try:
         logger.info("building the ride report")
         rows = report_rows(rides, loyalty_threshold)
-        text = Table.under(rides.sparkSession, root, REPORT_TEXT, format="text")
         text.replace(report_text(rows))
     except Exception:
         logger.exception("the ride report failed")
         raise
-    logger.info("ride report written to %s", text.current_folders()[0])
+    logger.info("ride report written to %s", *text.folders())
     return rows

@@ -1,7 +1,5 @@
 """The flat rides table, the feed that supplies it and the records of its loads."""
 
-from dataclasses import replace
-
 from tripmill.schema import Check, Field, TableSpec
 
 RIDES = TableSpec(
@@ -37,14 +35,19 @@ MERGED_RIDES = RIDES.with_fields(Field("action", "string", nullable=True))
 # The feed as a table of text lines, for senders that publish it that way rather than as files.
 RIDE_FILE_LINES = TableSpec(
     "ride_file_lines",
-    (Field("line_id", "bigint"), Field("file_name", "string"), Field("arrived_at", "timestamp_ntz"), Field("line", "string")),
+    (
+        Field("line_id", "bigint"),
+        Field("file_name", "string"),
+        Field("arrived_at", "timestamp_ntz"),
+        Field("line", "string"),
+    ),
 )
 
 QUARANTINED_LINES = TableSpec(
     "quarantined_lines", (Field("file_name", "string"), Field("line", "string"), Field("reason", "string"))
 )
 
-QUARANTINED_FEED_LINES = replace(RIDE_FILE_LINES.with_fields(Field("reason", "string")), name="quarantined_feed_lines")
+QUARANTINED_FEED_LINES = RIDE_FILE_LINES.with_fields(Field("reason", "string")).renamed("quarantined_feed_lines")
 
 FILE_LEDGER = TableSpec(
     "file_ledger",

@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.dates import moment, month_label, months_before
+from tripmill.operators.reshape import union_all
 from tripmill.plans.operational.tables import DRIVERS, LOCATIONS, PASSENGERS, PAYMENT_METHODS, PROMO_CODES
 from tripmill.plans.warehouse.tables import DIM_DRIVER, DIM_LOCATION, DIM_PASSENGER, DIM_PAYMENT_METHOD, DIM_PROMO_CODE
 from tripmill.schema import TableSpec
+from tripmill.sources.generated import literal_rows
 
 # Each tenure bucket with the most months that a driver in it has served; beyond them comes "2+ years".
 _TENURE_BUCKETS = {"0-6 months": 6, "6-12 months": 12, "1-2 years": 24}
@@ -36,13 +38,11 @@ US_REGIONS = {
     ).split(", "),
 }
 
-# The surrogate key of the member that stands for no value. Real members start at 1.
-PLACEHOLDER_KEY = 0
-
 
 def tenure_bucket(joined_at: Column, as_of: datetime) -> Column:
     """How long a driver has served at ``as_of``, in calendar months; a boundary goes to the shorter bucket."""
-    buckets = (F.when(joined_at >= months_before(moment(as_of), months), name) for name, months in _TENURE_BUCKETS.items())
+    now = moment(as_of)
+    buckets = (F.when(joined_at >= months_before(now, months), name) for name, months in _TENURE_BUCKETS.items())
     return F.coalesce(*buckets, F.lit("2+ years"))
 
 
@@ -55,24 +55,30 @@ def region(country: Column, state: Column) -> Column:
 
 @dataclass(frozen=True)
 class Dimension:
-    """A dimension table and the operational table whose rows are its members."""
+    """A dimension table and the operational table whose rows are its members.
+
+    ``derive`` gives the attributes that the source lacks, as of a given time. ``placeholder`` is
+    the label column and label of an optional member that stands for no value.
+    """
 
     spec: TableSpec
     source: TableSpec
-    derive: Callable[[datetime], dict[str, Column]] = lambda as_of: {}
-    """The attributes that the source lacks, as of a given time."""
+    derive: Callable[[datetime], dict[str, Column]] = lambda _: {}
     placeholder: tuple[str, str] | None = None
-    """The label column and label of an optional member for facts that have no value here."""
 
-    def members(self, rows: DataFrame, as_of: datetime) -> DataFrame:
+    def members(self, rows: DataFrame, as_of: datetime, with_placeholder: bool = False) -> DataFrame:
         """Source rows as members that have no surrogate key yet."""
         derived = rows.withColumns(self.derive(as_of))
-        return derived.select(*(name for name in self.spec.columns if name in derived.columns))
+        members = derived.select(*(name for name in self.spec.columns if name in derived.columns))
+        if not (with_placeholder and self.placeholder):
+            return members
+        column, label = self.placeholder
+        return union_all([members, literal_rows(rows.sparkSession, [{column: label}], f"{column} string")])
 
 
 DRIVER = Dimension(DIM_DRIVER, DRIVERS, lambda as_of: {"tenure_bucket": tenure_bucket(F.col("joined_at"), as_of)})
-PASSENGER = Dimension(DIM_PASSENGER, PASSENGERS, lambda as_of: {"cohort_month": month_label(F.col("created_at"))})
-LOCATION = Dimension(DIM_LOCATION, LOCATIONS, lambda as_of: {"region": region(F.col("country"), F.col("state_province"))})
+PASSENGER = Dimension(DIM_PASSENGER, PASSENGERS, lambda _: {"cohort_month": month_label(F.col("created_at"))})
+LOCATION = Dimension(DIM_LOCATION, LOCATIONS, lambda _: {"region": region(F.col("country"), F.col("state_province"))})
 PAYMENT_METHOD = Dimension(DIM_PAYMENT_METHOD, PAYMENT_METHODS, placeholder=("name", "Unknown"))
 PROMO_CODE = Dimension(DIM_PROMO_CODE, PROMO_CODES, placeholder=("code", "No Promo"))
 

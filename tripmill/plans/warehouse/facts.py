@@ -15,6 +15,8 @@ from tripmill.plans.warehouse.calendars import RIDE_CALENDAR
 from tripmill.plans.warehouse.dimensions import DRIVER, LOCATION, PASSENGER, PAYMENT_METHOD, PROMO_CODE, Dimension
 from tripmill.plans.warehouse.tables import FACT_TRIPS
 
+Dimensions = Mapping[Dimension, DataFrame]
+
 
 class Role(NamedTuple):
     """A use of a dimension: a trip's ``<name>_id`` becomes the fact's ``<name>_key``."""
@@ -31,10 +33,15 @@ class Role(NamedTuple):
     def key_column(self) -> str:
         return f"{self.name}_key"
 
-    def lookup(self, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
-        return dimensions[self.dimension].select(
-            F.col(self.dimension.source.key).alias(self.id_column), F.col(self.dimension.spec.key).alias(self.key_column)
-        )
+    def lookup(self, dimensions: Dimensions) -> DataFrame:
+        """The id and key of each member, named for this role."""
+        members = dimensions[self.dimension].select(self.dimension.source.key, self.dimension.spec.key)
+        return members.toDF(self.id_column, self.key_column)
+
+    def is_resolved(self) -> Column:
+        """Whether the lookup succeeded. An optional id may be null, but not unknown."""
+        found = F.col(self.key_column).isNotNull()
+        return found | F.col(self.id_column).isNull() if self.optional else found
 
 
 # In the order in which a failed lookup is reported, after the date.
@@ -48,51 +55,56 @@ ROLES = (
 )
 
 
-def resolve_trips(
-    trips: DataFrame, dimensions: Mapping[Dimension, DataFrame], calendar: tuple[date, date] = RIDE_CALENDAR
-) -> DataFrame:
-    """Turn every trip into a fact row, with ``reason`` and ``missing_key`` for one that cannot load.
-
-    ``reason`` names the first lookup that failed and is null for a sound fact. An optional id may
-    be null, but not unknown. The calendar has no gaps, so its lookup is a range test, not a join.
-    """
+def in_calendar(calendar: tuple[date, date]) -> Column:
+    """Whether a trip's day is in the date dimension. That has no gaps, so a range test replaces a join."""
+    return F.col("requested_at").cast("date").between(*calendar)
 
-    def failure(condition: Column, reason: str, missing_key: Column) -> Column:
-        return F.when(condition, F.struct(F.lit(reason).alias("reason"), missing_key.cast("bigint").alias("missing_key")))
 
-    requested = F.col("requested_at")
-    in_calendar = requested.cast("date").between(*calendar).eqNullSafe(True)
-    failures = [failure(~in_calendar, "date", dates.date_key(requested))]
+def _with_keys(trips: DataFrame, dimensions: Dimensions) -> DataFrame:
     for role in ROLES:
         trips = trips.join(role.lookup(dimensions), role.id_column, "left")
-        not_found = F.col(role.key_column).isNull()
-        if role.optional:
-            not_found &= F.col(role.id_column).isNotNull()
-        failures.append(failure(not_found, role.name, F.col(role.id_column)))
+    return trips
+
 
-    facts = trips.withColumns(
+def trip_facts(trips: DataFrame, dimensions: Dimensions, calendar: tuple[date, date] = RIDE_CALENDAR) -> DataFrame:
+    """The fact of each trip for which every lookup succeeds.
+
+    A fact is one trip and nothing points to it, so its key is simply the trip's id. Numbering the
+    largest table instead would cost a further shuffle of it and tie its keys to the order of loads.
+    """
+    resolved = _with_keys(trips.where(in_calendar(calendar)), dimensions)
+    for role in ROLES:
+        resolved = resolved.where(role.is_resolved())
+    requested = F.col("requested_at")
+    facts = resolved.withColumns(
         {
+            "trip_key": F.col("trip_id"),
             "source_trip_id": F.col("trip_id"),
             "date_key": dates.date_key(requested),
             "time_key": dates.time_key(requested),
-            "month_key": dates.month_key(requested),
+            "year": F.year(requested).cast("smallint"),
+            "month": F.month(requested).cast("smallint"),
             "fare_amount": warehouse_fare(),
             "duration_minutes": warehouse_minutes(),
-            "failure": F.coalesce(*failures),
         }
     )
-    return facts.select(*(name for name in FACT_TRIPS.columns if name in facts.columns), "failure.*")
+    return facts.select(*(name for name in FACT_TRIPS.columns if name in facts.columns))
 
 
-def sound_facts(resolved: DataFrame) -> DataFrame:
-    return resolved.where(F.col("reason").isNull()).drop("reason", "missing_key")
+def rejects(trips: DataFrame, dimensions: Dimensions, calendar: tuple[date, date] = RIDE_CALENDAR) -> DataFrame:
+    """Every other trip, with the first lookup that fails as ``reason`` and the ``missing_key``."""
 
+    def failure(reason: str, missing_key: Column) -> Column:
+        return F.struct(F.lit(reason).alias("reason"), missing_key.cast("bigint").alias("missing_key"))
 
-def rejects(resolved: DataFrame) -> DataFrame:
-    return resolved.where(F.col("reason").isNotNull()).select(F.col("source_trip_id").alias("trip_id"), "reason", "missing_key")
+    first = F.when(~in_calendar(calendar).eqNullSafe(True), failure("date", dates.date_key(F.col("requested_at"))))
+    for role in ROLES:
+        first = first.when(~role.is_resolved(), failure(role.name, F.col(role.id_column)))
+    judged = _with_keys(trips, dimensions).select("trip_id", first.alias("failure"))
+    return judged.where(F.col("failure").isNotNull()).select("trip_id", "failure.*")
 
 
-def with_source_ids(facts: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
+def with_source_ids(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Follow each surrogate key that ``facts`` have into its dimension, and add the operational id."""
     for role in ROLES:
         if role.key_column in facts.columns:

@@ -6,33 +6,33 @@ Each load fills a new warehouse in the shared scratch folder and returns what it
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.concurrency import side_by_side
 from tripmill.functions.dates import date_key, time_key
-from tripmill.operators.projection import union_all
+from tripmill.operators.reshape import union_all
 from tripmill.plans import REPORTING_TIME
 from tripmill.plans.operational.tables import TRIPS
-from tripmill.plans.warehouse import facts, reports
+from tripmill.plans.warehouse import dimensions, facts, reports
 from tripmill.plans.warehouse.calendars import RIDE_CALENDAR, calendar_days, quarter_hours
-from tripmill.plans.warehouse.dimensions import DRIVER, LOCATION, PAYMENT_METHOD, PROMO_CODE, Dimension, preview_dimensions
+from tripmill.plans.warehouse.dimensions import Dimension
 from tripmill.plans.warehouse.store import RideWarehouse
 from tripmill.plans.warehouse.tables import FACT_TRIPS, REJECTED_TRIPS, SOURCE_TABLES
-from tripmill.runtime import scratch_path, side_by_side
-from tripmill.sources.dataset import read_table, read_tables
+from tripmill.scratch import scratch_path
+from tripmill.sources.dataset import read_database, read_table
 
+LOOKBACK_CHOICES = (1, 3, 7, 14, 30, 60)
 
-def _new_warehouse(spark: SparkSession) -> RideWarehouse:
-    return RideWarehouse(spark, scratch_path(spark, "warehouse"))
+
+def _new_warehouse(spark: SparkSession, placeholders: bool = False) -> RideWarehouse:
+    return RideWarehouse(spark, scratch_path(spark, "warehouse"), placeholders=placeholders)
 
 
 def _loaded_dimension(spark: SparkSession, data_dir: str, dimension: Dimension, as_of: datetime) -> DataFrame:
-    warehouse = _new_warehouse(spark)
+    warehouse = _new_warehouse(spark, placeholders=True)
     warehouse.load_dimension(dimension, read_table(spark, data_dir, dimension.source), as_of, run=1)
-    if dimension.placeholder:
-        warehouse.add_placeholder(dimension, run=1)
     key, natural_key, *attributes = dimension.spec.columns
     return warehouse.read(dimension.spec).select(natural_key, key, *attributes).drop("load_run")
 
@@ -40,7 +40,7 @@ def _loaded_dimension(spark: SparkSession, data_dir: str, dimension: Dimension,
 def ride_warehouse_refresh(spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
     """Load the whole star schema; return the facts with the ids that their surrogate keys lead to."""
     warehouse = _new_warehouse(spark)
-    warehouse.refresh(read_tables(spark, data_dir, *SOURCE_TABLES), as_of)
+    warehouse.refresh(read_database(spark, data_dir, SOURCE_TABLES), as_of)
     return facts.with_source_ids(warehouse.read(FACT_TRIPS), warehouse.dimensions()).select(
         "source_trip_id",
         "trip_key",
@@ -62,51 +62,61 @@ def ride_warehouse_refresh(spark: SparkSession, data_dir: str, as_of: datetime =
 
 def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the trips that a load skips, each with the first lookup that fails."""
-    source = read_tables(spark, data_dir, *SOURCE_TABLES)
-    rejected = facts.rejects(facts.resolve_trips(source[TRIPS], preview_dimensions(source)))
-    return _new_warehouse(spark).table(REJECTED_TRIPS).append(rejected)
+    source = read_database(spark, data_dir, SOURCE_TABLES)
+    rejected = facts.rejects(source[TRIPS], dimensions.preview_dimensions(source))
+    return _new_warehouse(spark).table(REJECTED_TRIPS.without_fields("load_run")).append(rejected)
 
 
 def star_measure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures of the loadable trips per quarter, pickup city and payment method."""
-    source = read_tables(spark, data_dir, *SOURCE_TABLES)
-    dimensions = preview_dimensions(source)
-    return reports.quarterly_summary(facts.sound_facts(facts.resolve_trips(source[TRIPS], dimensions)), dimensions)
+    source = read_database(spark, data_dir, SOURCE_TABLES)
+    members = dimensions.preview_dimensions(source)
+    return reports.quarterly_summary(facts.trip_facts(source[TRIPS], members), members)
+
+
+def late_trip_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips are recorded too late for each choice of lookback in the incremental load."""
+    return reports.late_recordings(read_table(spark, data_dir, TRIPS), LOOKBACK_CHOICES)
 
 
 def dim_driver_tenure(spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
     """Load the driver dimension, with how long each driver had served at ``as_of``."""
-    return _loaded_dimension(spark, data_dir, DRIVER, as_of)
+    return _loaded_dimension(spark, data_dir, dimensions.DRIVER, as_of)
 
 
 def dim_location_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the location dimension, with each place's region."""
-    return _loaded_dimension(spark, data_dir, LOCATION, REPORTING_TIME)
+    return _loaded_dimension(spark, data_dir, dimensions.LOCATION, REPORTING_TIME)
 
 
 def dim_payment_promo_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the payment and promo dimensions with their placeholders, and count each member's trips."""
     trips = read_table(spark, data_dir, TRIPS)
 
-    def usage(name: str, dimension: Dimension, kind_column: str) -> DataFrame:
-        natural_key, (label_column, _) = dimension.source.key, dimension.placeholder
+    def usage(name: str, dimension: Dimension, label_column: str, kind_column: str) -> DataFrame:
+        natural_key = dimension.source.key
         members = _loaded_dimension(spark, data_dir, dimension, REPORTING_TIME)
         return (
             reports.with_trip_counts(members, natural_key, trips, F.col(natural_key))
-            .withColumns({"dimension": F.lit(name), "member": F.coalesce(F.col(natural_key).cast("string"), F.lit("none"))})
+            .withColumn("dimension", F.lit(name))
+            .withColumn("member", F.coalesce(F.col(natural_key).cast("string"), F.lit("none")))
             .withColumnsRenamed({dimension.spec.key: "member_key", label_column: "label", kind_column: "kind"})
         )
 
-    loads = [partial(usage, "payment", PAYMENT_METHOD, "type"), partial(usage, "promo", PROMO_CODE, "discount_type")]
-    return union_all(side_by_side(spark, loads)).select(
+    both = side_by_side(
+        spark,
+        lambda: usage("payment", dimensions.PAYMENT_METHOD, "name", "type"),
+        lambda: usage("promo", dimensions.PROMO_CODE, "code", "discount_type"),
+    )
+    return union_all(both).select(
         "dimension", "member", "member_key", "label", "kind", "discount_value", "is_active", "trip_count"
     )
 
 
 def dim_date_daily_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar dimension with the trips of each day, quiet days included."""
-    trips = read_table(spark, data_dir, TRIPS)
-    return reports.with_trip_counts(calendar_days(spark, *RIDE_CALENDAR), "date_key", trips, date_key(F.col("requested_at")))
+    days, trips = calendar_days(spark, *RIDE_CALENDAR), read_table(spark, data_dir, TRIPS)
+    return reports.with_trip_counts(days, "date_key", trips, date_key(F.col("requested_at")))
 
 
 def dim_time_demand(spark: SparkSession, data_dir: str) -> DataFrame:

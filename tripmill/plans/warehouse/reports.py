@@ -1,13 +1,14 @@
-"""Summaries over the star schema."""
+"""Summaries over the star schema, and of how its source behaves."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.numbers import ratio
+from tripmill.functions.dates import month_label, period_start
+from tripmill.functions.numbers import percentage, ratio
 from tripmill.operators.joins import join_null_safe
 from tripmill.plans.warehouse.dimensions import LOCATION, PAYMENT_METHOD, Dimension
 from tripmill.plans.warehouse.tables import ADDITIVE_MEASURES, AVERAGED_MEASURES
@@ -29,7 +30,7 @@ def quarterly_summary(facts: DataFrame, dimensions: Mapping[Dimension, DataFrame
     _, unknown = PAYMENT_METHOD.placeholder
     return summarise(
         facts.join(cities, "pickup_location_key").join(payments, "payment_method_key", "left"),
-        F.year("requested_at").cast("smallint").alias("year"),
+        "year",
         F.quarter("requested_at").cast("smallint").alias("quarter"),
         "pickup_city",
         F.coalesce("name", F.lit(unknown)).alias("payment_name"),
@@ -43,3 +44,23 @@ def with_trip_counts(members: DataFrame, key: str, trips: DataFrame, trip_key: C
     """
     counts = trips.groupBy(trip_key.alias(key)).agg(F.count("*").alias("trip_count"))
     return join_null_safe(members, counts, [key], "left").fillna(0, subset=["trip_count"])
+
+
+def late_recordings(trips: DataFrame, lookback_days: Sequence[int]) -> DataFrame:
+    """Per month of recording and lookback, the trips recorded more than that long after their request.
+
+    An incremental load with that lookback may miss them, so this shows how long a lookback to choose.
+    """
+    delay = F.col("recorded_at") - F.col("requested_at")
+    months = trips.groupBy(period_start(F.col("recorded_at"), "month").alias("month")).agg(
+        F.count("*").alias("trip_count"),
+        F.array(*(F.count_if(delay > F.make_dt_interval(F.lit(days))) for days in lookback_days)).alias("late"),
+    )
+    per_lookback = F.explode(F.map_from_arrays(F.lit(list(lookback_days)), "late")).alias("lookback_days", "late_trips")
+    return months.select("*", per_lookback).select(
+        month_label(F.col("month")).alias("recorded_month"),
+        "lookback_days",
+        "trip_count",
+        "late_trips",
+        percentage(F.col("late_trips"), F.col("trip_count")).alias("late_pct"),
+    )

@@ -1,15 +1,18 @@
-"""The results of the warehouse queries, stated in DuckDB's SQL over views named after the tables."""
+"""The results of the warehouse queries, stated in DuckDB's SQL over views named after the tables.
 
-from tripmill.plans.sql import MICROSECONDS, half_even
+The surrogate keys of dimensions have no stated values and are left out.
+"""
+
+from tripmill.plans.sql import MICROSECONDS, half_away, half_even
 from tripmill.plans.warehouse.dimensions import US_REGIONS
 
-_EXACT_FARE = "CAST(CAST(base_fare * surge_multiplier + tip_amount - discount_amount AS DECIMAL(30,4)) * 10000 AS BIGINT)"
+_EXACT_FARE = "CAST(base_fare * surge_multiplier + tip_amount - discount_amount AS DECIMAL(30,4))"
 
 # Every trip with its warehouse figures, and the `failure` of its first unsuccessful lookup, if any.
 RESOLVED_TRIPS = f"""(
     SELECT *, CAST(strftime(requested_at, '%Y%m%d') AS INT) AS date_key,
            CAST(hour(requested_at) * 100 + minute(requested_at) // 15 * 15 AS INT) AS time_key,
-           {half_even(_EXACT_FARE, 100, 14, 2)} AS fare_amount,
+           {half_even(f"CAST({_EXACT_FARE} * 10000 AS BIGINT)", 100, 14, 2)} AS fare_amount,
            CASE WHEN status = 'completed' THEN {half_even(MICROSECONDS, 6_000_000, 12, 1)} END AS duration_minutes,
            CASE WHEN year(requested_at) NOT BETWEEN 2023 AND 2026
                 THEN {{reason: 'date', missing_key: CAST(date_key AS BIGINT)}}
@@ -33,7 +36,7 @@ RESOLVED_TRIPS = f"""(
 LOADABLE_TRIPS = f"(FROM {RESOLVED_TRIPS} WHERE failure IS NULL)"
 
 TRIP_FACTS = f"""
-SELECT trip_id AS source_trip_id, row_number() OVER (ORDER BY date_key, trip_id) AS trip_key, date_key,
+SELECT trip_id AS source_trip_id, trip_id AS trip_key, date_key,
        driver_id, passenger_id, pickup_location_id, dropoff_location_id, payment_method_id, promo_code_id,
        base_fare, tip_amount, discount_amount, fare_amount, distance_km, duration_minutes,
        CAST(1 AS SMALLINT) AS trip_count, driver_rating, passenger_rating, surge_multiplier, requested_at
@@ -57,8 +60,15 @@ LEFT JOIN payment_methods USING (payment_method_id)
 GROUP BY ALL
 """
 
+LATE_RECORDINGS = f"""
+SELECT strftime(recorded_at, '%Y-%m') AS recorded_month, lookback_days, count(*) AS trip_count,
+       count(*) FILTER (requested_at + to_days(lookback_days) < recorded_at) AS late_trips,
+       {half_away("100 * late_trips", "trip_count", 5)} AS late_pct
+FROM (SELECT *, unnest([1, 3, 7, 14, 30, 60]) AS lookback_days FROM trips) GROUP BY recorded_month, lookback_days
+"""
+
 DRIVER_DIMENSION = """
-SELECT driver_id, row_number() OVER (ORDER BY driver_id) AS driver_key, name, status, joined_at,
+SELECT driver_id, name, status, joined_at,
        CASE WHEN joined_at >= TIMESTAMP '2026-01-01' THEN '0-6 months'
             WHEN joined_at >= TIMESTAMP '2025-07-01' THEN '6-12 months'
             WHEN joined_at >= TIMESTAMP '2024-07-01' THEN '1-2 years'
@@ -66,28 +76,29 @@ SELECT driver_id, row_number() OVER (ORDER BY driver_id) AS driver_key, name, st
 FROM drivers
 """
 
-_STATES = " UNION ALL ".join(f"SELECT '{name}' AS region, unnest({states}) AS state" for name, states in US_REGIONS.items())
+_STATES = " UNION ALL ".join(
+    f"SELECT '{name}' AS region, unnest({states}) AS state" for name, states in US_REGIONS.items()
+)
 
 LOCATION_DIMENSION = f"""
-SELECT location_id, row_number() OVER (ORDER BY location_id) AS location_key, city_name, state_province, country,
+SELECT location_id, city_name, state_province, country,
        coalesce(states.region, 'International') AS region, latitude, longitude
 FROM locations LEFT JOIN ({_STATES}) AS states ON state = state_province AND coalesce(country, 'USA') = 'USA'
 """
 
 PAYMENT_AND_PROMO_MEMBERS = """
-SELECT 'payment' AS dimension, CAST(payment_method_id AS VARCHAR) AS member,
-       row_number() OVER (ORDER BY payment_method_id) AS member_key, name AS label, type AS kind,
+SELECT 'payment' AS dimension, CAST(payment_method_id AS VARCHAR) AS member, name AS label, type AS kind,
        CAST(NULL AS DECIMAL(8,2)) AS discount_value, is_active,
        (SELECT count(*) FROM trips WHERE payment_method_id = method.payment_method_id) AS trip_count
 FROM payment_methods AS method
 UNION ALL
-SELECT 'payment', 'none', 0, 'Unknown', NULL, NULL, NULL, count(*) FROM trips WHERE payment_method_id IS NULL
+SELECT 'payment', 'none', 'Unknown', NULL, NULL, NULL, count(*) FROM trips WHERE payment_method_id IS NULL
 UNION ALL
-SELECT 'promo', CAST(promo_code_id AS VARCHAR), row_number() OVER (ORDER BY promo_code_id), code, discount_type,
-       discount_value, is_active, (SELECT count(*) FROM trips WHERE promo_code_id = promo.promo_code_id)
+SELECT 'promo', CAST(promo_code_id AS VARCHAR), code, discount_type, discount_value, is_active,
+       (SELECT count(*) FROM trips WHERE promo_code_id = promo.promo_code_id)
 FROM promo_codes AS promo
 UNION ALL
-SELECT 'promo', 'none', 0, 'No Promo', NULL, NULL, NULL, count(*) FROM trips WHERE promo_code_id IS NULL
+SELECT 'promo', 'none', 'No Promo', NULL, NULL, NULL, count(*) FROM trips WHERE promo_code_id IS NULL
 """
 
 DAILY_TRIPS = """

@@ -8,42 +8,62 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import date, datetime, timedelta
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.concurrency import for_each, side_by_side
 from tripmill.functions.dates import moment
-from tripmill.operators.keys import fill_gaps, insert_absent, insert_members, last_key, stored_in_range
-from tripmill.operators.ordering import number_rows
+from tripmill.operators.counts import row_counts
+from tripmill.operators.keys import absent_rows, fill_gaps, insert_absent, insert_members
+from tripmill.operators.ordering import first_per_key
 from tripmill.plans.operational.tables import TRIPS
 from tripmill.plans.warehouse import facts
 from tripmill.plans.warehouse.calendars import RIDE_CALENDAR, calendar_days, quarter_hours
-from tripmill.plans.warehouse.dimensions import DIMENSIONS, PLACEHOLDER_KEY, Dimension
+from tripmill.plans.warehouse.dimensions import DIMENSIONS, Dimension
 from tripmill.plans.warehouse.tables import DIM_DATE, DIM_TIME, FACT_TRIPS, LOAD_AUDIT, REJECTED_TRIPS
-from tripmill.runtime import scratch_scope, side_by_side
 from tripmill.schema import TableSpec
-from tripmill.sources.generated import literal_rows
+from tripmill.scratch import scratch_scope, stage
+from tripmill.sources.generated import literal_rows, no_rows
 from tripmill.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Outcome:
-    """What a load did with the rows that were not stored yet."""
+class Progress(NamedTuple):
+    """The number of a complete run, 0 before the first, and the latest request time among the facts at its end."""
+
+    run: int
+    mark: datetime | None
+
+    def extract_start(self, lookback: timedelta = timedelta()) -> datetime | None:
+        """Where an incremental extract begins. Trips recorded late are found only if ``lookback`` reaches them."""
+        return self.mark - lookback if self.mark else None
+
+
+class TableLoad(NamedTuple):
+    """The rows that a table was offered, those that it took as new, and how many it could not take."""
 
-    inserted: int
+    extracted: DataFrame
+    inserted: DataFrame
     skipped: int = 0
 
 
 @dataclass(frozen=True)
 class RideWarehouse:
+    """The star schema under ``root``.
+
+    With ``placeholders``, the payment and promo dimensions get a member that stands for no value,
+    for tools that cannot show a null. Facts keep their null keys either way.
+    """
+
     spark: SparkSession
     root: str
     calendar: tuple[date, date] = RIDE_CALENDAR
+    placeholders: bool = False
 
     def table(self, spec: TableSpec) -> Table:
         return Table.under(self.spark, self.root, spec)
@@ -54,92 +74,119 @@ class RideWarehouse:
     def dimensions(self) -> dict[Dimension, DataFrame]:
         return {dimension: self.read(dimension.spec) for dimension in DIMENSIONS}
 
-    def last_run(self) -> int:
-        """The number of the latest complete run, 0 before the first."""
-        return last_key(self.table(LOAD_AUDIT))
-
-    def extract_start(self, lookback: timedelta = timedelta(), after_run: int | None = None) -> datetime | None:
-        """Where an incremental extract begins: the high-water mark less ``lookback``; None without a mark.
-
-        The mark is the latest request time among the facts when the latest complete run, or
-        ``after_run``, ended. Trips recorded late are found only if ``lookback`` reaches them.
-        """
-        run = self.last_run() if after_run is None else after_run
-        mark = self.read(LOAD_AUDIT).where(F.col("load_run") == run).agg(F.max("high_water_mark")).first()[0]
-        return mark - lookback if mark else None
+    def progress(self, after_run: int | None = None) -> Progress:
+        """How far the warehouse had come after its latest complete run, or after an earlier one."""
+        audit = self.table(LOAD_AUDIT)
+        if not audit.exists():
+            return Progress(0, None)
+        runs = audit.read() if after_run is None else audit.read().where(F.col("load_run") <= after_run)
+        run, mark = runs.agg(F.max("load_run"), F.max("high_water_mark")).first()
+        return Progress(run or 0, mark)
+
+    def open_rejects(self) -> DataFrame:
+        """The skipped trips that have not loaded since, each with the latest new reason."""
+        loaded = self.read(FACT_TRIPS).select(F.col("source_trip_id").alias("trip_id"))
+        unloaded = self.read(REJECTED_TRIPS).join(loaded, "trip_id", "left_anti")
+        return first_per_key(unloaded, ["trip_id"], [F.desc("load_run"), "reason"])
 
     def refresh(self, source: Mapping[TableSpec, DataFrame], as_of: datetime, after: datetime | None = None) -> int:
         """Load all dimensions, then the trips requested strictly ``after`` a time, or all of them.
 
         Returns the number of the run, under which its counts are stored in the audit table.
         """
-        run = self.last_run() + 1
+        before = self.progress()
+        run = before.run + 1
         trips = source[TRIPS].where(F.col("requested_at") > moment(after)) if after else source[TRIPS]
-        outcomes = self.load_dimensions(source, as_of, run)
-        outcomes[FACT_TRIPS] = self.load_facts(trips, run)
-        extracts = {dimension.spec: source[dimension.source] for dimension in DIMENSIONS} | {FACT_TRIPS: trips}
-        self._close_run(run, extracts, outcomes)
+        loads = self.load_dimensions(source, as_of, run)
+        loads[FACT_TRIPS] = self.load_facts(trips, run)
+        self._close_run(run, loads, before.mark)
         return run
 
-    def load_dimensions(self, source: Mapping[TableSpec, DataFrame], as_of: datetime, run: int) -> dict[TableSpec, Outcome]:
+    def load_dimensions(
+        self, source: Mapping[TableSpec, DataFrame], as_of: datetime, run: int
+    ) -> dict[TableSpec, TableLoad]:
         """Fill the date and time dimensions and insert the absent members of the five others."""
-        loads = [partial(self.load_dimension, dimension, source[dimension.source], as_of, run) for dimension in DIMENSIONS]
-        fills = [
+
+        def load(dimension: Dimension) -> TableLoad:
+            return self.load_dimension(dimension, source[dimension.source], as_of, run)
+
+        loads, _, _ = side_by_side(
+            self.spark,
+            lambda: for_each(self.spark, DIMENSIONS, load),
             lambda: fill_gaps(self.table(DIM_DATE), calendar_days(self.spark, *self.calendar)),
             lambda: fill_gaps(self.table(DIM_TIME), quarter_hours(self.spark)),
-        ]
-        inserted = side_by_side(self.spark, loads + fills)
-        return {dimension.spec: Outcome(count) for dimension, count in zip(DIMENSIONS, inserted)}
+        )
+        return {dimension.spec: outcome for dimension, outcome in loads.items()}
 
-    def load_dimension(self, dimension: Dimension, rows: DataFrame, as_of: datetime, run: int) -> int:
-        """Insert the absent members of one dimension and return how many. Stored members never change."""
-        members = dimension.members(rows, as_of).withColumn("load_run", F.lit(run))
-        with scratch_scope(self.spark):
-            return insert_members(self.table(dimension.spec), members, dimension.source.key)
-
-    def add_placeholder(self, dimension: Dimension, run: int) -> None:
-        """Give a dimension its member for facts without a value, for tools that cannot show a null key."""
-        label_column, label = dimension.placeholder
-        member = {dimension.spec.key: PLACEHOLDER_KEY, label_column: label, "load_run": run}
-        fill_gaps(self.table(dimension.spec), literal_rows(self.spark, [member], dimension.spec.ddl))
+    def load_dimension(self, dimension: Dimension, rows: DataFrame, as_of: datetime, run: int) -> TableLoad:
+        """Insert the absent members of one dimension. Stored members never change."""
+        members = dimension.members(rows, as_of, self.placeholders).withColumn("load_run", F.lit(run))
+        return TableLoad(members, insert_members(self.table(dimension.spec), members, dimension.source.key))
 
-    def load_facts(self, trips: DataFrame, run: int) -> Outcome:
+    def load_facts(self, trips: DataFrame, run: int) -> TableLoad:
         """Append a fact for each of ``trips``, unique by id, that has none; record those that cannot load.
 
-        A rejected trip is tried again whenever it is offered again, and keeps its record of why it failed.
+        A skipped trip is tried again whenever it is offered again. Without any trips nothing is written.
         """
+        if trips.isEmpty():
+            return TableLoad(trips, no_rows(self.spark, FACT_TRIPS.ddl))
+        dimensions = self.dimensions()
+        inserted, skipped = side_by_side(
+            self.spark,
+            lambda: self._append_facts(trips, dimensions, run),
+            lambda: self._record_rejects(trips, dimensions, run),
+        )
+        return TableLoad(trips, inserted, skipped)
+
+    def compact(self) -> None:
+        """Fold each table's loads into one, as is worthwhile after many small runs or stream batches."""
+        specs = [FACT_TRIPS, REJECTED_TRIPS, LOAD_AUDIT, *(dimension.spec for dimension in DIMENSIONS)]
+        for_each(self.spark, specs, lambda spec: self.table(spec).compact())
+
+    def _append_facts(self, trips: DataFrame, dimensions: facts.Dimensions, run: int) -> DataFrame:
         table = self.table(FACT_TRIPS)
-        stored = stored_in_range(table, trips.select(F.col("trip_id").alias("source_trip_id")), "source_trip_id")
-        new_trips = trips.join(stored.select(F.col("source_trip_id").alias("trip_id")), "trip_id", "left_anti")
-        resolved = facts.resolve_trips(new_trips, self.dimensions(), self.calendar)
-        # One sort gives keys without gaps, parts facts from rejects and gathers each month into few files.
-        order = [F.col("reason").isNotNull(), "date_key", "source_trip_id"]
+        # An old trip with a wrong clock is in every extract, and would widen the id range to compare.
+        candidates = trips.where(facts.in_calendar(self.calendar)).withColumn("source_trip_id", F.col("trip_id"))
+        new = facts.trip_facts(absent_rows(table, candidates, ["source_trip_id"]), dimensions, self.calendar)
+        # Rebalancing gathers a quiet month into one file and splits a busy one among many tasks.
+        return table.append(new.withColumn("load_run", F.lit(run)).hint("rebalance", *FACT_TRIPS.partition_by))
+
+    def _record_rejects(self, trips: DataFrame, dimensions: facts.Dimensions, run: int) -> int:
+        # This second pass reads only the ids, which is much cheaper than keeping every resolved trip.
         with scratch_scope(self.spark):
-            keyed = number_rows(resolved, order, "trip_key", after=last_key(table))
-            rejected = facts.rejects(keyed.rows)
-            skipped = rejected.count()
-            writes = []
-            if keyed.size > skipped:
-                writes.append(partial(table.append, facts.sound_facts(keyed.rows).withColumn("load_run", F.lit(run))))
-            if skipped:
-                writes.append(partial(insert_absent, self.table(REJECTED_TRIPS), rejected, ["trip_id", "reason"]))
-            side_by_side(self.spark, writes)
-        return Outcome(keyed.size - skipped, skipped)
-
-    def _close_run(self, run: int, extracts: Mapping[TableSpec, DataFrame], outcomes: Mapping[TableSpec, Outcome]) -> None:
-        def audit(spec: TableSpec) -> dict[str, object]:
-            outcome, extracted = outcomes[spec], extracts[spec].count()
-            mark = F.max("requested_at") if spec is FACT_TRIPS else F.lit(None)
-            stored = self.read(spec).agg(F.count("*").alias("rows_after"), mark.alias("high_water_mark")).first()
-            logger.info("%s: %d extracted, %d inserted, %d skipped", spec.name, extracted, outcome.inserted, outcome.skipped)
-            return {
+            rejected = stage(facts.rejects(trips, dimensions, self.calendar)).withColumn("load_run", F.lit(run))
+            if skipped := rejected.count():
+                insert_absent(self.table(REJECTED_TRIPS), rejected, ["trip_id", "reason"])
+        return skipped
+
+    def _latest_request(self, old_mark: datetime | None) -> datetime | None:
+        # Asking the table rather than this run includes the facts that a stopped run had stored.
+        stored = self.read(FACT_TRIPS)
+        if old_mark:
+            stored = stored.where((F.col("year") >= old_mark.year) & (F.col("requested_at") > moment(old_mark)))
+        return stored.agg(F.max("requested_at")).first()[0] or old_mark
+
+    def _close_run(self, run: int, loads: Mapping[TableSpec, TableLoad], old_mark: datetime | None) -> None:
+        extracted, inserted, rows_after, mark = side_by_side(
+            self.spark,
+            lambda: row_counts({spec: load.extracted for spec, load in loads.items()}),
+            lambda: row_counts({spec: load.inserted for spec, load in loads.items()}),
+            lambda: row_counts({spec: self.read(spec) for spec in loads}),
+            lambda: self._latest_request(old_mark),
+        )
+        entries = [
+            {
                 "load_run": run,
                 "table_name": spec.name,
-                "extracted": extracted,
-                "already_present": extracted - outcome.inserted - outcome.skipped,
-                **asdict(outcome),
-                **stored.asDict(),
+                "extracted": extracted[spec],
+                "inserted": inserted[spec],
+                "already_present": extracted[spec] - inserted[spec] - load.skipped,
+                "skipped": load.skipped,
+                "rows_after": rows_after[spec],
+                "high_water_mark": mark,
             }
-
-        entries = side_by_side(self.spark, (partial(audit, spec) for spec in outcomes))
-        self.table(LOAD_AUDIT).append(literal_rows(self.spark, entries, LOAD_AUDIT.ddl).drop("finished_at"))
+            for spec, load in loads.items()
+        ]
+        self.table(LOAD_AUDIT).append(literal_rows(self.spark, entries, LOAD_AUDIT.without_fields("finished_at").ddl))
+        for entry in entries:
+            logger.info("%(table_name)s: %(extracted)d extracted, %(inserted)d inserted, %(skipped)d skipped", entry)

@@ -111,9 +111,9 @@ FACT_TRIPS = TableSpec(
         *TRIPS.pick("driver_rating", "passenger_rating", "surge_multiplier", "requested_at", "status"),
         Field("cancelled_by", "string", nullable=True),
         _LOAD_RUN,
-        Field("month_key", "int"),
+        *DIM_DATE.pick("year", "month"),
     ),
-    partition_by=("month_key",),
+    partition_by=("year", "month"),
 )
 
 # Measures that can be summed over any set of facts, and those that can only be averaged,
@@ -131,8 +131,10 @@ AVERAGED_MEASURES = {
     "surge_multiplier": "avg_surge",
 }
 
+# Each reason for which a trip was ever skipped, with the load that first met it.
 REJECTED_TRIPS = TableSpec(
-    "rejected_trips", (Field("trip_id", "bigint"), Field("reason", "string"), Field("missing_key", "bigint", nullable=True))
+    "rejected_trips",
+    (Field("trip_id", "bigint"), Field("reason", "string"), Field("missing_key", "bigint", nullable=True), _LOAD_RUN),
 )
 
 LOAD_AUDIT = TableSpec(

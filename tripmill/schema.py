@@ -1,11 +1,12 @@
 """Table declarations: columns, defaults and constraints.
 
-Parquet enforces no constraint, so each table is declared once here and the same declaration is
-used to read files, to type CSV fields, to create catalog tables and to run the quality checks.
+Parquet enforces no constraint, so each table is declared once and the same declaration is used to
+read files, to type CSV fields, to create catalog tables and to run the quality checks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 from typing import Literal
 
@@ -57,7 +58,10 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns, constraints and folder partitioning."""
+    """A table's columns, constraints and folder partitioning.
+
+    A dataset may lack an ``optional`` table, and foreign keys to it then go unchecked.
+    """
 
     name: str
     fields: tuple[Field, ...]
@@ -65,6 +69,10 @@ class TableSpec:
     uniques: tuple[Unique, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
     partition_by: tuple[str, ...] = ()
+    optional: bool = False
+
+    def __repr__(self) -> str:
+        return f"<table {self.name}>"
 
     @property
     def key(self) -> str:
@@ -80,16 +88,29 @@ class TableSpec:
         """The schema in the form that ``spark.read.schema`` takes."""
         return ", ".join(f"`{field.name}` {field.type}" for field in self.fields)
 
+    def foreign_keys_into(self, tables: Collection[TableSpec]) -> list[ForeignKey]:
+        """The foreign keys to check against ``tables``, which must hold every parent that isn't optional."""
+        for key in self.foreign_keys:
+            if key.parent not in tables and not key.parent.optional:
+                raise ValueError(f"{self.name}.{key.column} cannot be checked without {key.parent.name}")
+        return [key for key in self.foreign_keys if key.parent in tables]
+
     def pick(self, *names: str) -> tuple[Field, ...]:
         """The named fields, for declaring a table that copies them."""
         by_name = {field.name: field for field in self.fields}
         return tuple(by_name[name] for name in names)
 
+    def renamed(self, name: str) -> TableSpec:
+        return replace(self, name=name)
+
     def with_fields(self, *fields: Field) -> TableSpec:
         """This table with the given fields added at the end, or redefined where the name exists."""
         merged = {field.name: field for field in (*self.fields, *fields)}
         return replace(self, fields=tuple(merged.values()))
 
+    def without_fields(self, *names: str) -> TableSpec:
+        return replace(self, fields=tuple(field for field in self.fields if field.name not in names))
+
     def with_checks(self, *checks: Check) -> TableSpec:
         """This table with the given rules added, or redefined where the name exists."""
         merged = {check.name: check for check in (*self.checks, *checks)}
@@ -112,10 +133,15 @@ class TableSpec:
         return rows.selectExpr(*(f"CAST({value(field)} AS {field.type}) AS `{field.name}`" for field in self.fields))
 
 
-def dependency_levels(specs: tuple[TableSpec, ...]) -> list[list[TableSpec]]:
+def dependency_levels(specs: Collection[TableSpec]) -> list[list[TableSpec]]:
     """Group tables so that every parent is in an earlier group than its children."""
 
     def depth(spec: TableSpec) -> int:
         return max((depth(key.parent) + 1 for key in spec.foreign_keys), default=0)
 
     return [[spec for spec in specs if depth(spec) == level] for level in sorted(set(map(depth, specs)))]
+
+
+def parents_first(specs: Collection[TableSpec]) -> list[TableSpec]:
+    """The tables in an order in which they can be created and filled."""
+    return [spec for level in dependency_levels(specs) for spec in level]

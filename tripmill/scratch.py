@@ -1,33 +1,31 @@
-"""Intermediate results on shared storage, and independent Spark actions side by side."""
+"""Intermediate results on storage that all executors share, so that losing an executor loses none."""
 
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar, copy_context
-from typing import TypeVar
+from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmill.session import runs_in_one_process
+from tripmill.session import runs_on_one_machine
 from tripmill.sources.filesystem import locate
 
-T = TypeVar("T")
-
-_job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, which a cluster names in ``spark.checkpoint.dir``."""
+    """The folder that every executor can reach, which a cluster names in ``spark.checkpoint.dir``.
+
+    Only a session on a single machine may leave that unset; it then gets a temporary folder.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not runs_in_one_process(spark):
+    if not runs_on_one_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tripmill-"))
     return context.getCheckpointDir()
@@ -35,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    parent = _job_folder.get() or f"{shared_folder(spark)}/tripmill-{spark.sparkContext.applicationId}"
+    parent = _scope_folder.get() or f"{shared_folder(spark)}/tripmill-{spark.sparkContext.applicationId}"
     return f"{parent}/{label}-{uuid4().hex}"
 
 
@@ -49,11 +47,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     folder = scratch_path(spark, "job")
     filesystem, path = locate(spark, folder)
     filesystem.mkdirs(path)
-    token = _job_folder.set(folder)
+    token = _scope_folder.set(folder)
     try:
         yield
     finally:
-        _job_folder.reset(token)
+        _scope_folder.reset(token)
         filesystem.delete(path, True)
 
 
@@ -68,13 +66,3 @@ def stage(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "stage")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run a few independent actions at once, so that small ones don't leave the cluster idle.
-
-    Results come in the order given. All actions finish before the first failure is raised.
-    """
-    with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]

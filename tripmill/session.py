@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column triples the time taken to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One warehouse load generates more classes than the default cache holds, and a stream repeats them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -33,11 +35,17 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.ui.showConsoleProgress": "false",
         # Listing a local folder is quicker than launching a job to do it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        # With a class loader per session, the one process would compile all generated code twice.
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     return build_session(master=f"local[{cores}]", settings={**local, **(settings or {})})
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether all tasks see this machine's disk."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether tasks run inside the application's own process rather than on executors."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
+    return runs_on_one_machine(spark) and not spark.sparkContext.master.startswith("local-cluster")

@@ -1,4 +1,4 @@
-"""Catalog tables over Parquet folders, for access by SQL.
+"""Catalog tables over Parquet folders, and views over them, for access by SQL.
 
 The tables are external: dropping or redefining one changes the catalog and leaves the files alone.
 """
@@ -13,46 +13,56 @@ from tripmill.schema import Field, TableSpec
 _INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 
-def _quoted(name: str) -> str:
+def quoted(name: str) -> str:
+    """A name, whose parts are separated by dots, made safe to stand in SQL text."""
     return ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
 
 
 def _column_definition(field: Field) -> str:
-    return f"{_quoted(field.name)} {field.type}" + (f" DEFAULT {field.default}" if field.default else "")
+    return f"{quoted(field.name)} {field.type}" + (f" DEFAULT {field.default}" if field.default else "")
 
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(name)} LOCATION :location", {"location": location})
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION :location", {"location": location})
 
 
 def create_table(spark: SparkSession, name: str, spec: TableSpec, location: str) -> None:
     """Create a table with the declared columns and defaults, unless it exists."""
     columns = ", ".join(map(_column_definition, spec.fields))
-    statement = f"CREATE TABLE IF NOT EXISTS {_quoted(name)} ({columns}) USING parquet LOCATION :location"
+    statement = f"CREATE TABLE IF NOT EXISTS {quoted(name)} ({columns}) USING parquet LOCATION :location"
     spark.sql(statement, {"location": location})
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
     """Forget an external table, if it exists. A managed one is refused, as its files would go too."""
-    if spark.catalog.tableExists(_quoted(name)):
-        if spark.catalog.getTable(_quoted(name)).tableType != "EXTERNAL":
+    if spark.catalog.tableExists(quoted(name)):
+        if spark.catalog.getTable(quoted(name)).tableType != "EXTERNAL":
             raise ValueError(f"{name} is not an external table")
-        spark.sql(f"DROP TABLE {_quoted(name)}")
+        spark.sql(f"DROP TABLE {quoted(name)}")
+
+
+def create_view(spark: SparkSession, name: str, query: str, temporary: bool = False) -> None:
+    """Create or replace a view. It keeps the text of its query, which every read runs afresh."""
+    spark.sql(f"CREATE OR REPLACE {'TEMPORARY VIEW' if temporary else 'VIEW'} {quoted(name)} AS {query}")
+
+
+def drop_view(spark: SparkSession, name: str) -> None:
+    spark.sql(f"DROP VIEW IF EXISTS {quoted(name)}")
 
 
 def append_by_name(name: str, rows: DataFrame) -> None:
     """Append rows. A column that they omit takes its default, or null; a null that they hold stays."""
-    rows.sparkSession.sql(f"INSERT INTO {_quoted(name)} BY NAME SELECT * FROM {{rows}}", rows=rows)
+    rows.sparkSession.sql(f"INSERT INTO {quoted(name)} BY NAME SELECT * FROM {{rows}}", rows=rows)
 
 
 def add_column(spark: SparkSession, name: str, field: Field) -> None:
     """Add a column without rewriting a file. Earlier rows read its default, or null."""
-    spark.sql(f"ALTER TABLE {_quoted(name)} ADD COLUMN {_column_definition(field)}")
+    spark.sql(f"ALTER TABLE {quoted(name)} ADD COLUMN {_column_definition(field)}")
 
 
 def set_default(spark: SparkSession, name: str, column: str, default: str) -> None:
     """Change the SQL expression that later appends use when they omit a column."""
-    spark.sql(f"ALTER TABLE {_quoted(name)} ALTER COLUMN {_quoted(column)} SET DEFAULT {default}")
+    spark.sql(f"ALTER TABLE {quoted(name)} ALTER COLUMN {quoted(column)} SET DEFAULT {default}")
 
 
 def widen_column(spark: SparkSession, name: str, column: str, data_type: str) -> None:
@@ -61,16 +71,16 @@ def widen_column(spark: SparkSession, name: str, column: str, data_type: str) ->
     Spark's Parquet reader widens values as it reads, so no file is rewritten. The catalog cannot
     alter a type, so the table is declared again over the same folder.
     """
-    schema = spark.table(_quoted(name)).schema
+    schema = spark.table(quoted(name)).schema
     old, new = schema[column].dataType, DataType.fromDDL(data_type)
     if not _holds(new, old):
         raise ValueError(f"{new.simpleString()} cannot hold every {old.simpleString()} of {name}.{column}")
-    details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {_quoted(name)}").collect()}
+    details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {quoted(name)}").collect()}
     if "# Partition Information" in details or "Num Buckets" in details:
-        raise NotImplementedError(f"{name} is partitioned or bucketed")
+        raise ValueError(f"{name} is partitioned or bucketed, and declaring it again would lose that")
     widened = [StructField(column, new, True, field.metadata) if field.name == column else field for field in schema]
     drop_table(spark, name)
-    spark.catalog.createTable(_quoted(name), details["Location"], "parquet", StructType(widened))
+    spark.catalog.createTable(quoted(name), details["Location"], "parquet", StructType(widened))
 
 
 def _holds(wide: DataType, narrow: DataType) -> bool:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.text import null_if_in
-from tripmill.operators.projection import compute_once
+from tripmill.operators.reshape import compute_once
 from tripmill.schema import Field, TableSpec
 
 # Possessive quantifiers keep the match linear in the length of the line.
@@ -38,16 +38,17 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     line = F.col("line")
     data_lines = lines.where((line != ",".join(spec.columns)) & (F.trim(line) != ""))
     split = compute_once(data_lines, _fields=_split(line, len(spec.fields)))
-    texts = {f"_text_{field.name}": _unquote(F.get("_fields", index)) for index, field in enumerate(spec.fields)}
-    text_of = {field: F.col(name) for field, name in zip(spec.fields, texts)}
-    typed = split.withColumns(texts).withColumns({field.name: _typed(text, field) for field, text in text_of.items()})
-
-    findings = [_field_problem(text, field, spec) for field, text in text_of.items()]
-    findings += [
-        F.when(~F.expr(check.condition), f"{check.name}:check") for check in spec.checks if check.name not in spec.columns
-    ]
+    unquoted = split.withColumns({_text(field): _unquote(F.get("_fields", at)) for at, field in enumerate(spec.fields)})
+    typed = unquoted.withColumns({field.name: _typed(field) for field in spec.fields})
+
+    row_rules = [check for check in spec.checks if check.name not in spec.columns]
+    findings = F.concat_ws(
+        ",",
+        *(_field_problem(field, spec) for field in spec.fields),
+        *(F.when(~F.expr(check.condition), f"{check.name}:check") for check in row_rules),
+    )
     well_shaped = F.array_size("_fields") == len(spec.fields)
-    checked = compute_once(typed, problems=F.when(well_shaped, F.concat_ws(",", *findings)).otherwise("*:shape"))
+    checked = compute_once(typed, problems=F.when(well_shaped, findings).otherwise("*:shape"))
     return checked.select(*lines.columns, *spec.columns, null_if_in(F.col("problems"), "").alias("problems"))
 
 
@@ -71,14 +72,20 @@ def _unquote(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
-def _typed(text: Column, field: Field) -> Column:
-    """The value, rounded half away from zero to its scale; null if unreadable or too large."""
-    form = _FORMS.get(field.type.partition("(")[0])
+def _text(field: Field) -> str:
+    """The column that holds a field's text while it is being checked."""
+    return f"_text_{field.name}"
+
+
+def _typed(field: Field) -> Column:
+    """The value, with ties in the last place taken away from zero; null if unreadable or too large."""
+    text, form = F.col(_text(field)), _FORMS.get(field.type.partition("(")[0])
     value = text.try_cast(field.type)
     return F.when(text.rlike(rf"\A{form}\z"), value) if form else value
 
 
-def _field_problem(text: Column, field: Field, spec: TableSpec) -> Column:
+def _field_problem(field: Field, spec: TableSpec) -> Column:
+    text = F.col(_text(field))
     problem = F.when(text.isNull(), None if field.nullable else f"{field.name}:not_null")
     problem = problem.when(F.col(field.name).isNull(), f"{field.name}:type")
     if field.max_length is not None:

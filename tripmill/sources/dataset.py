@@ -5,17 +5,23 @@ Accepting both lets one job's target be the next job's source.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.schema import TableSpec
-from tripmill.sources.filesystem import exists, has_match, list_names
-from tripmill.sources.table import Table
+from tripmill.sources.filesystem import exists, has_match, is_file, list_names
+from tripmill.sources.table import Table, current_folders
 
 
 def export_path(folder: str, spec: TableSpec) -> str:
     return f"{folder}/{spec.name}.parquet"
 
 
+def has_table(spark: SparkSession, folder: str, spec: TableSpec) -> bool:
+    return exists(spark, export_path(folder, spec)) or Table.under(spark, folder, spec).exists()
+
+
 def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """Scan one table under its declared schema, which saves the job that would infer it."""
     if exists(spark, export := export_path(folder, spec)):
@@ -25,9 +31,25 @@ def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     raise FileNotFoundError(f"no table {spec.name} in {folder}")
 
 
-def read_tables(spark: SparkSession, folder: str, *specs: TableSpec) -> dict[TableSpec, DataFrame]:
+def read_for_parsing(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+    """Scan a table of raw text, which costs far more to parse than to move.
+
+    An export that is a single file may be a single row group, which one task would have to parse
+    alone, so its rows are spread over the cluster first. A folder of files is read as it lies.
+    """
+    rows = read_table(spark, folder, spec)
+    return rows.hint("rebalance", spec.key) if is_file(spark, export_path(folder, spec)) else rows
+
+
+def read_tables(spark: SparkSession, folder: str, *specs: TableSpec) -> list[DataFrame]:
     """Scan several tables, in the order given."""
-    return {spec: read_table(spark, folder, spec) for spec in specs}
+    return [read_table(spark, folder, spec) for spec in specs]
+
+
+def read_database(spark: SparkSession, folder: str, specs: Iterable[TableSpec]) -> dict[TableSpec, DataFrame]:
+    """Scan a set of related tables, leaving out the optional ones that the folder lacks."""
+    wanted = (spec for spec in specs if not spec.optional or has_table(spark, folder, spec))
+    return {spec: read_table(spark, folder, spec) for spec in wanted}
 
 
 def discover_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -39,7 +61,8 @@ def discover_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
             continue
         if name != entry:
             tables[name] = spark.read.parquet(path)
-        elif has_match(spark, f"{path}/load=*/{{*,*/*}}.parquet"):
-            loads = Table(spark, path, TableSpec(name, ())).current_folders()
+            continue
+        loads = current_folders(spark, path)
+        if any(has_match(spark, f"{load}/{{*,*/*,*/*/*}}.parquet") for load in loads):
             tables[name] = spark.read.option("basePath", path).parquet(*loads).drop("load")
     return tables

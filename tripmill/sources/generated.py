@@ -16,13 +16,13 @@ def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]], sche
     They travel inside the plan, so that no Python worker is started to read them.
     """
     document = F.lit(json.dumps(list(rows), default=str))
-    options = {"mode": "FAILFAST"}
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(document, f"array<struct<{schema}>>", options)))
+    typed = F.from_json(document, f"array<struct<{schema}>>", {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(typed))
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins with it disappear."""
-    return literal_rows(spark, [], schema).limit(0)
+    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) WHERE false")
 
 
 def date_series(spark: SparkSession, first: date, last: date, name: str) -> DataFrame:

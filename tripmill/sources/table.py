@@ -24,8 +24,29 @@ class _Load(NamedTuple):
     folder: str
 
 
+def _completed_loads(spark: SparkSession, path: str) -> list[_Load]:
+    loads = []
+    for marker in glob(spark, f"{path}/load=*/_SUCCESS"):
+        folder = marker.removesuffix("/_SUCCESS")
+        number, mode, _attempt = folder.rpartition("/load=")[2].split("-")
+        loads.append(_Load(int(number), mode, folder))
+    return sorted(loads)
+
+
+def current_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders that hold a table's content: its latest replacement and the appends after it.
+
+    Any other load folder holds replaced rows or a failed write, and may be expired.
+    """
+    loads = _completed_loads(spark, path)
+    first = max((load.number for load in loads if load.mode == "replace"), default=0)
+    return [load.folder for load in loads if load.number >= first]
+
+
 @dataclass(frozen=True)
 class Table:
+    """The table declared by ``spec`` and stored at ``path``. Before its first load it reads as empty."""
+
     spark: SparkSession
     path: str
     spec: TableSpec
@@ -36,13 +57,16 @@ class Table:
         """The table that lives under ``root`` in a folder of its own name."""
         return cls(spark, f"{root}/{spec.name}", spec, format)
 
+    def folders(self) -> list[str]:
+        return current_folders(self.spark, self.path)
+
     def exists(self) -> bool:
         """Whether any load has been completed."""
-        return bool(self._loads())
+        return bool(self.folders())
 
     def read(self) -> DataFrame:
         """The rows stored now. Later writes don't change what the frame returns."""
-        return self._scan(self.current_folders())
+        return self._scan(self.folders())
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, matching columns by name, and return them as stored."""
@@ -52,24 +76,10 @@ class Table:
         """Make ``rows`` the whole content and return them as stored. A failure keeps the old content."""
         return self._write(rows, "replace")
 
-    def current_folders(self) -> list[str]:
-        """The folders that hold the content: the latest replacement and the appends after it."""
-        loads = self._loads()
-        first = max((load.number for load in loads if load.mode == "replace"), default=0)
-        return [load.folder for load in loads if load.number >= first]
-
-    def superseded_folders(self) -> list[str]:
-        """The folders of replaced content, which a retention policy may expire."""
-        current = set(self.current_folders())
-        return [load.folder for load in self._loads() if load.folder not in current]
-
-    def _loads(self) -> list[_Load]:
-        loads = []
-        for marker in glob(self.spark, f"{self.path}/load=*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            number, mode, _attempt = folder.rpartition("/load=")[2].split("-")
-            loads.append(_Load(int(number), mode, folder))
-        return sorted(loads)
+    def compact(self) -> None:
+        """Rewrite a table of several loads as one, in files of a good size."""
+        if len(self.folders()) > 1:
+            self.replace(self.read().hint("rebalance", *self.spec.partition_by))
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -80,7 +90,7 @@ class Table:
         return reader.option("basePath", self.path).load(folders).select(*self.spec.columns)
 
     def _write(self, rows: DataFrame, mode: str) -> DataFrame:
-        number = max((load.number for load in self._loads()), default=0) + 1
+        number = max((load.number for load in _completed_loads(self.spark, self.path)), default=0) + 1
         folder = f"{self.path}/load={number:06d}-{mode}-{uuid4().hex[:8]}"
         writer = self.spec.conform(rows).write.format(self.format).partitionBy(*self.spec.partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)

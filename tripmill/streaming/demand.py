@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmill.functions.trips import is_cancelled, is_completed, trip_fare
-from tripmill.operators.changes import upsert
 from tripmill.schema import Field, TableSpec
 from tripmill.sources.table import Table
 from tripmill.streaming import runner
@@ -37,11 +36,7 @@ def start_demand_stream(trips: DataFrame, root: str, interval: str | None = None
     """Maintain the daily demand table under ``root``. A late trip corrects its day, however old.
 
     The running figures are streaming state: one row per day and location, whatever the number of
-    trips. A batch yields new totals rather than increments, so storing it twice does no harm.
+    trips. Each batch replaces the table with all of them, so storing a batch twice does no harm.
     """
     table = Table.under(trips.sparkSession, root, DAILY_DEMAND)
-
-    def store(totals: DataFrame) -> None:
-        upsert(table, totals, ["trip_date", "pickup_location_id"])
-
-    return runner.start(daily_demand(trips), store, f"{root}/demand_progress", interval, mode="update")
+    return runner.start(daily_demand(trips), table.replace, f"{root}/demand_progress", interval, mode="complete")

@@ -14,6 +14,13 @@ from tripmill.streaming import runner
 logger = logging.getLogger(__name__)
 
 
+def _one_per_trip(batch: DataFrame) -> DataFrame:
+    """The batch without repeated trips. Most batches have none, which their ids alone show."""
+    if batch.groupBy("trip_id").count().where("count > 1").isEmpty():
+        return batch
+    return first_per_key(batch, ["trip_id"], batch.columns)
+
+
 def start_fact_stream(trips: DataFrame, warehouse: RideWarehouse, interval: str | None = None) -> StreamingQuery:
     """Append a fact or a reject for each trip, once even if the trip is sent again.
 
@@ -22,7 +29,7 @@ def start_fact_stream(trips: DataFrame, warehouse: RideWarehouse, interval: str
     """
 
     def load(batch: DataFrame) -> None:
-        outcome = warehouse.load_facts(first_per_key(batch, ["trip_id"]), warehouse.last_run())
-        logger.info("fact_trips: %d inserted, %d skipped", outcome.inserted, outcome.skipped)
+        outcome = warehouse.load_facts(_one_per_trip(batch), warehouse.progress().run)
+        logger.info("fact_trips: %d inserted, %d skipped", outcome.inserted.count(), outcome.skipped)
 
     return runner.start(trips, load, f"{warehouse.root}/fact_progress", interval)

@@ -13,9 +13,9 @@ from tripmill.plans.rides.tables import RIDE_FILE_LINES
 from tripmill.plans.warehouse.facts import with_source_ids
 from tripmill.plans.warehouse.store import RideWarehouse
 from tripmill.plans.warehouse.tables import FACT_TRIPS, SOURCE_TABLES
-from tripmill.runtime import scratch_path
 from tripmill.schema import TableSpec
-from tripmill.sources.dataset import export_path, read_tables
+from tripmill.scratch import scratch_path
+from tripmill.sources.dataset import export_path, read_database
 from tripmill.sources.table import Table
 from tripmill.streaming.demand import DAILY_DEMAND, start_demand_stream
 from tripmill.streaming.facts import start_fact_stream
@@ -37,7 +37,7 @@ def rides_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_trips_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the dimensions, stream the trips into the fact table, and read the facts back through their keys."""
     warehouse = RideWarehouse(spark, scratch_path(spark, "warehouse"))
-    warehouse.load_dimensions(read_tables(spark, data_dir, *SOURCE_TABLES), REPORTING_TIME, warehouse.last_run())
+    warehouse.load_dimensions(read_database(spark, data_dir, SOURCE_TABLES), REPORTING_TIME, run=0)
     start_fact_stream(_stream(spark, data_dir, TRIPS), warehouse).awaitTermination()
     timing, outcome = ["source_trip_id", "date_key", "time_key"], ["status", "fare_amount"]
     facts = warehouse.read(FACT_TRIPS).select(*timing, "driver_key", "passenger_key", *outcome)

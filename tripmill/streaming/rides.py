@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripmill.concurrency import side_by_side
 from tripmill.operators.keys import insert_absent, stored_in_range
 from tripmill.operators.ordering import first_per_key
 from tripmill.plans.rides.feed import arrival, parse_daily_lines
 from tripmill.plans.rides.tables import QUARANTINED_FEED_LINES, RIDE_FILE_LINES, SOURCED_RIDES
-from tripmill.runtime import side_by_side, stage
 from tripmill.schema import Field
+from tripmill.scratch import scratch_scope, stage
 from tripmill.sources.table import Table
 from tripmill.streaming import runner
 
-STREAMED_RIDES = SOURCED_RIDES.with_fields(
+RIDE_ARRIVALS = SOURCED_RIDES.renamed("ride_arrivals").with_fields(
     *RIDE_FILE_LINES.pick("arrived_at", "line_id"), Field("displaces_line_id", "bigint", nullable=True)
 )
 
@@ -39,38 +39,45 @@ class RideStream:
         return Table.under(self.spark, self.root, QUARANTINED_FEED_LINES)
 
     @property
-    def _table(self) -> Table:
-        return Table.under(self.spark, self.root, STREAMED_RIDES)
+    def arrivals(self) -> Table:
+        """The stored lines, displaced ones included."""
+        return Table.under(self.spark, self.root, RIDE_ARRIVALS)
 
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return runner.start(lines, self.apply_batch, f"{self.root}/progress", interval)
+        return runner.start(lines, self.apply_batch, f"{self.root}/ride_progress", interval)
 
     def rides(self) -> DataFrame:
         """One row per ride, with the file that supplied it."""
-        return self._current().select(*SOURCED_RIDES.columns)
+        return self._undisplaced().select(*SOURCED_RIDES.columns)
 
     def compact(self) -> None:
         """Rewrite the table as a single load without displaced rows. The stream must not be running."""
-        self._table.replace(self._current().drop("displaces_line_id"))
+        with scratch_scope(self.spark):
+            self.arrivals.replace(self._undisplaced().drop("displaces_line_id"))
+        self.quarantine.compact()
 
     def apply_batch(self, lines: DataFrame) -> None:
         """Store the new and the earlier-arrived rides among ``lines``, and quarantine the invalid lines."""
         is_invalid = F.col("problems").isNotNull()
-        parsed = stage(parse_daily_lines(lines).withColumn("line", F.when(is_invalid, F.col("line"))))
-        steps = [partial(self._store, parsed.where(~is_invalid)), partial(self._set_aside, parsed.where(is_invalid))]
-        side_by_side(self.spark, steps)
+        with scratch_scope(self.spark):
+            parsed = stage(parse_daily_lines(lines).withColumn("line", F.when(is_invalid, F.col("line"))))
+            valid, invalid = parsed.where(~is_invalid), parsed.where(is_invalid)
+            side_by_side(self.spark, lambda: self._store(valid), lambda: self._set_aside(invalid))
 
     def _store(self, valid: DataFrame) -> None:
-        offered = first_per_key(valid.drop("line", "problems"), ["ride_id"], [arrival()])
-        stored = stored_in_range(self._table, valid, "ride_id").groupBy("ride_id").agg(F.min(arrival()).alias("stored"))
-        winners = offered.join(stored, "ride_id", "left").where(F.col("stored").isNull() | (arrival() < F.col("stored")))
-        self._table.append(winners.withColumns({"source_file": F.col("file_name"), "displaces_line_id": F.col("stored.line_id")}))
+        offered = first_per_key(valid, ["ride_id"], ["arrived_at", "line_id"])
+        rivals = stored_in_range(self.arrivals, valid, "ride_id")
+        holders = rivals.groupBy("ride_id").agg(F.min(arrival()).alias("holder"))
+        holder = F.col("holder")
+        winners = offered.join(holders, "ride_id", "left").where(holder.isNull() | (arrival() < holder))
+        self.arrivals.append(winners.selectExpr("*", "file_name AS source_file", "holder.line_id AS displaces_line_id"))
 
     def _set_aside(self, invalid: DataFrame) -> None:
         if not invalid.isEmpty():
-            insert_absent(self.quarantine, invalid.select(*RIDE_FILE_LINES.columns, F.col("problems").alias("reason")), ["line_id"])
+            reasoned = invalid.select(*RIDE_FILE_LINES.columns, F.col("problems").alias("reason"))
+            insert_absent(self.quarantine, reasoned, ["line_id"], first_by=["arrived_at"])
 
-    def _current(self) -> DataFrame:
-        rows = self._table.read()
-        displaced = stage(rows.select(F.col("displaces_line_id").alias("line_id")).where(F.col("line_id").isNotNull()))
+    def _undisplaced(self) -> DataFrame:
+        rows = self.arrivals.read()
+        displaced = stage(rows.select(F.col("displaces_line_id").alias("line_id")).dropna())
         return rows.join(displaced, "line_id", "left_anti")

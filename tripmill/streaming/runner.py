@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmill.runtime import scratch_scope
 from tripmill.schema import TableSpec
 from tripmill.sources.filesystem import is_file
 
@@ -28,7 +27,11 @@ def read_stream(spark: SparkSession, path: str, spec: TableSpec, files_per_batch
 
 
 def start(
-    stream: DataFrame, handle: Callable[[DataFrame], object], progress: str, interval: str | None = None, mode: str = "append"
+    stream: DataFrame,
+    handle: Callable[[DataFrame], object],
+    progress: str,
+    interval: str | None = None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Pass each batch of ``stream`` to ``handle``, resuming from what the folder ``progress`` records.
 
@@ -37,8 +40,7 @@ def start(
     """
 
     def handle_batch(batch: DataFrame, _batch_id: int) -> None:
-        with scratch_scope(stream.sparkSession):
-            handle(batch)
+        handle(batch)
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress).foreachBatch(handle_batch)
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
