@@ -3,14 +3,45 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+Query = Callable[[SparkSession, str], DataFrame]
 
-def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
+
+class Outcome(NamedTuple):
+    result: DataFrame
+    rows: pa.Table
+
+
+@contextmanager
+def running_ahead(
+    request: pytest.FixtureRequest, spark: SparkSession, data_dir: str
+) -> Iterator[dict[Query, Future[Outcome]]]:
+    """Run the ``query`` of each selected test of a module, a few at a time, as each mostly waits for tiny jobs."""
+
+    def run(query: Query) -> Outcome:
+        result = query(spark, data_dir)
+        return Outcome(result, result.toArrow())
+
+    cases = (test for test in request.session.items if test.module is request.module and hasattr(test, "callspec"))
+    queries = dict.fromkeys(test.callspec.params["query"] for test in cases if "query" in test.callspec.params)
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {query: pool.submit(run, query) for query in queries}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement with each ``<table>.parquet`` of the folder as a view of that name."""
     with duckdb.connect() as connection:
         for export in Path(data_dir).glob("*.parquet"):
@@ -19,24 +50,36 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path) -> None:
+def assert_matches_sql(actual: pa.Table, statement: str, data_dir: str) -> None:
     """Names, types and rows must agree, and so must their order if the statement ends by sorting."""
-    actual, expected = result.toArrow(), run_sql(statement, data_dir)
+    expected = run_sql(statement, data_dir)
     assert _columns(actual) == _columns(expected)
     is_sorted = statement.strip().splitlines()[-1].startswith("ORDER BY")
     actual_rows, expected_rows = _rows(actual, is_sorted), _rows(expected, is_sorted)
-    for actual_row, expected_row in zip(actual_rows, expected_rows):
-        assert actual_row == expected_row or all(map(_same, actual_row, expected_row)), f"{actual_row} != {expected_row}"
+    for row, wanted in zip(actual_rows, expected_rows):
+        assert row == wanted or all(map(_same, row, wanted)), f"{row} != {wanted}"
     assert len(actual_rows) == len(expected_rows)
 
 
+def assert_surrogate_keys(result: pa.Table, keys: Mapping[str, list[str]]) -> None:
+    """Each key column is never null and is one to one with its natural key.
+
+    A natural key is the last of the listed columns; any before it name the table that a row is from.
+    """
+    for key, (*scope, natural_key) in keys.items():
+        groupings = ([key], [natural_key], [key, natural_key])
+        assert len({result.group_by(scope + columns).aggregate([]).num_rows for columns in groupings}) == 1
+        assert result[key].null_count == 0
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 
 
 def _rows(table: pa.Table, keep_order: bool) -> list[tuple]:
     if not keep_order:
-        table = table.sort_by([(field.name, "ascending") for field in table.schema if not pa.types.is_floating(field.type)])
+        exact = [field.name for field in table.schema if not pa.types.is_floating(field.type)]
+        table = table.sort_by([(name, "ascending") for name in exact])
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 

@@ -121,16 +121,20 @@ class TableSpec:
 
         An omitted column takes its default, or null if it has none. A null that is present stays.
         """
-        present = set(rows.columns)
-
-        def value(field: Field) -> str:
-            if field.name in present:
-                return f"`{field.name}`"
+        types = dict(rows.dtypes)
+
+        def column(field: Field) -> str:
+            name = f"`{field.name}`"
+            # A needless alias doubles the constraints that Catalyst derives from a filter on its column.
+            if types.get(field.name) == field.type:
+                return name
+            if field.name in types:
+                return f"CAST({name} AS {field.type}) AS {name}"
             if field.default is None and not field.nullable:
                 raise ValueError(f"{self.name}.{field.name} is required and has no default")
-            return field.default or "NULL"
+            return f"CAST({field.default or 'NULL'} AS {field.type}) AS {name}"
 
-        return rows.selectExpr(*(f"CAST({value(field)} AS {field.type}) AS `{field.name}`" for field in self.fields))
+        return rows.selectExpr(*map(column, self.fields))
 
 
 def dependency_levels(specs: Collection[TableSpec]) -> list[list[TableSpec]]:
