@@ -84,7 +84,7 @@ _BAD_FIELDS = {
     "requested_at": ["2026-02-30 10:00:00", "2026-07-01T10:00:00", "2026-07-01", "2026-07-01 24:00:00"],
     "completed_at": ["", "2024-03-10 02:30:00.1", "2026-07-01 10:00:00.1234567", "2026-07-01 23:59:60"],
     "rating": ["", "0.94", "0.95", "5.04", "5.05", "9.95", "3"],
-    "payment_method": ["", '""', "cash\r", "cash,extra", '"a,b"'],
+    "payment_method": ["", '""', "cash\r", "ca\nsh", "cash,extra", '"a,b"'],
 }
 
 _BROKEN_BODIES = [
@@ -155,7 +155,7 @@ def _feed(random: Random) -> list[dict]:
         return ride_line(ride_id, rating=random.choice([None, "3", "3.0", "4.5"]), fare_amount=random.choice([5, 6]))
 
     broken = [ride_line(600 + at, **{name: text}) for name in _BAD_FIELDS for at, text in enumerate(_BAD_FIELDS[name])]
-    broken += [ride_line(2**63), ride_line("1.0"), ride_line(""), "," * 11, "\t", RIDES_HEADER.upper()]
+    broken += [ride_line(2**63), ride_line("1.0"), ride_line(""), "," * 11, "\t", f"\ufeff{RIDES_HEADER}"]
     files = {
         ("rides_20260701.csv", "2026-08-05"): [good_line() for _ in range(30)],
         ("rides_20260702.csv", "2026-07-03"): [good_line() for _ in range(30)] + ["", "  ", RIDES_HEADER],

@@ -28,10 +28,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # Small as the tables are, their hot groups are to be cut like those of large ones.
         MIN_HOT_ROWS_SETTING: "20",
         "spark.sql.shuffle.partitions": "4",
-        # Thousands of tiny jobs run faster without the optimising compiler and without checksum files.
-        "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Thousands of tiny jobs run faster without checksum files and long plan descriptions.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.driver.memory": "4g",
     }
     with local_session(os.cpu_count(), settings) as session:
         session.sparkContext.setLogLevel("OFF")

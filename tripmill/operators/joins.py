@@ -93,17 +93,16 @@ def scalar_lookup(rows: DataFrame, lookup: DataFrame, key: str, value: str, stri
     return rows.join(answers, key, "left").fillna(0, subset=["matches"])
 
 
-def with_absence(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """Test each row's key against the keys of ``others`` in both of SQL's ways.
+def with_absence(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+    """Test whether each parent's key is absent from ``children``, in both of SQL's ways.
 
-    ``not_exists`` is true unless some other row has the key. ``not_in`` follows three-valued
-    logic: a null on either side might be any key, which turns true into null. Spark's own
-    ``NOT IN`` broadcasts all of ``others`` whatever their size; this joins their distinct keys.
+    ``not_exists`` is true unless some child has the key. ``not_in`` follows three-valued logic: a
+    null on either side might be any key, which turns true into null. Spark's own ``NOT IN``
+    broadcasts all of the children whatever their number; this joins their distinct keys.
     """
-    seen = stage(others.select(key).distinct())
-    all_keys, known_keys = seen.agg(F.count("*"), F.count(key)).first()
-    undecided = F.lit(all_keys > known_keys) | (F.col(key).isNull() & F.lit(all_keys > 0))
+    keys, is_null = children.select(key), F.col(key).isNull()
+    undecided = keys.where(is_null).exists() | (is_null & keys.exists())
     absent = F.col("_seen").isNull()
-    marked = rows.join(seen.withColumn("_seen", F.lit(True)), key, "left")
+    marked = parents.join(keys.distinct().withColumn("_seen", F.lit(True)), key, "left")
     verdicts = {"not_exists": absent, "not_in": F.when(~absent, False).when(~undecided, True)}
     return marked.withColumns(verdicts).drop("_seen")

@@ -33,6 +33,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     local = {
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
         # Listing a local folder is quicker than launching a job to do it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
         # With a class loader per session, the one process would compile all generated code twice.

@@ -5,13 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.sources.filesystem import has_match
-from tripmill.sources.generated import no_rows
-
 
 def read_documents(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The ``file_name`` and whole ``text`` of each file directly in ``folder`` that matches a glob pattern."""
-    if not has_match(spark, f"{folder}/{pattern}"):
-        return no_rows(spark, "file_name string, text string")
-    files = spark.read.text(f"{folder}/{pattern}", wholetext=True)
+    """The ``file_name`` and whole ``text`` of each file under ``folder`` whose name matches a glob pattern."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
     return files.select("_metadata.file_name", F.col("value").alias("text"))
