@@ -33,7 +33,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.ui.explainMode": "simple",
         "spark.driver.memory": "4g",
     }
-    with local_session(os.cpu_count(), settings) as session:
+    with local_session(8, settings) as session:
         session.sparkContext.setLogLevel("OFF")
         yield session
 

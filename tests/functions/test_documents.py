@@ -21,5 +21,6 @@ def test_only_one_complete_standard_object_is_read(spark):
 
 
 def test_a_list_entry_of_the_wrong_kind_keeps_its_place(spark):
-    lists = {'[{"a": "x"}, 5, null, {"a": "y"}]': ["x", None, None, "y"], "[]": [], '{"a": "x"}': None, "N/A": None}
+    lists = {f'[{{"a": "x"}}, {odd}, {{"a": "y"}}]': ["x", None, "y"] for odd in ("{}", "5", "null", '""', "[{}]")}
+    lists |= {"[]": [], '{"a": "x"}': None, "N/A": None}
     assert evaluate(spark, lambda text: json_objects(text, ["a"])["a"], lists) == lists

@@ -39,6 +39,13 @@ def test_row_numbers(events):
     assert rows_of(numbered) == rows_of(events, "*", F.row_number().over(plain(*ORDER)))
 
 
+def test_sorted_row_numbers_need_no_second_sort(events):
+    numbered = windows.with_row_number(events, ["key"], ORDER, "number", sort=True)
+    assert plan_of(numbered).count("rangepartitioning(") == 1
+    expected = events.withColumn("number", F.row_number().over(plain(*ORDER))).orderBy("key", "number")
+    assert numbered.collect() == expected.collect()
+
+
 @pytest.mark.parametrize("split_ties_by", [None, "id"])
 def test_tied_rows_share_a_running_total(events, split_ties_by):
     totals = windows.with_running_totals(events, ["key"], ["time"], {"total": F.col("amount")}, split_ties_by)

@@ -17,13 +17,13 @@ from tripmill.sources.dataset import read_table
 
 @pytest.fixture
 def source(spark):
-    """Driver 2 and vehicle 2 break a rule. Each has a trip, and the driver's has a cancellation."""
+    """Driver 2 and vehicle 2 break a rule. Each has a trip, and the driver's trip has a cancellation."""
     vehicles = [{"vehicle_id": id, "plate_number": f"P{id}", "year": 1982 - id, "is_active": True} for id in (1, 2)]
     rows = {
         tables.LOCATIONS: [build.location(1)],
         tables.PROMO_CODES: [build.promo_code(1)],
         tables.DRIVERS: [build.driver(1), build.driver(2, status="Active")],
-        tables.PASSENGERS: [build.passenger(1)],
+        tables.PASSENGERS: [build.passenger(1), build.passenger(None)],
         tables.VEHICLES: vehicles,
         tables.TRIPS: [build.trip(1, vehicle_id=1), build.trip(2, driver_id=2), build.trip(3, vehicle_id=2)],
         tables.TRIP_CANCELLATIONS: [build.cancellation(2)],
@@ -40,6 +40,7 @@ def test_refusals_spread_to_grandchildren_and_a_second_load_is_the_same(spark, s
         return rows_of(read_table(spark, root, quarantine_of(spec)), spec.key, "kind", "reason")
 
     assert refused(tables.DRIVERS) == [(2, "bad", "status")]
+    assert refused(tables.PASSENGERS) == [(None, "bad", "not_null:passenger_id")]
     assert refused(tables.TRIPS) == [(2, "orphan", "driver_id"), (3, "orphan", "vehicle_id")]
     assert refused(tables.TRIP_CANCELLATIONS) == [(2, "orphan", "trip_id")]
 
@@ -50,7 +51,8 @@ def test_refusals_spread_to_grandchildren_and_a_second_load_is_the_same(spark, s
 
 
 def test_a_strict_load_writes_no_table_even_if_only_the_last_has_a_fault(spark, source, root):
-    source |= {spec: source[spec].where(f"{spec.key} = 1") for spec in (tables.DRIVERS, tables.VEHICLES, tables.TRIPS)}
+    for spec in source.keys() - {tables.TRIP_CANCELLATIONS}:
+        source[spec] = source[spec].where(f"{spec.key} = 1")
     with pytest.raises(ConstraintViolation, match="trip_cancellations row 2 is orphan"):
         checked_load(spark, source, root, strict=True)
     assert not Path(root).exists()

@@ -1,12 +1,14 @@
-"""Merging, normalising and reporting on the flat rides."""
+"""Merging, upgrading, normalising and reporting on the flat rides."""
 
 import logging
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from tests.builders import column_of, feed_line, frame, ride, ride_line, rows_of
 from tripmill.plans.rides import normalize
+from tripmill.plans.rides.evolution import WIDE_FARE, CatalogRides
 from tripmill.plans.rides.feed import merge_ratings
 from tripmill.plans.rides.summary import publish_report
 from tripmill.plans.rides.tables import RIDE_FILE_LINES, RIDES, SOURCED_RIDES
@@ -31,6 +33,16 @@ def test_a_merge_changes_only_ratings_and_can_be_repeated(spark, root):
         ]
 
 
+def test_an_upgrade_can_be_repeated_and_makes_room_for_larger_fares(spark, root):
+    table = CatalogRides(spark, "upgraded_rides")
+    table.create(root)
+    table.append(frame(spark, RIDES, [ride(1)]))
+    table.upgrade()
+    table.upgrade()
+    table.append(frame(spark, RIDES.with_fields(WIDE_FARE), [ride(2, fare_amount="5000000000")]))
+    assert rows_of(table.read(), "fare_amount", "requested_date") == [(100, None), (5_000_000_000, date(2026, 7, 1))]
+
+
 def test_a_migration_survives_a_stop_and_later_adds_only_what_is_new(spark, root, stopping_before):
     target = normalize.NormalizedRides(spark, root)
     first = [ride(1), ride(2, driver_name=" asha  VEL", payment_method=None), ride(3, fare_amount="0.00")]

@@ -43,6 +43,9 @@ def test_from_csv_files_to_normalised_tables_and_a_database(spark, run, ask, tmp
     feed = write_dataset(spark, tmp_path / "feed", {RIDE_FILE_LINES: [feed_line(1, ride_line(1, rating=3.5))]})
     run("merge-ratings", feed, root)
 
+    by_name = "SELECT clean_name(driver_name) AS name, count(*) AS rides FROM rides GROUP BY name"
+    assert rows_of(ask("sql", by_name, root)) == [("Asha Vel", 2)]
+
     run("normalize-rides", root, tmp_path / "normal")
     statement = "SELECT name, avg(rating) AS rating FROM trips JOIN drivers USING (driver_id) GROUP BY name"
     assert rows_of(ask("sql", statement, tmp_path / "normal")) == [("Asha Vel", 4)]

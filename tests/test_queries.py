@@ -50,6 +50,7 @@ STATEMENTS = {
     rides.payment_rule_adoption: rides_sql.PAYMENT_RULE_BLOCKERS,
     rides.rides_snapshot_update: rides_sql.RIDES_WITH_PHONE,
     rides.rides_delete_where: rides_sql.RIDES_NOT_POORLY_RATED,
+    rides.rides_schema_evolution: rides_sql.EVOLVED_RIDES,
     rides.rides_database_write: rides_sql.ALL_RIDES,
     operational.operational_checked_load: operational_sql.CHECKED_LOAD_COUNTS,
     operational.operational_rule_violations: operational_sql.OPERATIONAL_RULE_VIOLATIONS,
@@ -95,10 +96,13 @@ STATEMENTS = {
     analytics.passenger_cohort_activity: analytics_sql.PASSENGER_COHORT_ACTIVITY,
     analytics.passenger_duplicate_accounts: analytics_sql.PASSENGER_DUPLICATE_ACCOUNTS,
     warehouse.ride_warehouse_refresh: warehouse_sql.TRIP_FACTS,
+    warehouse.ride_warehouse_incremental: warehouse_sql.INCREMENTALLY_LOADED_FACTS,
+    warehouse.warehouse_load_audit: warehouse_sql.LOAD_AUDIT,
     warehouse.rejected_trips: warehouse_sql.REJECTED_TRIPS,
     warehouse.star_measure_summary: warehouse_sql.STAR_MEASURE_SUMMARY,
     warehouse.late_trip_lookback: warehouse_sql.LATE_RECORDINGS,
     warehouse.dim_driver_tenure: warehouse_sql.DRIVER_DIMENSION,
+    warehouse.dim_passenger_cohort: warehouse_sql.PASSENGER_DIMENSION,
     warehouse.dim_location_region: warehouse_sql.LOCATION_DIMENSION,
     warehouse.dim_payment_promo_members: warehouse_sql.PAYMENT_AND_PROMO_MEMBERS,
     warehouse.dim_date_daily_trips: warehouse_sql.DAILY_TRIPS,
@@ -124,6 +128,7 @@ STATEMENTS = {
 SURROGATE_KEYS = {
     rides.normalized_entities: {"entity_id": ["entity", "name"]},
     warehouse.dim_driver_tenure: {"driver_key": ["driver_id"]},
+    warehouse.dim_passenger_cohort: {"passenger_key": ["passenger_id"]},
     warehouse.dim_location_region: {"location_key": ["location_id"]},
     warehouse.dim_payment_promo_members: {"member_key": ["dimension", "member"]},
     movies.movie_warehouse_refresh: {"movie_key": ["imdb_id"]},
@@ -160,5 +165,12 @@ def test_query_matches_its_statement(query, data_dir, outcomes):
     assert not re.search("EvalPython|InPandas|CartesianProduct|NestedLoopJoin", plan_of(result))
 
 
+@pytest.mark.parametrize("query", [warehouse.dim_passenger_cohort])
+def test_keys_of_a_later_load_follow_those_of_an_earlier_one(query, outcomes):
+    members = outcomes[query].result().rows.sort_by("passenger_key").to_pydict()
+    assert members["load_run"] == sorted(members["load_run"])
+    assert all(key > 0 for key in members["passenger_key"])
+
+
 def test_every_standard_query_is_tested():
     assert set(standard_queries().values()) == {*STATEMENTS, *ESTIMATES}

@@ -39,7 +39,10 @@ def json_object(text: Column, members: Sequence[str]) -> Column:
 def json_objects(text: Column, members: Sequence[str]) -> Column:
     """The entries of a JSON list as structs of strings; null if the text is no list.
 
-    An entry that is no object keeps its place, with null members.
+    An entry that is no object keeps its place, with null members. Only a list that has such an
+    entry is parsed entry by entry, which is several times slower.
     """
-    listed = F.from_json(text, "array<string>", _STANDARD_JSON)
-    return F.transform(listed, lambda entry: F.from_json(entry, _as_text(members), _STANDARD_JSON))
+    at_once = F.from_json(text, f"array<{_as_text(members)}>", _STANDARD_JSON)
+    entries = F.from_json(text, "array<string>", _STANDARD_JSON)
+    one_by_one = F.transform(entries, lambda entry: F.from_json(entry, _as_text(members), _STANDARD_JSON))
+    return F.coalesce(F.when(text.startswith("["), at_once), one_by_one)

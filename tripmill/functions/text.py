@@ -6,10 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Matches, without consuming anything, after each character that is neither a letter nor a digit.
-_WORD_START = r"(?<=[^\p{L}\p{N}])"
+WORD_START = r"(?<=[^\p{L}\p{N}])"
 
-# Capitalised words with single spaces between them.
-_PLAINLY_CLEAN = r"\A\p{Lu}\p{Ll}*+(?: \p{Lu}\p{Ll}*+)*+\z"
+# Capitalised or caseless words with one space, hyphen or apostrophe between them.
+_CLEAN_WORD = r"[\p{Lu}\p{Lo}][\p{Ll}\p{Lo}]*+"
+_PLAINLY_CLEAN = rf"\A{_CLEAN_WORD}(?:[ '-]{_CLEAN_WORD})*+\z"
 
 
 def collapse_spaces(text: Column) -> Column:
@@ -31,7 +32,7 @@ def title_case(text: Column) -> Column:
 
     Spark's ``initcap`` starts words only after spaces, so it would give ``O'neil Mary-jane``.
     """
-    return F.array_join(F.transform(F.split(text, _WORD_START), _capitalise), "")
+    return F.array_join(F.transform(F.split(text, WORD_START), _capitalise), "")
 
 
 def clean_name(name: Column) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.operators.joins import join_null_safe, unmatched
+from tripmill.operators.joins import unmatched
 from tripmill.operators.ordering import first_per_key
 from tripmill.sources.table import Table
 
@@ -65,14 +65,16 @@ def insert_members(table: Table, rows: DataFrame, natural_key: str) -> DataFrame
     The surrogate key is the table's first column, and every new key exceeds all stored ones.
     Nothing is written if every member is there already.
     """
-    last_key = 0
+    last_key = None
     if table.exists():
         stored = table.read()
-        rows = join_null_safe(rows, stored.select(natural_key), [natural_key], "left_anti")
+        first_key, last_key = stored.agg(F.min(table.spec.key), F.max(table.spec.key)).first()
+        rows = rows.join(stored, natural_key, "left_anti")
+        if first_key == PLACEHOLDER_KEY:
+            rows = rows.dropna(subset=[natural_key])
         if rows.isEmpty():
             return stored.limit(0)
-        last_key = stored.agg(F.max(table.spec.key)).first()[0] or 0
-    return table.append(_with_surrogate_keys(rows, natural_key, table.spec.key, last_key))
+    return table.append(_with_surrogate_keys(rows, natural_key, table.spec.key, last_key or 0))
 
 
 def _with_surrogate_keys(rows: DataFrame, natural_key: str, name: str, last_key: int) -> DataFrame:

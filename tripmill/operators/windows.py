@@ -48,10 +48,11 @@ def _in_hot_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
     # Two groups with one hash are merely cut together; the windows still go by the keys themselves.
     group = F.xxhash64(*keys)
-    sizes = rows.groupBy(group).count().where(F.col("count") >= min_rows)
-    largest = sizes.orderBy(F.desc("count")).take(half_partitions)
-    total = rows.count() if largest else 0
-    hot_groups = [hashed for hashed, size in largest if size * half_partitions > total]
+    sizes = rows.groupBy(group.alias("group")).count()
+    # The small groups are pooled under null, and so is the whole table, which the rollup adds as the largest.
+    pooled = sizes.rollup(F.when(F.col("count") >= min_rows, F.col("group"))).agg(F.sum("count").alias("size"))
+    largest = pooled.orderBy(F.desc("size")).take(half_partitions + 2)
+    hot_groups = [hashed for hashed, size in largest if hashed is not None and size * half_partitions > largest[0].size]
     return group.isin(hot_groups) if hot_groups else None
 
 
@@ -82,14 +83,21 @@ def _add_other_slices(
     return joined.drop(*carried.values())
 
 
-def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number each group's rows from 1, as a bigint since a group may pass two billion rows."""
+def with_row_number(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str, sort: bool = False
+) -> DataFrame:
+    """Number each group's rows from 1, as a bigint since a group may pass two billion rows.
+
+    With ``sort``, the result is ordered by group and number. The window then runs on range
+    partitions, so that its one shuffle and sort serve both purposes.
+    """
     sliced = _slice(rows, keys, order)
+    numbered = sliced.rows.repartitionByRange(*sliced.groups) if sort else sliced.rows
     window = Window.partitionBy(*sliced.groups).orderBy(*order)
-    numbered = sliced.rows.withColumn(name, F.row_number().over(window).cast("bigint"))
-    if sliced.hot is None:
-        return numbered
-    return _add_other_slices(numbered, sliced.hot, keys, {name: F.lit(1)}, F.asc(_SLICE)).drop(_SLICE)
+    numbered = numbered.withColumn(name, F.row_number().over(window).cast("bigint"))
+    if sliced.hot is not None:
+        numbered = _add_other_slices(numbered, sliced.hot, keys, {name: F.lit(1)}, F.asc(_SLICE))
+    return (numbered.orderBy(*sliced.groups, *order) if sort else numbered).drop(_SLICE)
 
 
 def with_running_totals(

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmill.functions.sql_functions import register_sql_functions
 from tripmill.plans.operational.views import VIEWS
 from tripmill.sources.dataset import discover_tables
 
@@ -25,4 +26,5 @@ def run_sql(
 ) -> DataFrame:
     """Run a statement over a dataset. Each ``:name`` in it is bound to a value, which never becomes SQL text."""
     register_dataset(spark, folder)
+    register_sql_functions(spark)
     return spark.sql(statement, dict(parameters or {}))

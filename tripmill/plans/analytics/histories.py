@@ -30,8 +30,9 @@ def _with_names(history: DataFrame, drivers: DataFrame, *figures: Column | str)
 
 def trip_numbers(trips: DataFrame, drivers: DataFrame) -> DataFrame:
     """Each driver's trips numbered from 1 in the order of their requests, sorted that way."""
-    numbered = with_row_number(_fares(trips, "requested_at"), _DRIVER, _REQUEST_ORDER, "trip_number")
-    return _with_names(numbered, drivers, "trip_number").orderBy("driver_id", "trip_number")
+    # Here the names come first, since a join after the sort could undo it.
+    history = _with_names(_fares(trips, "requested_at"), drivers)
+    return with_row_number(history, _DRIVER, _REQUEST_ORDER, "trip_number", sort=True)
 
 
 def running_earnings(trips: DataFrame, drivers: DataFrame) -> DataFrame:

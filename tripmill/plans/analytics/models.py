@@ -8,7 +8,7 @@ of trips, and the result doesn't depend on how the trips are partitioned.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -24,7 +24,7 @@ from tripmill.scratch import stage
 
 _DAY_SECONDS = 24 * 60 * 60
 
-# Requests from midnight until this hour are cancelled more often than other off-peak ones.
+# Requests from midnight until this hour count as night requests.
 _NIGHT_ENDS = 5
 
 # Surges beyond this are taken as this, so that a few mistyped ones cannot flatten the fitted slope.
@@ -35,22 +35,25 @@ _SUMMING_UNIT = 1e-6
 
 
 @dataclass(frozen=True)
-class _Line:
+class Line:
+    """A fitted intercept, and a slope per named feature."""
+
     intercept: float
-    slopes: tuple[float, ...]
+    slopes: dict[str, float]
 
-    def at(self, features: Sequence[Column]) -> Column:
-        return sum((feature * slope for feature, slope in zip(features, self.slopes)), F.lit(self.intercept))
+    def at(self, features: Mapping[str, Column]) -> Column:
+        return sum((features[name] * slope for name, slope in self.slopes.items()), F.lit(self.intercept))
 
 
-def _fit(estimator: LinearRegression | LogisticRegression, cells: DataFrame, features: Sequence[Column]) -> _Line | None:
-    """Fit cells that have a ``label`` and a ``weight``; None if there are none."""
+def _fit(estimator: LinearRegression | LogisticRegression, cells: DataFrame) -> Line | None:
+    """Fit cells that have a ``label``, a ``weight`` and otherwise features; None if there are none."""
+    # Floating-point sums depend on their order, so the bounded table of cells is given a fixed one.
     ordered = stage(cells.repartition(1).sortWithinPartitions(*cells.columns)).coalesce(1)
     if ordered.isEmpty():
         return None
-    vectors = ordered.select("label", "weight", array_to_vector(F.array(*features)).alias("features"))
-    model = estimator.setWeightCol("weight").fit(vectors)
-    return _Line(model.intercept, tuple(map(float, model.coefficients)))
+    names = [name for name in cells.columns if name not in ("label", "weight")]
+    model = estimator.setWeightCol("weight").fit(ordered.withColumn("features", array_to_vector(F.array(*names))))
+    return Line(model.intercept, dict(zip(names, map(float, model.coefficients))))
 
 
 def timed_trips(trips: DataFrame) -> DataFrame:
@@ -59,90 +62,89 @@ def timed_trips(trips: DataFrame) -> DataFrame:
     return trips.where(is_completed() & (F.col("distance_km") >= 0) & (seconds > 0) & (seconds <= _DAY_SECONDS))
 
 
+def _duration_features() -> dict[str, Column]:
+    distance = F.col("distance_km").cast("double")
+    return {"km": distance, "rush_hour_km": F.when(is_rush_hour(F.hour("requested_at")), distance).otherwise(0.0)}
+
+
 @dataclass(frozen=True)
 class DurationModel:
-    """Minutes as a fixed time plus a pace per kilometre, which is slower in the rush hours."""
+    """Minutes as a fixed time plus a pace per kilometre, which differs in the rush hours."""
 
-    line: _Line | None
+    line: Line | None
 
     @classmethod
     def fit(cls, trips: DataFrame) -> DurationModel:
-        cells = cls._with_inputs(timed_trips(trips)).groupBy("distance_km", "_rush")
-        means = cells.agg(ratio(F.sum(trip_seconds()), F.count("*") * 60).alias("label"), F.count("*").alias("weight"))
-        return cls(_fit(LinearRegression(solver="normal", regParam=1e-9), means, cls._features()))
+        """Learn from those of ``trips`` that are believably timed."""
+        features = (feature.alias(name) for name, feature in _duration_features().items())
+        mean_minutes = ratio(F.sum(trip_seconds()), F.count("*") * 60)
+        cells = timed_trips(trips).groupBy(*features).agg(mean_minutes.alias("label"), F.count("*").alias("weight"))
+        return cls(_fit(LinearRegression(solver="normal", regParam=1e-9), cells))
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``predicted_minutes``, which is null only if the model saw no trip."""
-        minutes = F.greatest(self.line.at(self._features()), F.lit(0.0)) if self.line else F.lit(None).cast("double")
-        return self._with_inputs(trips).select(*trips.columns, minutes.alias("predicted_minutes"))
+        minutes = F.greatest(self.line.at(_duration_features()), F.lit(0)) if self.line else F.lit(None)
+        return trips.withColumn("predicted_minutes", minutes.cast("double"))
 
-    @staticmethod
-    def _with_inputs(trips: DataFrame) -> DataFrame:
-        return trips.withColumn("_rush", is_rush_hour(F.hour("requested_at")).cast("double"))
 
-    @staticmethod
-    def _features() -> list[Column]:
-        distance = F.col("distance_km").cast("double")
-        return [distance, distance * F.col("_rush")]
+def _risk_features() -> dict[str, Column]:
+    hour = F.hour("requested_at")
+    features = {
+        "surge": F.least(F.greatest("surge_multiplier", F.lit(0)), F.lit(_HIGHEST_SURGE)),
+        "log_distance": F.rint(F.log1p(F.greatest("distance_km", F.lit(0))) * 10) / 10,
+        "rush_hour": is_rush_hour(hour),
+        "night": hour < _NIGHT_ENDS,
+    }
+    return {name: feature.cast("double") for name, feature in features.items()}
 
 
 @dataclass(frozen=True)
 class CancellationModel:
-    """Logistic regression on surge, distance and time of day, plus each driver's own tendency.
-
-    A tendency is the driver's excess of cancellations over those expected, in log odds, shrunk
-    towards zero by how few trips it rests on and by how little drivers turn out to differ.
-    """
+    """Logistic regression on surge, distance and time of day, plus each driver's own tendency."""
 
-    line: _Line | None
+    line: Line | None
     tendencies: DataFrame | None
 
     @classmethod
     def fit(cls, trips: DataFrame) -> CancellationModel:
-        inputs = cls._inputs()
-        labelled = trips.withColumns({**inputs, "label": is_cancelled().cast("double")})
-        cells = labelled.groupBy(*inputs, "label").agg(F.count("*").alias("weight"))
-        line = _fit(LogisticRegression(regParam=1e-4), cells, [F.col(name) for name in inputs])
-        return cls(line, cls._tendencies(labelled, line) if line else None)
+        """Learn from all of ``trips``."""
+        features = (feature.alias(name) for name, feature in _risk_features().items())
+        cells = trips.groupBy(*features, is_cancelled().cast("double").alias("label")).agg(F.count("*").alias("weight"))
+        line = _fit(LogisticRegression(regParam=1e-4), cells)
+        return cls(line, _driver_tendencies(trips, line) if line else None)
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``risk``, the probability of cancellation, which is null only if the model saw no trip."""
         if self.line is None:
             return trips.withColumn("risk", F.lit(None).cast("double"))
-        log_odds = self.line.at(list(self._inputs().values())) + F.zeroifnull("_tendency")
-        with_tendency = trips.join(self.tendencies, "driver_id", "left")
-        return with_tendency.select(*trips.columns, _probability(log_odds).alias("risk"))
-
-    @staticmethod
-    def _inputs() -> dict[str, Column]:
-        hour = F.hour("requested_at")
-        inputs = {
-            "_surge": F.least(F.greatest("surge_multiplier", F.lit(0)), F.lit(_HIGHEST_SURGE)),
-            "_log_distance": F.rint(F.log1p(F.greatest("distance_km", F.lit(0))) * 10) / 10,
-            "_rush": is_rush_hour(hour),
-            "_night": hour < _NIGHT_ENDS,
-        }
-        return {name: value.cast("double") for name, value in inputs.items()}
+        risk = _probability(self.line.at(_risk_features()) + F.zeroifnull("tendency"))
+        return trips.join(self.tendencies, "driver_id", "left").select(*trips.columns, risk.alias("risk"))
 
-    @classmethod
-    def _tendencies(cls, labelled: DataFrame, line: _Line) -> DataFrame:
-        expected = _probability(line.at([F.col(name) for name in cls._inputs()]))
-        drivers = stage(
-            labelled.groupBy("driver_id").agg(
-                _exact_sum(F.col("label") - expected).alias("excess"),
-                _exact_sum(expected * (1 - expected)).alias("variance"),
-            )
+
+def _driver_tendencies(trips: DataFrame, line: Line) -> DataFrame:
+    """Each driver's ``tendency``: the excess of their cancellations over those expected, in log odds.
+
+    It is shrunk towards zero by how few trips it rests on and by how little drivers turn out to differ.
+    """
+    expected = F.col("expected")
+    drivers = stage(
+        trips.withColumn("expected", _probability(line.at(_risk_features())))
+        .groupBy("driver_id")
+        .agg(
+            _steady_sum(is_cancelled().cast("double") - expected).alias("excess"),
+            _steady_sum(expected * (1 - expected)).alias("variance"),
         )
-        excess, variance = F.col("excess"), F.col("variance")
-        # Chance alone makes excess² / variance average 1; the rest measures how much drivers differ.
-        beyond_chance = ratio(_exact_sum(ratio(excess * excess, variance) - 1), _exact_sum(variance))
-        spread = min(max(drivers.agg(beyond_chance).first()[0] or 0.0, 0.0), 1.0)
-        return drivers.select("driver_id", (excess * spread / (variance * spread + 1)).alias("_tendency"))
+    )
+    excess, variance = F.col("excess"), F.col("variance")
+    # Chance alone makes excess² / variance average 1; the rest measures how much drivers differ.
+    beyond_chance = ratio(_steady_sum(ratio(excess * excess, variance) - 1), _steady_sum(variance))
+    spread = min(max(drivers.agg(beyond_chance).first()[0] or 0.0, 0.0), 1.0)
+    return drivers.select("driver_id", (excess * spread / (variance * spread + 1)).alias("tendency"))
 
 
 def _probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _exact_sum(value: Column) -> Column:
+def _steady_sum(value: Column) -> Column:
     return F.sum(F.rint(value / _SUMMING_UNIT).cast("bigint")) * _SUMMING_UNIT

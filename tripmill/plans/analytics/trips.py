@@ -19,6 +19,7 @@ from tripmill.sources.generated import literal_rows
 def completed_log(trips: DataFrame, drivers: DataFrame, passengers: DataFrame, locations: DataFrame) -> DataFrame:
     """The completed trips with names and cities in place of ids; a trip with an unknown id is left out."""
     cities = locations.select("location_id", "city_name")
+    names = ("driver_name", "passenger_name", "pickup_city", "dropoff_city")
     return (
         trips.where(is_completed())
         .withColumn("fare_amount", trip_fare())
@@ -26,7 +27,7 @@ def completed_log(trips: DataFrame, drivers: DataFrame, passengers: DataFrame, l
         .join(passengers.select("passenger_id", F.col("name").alias("passenger_name")), "passenger_id")
         .join(cities.toDF("pickup_location_id", "pickup_city"), "pickup_location_id")
         .join(cities.toDF("dropoff_location_id", "dropoff_city"), "dropoff_location_id")
-        .select("trip_id", "driver_name", "passenger_name", "pickup_city", "dropoff_city", "fare_amount", "requested_at")
+        .select("trip_id", *names, "fare_amount", "requested_at")
     )
 
 

@@ -88,8 +88,12 @@ def _check(spec: TableSpec, rows: DataFrame, parents: Mapping[TableSpec, DataFra
     refused_keys = stage(refusals(rows, spec, parents))
     if strict and (example := refused_keys.first()):
         raise ConstraintViolation(f"{spec.name} row {example.row_id} is {example.kind}: {example.reason}")
-    same_row = F.col(spec.key).eqNullSafe(F.col("row_id"))
-    return _Checked(rows.join(refused_keys, same_row, "left_anti"), rows.join(refused_keys, same_row))
+    # A null key joins with nothing, so such rows are parted off by a filter that the scan can apply.
+    key = F.col(spec.key)
+    keyless = rows.where(key.isNull()).withColumns({"kind": F.lit("bad"), "reason": F.lit(f"not_null:{spec.key}")})
+    refused_keys = refused_keys.withColumnRenamed("row_id", spec.key)
+    accepted = rows.where(key.isNotNull()).join(refused_keys, spec.key, "left_anti")
+    return _Checked(accepted, rows.join(refused_keys, spec.key).unionByName(keyless))
 
 
 def _count_rows(

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from tripmill.functions.trips import trip_fare
 from tripmill.plans.operational.tables import TRIP_STATUSES, TRIPS
 from tripmill.schema import Field
+from tripmill.sources.dataset import read_table
 from tripmill.sources.table import Table
 
 CLUSTERED_TRIPS = replace(
     TRIPS.with_fields(Field("status_group", "string")), name="clustered_trips", partition_by=("status_group",)
 )
 
+_CLUSTER_KEYS = ("status_group", "driver_id")
+
 
 def _status_group(status: Column) -> Column:
     """Misspelt statuses share one folder, so dirty data cannot multiply the folders."""
@@ -33,14 +36,15 @@ class ClusteredTrips:
 
     @classmethod
     def write(cls, trips: DataFrame, root: str) -> ClusteredTrips:
-        """Store ``trips`` under ``root``. Ending the order with the id spreads a busy driver over many files."""
+        """Store ``trips`` under ``root``. Ending the ranges with the id spreads a busy driver over many files."""
         grouped = trips.withColumn("status_group", _status_group(F.col("status")))
-        table = Table.under(trips.sparkSession, root, CLUSTERED_TRIPS)
-        return cls(table.replace(grouped.orderBy("status_group", "driver_id", "trip_id")))
+        clustered = grouped.repartitionByRange(*_CLUSTER_KEYS, "trip_id").sortWithinPartitions(*_CLUSTER_KEYS)
+        return cls(Table.under(trips.sparkSession, root, CLUSTERED_TRIPS).replace(clustered))
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> ClusteredTrips:
-        return cls(Table.under(spark, root, CLUSTERED_TRIPS).read())
+        """The copy stored under ``root``."""
+        return cls(read_table(spark, root, CLUSTERED_TRIPS))
 
     def find(self, driver_id: int | None = None, status: str | None = None) -> DataFrame:
         """The trips of a driver, with a status, or both. The arguments are values and never become SQL."""

@@ -114,6 +114,13 @@ class DailyIngest:
             self._record(names, files)
         return names
 
+    def reconcile(self) -> DataFrame:
+        """For each loaded file, the ledger's count of its rides beside the count and fares in the table."""
+        loaded = self.ledger.read().where("status = 'loaded'").selectExpr("filename", "row_count AS ledger_rows")
+        stored = self.rides.read().withColumnRenamed("source_file", "filename")
+        figures = {"stored_rows": F.count("*"), "stored_fare": F.sum("fare_amount")}
+        return with_child_figures(loaded, stored, "filename", figures)
+
     def forget_rejected(self, name: str) -> bool:
         """Let the next run try a rejected file again, once it has been corrected; say whether there was one."""
         is_rejected = (F.col("filename") == name) & (F.col("status") == "rejected")

@@ -6,6 +6,7 @@ Queries that store or change a table work in the shared scratch folder and leave
 from __future__ import annotations
 
 from datetime import date, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,13 @@ from tripmill.operators.joins import with_group_figures
 from tripmill.operators.ordering import ascending, descending, page
 from tripmill.operators.rulebook import Rulebook
 from tripmill.plans.rides import feed, reports, spellings
+from tripmill.plans.rides.evolution import CatalogRides
 from tripmill.plans.rides.normalize import NormalizedRides
 from tripmill.plans.rides.summary import publish_report
 from tripmill.plans.rides.tables import MERGED_RIDES, RIDE_FILE_LINES, RIDES
 from tripmill.schema import Check, Field
 from tripmill.scratch import scratch_path, stage
+from tripmill.sources import catalog
 from tripmill.sources.database import Database, private_database
 from tripmill.sources.dataset import read_for_parsing, read_table
 
@@ -209,6 +212,23 @@ def rides_delete_where(spark: SparkSession, data_dir: str, lowest_rating: int =
     return copy.read()
 
 
+def rides_schema_evolution(
+    spark: SparkSession, data_dir: str, upgraded_at: datetime = datetime(2025, 1, 1)
+) -> DataFrame:
+    """Rehearse the schema upgrade: store the earlier rides, upgrade the table, append the rest and read all."""
+    rides, table = _rides(spark, data_dir), CatalogRides(spark, f"rides_{uuid4().hex}")
+    is_earlier = F.col("requested_at") < moment(upgraded_at)
+    table.create(scratch_path(spark, "rides"))
+    try:
+        table.append(rides.where(is_earlier))
+        table.upgrade()
+        table.append(rides.where(~is_earlier))
+        return table.read()
+    finally:
+        # This only tidies the catalog. The files stay, and the result goes on reading them.
+        catalog.drop_table(spark, table.name)
+
+
 def rides_database_write(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Bulk load the rides into the ``target`` database and return what it then holds.
 

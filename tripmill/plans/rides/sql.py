@@ -211,6 +211,12 @@ SELECT *,
 FROM rides
 """
 
+EVOLVED_RIDES = """
+SELECT * REPLACE (CAST(fare_amount AS DECIMAL(12,2)) AS fare_amount),
+       CASE WHEN requested_at >= TIMESTAMP '2025-01-01' THEN CAST(requested_at AS DATE) END AS requested_date
+FROM rides
+"""
+
 RIDES_NOT_POORLY_RATED = "SELECT * FROM rides WHERE rating IS NULL OR rating >= 2"
 
 ALL_RIDES = "SELECT * FROM rides"

@@ -1,40 +1,54 @@
 """The standard loads and summaries of the ride warehouse, run on a dataset folder.
 
-Each load fills a new warehouse in the shared scratch folder and returns what it stored.
+Each load fills a new warehouse in the shared scratch folder and returns what it stored. Those with a
+``first_load_at`` replay history: their first run sees only the rows that existed by then.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.concurrency import side_by_side
-from tripmill.functions.dates import date_key, time_key
+from tripmill.functions.dates import date_key, moment, time_key
 from tripmill.operators.reshape import union_all
 from tripmill.plans import REPORTING_TIME
-from tripmill.plans.operational.tables import TRIPS
+from tripmill.plans.operational.tables import DRIVERS, PASSENGERS, TRIPS
 from tripmill.plans.warehouse import dimensions, facts, reports
 from tripmill.plans.warehouse.calendars import RIDE_CALENDAR, calendar_days, quarter_hours
 from tripmill.plans.warehouse.dimensions import Dimension
 from tripmill.plans.warehouse.store import RideWarehouse
-from tripmill.plans.warehouse.tables import FACT_TRIPS, REJECTED_TRIPS, SOURCE_TABLES
+from tripmill.plans.warehouse.tables import FACT_TRIPS, LOAD_AUDIT, REJECTED_TRIPS, SOURCE_TABLES
+from tripmill.schema import TableSpec
 from tripmill.scratch import scratch_path
 from tripmill.sources.dataset import read_database, read_table
 
 LOOKBACK_CHOICES = (1, 3, 7, 14, 30, 60)
 
+# The column that tells since when a row has been in its table.
+_EXISTS_SINCE = {TRIPS: "recorded_at", DRIVERS: "joined_at", PASSENGERS: "created_at"}
+
 
 def _new_warehouse(spark: SparkSession, placeholders: bool = False) -> RideWarehouse:
     return RideWarehouse(spark, scratch_path(spark, "warehouse"), placeholders=placeholders)
 
 
+def _as_of(source: dict[TableSpec, DataFrame], time: datetime, *specs: TableSpec) -> dict[TableSpec, DataFrame]:
+    """The source with the named tables as they were at an earlier time."""
+    return source | {spec: source[spec].where(F.col(_EXISTS_SINCE[spec]) < moment(time)) for spec in specs}
+
+
+def _stored_members(warehouse: RideWarehouse, dimension: Dimension) -> DataFrame:
+    key, natural_key, *attributes = dimension.spec.columns
+    return warehouse.read(dimension.spec).select(natural_key, key, *attributes)
+
+
 def _loaded_dimension(spark: SparkSession, data_dir: str, dimension: Dimension, as_of: datetime) -> DataFrame:
     warehouse = _new_warehouse(spark, placeholders=True)
     warehouse.load_dimension(dimension, read_table(spark, data_dir, dimension.source), as_of, run=1)
-    key, natural_key, *attributes = dimension.spec.columns
-    return warehouse.read(dimension.spec).select(natural_key, key, *attributes).drop("load_run")
+    return _stored_members(warehouse, dimension).drop("load_run")
 
 
 def ride_warehouse_refresh(spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
@@ -60,6 +74,34 @@ def ride_warehouse_refresh(spark: SparkSession, data_dir: str, as_of: datetime =
     )
 
 
+def ride_warehouse_incremental(
+    spark: SparkSession,
+    data_dir: str,
+    first_load_at: datetime = datetime(2026, 1, 1),
+    lookback: timedelta = timedelta(days=7),
+) -> DataFrame:
+    """The facts after a first load, an incremental one, and a catch-up that looks back from the first mark.
+
+    ``load_run`` shows which trips only the catch-up found. Those recorded later still stay missing.
+    """
+    source, warehouse = read_database(spark, data_dir, SOURCE_TABLES), _new_warehouse(spark)
+    warehouse.refresh(_as_of(source, first_load_at, TRIPS), first_load_at)
+    after_first = warehouse.progress()
+    warehouse.refresh(source, REPORTING_TIME, after=after_first.extract_start())
+    warehouse.refresh(source, REPORTING_TIME, after=after_first.extract_start(lookback))
+    return warehouse.read(FACT_TRIPS).select("source_trip_id", "load_run", "requested_at", "date_key", "fare_amount")
+
+
+def warehouse_load_audit(
+    spark: SparkSession, data_dir: str, first_load_at: datetime = datetime(2026, 1, 1)
+) -> DataFrame:
+    """The rows extracted, inserted, already present and skipped per table, in an earlier and a present full load."""
+    source, warehouse = read_database(spark, data_dir, SOURCE_TABLES), _new_warehouse(spark)
+    warehouse.refresh(_as_of(source, first_load_at, TRIPS, DRIVERS, PASSENGERS), first_load_at)
+    warehouse.refresh(source, REPORTING_TIME)
+    return warehouse.read(LOAD_AUDIT).drop("high_water_mark", "finished_at")
+
+
 def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the trips that a load skips, each with the first lookup that fails."""
     source = read_database(spark, data_dir, SOURCE_TABLES)
@@ -84,6 +126,17 @@ def dim_driver_tenure(spark: SparkSession, data_dir: str, as_of: datetime = REPO
     return _loaded_dimension(spark, data_dir, dimensions.DRIVER, as_of)
 
 
+def dim_passenger_cohort(
+    spark: SparkSession, data_dir: str, first_load_at: datetime = datetime(2025, 1, 1)
+) -> DataFrame:
+    """Grow the passenger dimension over two loads; each member has its sign-up month and a key that stays."""
+    source, warehouse = read_database(spark, data_dir, [PASSENGERS]), _new_warehouse(spark)
+    early = _as_of(source, first_load_at, PASSENGERS)
+    warehouse.load_dimension(dimensions.PASSENGER, early[PASSENGERS], first_load_at, run=1)
+    warehouse.load_dimension(dimensions.PASSENGER, source[PASSENGERS], REPORTING_TIME, run=2)
+    return _stored_members(warehouse, dimensions.PASSENGER)
+
+
 def dim_location_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the location dimension, with each place's region."""
     return _loaded_dimension(spark, data_dir, dimensions.LOCATION, REPORTING_TIME)

@@ -74,14 +74,12 @@ class RideWarehouse:
     def dimensions(self) -> dict[Dimension, DataFrame]:
         return {dimension: self.read(dimension.spec) for dimension in DIMENSIONS}
 
-    def progress(self, after_run: int | None = None) -> Progress:
-        """How far the warehouse had come after its latest complete run, or after an earlier one."""
+    def progress(self) -> Progress:
+        """How far the latest complete run came, as the audit table records it."""
         audit = self.table(LOAD_AUDIT)
         if not audit.exists():
             return Progress(0, None)
-        runs = audit.read() if after_run is None else audit.read().where(F.col("load_run") <= after_run)
-        run, mark = runs.agg(F.max("load_run"), F.max("high_water_mark")).first()
-        return Progress(run or 0, mark)
+        return Progress(*audit.read().agg(F.max("load_run"), F.max("high_water_mark")).first())
 
     def open_rejects(self) -> DataFrame:
         """The skipped trips that have not loaded since, each with the latest new reason."""

@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmill.schema import TableSpec
 from tripmill.sources.filesystem import exists, has_match, is_file, list_names
@@ -34,11 +35,14 @@ def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
 def read_for_parsing(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """Scan a table of raw text, which costs far more to parse than to move.
 
-    An export that is a single file may be a single row group, which one task would have to parse
-    alone, so its rows are spread over the cluster first. A folder of files is read as it lies.
+    An export that is a single file may have so few row groups that a handful of tasks would do all
+    the parsing. Its rows are then spread over the cluster first; anything else is read as it lies.
     """
     rows = read_table(spark, folder, spec)
-    return rows.hint("rebalance", spec.key) if is_file(spark, export_path(folder, spec)) else rows
+    if not is_file(spark, export_path(folder, spec)):
+        return rows
+    tasks_with_rows = rows.select(F.spark_partition_id()).distinct().count()
+    return rows if 2 * tasks_with_rows > spark.sparkContext.defaultParallelism else rows.hint("rebalance", spec.key)
 
 
 def read_tables(spark: SparkSession, folder: str, *specs: TableSpec) -> list[DataFrame]:
