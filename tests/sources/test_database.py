@@ -19,6 +19,15 @@ def database(spark):
         yield private
 
 
+@pytest.fixture(params=["UTC", "America/Los_Angeles", "Asia/Kathmandu"])
+def any_machine_zone(request, spark):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone(request.param))
+    yield
+    zones.setDefault(before)
+
+
 def rides(spark, *ids):
     return frame(spark, RIDES, [ride(id) for id in ids])
 
@@ -60,6 +69,7 @@ def test_the_database_applies_a_filter_and_connections_share_what_is_left(spark,
     assert sum(shares) == 400 and max(shares) < 2 * 400 / database.connections
 
 
+@pytest.mark.usefixtures("any_machine_zone")
 def test_an_extract_starts_strictly_after_the_mark(spark, database):
     times = ["2026-01-01 00:00:00", "2026-01-01 00:00:00.000001", "2026-02-01 00:00:00"]
     database.load(frame(spark, TRIPS, [trip(id, requested_at=time) for id, time in enumerate(times)]), TRIPS)

@@ -28,9 +28,9 @@ _UNKNOWN = ("", "N/A")
 
 # The members of a title answer that the warehouse uses.
 _MEMBERS = (
-    "Title Rated Released Runtime Genre Director Plot Language Country Poster Ratings Metascore imdbRating imdbVotes "
-    "BoxOffice"
-).split()
+    "Title", "Rated", "Released", "Runtime", "Genre", "Director", "Plot", "Language", "Country", "Poster", "Ratings",
+    "Metascore", "imdbRating", "imdbVotes", "BoxOffice",
+)
 
 
 class _Reading(NamedTuple):

@@ -2,6 +2,7 @@
 
 from tripmill.schema import Check, Field, ForeignKey, TableSpec, Unique
 
+# The ways in which a request can end.
 TRIP_STATUSES = ("completed", "cancelled", "no_show")
 
 _NOW = "localtimestamp()"

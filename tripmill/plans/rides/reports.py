@@ -15,6 +15,7 @@ from tripmill.operators.ordering import page
 from tripmill.operators.reshape import labelled_values
 from tripmill.scratch import stage
 
+# The currency of the fares, as printed in reports.
 CURRENCY = "NPR"
 
 # A driver earns the loyalty bonus with more completed rides than this.

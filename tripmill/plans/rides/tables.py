@@ -12,7 +12,8 @@ RIDES = TableSpec(
         Field("dropoff_city", "string", max_length=100),
         Field("fare_amount", "decimal(10,2)"),
         Field("ride_distance_km", "decimal(6,2)"),
-        Field("ride_status", "string", max_length=50),
+        # The default passes only once a rule that allows it has been adopted for the table.
+        Field("ride_status", "string", max_length=50, default="'pending'"),
         Field("requested_at", "timestamp_ntz"),
         Field("completed_at", "timestamp_ntz", nullable=True),
         Field("rating", "decimal(2,1)", nullable=True),

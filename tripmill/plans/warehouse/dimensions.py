@@ -21,21 +21,22 @@ _TENURE_BUCKETS = {"0-6 months": 6, "6-12 months": 12, "1-2 years": 24}
 
 # The states of the four census regions of the United States.
 US_REGIONS = {
-    "Northeast": (
-        "Connecticut, Maine, Massachusetts, New Hampshire, New Jersey, New York, Pennsylvania, Rhode Island, Vermont"
-    ).split(", "),
-    "Midwest": (
-        "Illinois, Indiana, Iowa, Kansas, Michigan, Minnesota, Missouri, Nebraska, North Dakota, Ohio, South Dakota, "
-        "Wisconsin"
-    ).split(", "),
-    "South": (
-        "Alabama, Arkansas, Delaware, Florida, Georgia, Kentucky, Louisiana, Maryland, Mississippi, North Carolina, "
-        "Oklahoma, South Carolina, Tennessee, Texas, Virginia, West Virginia"
-    ).split(", "),
-    "West": (
-        "Alaska, Arizona, California, Colorado, Hawaii, Idaho, Montana, Nevada, New Mexico, Oregon, Utah, Washington, "
-        "Wyoming"
-    ).split(", "),
+    "Northeast": [
+        "Connecticut", "Maine", "Massachusetts", "New Hampshire", "New Jersey", "New York", "Pennsylvania",
+        "Rhode Island", "Vermont",
+    ],
+    "Midwest": [
+        "Illinois", "Indiana", "Iowa", "Kansas", "Michigan", "Minnesota", "Missouri", "Nebraska", "North Dakota",
+        "Ohio", "South Dakota", "Wisconsin",
+    ],
+    "South": [
+        "Alabama", "Arkansas", "Delaware", "Florida", "Georgia", "Kentucky", "Louisiana", "Maryland", "Mississippi",
+        "North Carolina", "Oklahoma", "South Carolina", "Tennessee", "Texas", "Virginia", "West Virginia",
+    ],
+    "West": [
+        "Alaska", "Arizona", "California", "Colorado", "Hawaii", "Idaho", "Montana", "Nevada", "New Mexico", "Oregon",
+        "Utah", "Washington", "Wyoming",
+    ],
 }
 
 
