@@ -7,9 +7,11 @@ from pathlib import Path
 import pytest
 
 from tests.builders import column_of, feed_line, frame, ride, ride_line, rows_of
+from tripmill.operators.rulebook import Rulebook
 from tripmill.plans.rides import normalize
 from tripmill.plans.rides.evolution import WIDE_FARE, CatalogRides
 from tripmill.plans.rides.feed import merge_ratings
+from tripmill.plans.rides.queries import PAYMENT_RULE
 from tripmill.plans.rides.summary import publish_report
 from tripmill.plans.rides.tables import RIDE_FILE_LINES, RIDES, SOURCED_RIDES
 from tripmill.sources.table import Table
@@ -33,6 +35,13 @@ def test_a_merge_changes_only_ratings_and_can_be_repeated(spark, root):
         ]
 
 
+def test_a_merge_skips_lines_that_break_an_adopted_rule(spark, root):
+    table = Table.under(spark, root, RIDES)
+    Rulebook(table).adopt(PAYMENT_RULE)
+    lines = [feed_line(1, ride_line(1)), feed_line(2, ride_line(2, payment_method="barter"))]
+    assert column_of(merge_ratings(table, frame(spark, RIDE_FILE_LINES, lines)), "ride_id") == [1]
+
+
 def test_an_upgrade_can_be_repeated_and_makes_room_for_larger_fares(spark, root):
     table = CatalogRides(spark, "upgraded_rides")
     table.create(root)

@@ -112,13 +112,19 @@ def test_streams_can_share_a_target(spark, run, ask, awkward_data, root):
     run("stream-rides", lines, root)
     run("compact", "ride-stream", root)
     run("stream-demand", trips, root, "--files-per-batch", 1)
-    run("stream-facts", trips, root)
     statement = """
-        SELECT (SELECT sum(trip_count) FROM daily_demand) AS counted, (SELECT count(*) FROM rejected_trips) AS skipped,
+        SELECT (SELECT sum(trip_count) FROM daily_demand) AS trips,
                (SELECT count(*) = count(DISTINCT ride_id) FROM ride_arrivals) AS rides_are_unique
     """
-    total = read_table(spark, awkward_data, TRIPS).count()
-    assert rows_of(ask("sql", statement, root)) == [(total, total, True)]
+    assert rows_of(ask("sql", statement, root)) == [(read_table(spark, awkward_data, TRIPS).count(), True)]
+
+
+def test_a_target_that_was_never_loaded_is_an_error(run, awkward_data, root):
+    with pytest.raises(ValueError, match="load the dimensions"):
+        run("stream-facts", f"{awkward_data}/trips.parquet", root)
+    for command in (("report-warehouse", root, "quarters"), ("report-movies", root, "genres"), ("find-trips", root)):
+        with pytest.raises(FileNotFoundError):
+            run(*command)
 
 
 def test_sql_parameters_are_values_and_saved_views_are_at_hand(ask, awkward_data):

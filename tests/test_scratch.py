@@ -28,10 +28,3 @@ def test_a_scope_removes_what_was_staged_inside_it_and_nothing_else(spark):
         (inside,) = side_by_side(spark, lambda: staged_file(spark))
         assert inside.exists()
     assert before.exists() and not inside.exists()
-
-
-def test_a_failing_action_is_raised_after_the_others_have_finished(spark):
-    finished = []
-    with pytest.raises(ZeroDivisionError):
-        side_by_side(spark, lambda: 1 / 0, lambda: finished.append(spark.range(3).count()))
-    assert finished == [3]

@@ -1,4 +1,4 @@
-"""The command line: one command per job, each safe to run again from a scheduler."""
+"""The command line: one command per job, for people and for schedulers."""
 
 from __future__ import annotations
 
@@ -42,6 +42,7 @@ from tripmill.session import build_session
 from tripmill.sources.database import SETTINGS_PREFIX, Database
 from tripmill.sources.dataset import has_table, read_database, read_for_parsing, read_table
 from tripmill.sources.drop_folder import DropFolder
+from tripmill.sources.filesystem import exists
 from tripmill.sources.table import Table
 from tripmill.streaming import queries as stream_queries
 from tripmill.streaming.demand import start_demand_stream
@@ -107,6 +108,13 @@ def _database(spark: SparkSession, name: str) -> Database:
     raise ValueError(f"set {SETTINGS_PREFIX}.{name}.url")
 
 
+def _existing_target(spark: SparkSession, args: Namespace) -> str:
+    """The target of a command that only reads or tidies, for which a mistyped path must not pass as empty."""
+    if not exists(spark, args.target):
+        raise FileNotFoundError(args.target)
+    return args.target
+
+
 def _warehouse(spark: SparkSession, args: Namespace) -> RideWarehouse:
     first_day, last_day = RIDE_CALENDAR
     return RideWarehouse(spark, args.target, calendar=(first_day, last_day.replace(year=args.last_year)))
@@ -224,7 +232,7 @@ def _refresh_warehouse(spark: SparkSession, args: Namespace) -> None:
 @_command("report-warehouse", _TARGET, _argument("report", "which report", choices=("quarters", "rejects")), *_RESULT)
 def _report_warehouse(spark: SparkSession, args: Namespace) -> None:
     """Show the stored facts by quarter, city and payment method, or the trips still skipped."""
-    warehouse = RideWarehouse(spark, args.target)
+    warehouse = RideWarehouse(spark, _existing_target(spark, args))
     if args.report == "quarters":
         _deliver(quarterly_summary(warehouse.read(FACT_TRIPS), warehouse.dimensions()), args)
     else:
@@ -251,7 +259,7 @@ def _refresh_movies(spark: SparkSession, args: Namespace) -> None:
 )
 def _report_movies(spark: SparkSession, args: Namespace) -> None:
     """Show the best stored movie per genre, ratings per decade, or takings per director."""
-    warehouse = MovieWarehouse(spark, args.target)
+    warehouse = MovieWarehouse(spark, _existing_target(spark, args))
     if args.report == "genres":
         _deliver(movie_reports.genre_winners(warehouse.movies().join(warehouse.genres(), "movie_key")), args)
     elif args.report == "decades":
@@ -285,7 +293,7 @@ def _stream_demand(spark: SparkSession, args: Namespace) -> None:
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Fold the many small loads of a stopped stream, or of many runs, into one per table."""
     store = RideWarehouse if args.store == "warehouse" else RideStream
-    store(spark, args.target).compact()
+    store(spark, _existing_target(spark, args)).compact()
 
 
 @_command(

@@ -20,9 +20,10 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     They keep the caller's job group and scratch scope. All finish before the first failure is raised.
     """
-    inherit = inheritable_thread_target(spark)
+    # Each action is wrapped on its own, since threads that shared a wrapper would share their job properties.
+    wrapped = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, action) for action in wrapped]
     return [future.result() for future in futures]
 
 

@@ -19,7 +19,7 @@ ADOPTED_RULES = TableSpec("adopted_rules", (Field("name", "string"), Field("cond
 
 @dataclass(frozen=True)
 class Rulebook:
-    """A table's adopted rules. They are kept inside its folder, and checked inserts and file loads obey them.
+    """A table's adopted rules. They are kept in its folder; checked inserts, file loads and merges obey them.
 
     An adopted rule replaces a declared one of the same name, so a rule can also be relaxed.
     """

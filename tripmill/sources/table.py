@@ -84,7 +84,7 @@ class Table:
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.spec.ddl)
-        reader = self.spark.read.format(self.format).schema(self.spec.ddl)
+        reader = self.spark.read.format(self.format).schema(self.spec.ddl).option("mode", "FAILFAST")
         if not self.spec.partition_by:
             return reader.load(folders)
         return reader.option("basePath", self.path).load(folders).select(*self.spec.columns)

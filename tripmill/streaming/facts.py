@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmill.operators.ordering import first_per_key
+from tripmill.plans.warehouse.dimensions import DIMENSIONS
 from tripmill.plans.warehouse.store import RideWarehouse
 from tripmill.streaming import runner
 
@@ -27,6 +28,8 @@ def start_fact_stream(trips: DataFrame, warehouse: RideWarehouse, interval: str
     Every batch looks its keys up in the dimensions as they are stored at that time, so they can be
     loaded while the stream runs. Facts carry the number of the latest complete batch run.
     """
+    if not all(warehouse.table(dimension.spec).exists() for dimension in DIMENSIONS):
+        raise ValueError(f"load the dimensions under {warehouse.root} first, or every trip would be skipped")
 
     def load(batch: DataFrame) -> None:
         outcome = warehouse.load_facts(_one_per_trip(batch), warehouse.progress().run)
