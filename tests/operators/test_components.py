@@ -1,6 +1,8 @@
 from itertools import pairwise
 from random import Random
 
+from pyspark.sql import functions as F
+
 from tests.builders import frame, rows_of
 from tripmill.operators.components import connected_components
 
@@ -17,5 +19,7 @@ def test_groups_equal_those_of_merging_sets(spark):
         merged = link.union(*(group for group in groups if group & link))
         groups = [group for group in groups if not group & link] + [merged]
 
-    expected = sorted((node, min(group), len(group)) for group in groups for node in group)
-    assert rows_of(connected_components(frame(spark, "a bigint, b bigint", links))) == expected
+    labelled = connected_components(frame(spark, "a bigint, b bigint", links))
+    found = rows_of(labelled.groupBy("component").agg(F.sort_array(F.collect_list("node"))))
+    assert sorted(nodes for _, nodes in found) == sorted(map(sorted, groups))
+    assert all(component in nodes for component, nodes in found)

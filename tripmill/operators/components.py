@@ -8,15 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.operators.joins import with_group_figures
 from tripmill.scratch import stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Group the nodes of undirected ``(a, b)`` links, over chains of any length.
 
-    Returns ``node``, ``component`` (the lowest node of its group) and ``size`` for every node that
-    is linked to another.
+    Returns every ``node`` that is linked to another, with the one node of its group that names the
+    ``component``.
 
     In each pass every node merges into the member of its neighbourhood with the lowest hash. That
     removes a fixed share of the nodes whatever the shape of the graph, so passes are logarithmic in
@@ -34,19 +33,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     for earlier in reversed(merges):
         followed = earlier.join(labels.toDF("target", "final"), "target", "left")
         labels = followed.select("node", F.coalesce("final", "target").alias("target"))
-    figures = {"component": F.min("node"), "size": F.count("*")}
-    return with_group_figures(stage(labels), ["target"], figures).drop("target")
+    return labels.toDF("node", "component")
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
     """The ``target`` into which each ``node`` merges, which may be the node itself."""
 
-    def lot(node: str) -> Column:
+    def lot(node: Column | str) -> Column:
         return F.xxhash64(node, F.lit(seed))
 
-    preferred_end = F.when(lot("a") <= lot("b"), F.col("a")).otherwise(F.col("b"))
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), preferred_end.alias("target"))
-    return offers.groupBy("node").agg(F.min_by("target", lot("target")).alias("target"))
+    node, neighbour = F.col("node"), F.col("neighbour")
+    preferred = F.when(lot(node) <= lot(neighbour), node).otherwise(neighbour)
+    # A node with a single neighbour goes wherever that goes, so a star of any size takes one pass.
+    leader = F.when(F.min(neighbour) == F.max(neighbour), F.min(neighbour)).otherwise(node)
+    both_ways = links.select("a", "b").union(links.select("b", "a")).toDF("node", "neighbour")
+    choices = stage(
+        both_ways.groupBy("node").agg(F.min_by(preferred, lot(preferred)).alias("target"), leader.alias("leader"))
+    )
+    followed = choices.select("node", "leader").join(choices.select(node.alias("leader"), "target"), "leader")
+    return followed.select("node", "target")
 
 
 def _links_between_targets(links: DataFrame, targets: DataFrame) -> DataFrame:

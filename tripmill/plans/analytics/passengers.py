@@ -9,6 +9,7 @@ from tripmill.functions.dates import month_label, month_number, period_start
 from tripmill.functions.numbers import percentage
 from tripmill.functions.trips import is_completed, trip_fare
 from tripmill.operators.components import connected_components
+from tripmill.operators.joins import with_group_figures
 from tripmill.operators.reshape import labelled_values
 from tripmill.scratch import stage
 
@@ -44,16 +45,28 @@ def cohort_activity(passengers: DataFrame, trips: DataFrame) -> DataFrame:
 def duplicate_accounts(passengers: DataFrame) -> DataFrame:
     """Each passenger's group: all accounts chained to it by a shared email or phone number.
 
-    Emails match ignoring case and outer spaces, phones by their digits. Accounts that share a
-    contact are each linked to the first of them, so links grow with the accounts, not their pairs.
+    The graph's nodes are the shared contacts, and an account that has two of them is a link. A
+    contact is thus one node however many accounts give it, and no two accounts are ever paired.
+    """
+    accounts = stage(_shared_contacts(passengers))
+    chained = accounts.join(connected_components(accounts), F.col("a") == F.col("node"), "left")
+    members = stage(chained.select("passenger_id", F.coalesce("component", "a").alias("component")))
+    groups = with_group_figures(members, ["component"], {"first": F.min("passenger_id"), "size": F.count("*")})
+    return passengers.join(groups, "passenger_id", "left").select(
+        "passenger_id",
+        F.coalesce("first", "passenger_id").alias("group_id"),
+        F.coalesce("size", F.lit(1)).alias("group_size"),
+    )
+
+
+def _shared_contacts(passengers: DataFrame) -> DataFrame:
+    """Each account that shares a contact, with its shared contacts ``a`` and ``b``, which are equal if it has one.
+
+    Emails match ignoring case and outer spaces, phones by their digits. A contact goes by the lowest
+    id among the accounts that give it.
     """
     spelt = {"email": F.lower(F.trim("email")), "phone": F.regexp_replace("phone_number", "[^0-9]", "")}
     contacts = passengers.select("passenger_id", labelled_values(spelt, "kind", "contact")).where("contact != ''")
     holders = contacts.groupBy("kind", "contact").agg(F.min("passenger_id").alias("first"), F.count("*").alias("size"))
     shared = contacts.join(stage(holders.where("size > 1")), ["kind", "contact"])
-    groups = connected_components(shared.select(F.col("passenger_id").alias("a"), F.col("first").alias("b")))
-    return passengers.join(groups, F.col("passenger_id") == F.col("node"), "left").select(
-        "passenger_id",
-        F.coalesce("component", "passenger_id").alias("group_id"),
-        F.coalesce("size", F.lit(1)).alias("group_size"),
-    )
+    return shared.groupBy("passenger_id").agg(F.min("first").alias("a"), F.max("first").alias("b"))
