@@ -132,3 +132,18 @@ def test_sql_parameters_are_values_and_saved_views_are_at_hand(ask, awkward_data
     assert rows_of(ask("sql", statement, awkward_data, "--param", "id=3")) == [(3,)]
     with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
         ask("sql", statement, awkward_data, "--param", "id=1 OR 1=1")
+
+
+def test_a_standard_query_takes_typed_parameters(ask, awkward_data):
+    page = ask("query", "rides_sorted_page", awkward_data, "--param", "size=2", "--param", "offset=7")
+    assert column_of(page, "position") == [8, 9]
+    latest = ask("query", "rides_completed_after", awkward_data, "--param", "day=2026-12-31")
+    assert {ended.year for ended in column_of(latest, "completed_at")} == {2027}
+    with pytest.raises(ValueError, match="top_fares has no parameter size"):
+        ask("query", "top_fares", awkward_data, "--param", "size=2")
+
+
+def test_the_help_says_what_each_query_is_for(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    assert "top_fares [count]\n    The most expensive rides." in capsys.readouterr().out

@@ -6,7 +6,6 @@ import pytest
 
 from tests.builders import plan_of
 from tests.comparison import assert_matches_sql, assert_surrogate_keys, running_ahead
-from tripmill.cli import standard_queries
 from tripmill.plans.analytics import queries as analytics
 from tripmill.plans.analytics import sql as analytics_sql
 from tripmill.plans.movies import queries as movies
@@ -17,6 +16,7 @@ from tripmill.plans.rides import queries as rides
 from tripmill.plans.rides import sql as rides_sql
 from tripmill.plans.warehouse import queries as warehouse
 from tripmill.plans.warehouse import sql as warehouse_sql
+from tripmill.standard import standard_queries
 from tripmill.streaming import queries as streams
 from tripmill.streaming import sql as streams_sql
 

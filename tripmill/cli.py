@@ -2,36 +2,30 @@
 
 from __future__ import annotations
 
-import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.operators.gates import insert_all_or_nothing
 from tripmill.operators.rulebook import Rulebook
 from tripmill.plans.adhoc import run_sql
-from tripmill.plans.analytics import queries as analytics_queries
-from tripmill.plans.movies import queries as movie_queries
 from tripmill.plans.movies import reports as movie_reports
 from tripmill.plans.movies.landing import MovieLanding
 from tripmill.plans.movies.tables import MOVIE_RESPONSES
 from tripmill.plans.movies.warehouse import MovieWarehouse
-from tripmill.plans.operational import queries as operational_queries
 from tripmill.plans.operational.extract import extract_tables, with_cancelling_side
 from tripmill.plans.operational.load import checked_load
 from tripmill.plans.operational.lookup import ClusteredTrips
 from tripmill.plans.operational.tables import OPERATIONAL_TABLES, TRIP_CANCELLATIONS, TRIPS
-from tripmill.plans.rides import queries as ride_queries
 from tripmill.plans.rides.feed import merge_ratings
 from tripmill.plans.rides.ingest import DailyIngest, reload_rides
 from tripmill.plans.rides.normalize import NormalizedRides
 from tripmill.plans.rides.summary import publish_report, report_text
 from tripmill.plans.rides.tables import RIDE_FILE_LINES, RIDES, SOURCED_RIDES
-from tripmill.plans.warehouse import queries as warehouse_queries
 from tripmill.plans.warehouse.calendars import RIDE_CALENDAR
 from tripmill.plans.warehouse.reports import quarterly_summary
 from tripmill.plans.warehouse.store import RideWarehouse
@@ -44,7 +38,7 @@ from tripmill.sources.dataset import has_table, read_database, read_for_parsing,
 from tripmill.sources.drop_folder import DropFolder
 from tripmill.sources.filesystem import exists
 from tripmill.sources.table import Table
-from tripmill.streaming import queries as stream_queries
+from tripmill.standard import describe_queries, run_query, standard_queries
 from tripmill.streaming.demand import start_demand_stream
 from tripmill.streaming.facts import start_fact_stream
 from tripmill.streaming.rides import RideStream
@@ -55,23 +49,36 @@ logger = logging.getLogger(__name__)
 Job = Callable[[SparkSession, Namespace], None]
 Argument = tuple[str, dict[str, Any]]
 
-_COMMANDS: dict[str, tuple[Job, Sequence[Argument]]] = {}
+
+class _Command(NamedTuple):
+    name: str
+    job: Job
+    arguments: Sequence[Argument]
+    epilog: str | None
+
+
+_COMMANDS: list[_Command] = []
 
 
 def _argument(name: str, help: str, **options: Any) -> Argument:
     return name, {"help": help, **options}
 
 
-def _command(name: str, *arguments: Argument) -> Callable[[Job], Job]:
+def _command(name: str, *arguments: Argument, epilog: str | None = None) -> Callable[[Job], Job]:
     """Offer a job as a command. Its docstring becomes the help text."""
 
     def register(job: Job) -> Job:
-        _COMMANDS[name] = job, arguments
+        _COMMANDS.append(_Command(name, job, arguments, epilog))
         return job
 
     return register
 
 
+def _name_and_value(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 _DATASET = _argument("dataset", "folder of Parquet exports or stored tables")
 _TARGET = _argument("target", "folder under which the job keeps its tables")
 _DROP_FOLDER = _argument("drop_folder", "folder in which the daily CSV files arrive")
@@ -79,6 +86,9 @@ _RAW_FOLDER = _argument("raw_folder", "folder of the landed JSON")
 _STRICT = _argument("--strict", "write nothing if any row is refused", action="store_true")
 _AS_OF = _argument("--as-of", "the time to treat as now", type=datetime.fromisoformat)
 _LAST_YEAR = _argument("--last-year", "end of the calendar (%(default)s)", type=int, default=RIDE_CALENDAR[1].year)
+_PARAMETER = _argument(
+    "--param", "set a parameter", action="append", type=_name_and_value, default=[], metavar="NAME=VALUE"
+)
 _RESULT = (
     _argument("--output", "write the whole result to this new Parquet folder"),
     _argument("--show", "rows to print without --output (%(default)s)", type=int, default=20, metavar="ROWS"),
@@ -91,17 +101,6 @@ _STREAM = (
 )
 
 
-def standard_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of all ``queries`` modules, by name."""
-    modules = (ride_queries, operational_queries, analytics_queries, warehouse_queries, movie_queries, stream_queries)
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def _database(spark: SparkSession, name: str) -> Database:
     if database := Database.from_settings(spark, name):
         return database
@@ -298,34 +297,32 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 @_command(
     "query",
-    _argument("name", "one of: %(choices)s", choices=sorted(standard_queries()), metavar="name"),
+    _argument("name", "one of the queries below", choices=sorted(standard_queries()), metavar="name"),
     _DATASET,
+    _PARAMETER,
     *_RESULT,
+    epilog=describe_queries(),
 )
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a standard query."""
-    _deliver(standard_queries()[args.name](spark, args.dataset), args)
+    _deliver(run_query(spark, args.dataset, args.name, dict(args.param)), args)
 
 
-@_command(
-    "sql",
-    _argument("statement", "a Spark SQL query"),
-    _DATASET,
-    _argument("--param", "bind :NAME to a value", action="append", default=[], metavar="NAME=VALUE"),
-    *_RESULT,
-)
+@_command("sql", _argument("statement", "a query, with :NAME for each parameter"), _DATASET, _PARAMETER, *_RESULT)
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a Spark SQL statement over the tables of a dataset."""
-    parameters = dict(parameter.split("=", 1) for parameter in args.param)
-    _deliver(run_sql(spark, args.dataset, args.statement, parameters), args)
+    _deliver(run_sql(spark, args.dataset, args.statement, dict(args.param)), args)
 
 
 def build_parser() -> ArgumentParser:
+    """A parser whose result names the ``job`` to run and holds its arguments."""
     parser = ArgumentParser(prog="tripmill", description=__doc__)
     parser.add_argument("--log-file", help="also append the log to this local file")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for name, (job, arguments) in _COMMANDS.items():
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+    for name, job, arguments, epilog in _COMMANDS:
+        command = commands.add_parser(
+            name, help=job.__doc__, description=job.__doc__, epilog=epilog, formatter_class=RawDescriptionHelpFormatter
+        )
         command.set_defaults(job=job)
         for argument, options in arguments:
             command.add_argument(argument, **options)
@@ -343,6 +340,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Parse the command line, set up logging, and run the job in a session of its own."""
     args = build_parser().parse_args(arguments)
     handlers = [logging.StreamHandler(), *([logging.FileHandler(args.log_file)] if args.log_file else [])]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s", handlers=handlers)
