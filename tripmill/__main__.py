@@ -1,3 +1,6 @@
+"""Entry point for ``python -m tripmill`` and for ``spark-submit``."""
+
 from tripmill.cli import main
 
-main()
+if __name__ == "__main__":
+    main()

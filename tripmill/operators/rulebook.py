@@ -27,6 +27,7 @@ class Rulebook:
     table: Table
 
     def rules(self) -> list[Check]:
+        """The rules adopted so far."""
         return [Check(*rule) for rule in self._store.read().collect()] if self._store.exists() else []
 
     def blockers(self, rule: Check) -> DataFrame:

@@ -1,7 +1,7 @@
 """Each trip seen against the other trips of its driver, or against all trips.
 
-Every result has one row per trip, of any status, whose driver exists. Names are joined on last, so
-that the sorts move narrow rows.
+Every result has one row per trip, of any status, whose driver exists. Where possible, names are
+joined on last, so that the sorts move narrow rows.
 """
 
 from __future__ import annotations

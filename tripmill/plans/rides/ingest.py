@@ -90,6 +90,7 @@ class DailyIngest:
 
     @classmethod
     def under(cls, spark: SparkSession, root: str) -> DailyIngest:
+        """The job whose three tables live under ``root``."""
         return cls(*(Table.under(spark, root, spec) for spec in (SOURCED_RIDES, QUARANTINED_LINES, FILE_LEDGER)))
 
     def pending_files(self, source: DropFolder) -> list[str]:

@@ -27,9 +27,11 @@ def _as_decimal(units: str, precision: int, scale: int) -> str:
 
 
 def collapsed(text: str) -> str:
+    """The text with each run of ASCII white space made one space, and trimmed."""
     return rf"trim(regexp_replace({text}, '[ \t\n\x0B\f\r]+', ' ', 'g'), ' ')"
 
 
 def cleaned(name: str) -> str:
+    """The standard spelling of a name: collapsed, with each word capitalised."""
     pieces = rf"regexp_extract_all({collapsed(name)}, '[\pL\pN]+|[^\pL\pN]')"
     return f"coalesce(array_to_string([upper(piece[1]) || lower(piece[2:]) FOR piece IN {pieces}], ''), '')"

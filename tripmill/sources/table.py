@@ -58,6 +58,7 @@ class Table:
         return cls(spark, f"{root}/{spec.name}", spec, format)
 
     def folders(self) -> list[str]:
+        """The load folders that hold the present content."""
         return current_folders(self.spark, self.path)
 
     def exists(self) -> bool:

@@ -36,6 +36,7 @@ class RideStream:
 
     @property
     def quarantine(self) -> Table:
+        """The invalid lines, each with its reason."""
         return Table.under(self.spark, self.root, QUARANTINED_FEED_LINES)
 
     @property
@@ -44,6 +45,7 @@ class RideStream:
         return Table.under(self.spark, self.root, RIDE_ARRIVALS)
 
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start or resume applying a stream of feed lines."""
         return runner.start(lines, self.apply_batch, f"{self.root}/ride_progress", interval)
 
     def rides(self) -> DataFrame:
