@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, rows_of
 from tripmill.schema import Field, TableSpec
-from tripmill.sources.table import Table
+from tripmill.sources.table import Table, gathered
 
 ITEMS = TableSpec(
     "items", (Field("id", "int"), Field("kind", "string", default="'plain'"), Field("note", "string", nullable=True))
@@ -56,6 +56,10 @@ def test_compacting_keeps_the_rows(spark, table):
     assert len(table.read().inputFiles()) == 1
 
 
+def test_gathered_rows_of_many_tasks_make_one_file(spark, table):
+    assert len(table.append(gathered(spark.range(8, numPartitions=8))).inputFiles()) == 1
+
+
 def test_a_default_fills_an_omitted_column_but_not_a_null(spark):
     assert rows_of(ITEMS.conform(frame(spark, "kind string, id bigint", [(None, 1)]))) == [(1, None, None)]
     with pytest.raises(ValueError, match="items.id is required"):

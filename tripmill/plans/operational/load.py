@@ -17,7 +17,7 @@ from tripmill.schema import Field, TableSpec, dependency_levels, parents_first
 from tripmill.scratch import scratch_scope, stage
 from tripmill.sources import catalog
 from tripmill.sources.generated import literal_rows
-from tripmill.sources.table import Table
+from tripmill.sources.table import Table, gathered
 
 logger = logging.getLogger(__name__)
 
@@ -66,7 +66,7 @@ def checked_load(
         accepted, refused = side_by_side(
             spark,
             lambda: Table.under(spark, root, spec).replace(checked[spec].accepted),
-            lambda: Table.under(spark, root, quarantine_of(spec)).replace(checked[spec].refused),
+            lambda: Table.under(spark, root, quarantine_of(spec)).replace(gathered(checked[spec].refused)),
         )
         return _Checked(accepted, refused)
 

@@ -23,7 +23,7 @@ from tripmill.scratch import scratch_scope, stage
 from tripmill.sources.csv_lines import parse_lines
 from tripmill.sources.drop_folder import DropFolder
 from tripmill.sources.generated import literal_rows
-from tripmill.sources.table import Table
+from tripmill.sources.table import Table, gathered
 
 logger = logging.getLogger(__name__)
 
@@ -56,7 +56,7 @@ def reload_rides(source: DropFolder, root: str, strict: bool = False) -> ReloadC
         refused = lines.where(F.col("reason").isNotNull())
         if strict and (example := refused.first()):
             raise ConstraintViolation(f"{example.file_name} has a bad line: {example.reason}")
-        quarantined = quarantine.replace(refused)
+        quarantined = quarantine.replace(gathered(refused))
         loaded = rides.replace(lines.where(F.col("reason").isNull()))
     counts = row_counts({"loaded": loaded, "quarantined": quarantined})
     logger.info("rides reloaded: %d loaded, %d quarantined", counts["loaded"], counts["quarantined"])
@@ -149,7 +149,7 @@ class DailyIngest:
     def _set_aside(self, lines: DataFrame) -> None:
         invalid = lines.where(F.col("problems").isNotNull()).withColumnRenamed("problems", "reason")
         done = self.quarantine.read().select("file_name").distinct()
-        self.quarantine.append(invalid.join(done, "file_name", "left_anti"))
+        self.quarantine.append(gathered(invalid.join(done, "file_name", "left_anti")))
 
     def _record(self, names: Sequence[str], files: DataFrame) -> None:
         # Counting in the table rather than in this run includes what a stopped run had stored.

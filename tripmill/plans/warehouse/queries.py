@@ -24,6 +24,7 @@ from tripmill.plans.warehouse.tables import FACT_TRIPS, LOAD_AUDIT, REJECTED_TRI
 from tripmill.schema import TableSpec
 from tripmill.scratch import scratch_path
 from tripmill.sources.dataset import read_database, read_table
+from tripmill.sources.table import gathered
 
 LOOKBACK_CHOICES = (1, 3, 7, 14, 30, 60)
 
@@ -106,7 +107,7 @@ def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the trips that a load skips, each with the first lookup that fails."""
     source = read_database(spark, data_dir, SOURCE_TABLES)
     rejected = facts.rejects(source[TRIPS], dimensions.preview_dimensions(source))
-    return _new_warehouse(spark).table(REJECTED_TRIPS.without_fields("load_run")).append(rejected)
+    return _new_warehouse(spark).table(REJECTED_TRIPS.without_fields("load_run")).append(gathered(rejected))
 
 
 def star_measure_summary(spark: SparkSession, data_dir: str) -> DataFrame:

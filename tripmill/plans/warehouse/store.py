@@ -28,7 +28,7 @@ from tripmill.plans.warehouse.tables import DIM_DATE, DIM_TIME, FACT_TRIPS, LOAD
 from tripmill.schema import TableSpec
 from tripmill.scratch import scratch_scope, stage
 from tripmill.sources.generated import literal_rows, no_rows
-from tripmill.sources.table import Table
+from tripmill.sources.table import Table, gathered
 
 logger = logging.getLogger(__name__)
 
@@ -152,7 +152,8 @@ class RideWarehouse:
     def _record_rejects(self, trips: DataFrame, dimensions: facts.Dimensions, run: int) -> int:
         # This second pass reads only the ids, which is much cheaper than keeping every resolved trip.
         with scratch_scope(self.spark):
-            rejected = stage(facts.rejects(trips, dimensions, self.calendar)).withColumn("load_run", F.lit(run))
+            found = facts.rejects(trips, dimensions, self.calendar)
+            rejected = stage(gathered(found)).withColumn("load_run", F.lit(run))
             if skipped := rejected.count():
                 insert_absent(self.table(REJECTED_TRIPS), rejected, ["trip_id", "reason"])
         return skipped

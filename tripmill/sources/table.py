@@ -43,6 +43,14 @@ def current_folders(spark: SparkSession, path: str) -> list[str]:
     return [load.folder for load in loads if load.number >= first]
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """The few rows that a filter leaves of a large scan, in partitions of a good size for writing.
+
+    Without this small shuffle, every task of the scan would write a tiny file of its own.
+    """
+    return rows.hint("rebalance")
+
+
 @dataclass(frozen=True)
 class Table:
     """The table declared by ``spec`` and stored at ``path``. Before its first load it reads as empty."""
