@@ -47,6 +47,19 @@ def test_a_rerun_skips_finished_requests_and_keeps_the_first_payload(spark, land
     assert "PartitionFilters: [isnotnull(shard" in plan_of(landing.find("tt1"))
 
 
+def test_each_failed_answer_is_kept_once_with_its_message(spark, landing):
+    refusal = response(1, "typo", '{"Response": "False", "Error": "Not found"}')
+    responses = log(spark, refusal, refusal, response(2, "cut", '{"Resp'), response(3, "heat", search_body([], 0), 1))
+    for _ in range(2):
+        landing.land_titles(responses)
+    landing.land_searches(responses)
+    assert rows_of(landing.table(tables.FAILED_ANSWERS).read()) == [
+        (1, "title", "typo", "refused", "Not found"),
+        (2, "title", "cut", "malformed", None),
+        (3, "search", "heat", "empty", None),
+    ]
+
+
 def test_a_stop_before_the_manifest_lands_no_movie_twice(spark, landing, stopping_before):
     responses = log(spark, response(1, "one", movie_body("tt1")))
     with stopping_before("manifest"):

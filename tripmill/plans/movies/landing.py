@@ -1,4 +1,4 @@
-"""The raw layer: each movie's untouched JSON, the manifest of finished requests, and search results."""
+"""The raw layer: each movie's untouched JSON, the manifest of finished requests, searches and failures."""
 
 from __future__ import annotations
 
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tripmill.concurrency import side_by_side
 from tripmill.operators.changes import upsert
 from tripmill.operators.joins import unmatched
-from tripmill.plans.movies.responses import FETCH_ORDER, earliest_good, of_kind, request_key, with_answer
+from tripmill.operators.keys import insert_absent
+from tripmill.plans.movies.responses import earliest_good, of_kind, request_key, with_answer
 from tripmill.plans.movies.search import collect_hits, search_pages
-from tripmill.plans.movies.tables import MANIFEST, PAYLOADS, SEARCH_HITS
+from tripmill.plans.movies.tables import FAILED_ANSWERS, MANIFEST, PAYLOADS, SEARCH_HITS
 from tripmill.schema import TableSpec
 from tripmill.scratch import scratch_scope, stage
 from tripmill.sources.documents import read_documents
@@ -29,15 +30,9 @@ def _shard(imdb_id: Column) -> Column:
     return F.pmod(F.xxhash64(imdb_id), F.lit(_SHARDS)).cast("int")
 
 
-def _log_failures(answers: DataFrame, what: str) -> None:
-    failures = answers.where(F.col("outcome") != "ok").groupBy("outcome").agg(F.count_distinct("response_id"))
-    for outcome, count in sorted(failures.collect()):
-        logger.warning("%d %s passed over as %s", count, what, outcome)
-
-
 @dataclass(frozen=True)
 class MovieLanding:
-    """Three JSON-lines tables under one folder. Many payloads share a file, as a file each would not scale."""
+    """Four JSON-lines tables under one folder. Many payloads share a file, as a file each would not scale."""
 
     spark: SparkSession
     root: str
@@ -58,8 +53,8 @@ class MovieLanding:
         with scratch_scope(self.spark):
             parsed = with_answer(self.pending(of_kind(responses, "title")), "body")
             payload = F.when(F.col("imdb_id").isNotNull(), F.col("body")).alias("payload")
-            answers = stage(parsed.select("request_key", *FETCH_ORDER, "outcome", "imdb_id", payload))
-            side_by_side(self.spark, lambda: self._add_movies(answers), lambda: _log_failures(answers, "title answers"))
+            answers = stage(parsed.select(*FAILED_ANSWERS.columns, "request_key", "fetched_at", "imdb_id", payload))
+            side_by_side(self.spark, lambda: self._add_movies(answers), lambda: self._add_failures(answers))
             self.table(MANIFEST).append(earliest_good(answers, "request_key"))
 
     def land_searches(self, responses: DataFrame) -> None:
@@ -69,7 +64,7 @@ class MovieLanding:
             side_by_side(
                 self.spark,
                 lambda: upsert(self.table(SEARCH_HITS), collect_hits(pages), ["keyword"]),
-                lambda: _log_failures(pages, "search pages"),
+                lambda: self._add_failures(pages),
             )
 
     def find(self, imdb_id: str) -> DataFrame:
@@ -89,3 +84,10 @@ class MovieLanding:
         payloads = self.table(PAYLOADS)
         new = unmatched(earliest_good(answers, "imdb_id"), payloads.read(), ["imdb_id"])
         payloads.append(new.withColumn("shard", _shard(F.col("imdb_id"))).hint("rebalance", "shard"))
+
+    def _add_failures(self, answers: DataFrame) -> None:
+        """Keep each failed answer once, and log how many new ones there are."""
+        failed = answers.where(F.col("outcome") != "ok")
+        new = insert_absent(self.table(FAILED_ANSWERS), failed, ["response_id"], first_by=["fetched_at"])
+        for kind, outcome, count in sorted(new.groupBy("request_kind", "outcome").count().collect()):
+            logger.warning("%d %s answers passed over as %s", count, kind, outcome)

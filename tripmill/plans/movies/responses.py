@@ -15,12 +15,13 @@ FETCH_ORDER = ("fetched_at", "response_id")
 
 
 def with_answer(rows: DataFrame, text: str, members: Sequence[str] = ()) -> DataFrame:
-    """Parse the column ``text`` once, adding the struct ``answer``, its ``outcome`` and its ``imdb_id``.
+    """Parse the column ``text`` once, adding the struct ``answer`` and its ``outcome``, ``error`` and ``imdb_id``.
 
     The outcome is ``ok`` or ``refused`` as the answer's flag says, ``no_answer`` for a null text, and
-    otherwise ``malformed``. Only an ``ok`` answer with a well-formed id has an ``imdb_id``.
+    otherwise ``malformed``. Only a refusal has an ``error``, and only an ``ok`` answer with a
+    well-formed id has an ``imdb_id``.
     """
-    parsed = compute_once(rows, answer=json_object(F.col(text), ["Response", "imdbID", *members]))
+    parsed = compute_once(rows, answer=json_object(F.col(text), ["Response", "Error", "imdbID", *members]))
     flag, given_id = F.col("answer.Response"), F.col("answer.imdbID")
     outcome = (
         F.when(flag == "True", "ok")
@@ -29,7 +30,8 @@ def with_answer(rows: DataFrame, text: str, members: Sequence[str] = ()) -> Data
         .otherwise("malformed")
     )
     imdb_id = F.when((flag == "True") & given_id.rlike(r"\Att\d+\z"), given_id)
-    return parsed.withColumns({"outcome": outcome, "imdb_id": imdb_id})
+    error = F.when(flag == "False", F.col("answer.Error"))
+    return parsed.withColumns({"outcome": outcome, "error": error, "imdb_id": imdb_id})
 
 
 def request_key() -> Column:
@@ -48,9 +50,8 @@ def earliest_good(answers: DataFrame, key: str) -> DataFrame:
 
 def triage(responses: DataFrame) -> DataFrame:
     """Each response once, with its outcome, the error message of a refusal and the id of a found movie."""
-    error = F.when(F.col("outcome") == "refused", F.col("answer.Error"))
-    answers = with_answer(responses, "body", ["Error"])
-    return answers.select("response_id", "request_kind", "outcome", error.alias("error"), "imdb_id").distinct()
+    answers = with_answer(responses, "body")
+    return answers.select("response_id", "request_kind", "outcome", "error", "imdb_id").distinct()
 
 
 def unanswered_requests(responses: DataFrame) -> DataFrame:

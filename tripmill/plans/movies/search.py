@@ -23,10 +23,12 @@ def search_pages(responses: DataFrame) -> DataFrame:
     total = F.col("answer.totalResults")
     has_hits = F.coalesce(F.array_size("hits"), F.lit(0)) > 0
     return compute_once(answers, hits=json_objects(F.col("answer.Search"), list(_HIT_COLUMNS))).select(
-        F.col("request_text").alias("keyword"),
+        "request_kind",
+        "request_text",
         "page_number",
         *FETCH_ORDER,
         F.when((F.col("outcome") == "ok") & ~has_hits, "empty").otherwise(F.col("outcome")).alias("outcome"),
+        "error",
         F.when(total.rlike(r"\A\d+\z"), total.try_cast("bigint")).alias("announced"),
         "hits",
     )
@@ -39,8 +41,9 @@ def collect_hits(pages: DataFrame) -> DataFrame:
     missing, or until they hold the total that page 1 announced.
     """
     page, size = F.col("page_number"), F.array_size("hits")
-    answered = pages.where((F.col("outcome") == "ok") & (page >= 1))
-    good = stage(first_per_key(answered, ["keyword", "page_number"], FETCH_ORDER))
+    answered = pages.where((F.col("outcome") == "ok") & (page >= 1)).withColumnRenamed("request_text", "keyword")
+    earliest = first_per_key(answered, ["keyword", "page_number"], FETCH_ORDER)
+    good = stage(earliest.select("keyword", "page_number", "announced", "hits"))
     amounts = {"pages_so_far": F.lit(1), "hits_so_far": size, "total_results": F.when(page == 1, F.col("announced"))}
     progress = with_running_totals(good, ["keyword"], ["page_number"], amounts)
 

@@ -23,6 +23,16 @@ PAYLOADS = TableSpec(
 
 MANIFEST = TableSpec("manifest", (Field("request_key", "string"), Field("imdb_id", "string")))
 
+# Each answer that the landing passed over, with the service's own message if it gave one.
+FAILED_ANSWERS = TableSpec(
+    "failed_answers",
+    (
+        *MOVIE_RESPONSES.pick("response_id", "request_kind", "request_text"),
+        Field("outcome", "string"),
+        Field("error", "string", nullable=True),
+    ),
+)
+
 SEARCH_HITS = TableSpec(
     "search_hits",
     (
