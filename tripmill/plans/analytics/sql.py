@@ -186,11 +186,17 @@ WITH RECURSIVE contacts AS (
     UNION ALL
     SELECT passenger_id, 'phone ' || nullif(regexp_replace(phone_number, '[^0-9]', '', 'g'), '') FROM passengers
 ),
-links AS (SELECT a.passenger_id AS member, b.passenger_id AS other FROM contacts a JOIN contacts b USING (contact)),
-reached (passenger_id, member) AS (
-    SELECT passenger_id, passenger_id FROM passengers
+spokes AS (
+    SELECT passenger_id AS member, min(passenger_id) OVER (PARTITION BY contact) AS other
+    FROM contacts WHERE contact IS NOT NULL
+),
+links AS (FROM spokes UNION SELECT other, member FROM spokes),
+reached (origin, member) AS (
+    SELECT passenger_id, passenger_id
+    FROM passengers WHERE passenger_id NOT IN (SELECT member FROM spokes WHERE other < member)
     UNION
-    SELECT passenger_id, other FROM reached JOIN links USING (member)
+    SELECT origin, other FROM reached JOIN links USING (member) WHERE other > origin
 )
-SELECT passenger_id, min(member) AS group_id, count(*) AS group_size FROM reached GROUP BY passenger_id
+SELECT member AS passenger_id, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
+FROM reached GROUP BY member
 """
