@@ -47,3 +47,13 @@ def by_id(rows: DataFrame, *columns: str) -> dict:
     found = {row[0]: tuple(row[1:]) if len(columns) > 1 else row[1] for row in collected}
     assert len(found) == len(collected)
     return found
+
+
+def lowest_linked(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """Brute force: the lowest node that each node can reach."""
+    groups = {node: {node} for node in nodes}
+    for a, b in links:
+        if groups[a] is not groups[b]:
+            merged = groups[a] | groups[b]
+            groups.update(dict.fromkeys(merged, merged))
+    return {node: min(group) for node, group in groups.items()}

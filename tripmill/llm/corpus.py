@@ -28,15 +28,27 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
 
 
 def one_per_id(rows: DataFrame, key: str = "doc_id", value: str = "text") -> DataFrame:
-    """Just ``key`` and ``value``, with each key once, for operators whose results refer to rows by key.
+    """Each key once, for operators whose results refer to rows by key.
 
-    A row without a key cannot be referred to and is left out. Rows that share a key are one item, which
-    has the greatest of their values. Only the keys are shuffled unless some of them do repeat.
+    A row without a key cannot be referred to and is left out. Of rows that share a key, that with the
+    greatest ``value`` stays. Only the keys are shuffled unless some of them do repeat.
     """
-    named = rows.select(F.col(key).cast("long"), value).where(F.col(key).isNotNull())
+    named = rows.where(F.col(key).isNotNull())
     if named.groupBy(key).count().where("count > 1").isEmpty():
         return named
-    return settle(named.groupBy(key).agg(F.max(value).alias(value)))
+    row = F.struct("*")
+    return settle(named.groupBy(key).agg(F.max_by(row, F.struct(value, F.to_json(row))).alias("row")).select("row.*"))
+
+
+def texts_by_id(docs: DataFrame) -> DataFrame:
+    """Just ``doc_id`` and ``text``, with each id once."""
+    return one_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
+
+
+def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is not among ``unwanted``, with their columns in order."""
+    ids = settle(unwanted.select("doc_id"))
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
 def lowest_reachable(links: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.llm.corpus import one_per_id
+from tripmill.llm.corpus import texts_by_id
 from tripmill.scratch import stage
 
 REACH = 200
@@ -81,7 +81,7 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     Null and empty texts have no findings. Rows without an id are left out, and rows that share one are a
     single document with the greatest of their texts. Other columns are ignored, and no rows give no rows.
     """
-    parts = stage(_parts(one_per_id(docs)))
+    parts = stage(_parts(texts_by_id(docs)))
     return parts.where("NOT weak").unionByName(_supported(parts, reach))
 
 

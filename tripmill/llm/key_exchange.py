@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.llm.arrays import from_blobs, run_starts, scramble, to_blobs, to_lists
@@ -19,6 +19,12 @@ PACKET = "bucket long, kind long, keys binary, places binary"
 PLACE = np.dtype([("doc_id", "<i8"), ("position", "<i4")])
 # A packet holds keys with the places that ask about them, keys that merely occur, or places known to repeat.
 _ASKING, _OCCURRING, _REPEATED = range(3)
+_KEYS_PER_BUCKET = 1_400_000
+
+
+def bucket_count(spark: SparkSession, keys: int) -> int:
+    """Enough buckets to keep the cluster busy, and for one bucket of about so many ``keys`` to fit a task."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), keys // _KEYS_PER_BUCKET)
 
 
 def pack_keys(keys: np.ndarray, asking: np.ndarray, places: np.ndarray, buckets: int) -> pa.RecordBatch:

@@ -7,9 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.llm.corpus import read_corpus_table, word_count
+from tripmill.llm.corpus import is_held_out, read_corpus_table, word_count
 from tripmill.llm.credentials import KINDS, find_secrets
+from tripmill.llm.decontamination import find_leaks
+from tripmill.llm.embedding_dedup import near_duplicate_vectors
+from tripmill.llm.language import fit_language_model, predicted_language
+from tripmill.llm.licenses import find_licenses
 from tripmill.llm.mixing import cyclic_weights, repeat_at_rates, source_rates
+from tripmill.llm.near_dedup import near_duplicate_groups
+from tripmill.llm.quality import ACCEPT_SCORE, fit_quality_model, quality_score
 from tripmill.llm.substring_dedup import remove_repeats
 from tripmill.llm.token_store import read_tokens, write_tokens
 from tripmill.scratch import scratch_path, stage
@@ -32,6 +38,11 @@ def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_index(_documents(spark, data_dir))
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near duplicates, and the group that they chain it to."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated passages, with a digest of the words it keeps."""
     single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\x09-\x0D]", " "))
@@ -39,6 +50,31 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the labels of the held-out quarter."""
+    docs = _documents(spark, data_dir)
+    model = fit_quality_model(docs, read_corpus_table(spark, data_dir, "labels").where(~is_held_out()))
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), quality_score(spark, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= ACCEPT_SCORE).cast("int"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the held-out quarter."""
+    docs = _documents(spark, data_dir)
+    guess = predicted_language(spark, fit_language_model(docs.where(~is_held_out())))
+    guessed = docs.select("doc_id", is_held_out().alias("held_out"), guess.alias("guess"))
+    return guessed.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that each document states most clearly, if any, and all that it states."""
+    docs = _documents(spark, data_dir)
+    stated = find_licenses(docs).groupBy("doc_id")
+    clearest = F.min_by("license", F.struct(-F.col("dice"), "license")).alias("license")
+    every = F.array_join(F.sort_array(F.collect_list("license")), ",").alias("licenses")
+    return _for_all(docs, stated.agg(clearest, F.max("dice").alias("dice"), every))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets and linked credential parts, with a digest of those that stand on their own."""
     docs = _documents(spark, data_dir)
@@ -60,6 +96,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and whether it is the one to keep."""
+    return near_duplicate_groups(_documents(spark, data_dir))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the weighted mix takes from each document, beside its source's size and target."""
     sizes = stage(_documents(spark, data_dir).select("doc_id", "source", word_count("text").alias("size")))
@@ -73,6 +114,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document quotes the benchmark, how many of its items, and the most that it has of one."""
+    docs = _documents(spark, data_dir)
+    leaks = find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark")).groupBy("doc_id")
+    figures = _for_all(docs, leaks.agg(F.count("*").alias("n_items"), F.max("coverage").alias("coverage")))
+    contaminated = F.col("n_items").isNotNull().alias("contaminated")
+    return figures.select("doc_id", contaminated, "n_items", "coverage").fillna(0, ["n_items", "coverage"])
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 

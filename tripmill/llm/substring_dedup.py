@@ -24,13 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.llm.arrays import from_lists, offsets_of, owners, ranges
-from tripmill.llm.corpus import one_per_id
-from tripmill.llm.key_exchange import PACKET, PLACE, pack_keys, repeated_places
+from tripmill.llm.corpus import texts_by_id
+from tripmill.llm.key_exchange import PACKET, PLACE, bucket_count, pack_keys, repeated_places
 from tripmill.llm.runtime import map_texts, settle
 from tripmill.llm.words import Words
 
 WINDOW_WORDS = 35
-_TEXT_BYTES_PER_BUCKET = 8 << 20
+_USUAL_BYTES_PER_WORD = 6
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -38,7 +38,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
     Rows are treated as in :func:`remove_repeats`.
     """
-    return _spans(one_per_id(docs), window).select("doc_id", F.inline("spans"))
+    return _spans(texts_by_id(docs), window).select("doc_id", F.inline("spans"))
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -49,7 +49,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     whole, and null stays null. Rows without an id are left out, and rows that share one are a single
     document with the greatest of their texts. Other columns are ignored, and no rows give no rows.
     """
-    texts = one_per_id(docs)
+    texts = texts_by_id(docs)
     marked = texts.join(_spans(texts, window), "doc_id", "left")
     return map_texts(marked, _cut_spans, "doc_id long, text string, n_words long, n_removed long")
 
@@ -59,8 +59,7 @@ def _spans(texts: DataFrame, window: int) -> DataFrame:
         raise ValueError("a window needs at least one word")
     block = (window + 1) // 2
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(partitions, text_bytes // _TEXT_BYTES_PER_BUCKET)
+    buckets = bucket_count(texts.sparkSession, text_bytes // _USUAL_BYTES_PER_WORD)
 
     probes = map_texts(texts, partial(_probe_blocks, block=block, buckets=buckets), PACKET)
     anchors = settle(repeated_places(probes, lanes=2))
