@@ -27,9 +27,6 @@ _DAY_SECONDS = 24 * 60 * 60
 # Requests from midnight until this hour count as night requests.
 _NIGHT_ENDS = 5
 
-# Surges beyond this are taken as this, so that a few mistyped ones cannot flatten the fitted slope.
-_HIGHEST_SURGE = 5
-
 # Doubles are summed as whole numbers of this unit, because such sums don't depend on their order.
 _SUMMING_UNIT = 1e-6
 
@@ -88,9 +85,10 @@ class DurationModel:
 
 
 def _risk_features() -> dict[str, Column]:
-    hour = F.hour("requested_at")
+    hour, surge = F.hour("requested_at"), F.col("surge_multiplier")
     features = {
-        "surge": F.least(F.greatest("surge_multiplier", F.lit(0)), F.lit(_HIGHEST_SURGE)),
+        # The logarithm keeps all surges in order, yet a few mistyped ones cannot flatten the fitted slope.
+        "log_surge": F.signum(surge) * F.log1p(F.abs(surge)),
         "log_distance": F.rint(F.log1p(F.greatest("distance_km", F.lit(0))) * 10) / 10,
         "rush_hour": is_rush_hour(hour),
         "night": hour < _NIGHT_ENDS,
