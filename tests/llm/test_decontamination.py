@@ -79,7 +79,8 @@ def test_a_benchmark_in_several_blocks_reports_each_item_once(spark):
 
 
 def test_contaminated_documents_go_and_the_others_keep_their_columns(spark):
-    docs = with_clashing_columns(rows_frame(spark, [(1, ITEM), (1, ITEM), (2, "fine"), (2, "fine"), (3, None), (None, ITEM)]))
+    rows = [(1, ITEM), (1, ITEM), (2, "fine"), (2, "fine"), (3, None), (None, ITEM)]
+    docs = with_clashing_columns(rows_frame(spark, rows))
     kept = drop_contaminated(docs, benchmark(spark, [(1, ITEM)]))
     assert kept.columns == docs.columns and by_id(kept, "text") == {2: "fine", 3: None}
 

@@ -33,7 +33,8 @@ def test_unseen_texts_are_identified_however_unequal_the_samples(spark, model):
     languages = list(SYLLABLES) * 25
     texts = [prose(1000 + seed, 12, SYLLABLES[lang]).upper() for seed, lang in enumerate(languages)]
     assert model.languages == list(SYLLABLES)
-    assert [(lang, 0.5 < score <= 1) for lang, score in predictions(spark, model, texts)] == [(x, True) for x in languages]
+    guesses, scores = zip(*predictions(spark, model, texts))
+    assert list(guesses) == languages and all(0.5 < score <= 1 for score in scores)
 
 
 def test_the_whole_of_a_long_text_counts(spark, model):

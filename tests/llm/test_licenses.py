@@ -33,8 +33,8 @@ def test_the_bounds_lose_no_match_that_comparing_everything_finds(spark):
     for _, wording in templates * 60:
         words = [word for word in wording.split() if rng.random() > 0.06]
         texts.append(" ".join([*words[rng.randint(0, 3) :], *prose(rng.random(), rng.randint(0, 6)).split()]))
-    best = {doc_id: min((-dice(text, wording), name) for name, wording in templates) for doc_id, text in enumerate(texts)}
-    expected = {doc_id: (name, pytest.approx(-score)) for doc_id, (score, name) in best.items() if -score >= 0.8}
+    best = [min((-dice(text, wording), name) for name, wording in templates) for text in texts]
+    expected = {doc_id: (name, pytest.approx(-score)) for doc_id, (score, name) in enumerate(best) if -score >= 0.8}
     assert 50 < len(expected) < 250
     assert by_id(find_licenses(documents(spark, texts), templates), "license", "dice") == expected
 
@@ -50,7 +50,8 @@ def test_licences_are_found_inside_other_text_whatever_the_layout(spark):
         "Released under the Imaginary License.",
     ]
     both = ["CC-BY-NC-4.0", "LicenseRef-All-Rights-Reserved"]
-    assert stated(spark, [*texts, *ODD_TEXTS]) == [["MIT"], ["BSD-3-Clause"], ["MIT"], both] + [[]] * (2 + len(ODD_TEXTS))
+    expected = [["MIT"], ["BSD-3-Clause"], ["MIT"], both, [], []]
+    assert stated(spark, [*texts, *ODD_TEXTS]) == expected + [[]] * len(ODD_TEXTS)
 
 
 def test_ties_go_to_the_first_name_and_repeated_rows_count_once(spark):

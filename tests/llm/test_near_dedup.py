@@ -58,7 +58,7 @@ def test_groups_equal_brute_force_on_copies_chains_and_borderline_families(spark
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(1, 50)
-    rows = [(7, text), (-(2**40), f"{text} more"), (3, None), (3, None), (4, ""), (5, "a"), (5, "b"), (None, "nameless")]
+    rows = [(7, text), (-(2**40), f"{text} more"), (3, None), (3, None), (4, ""), (5, "a"), (5, "b"), (None, "c")]
     docs = with_clashing_columns(rows_frame(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

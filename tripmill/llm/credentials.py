@@ -57,11 +57,18 @@ SHAPES = (
         weak=True,
     ),
     Shape("url_password", "secret", r":(?<=://[\w.%-]{1,64}:)[^\s/@]{3,}@", weak=True),
-    Shape("key", "secret", r"[A-Za-z0-9+/]{30,}={0,2}", weak=True, requires=r"^(?=.*[a-z])(?=.*[A-Z])(?=.*\d).{30,90}$"),
+    Shape(
+        "key",
+        "secret",
+        r"[A-Za-z0-9+/]{30,}={0,2}",
+        weak=True,
+        requires=r"^(?=.*[a-z])(?=.*[A-Z])(?=.*\d).{30,90}$",
+    ),
     Shape(
         "endpoint",
         "endpoint",
-        r"://(?<=[A-Za-z0-9]://)[^\s\"'<>,;]+" rf"|(?i:host(?:name)?|server|endpoint){_ASSIGNED}[\w.-]{{3,}}+(?!://)(?::\d+)?",
+        r"://(?<=[A-Za-z0-9]://)[^\s\"'<>,;]+"
+        rf"|(?i:host(?:name)?|server|endpoint){_ASSIGNED}[\w.-]{{3,}}+(?!://)(?::\d+)?",
         weak=True,
     ),
 )

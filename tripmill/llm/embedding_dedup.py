@@ -33,7 +33,9 @@ _TIE = 1e-12
 _PAIRS_PER_BATCH = 1 << 20
 
 
-def near_duplicate_vectors(embeddings: DataFrame, threshold: float = COSINE, cell_values: int = CELL_VALUES) -> DataFrame:
+def near_duplicate_vectors(
+    embeddings: DataFrame, threshold: float = COSINE, cell_values: int = CELL_VALUES
+) -> DataFrame:
     """Group the vectors that are chained by a cosine of ``threshold`` or more.
 
     Returns ``vec_id``, ``n_links`` to other vectors, the lowest id of its group as ``component_id``, and
@@ -46,8 +48,8 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = COSINE, cel
     """
     vectors = _vectors_by_id(embeddings)
     distinct = _distinct_vectors(vectors)
-    link = "vec_id long, n_links long, linked_to long"
-    links = settle(map_batches(_tree_pairs(distinct, threshold, cell_values), partial(_links, threshold=threshold), link))
+    trees, link = _tree_pairs(distinct, threshold, cell_values), "vec_id long, n_links long, linked_to long"
+    links = settle(map_batches(trees, partial(_links, threshold=threshold), link))
     counts = links.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     components = lowest_reachable(links.selectExpr("vec_id AS a", "linked_to AS b")).toDF("vec_id", "lowest")
 
@@ -84,7 +86,8 @@ def _tree_pairs(distinct: DataFrame, threshold: float, cell_values: int) -> Data
     ship_package(distinct.sparkSession)
     # Each length of vector has its own root, which is the whole sphere. A cell is named by its path.
     points = distinct.select(F.size("embedding").cast("string").alias("cell"), "vec_id", "copies", "embedding")
-    parts = F.ceil(F.count("*") / F.greatest(F.lit(2), F.floor(cell_values / F.max(F.size("embedding"))))).alias("parts")
+    capacity = F.greatest(F.lit(2), F.floor(cell_values / F.max(F.size("embedding"))))
+    parts = F.ceil(F.count("*") / capacity).alias("parts")
     centre = F.lit(None).cast("array<double>").alias("centre")
     balls = settle(points.groupBy("cell").agg(parts, F.lit(2.0).alias("radius"), centre))
     pairs, placed = balls.selectExpr("cell AS a", "cell AS b"), []

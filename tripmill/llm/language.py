@@ -81,10 +81,11 @@ def fit_language_model(
     ranked = labelled.where(F.col("text").rlike(r"\p{L}")).select("lang", "text", place.alias("place"))
 
     def sample(rows: pa.Table) -> pa.Table:
-        return pa.table({"lang": rows["lang"][:1], "text": [_varied_sample(rows.sort_by("place")["text"].to_pylist(), share)]})
+        texts = rows.sort_by("place")["text"].to_pylist()
+        return pa.table({"lang": rows["lang"][:1], "text": [_varied_sample(texts, share)]})
 
-    samples = ranked.where(F.col("place") <= per_language).groupBy("lang").applyInArrow(sample, "lang string, text string")
-    return LanguageModel(dict(samples.collect()))
+    chosen = ranked.where(F.col("place") <= per_language).groupBy("lang")
+    return LanguageModel(dict(chosen.applyInArrow(sample, "lang string, text string").collect()))
 
 
 def predicted_language(spark: SparkSession, model: LanguageModel, text: Column | str = "text") -> Column:
@@ -105,6 +106,8 @@ def predicted_language(spark: SparkSession, model: LanguageModel, text: Column |
 
 def _varied_sample(texts: Iterable[str], length: int) -> str:
     """Distinct stretches of a few words, from each text in turn, so that no long or repetitive one prevails."""
-    words = (_LETTERS.findall(text) for text in texts)
-    stretches = [[" ".join(own[at : at + _STRETCH_WORDS]) for at in range(0, len(own), _STRETCH_WORDS)] for own in words]
+    stretches = [
+        [" ".join(words[at : at + _STRETCH_WORDS]) for at in range(0, len(words), _STRETCH_WORDS)]
+        for words in map(_LETTERS.findall, texts)
+    ]
     return " ".join(dict.fromkeys(filter(None, chain.from_iterable(zip_longest(*stretches)))))[:length]

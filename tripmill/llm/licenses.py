@@ -57,8 +57,8 @@ def find_licenses(
     similar = overlaps.where(200 * F.col("count") >= percent * (size + template_size))
     scored = similar.withColumn("dice", 2 * F.col("count") / (size + template_size))
     closest = _first(scored.repartition("doc_id"), passage, F.desc("dice"), "license")
-    stated = _without_outdone_runs(closest)
-    return _first(stated, ["doc_id", "license"], F.desc("dice"), "paragraph").select("doc_id", "license", "dice", "paragraph")
+    stated = _first(_without_outdone_runs(closest), ["doc_id", "license"], F.desc("dice"), "paragraph")
+    return stated.select("doc_id", "license", "dice", "paragraph")
 
 
 def _words(text: Column | str) -> Column:
@@ -102,9 +102,8 @@ def _passages(texts: DataFrame, has_cue: Callable[[Column], Column]) -> DataFram
     line_sentences = F.flatten(F.transform(lines, lambda line: F.split(line, _SENTENCE_BREAK)))
     parts = F.array_except(F.concat(lines, line_sentences, F.split(blocks[0], _SENTENCE_BREAK)), F.slice(blocks, 1, 1))
     wholes = F.transform(blocks, lambda _, index: F.array_join(F.slice(blocks, 1, index + 1), " "))
-    passages = runs.select(
-        "doc_id", "paragraph", F.size(blocks).alias("runs"), F.posexplode(F.concat(wholes, parts)).alias("number", "text")
-    )
+    numbered = F.posexplode(F.concat(wholes, parts)).alias("number", "text")
+    passages = runs.select("doc_id", "paragraph", F.size(blocks).alias("runs"), numbered)
     paragraphs = F.when(F.col("number") < F.col("runs"), F.col("number") + 1).otherwise(0).alias("paragraphs")
     worded = passages.select("doc_id", "paragraph", paragraphs, "number", _words("text").alias("words"))
     return worded.where(has_cue(F.col("words")))
@@ -116,7 +115,7 @@ def _without_outdone_runs(matches: DataFrame) -> DataFrame:
     merit = F.struct("count", "dice")
     run = F.when(end > first, F.struct(first.alias("first"), end.alias("end"), merit.alias("merit")))
     around = Window.partitionBy("doc_id").orderBy("paragraph").rangeBetween(-MAX_PARAGRAPHS, MAX_PARAGRAPHS)
-    outdone = F.exists("nearby", lambda other: (other["first"] < end) & (first < other["end"]) & (other["merit"] > merit))
+    outdone = F.exists("nearby", lambda other: (other.first < end) & (first < other.end) & (other.merit > merit))
     return matches.withColumn("nearby", F.collect_list(run).over(around)).where((end == first) | ~outdone)
 
 

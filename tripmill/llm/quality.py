@@ -65,8 +65,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TR
         features = to_lists(text_features(batch["text"]).ravel(), np.arange(len(batch) + 1) * len(FEATURES))
         return pa.record_batch({"doc_id": batch["doc_id"], "label": batch["label"], "features": features})
 
-    measured = map_texts(texts.join(F.broadcast(chosen), "doc_id"), measure, "doc_id long, label int, features array<double>")
-    sample = measured.toArrow().sort_by("doc_id")
+    examples = texts.join(F.broadcast(chosen), "doc_id")
+    sample = map_texts(examples, measure, "doc_id long, label int, features array<double>").toArrow().sort_by("doc_id")
     rows = from_lists(sample["features"].combine_chunks())[0].reshape(-1, len(FEATURES))
     return fit_additive_model(rows, sample["label"].to_numpy())
 

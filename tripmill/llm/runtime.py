@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import io
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import closing
 from pathlib import Path
+from threading import Lock
 from zipfile import ZipFile
 
 import pyarrow as pa
@@ -22,27 +24,29 @@ _ROW_BYTES = 16
 _PACKAGE = Path(__file__).resolve().parents[1]
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied_applications: set[str] = set()
+_supplying = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this library importable on all executors, including those that join later."""
     application = spark.sparkContext.applicationId
-    # A package that is no folder was imported from an archive, which spark-submit hands out itself.
-    if application in _supplied_applications or not _PACKAGE.is_dir():
-        return
+    with _supplying:
+        # A package that is no folder was imported from an archive, which spark-submit hands out itself.
+        if application not in _supplied_applications and _PACKAGE.is_dir():
+            archive = f"{shared_folder(spark)}/tripmill-{application}.zip"
+            filesystem, path = locate(spark, archive)
+            with closing(filesystem.create(path)) as stream:
+                stream.write(_zipped_package())
+            spark.sparkContext.addPyFile(archive)
+            _supplied_applications.add(application)
+
+
+def _zipped_package() -> bytes:
     content = io.BytesIO()
     with ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in _PACKAGE.rglob("*.py"):
             archive.write(module, module.relative_to(_PACKAGE.parent))
-    target = f"{shared_folder(spark)}/tripmill-{application}.zip"
-    filesystem, path = locate(spark, target)
-    stream = filesystem.create(path)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    spark.sparkContext.addPyFile(target)
-    _supplied_applications.add(application)
+    return content.getvalue()
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -51,12 +55,13 @@ def settle(rows: DataFrame) -> DataFrame:
     A job of several steps then needs the disk of its largest step rather than that of all.
     """
     conf = rows.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
+    if conf.get(_FREE_SHUFFLES) == "true":
+        return stage(rows)
     conf.set(_FREE_SHUFFLES, "true")
     try:
         return stage(rows)
     finally:
-        conf.set(_FREE_SHUFFLES, before)
+        conf.set(_FREE_SHUFFLES, "false")
 
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
