@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from tests import builders as build
 from tests.builders import column_of, frame, frames, plan_of, rows_of
+from tripmill.operators.changes import delete_where
 from tripmill.operators.constraints import ConstraintViolation
 from tripmill.plans.operational import tables
-from tripmill.plans.operational.load import checked_load, quarantine_of
+from tripmill.plans.operational.handovers import VehicleHistory
+from tripmill.plans.operational.load import checked_load, declare_in_catalog, quarantine_of
 from tripmill.plans.operational.lookup import ClusteredTrips
+from tripmill.plans.operational.views import PROMO_USAGE
 from tripmill.sources import catalog
-from tripmill.sources.dataset import read_table
+from tripmill.sources.dataset import export_path, read_table
+from tripmill.sources.table import Table
 
 
 @pytest.fixture
@@ -50,6 +54,54 @@ def test_refusals_spread_to_grandchildren_and_a_second_load_is_the_same(spark, s
     assert column_of(spark.table("operations.promo_usage"), "times_used") == [1]
 
 
+def promo_trips(spark, *ids):
+    return frame(spark, tables.TRIPS, [build.trip(id, promo_code_id=1) for id in ids])
+
+
+def test_temporary_and_catalog_views_follow_every_write_to_a_stored_table(spark, root):
+    trips = Table.under(spark, root, tables.TRIPS)
+    trips.append(promo_trips(spark, 1))
+    Table.under(spark, root, tables.PROMO_CODES).append(frame(spark, tables.PROMO_CODES, [build.promo_code(1)]))
+    PROMO_USAGE.create_temporary(spark, root)
+    declare_in_catalog(spark, "followers", root, PROMO_USAGE.tables)
+
+    def uses():
+        return [spark.table(view).first().times_used for view in ("promo_usage", "followers.promo_usage")]
+
+    assert uses() == [1, 1]
+    Table.under(spark, f"file:{root}/", tables.TRIPS).append(promo_trips(spark, 2, 3))
+    assert uses() == [3, 3]
+    delete_where(trips, F.col("trip_id") == 1)
+    assert uses() == [2, 2]
+
+
+def test_a_view_over_exports_sees_a_new_file(spark, tmp_path):
+    dataset = build.write_dataset(spark, tmp_path, {tables.PROMO_CODES: [build.promo_code(1)], tables.TRIPS: []})
+    PROMO_USAGE.create_temporary(spark, dataset)
+    assert column_of(spark.table("promo_usage"), "times_used") == [0]
+    promo_trips(spark, 1).write.mode("append").parquet(export_path(dataset, tables.TRIPS))
+    assert column_of(spark.table("promo_usage"), "times_used") == [1]
+
+
+def test_handovers_come_out_the_same_in_any_order_and_after_a_stop(spark, root, stopping_before):
+    def held(number, month, until=None, vehicle=7):
+        start, end = (at and f"2025-0{at}-01 00:00:00" for at in (month, until))
+        return build.assignment(number, vehicle, 1, assigned_at=start, unassigned_at=end)
+
+    history = VehicleHistory(spark, root)
+    history.apply(frame(spark, tables.VEHICLE_ASSIGNMENTS, [held(5, 3, 4), held(6, 6), held(9, 1, vehicle=8)]))
+    late = frame(spark, tables.VEHICLE_ASSIGNMENTS, [held(1, 1, 2), held(2, 3, 3), held(3, 3), held(7, 8, 9)])
+    with stopping_before("set_aside_assignments"):
+        history.apply(late)
+    for _ in range(2):
+        history.apply(late)
+
+    periods = rows_of(history.periods(), "assignment_id", F.month("unassigned_at"), "was_cut")
+    assert periods == [(1, 2, False), (3, 6, True), (6, 8, True), (7, 9, False), (9, None, False)]
+    assert rows_of(history.set_aside.read(), "assignment_id", "reason") == [(2, "reversed"), (5, "same_start")]
+    assert len(history.table.folders()) == 2
+
+
 def test_a_strict_load_writes_no_table_even_if_only_the_last_has_a_fault(spark, source, root):
     for spec in source.keys() - {tables.TRIP_CANCELLATIONS}:
         source[spec] = source[spec].where(f"{spec.key} = 1")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, rows_of
 from tripmill.schema import Field, TableSpec
-from tripmill.sources.table import Table, gathered
+from tripmill.sources.dataset import discover_tables
+from tripmill.sources.table import Table, gathered, obsolete_folders
 
 ITEMS = TableSpec(
     "items", (Field("id", "int"), Field("kind", "string", default="'plain'"), Field("note", "string", nullable=True))
@@ -56,6 +57,22 @@ def test_compacting_keeps_the_rows(spark, table):
     assert len(table.read().inputFiles()) == 1
 
 
+def test_superseding_writes_only_its_rows_and_hides_only_earlier_ones(spark, root, table):
+    table.append(items(spark, 1, 1, 2, None))
+    for note in ("first", "second"):
+        assert table.supersede(items(spark, 1, None).withColumn("note", F.lit(note)), ["id"]).count() == 2
+    table.append(items(spark, 1))
+    expected = [(None, "second"), (1, None), (1, "second"), (2, None)]
+    assert rows_of(table.read(), "id", "note") == expected
+    assert rows_of(discover_tables(spark, root)["items"], "id", "note") == expected
+
+    folders = table.folders()
+    assert obsolete_folders(spark, table.path) == []
+    table.compact()
+    assert rows_of(table.read(), "id", "note") == expected
+    assert obsolete_folders(spark, table.path) == folders
+
+
 def test_gathered_rows_of_many_tasks_make_one_file(spark, table):
     assert len(table.append(gathered(spark.range(8, numPartitions=8))).inputFiles()) == 1
 

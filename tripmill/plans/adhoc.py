@@ -17,8 +17,8 @@ def register_dataset(spark: SparkSession, folder: str) -> None:
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
     for view in VIEWS:
-        if all(spec.name in tables for spec in view.tables):
-            view.create_temporary(spark, {spec: tables[spec.name] for spec in view.tables})
+        if view.suits({name: rows.columns for name, rows in tables.items()}):
+            view.create_temporary(spark, folder)
 
 
 def run_sql(

@@ -53,7 +53,8 @@ def checked_load(
     A refused row goes to its table's quarantine and makes orphans of its children. Every table is
     checked before the first is written; with ``strict``, one refusal raises ``ConstraintViolation``
     and nothing is. If ``database`` is given, the tables and their views are also declared in the
-    catalog under that name. Returns the stored report of the rows read, refused and loaded.
+    catalog under that name, where they follow later writes. Returns the stored report of the rows
+    read, refused and loaded.
     """
     checked: dict[TableSpec, _Checked] = {}
     stored: dict[TableSpec, _Checked] = {}
@@ -76,7 +77,7 @@ def checked_load(
         for level in dependency_levels(source):
             stored |= for_each(spark, level, store)
     if database:
-        _declare(spark, database, root, source)
+        declare_in_catalog(spark, database, root, source)
 
     report = Table.under(spark, root, LOAD_REPORT).replace(_count_rows(spark, source, stored))
     for table in sorted(report.collect()):
@@ -109,8 +110,8 @@ def _count_rows(
     return tables.join(union_all(tagged).groupBy("table_name").agg(*figures), "table_name", "left").fillna(0)
 
 
-def _declare(spark: SparkSession, database: str, root: str, specs: Collection[TableSpec]) -> None:
-    """Drop the database's views and tables, dependants first, and create them over the new folders."""
+def declare_in_catalog(spark: SparkSession, database: str, root: str, specs: Collection[TableSpec]) -> None:
+    """Drop the database's views and tables, dependants first, and create them over the tables under ``root``."""
     views = [view for view in VIEWS if all(spec in specs for spec in view.tables)]
     catalog.create_database(spark, database, root)
     for view in views:
@@ -118,7 +119,6 @@ def _declare(spark: SparkSession, database: str, root: str, specs: Collection[Ta
     for spec in reversed(parents_first(specs)):
         catalog.drop_table(spark, f"{database}.{spec.name}")
     for spec in parents_first(specs):
-        (folder,) = Table.under(spark, root, spec).folders()
-        catalog.create_table(spark, f"{database}.{spec.name}", spec, folder)
+        Table.under(spark, root, spec).publish(f"{database}.{spec.name}")
     for view in views:
         view.save(spark, database)

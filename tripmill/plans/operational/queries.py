@@ -10,13 +10,16 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.operators.changes import snapshot
+from tripmill.concurrency import for_each
+from tripmill.functions.dates import moment
+from tripmill.operators.changes import delete_where, snapshot
 from tripmill.operators.ordering import number_rows
 from tripmill.operators.referential import delete_parents
 from tripmill.operators.reshape import union_all
 from tripmill.plans import REPORTING_TIME
 from tripmill.plans.operational import audits, integrity, upkeep, views
-from tripmill.plans.operational.load import checked_load
+from tripmill.plans.operational.handovers import VehicleHistory
+from tripmill.plans.operational.load import checked_load, declare_in_catalog
 from tripmill.plans.operational.lookup import ClusteredTrips, with_fare_total
 from tripmill.plans.operational.tables import (
     DRIVER_LICENSES,
@@ -28,15 +31,17 @@ from tripmill.plans.operational.tables import (
     TRIPS,
     VEHICLE_ASSIGNMENTS,
 )
-from tripmill.scratch import scratch_path
+from tripmill.scratch import scratch_path, stage
 from tripmill.sources.dataset import read_database, read_table, read_tables
+from tripmill.sources.table import Table
 
 # The first day on which trips were requested.
 SERVICE_START = date(2023, 1, 1)
 
 
 def _through_view(spark: SparkSession, data_dir: str, view: views.View) -> DataFrame:
-    return view.create_temporary(spark, read_database(spark, data_dir, view.tables))
+    view.create_temporary(spark, data_dir)
+    return spark.table(view.name)
 
 
 def operational_checked_load(spark: SparkSession, data_dir: str, database: str = "ride_operations_trial") -> DataFrame:
@@ -117,6 +122,43 @@ def high_cancellation_drivers(spark: SparkSession, data_dir: str, percent: int =
     return _through_view(spark, data_dir, views.DRIVER_CANCELLATIONS).where(F.col("cancellation_rate") > percent)
 
 
+def operational_live_views(
+    spark: SparkSession,
+    data_dir: str,
+    published_at: datetime = datetime(2026, 1, 1),
+    keep_from: datetime = datetime(2024, 1, 1),
+    database: str = "ride_views_trial",
+) -> DataFrame:
+    """Publish the views once; read their totals then, after the later trips arrive, and after old ones are purged."""
+    root, specs = scratch_path(spark, "operational"), {spec for view in views.VIEWS for spec in view.tables}
+    source, trips = read_database(spark, data_dir, specs), Table.under(spark, root, TRIPS)
+    is_earlier = F.col("recorded_at") < moment(published_at)
+    first_load = source | {TRIPS: source[TRIPS].where(is_earlier)}
+    for_each(spark, specs, lambda spec: Table.under(spark, root, spec).replace(first_load[spec]))
+    declare_in_catalog(spark, database, root, specs)
+
+    def reading(number: int) -> DataFrame:
+        return stage(views.view_totals(spark, database).select(F.lit(number).alias("reading"), "*"))
+
+    readings = [reading(1)]
+    trips.append(source[TRIPS].where(~is_earlier))
+    readings.append(reading(2))
+    delete_where(trips, F.col("requested_at") < moment(keep_from))
+    return union_all([*readings, reading(3)])
+
+
+def vehicle_handover_history(
+    spark: SparkSession, data_dir: str, first_load_at: datetime = datetime(2025, 1, 1)
+) -> DataFrame:
+    """Build the history of who held each vehicle over two loads; a new assignment ends the one before it."""
+    assignments = read_table(spark, data_dir, VEHICLE_ASSIGNMENTS)
+    history = VehicleHistory(spark, scratch_path(spark, "vehicles"))
+    is_earlier = F.col("assigned_at") < moment(first_load_at)
+    history.apply(assignments.where(is_earlier))
+    history.apply(assignments.where(~is_earlier))
+    return history.periods()
+
+
 def driver_onboarding_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each driver with all their trips or not at all, and show per driver what was stored."""
     drivers, trips = read_tables(spark, data_dir, DRIVERS, TRIPS)

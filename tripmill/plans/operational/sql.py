@@ -293,3 +293,38 @@ SELECT lookup, trip_id, driver_id, status, requested_at, {FARE} AS fare_amount,
        CAST(sum({FARE}) OVER (PARTITION BY lookup) AS DECIMAL(24,2)) AS lookup_fare_total
 FROM found
 """
+
+
+def _view_totals(reading: int, stored: str) -> str:
+    trips, fares = f"(FROM trips WHERE {stored})", f"CAST(coalesce(sum({FARE}), 0) AS DECIMAL(24,2))"
+    known = (f"{column} IN (SELECT {_KEYS[parent]} FROM {parent})" for _, column, parent in _FOREIGN_KEYS[:4])
+    return f"""
+        SELECT {reading} AS reading, 'trip_details' AS view_name, count(*) AS row_count, count(*) AS trip_count,
+               {fares} AS total_fare
+        FROM {trips}
+        UNION ALL SELECT {reading}, 'completed_trips', count(*), count(*), {fares}
+        FROM {trips} WHERE status = 'completed' AND {" AND ".join(known)}
+        UNION ALL SELECT {reading}, 'promo_usage', count(DISTINCT promo_code_id), count(trip_id), NULL
+        FROM promo_codes LEFT JOIN {trips} USING (promo_code_id)
+        UNION ALL SELECT {reading}, 'driver_cancellations', count(DISTINCT driver_id), count(trip_id), NULL
+        FROM drivers LEFT JOIN (FROM {trips} WHERE status = 'cancelled') USING (driver_id)"""
+
+
+VIEW_READINGS = _UNION.join(
+    _view_totals(reading, stored)
+    for reading, stored in enumerate(["year(recorded_at) < 2026", "true", "year(requested_at) >= 2024"], 1)
+)
+
+VEHICLE_PERIODS = """
+WITH sound AS (
+    FROM vehicle_assignments WHERE unassigned_at IS NULL OR unassigned_at > assigned_at
+    QUALIFY row_number() OVER (PARTITION BY vehicle_id, assigned_at ORDER BY assignment_id) = 1
+),
+ended AS (
+    SELECT *, least(unassigned_at, lead(assigned_at) OVER (PARTITION BY vehicle_id ORDER BY assigned_at)) AS true_end
+    FROM sound
+)
+SELECT assignment_id, vehicle_id, driver_id, assigned_at, true_end AS unassigned_at,
+       true_end IS DISTINCT FROM ended.unassigned_at AS was_cut
+FROM ended
+"""

@@ -6,15 +6,16 @@ never go stale. Trips are aggregated before they are joined, so a busy driver is
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.functions.trips import FARE, MINUTES
-from tripmill.plans.operational.tables import DRIVERS, PROMO_CODES, TRIP_CANCELLATIONS, TRIPS
+from tripmill.plans.operational.tables import DRIVERS, LOCATIONS, PASSENGERS, PROMO_CODES, TRIP_CANCELLATIONS, TRIPS
 from tripmill.schema import TableSpec
 from tripmill.sources import catalog
+from tripmill.sources.dataset import live_source
 
 
 @dataclass(frozen=True)
@@ -30,13 +31,15 @@ class View:
         names = {spec.name: catalog.quoted(f"{database}.{spec.name}") for spec in self.tables}
         catalog.create_view(spark, f"{database}.{self.name}", self.query.format(**names))
 
-    def create_temporary(self, spark: SparkSession, tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
-        """Create or replace the view for this session only, over the given frames, and read it."""
-        names = {spec.name: f"{self.name}_{spec.name}" for spec in self.tables}
-        for spec in self.tables:
-            tables[spec].createOrReplaceTempView(names[spec.name])
+    def create_temporary(self, spark: SparkSession, folder: str) -> None:
+        """Create or replace the view for this session only, over the tables of a dataset folder."""
+        names = {spec.name: live_source(spark, folder, spec) for spec in self.tables}
         catalog.create_view(spark, self.name, self.query.format(**names), temporary=True)
-        return spark.table(self.name)
+
+    def suits(self, columns: Mapping[str, Collection[str]]) -> bool:
+        """Whether tables with these columns can back the view. Normalised rides lack the parts of a fare."""
+        has_tables = all(spec.name in columns for spec in self.tables)
+        return has_tables and (FARE not in self.query or "base_fare" in columns[TRIPS.name])
 
 
 TRIP_DETAILS = View(
@@ -50,6 +53,20 @@ TRIP_DETAILS = View(
     """,
 )
 
+COMPLETED_TRIPS = View(
+    "completed_trips",
+    (TRIPS, DRIVERS, PASSENGERS, LOCATIONS),
+    f"""
+    SELECT trip_id, driver.name AS driver_name, passenger.name AS passenger_name, pickup.city_name AS pickup_city,
+           dropoff.city_name AS dropoff_city, fare_amount, requested_at
+    FROM (SELECT *, {FARE} AS fare_amount FROM {{trips}} WHERE status = 'completed')
+    JOIN {{drivers}} AS driver USING (driver_id)
+    JOIN {{passengers}} AS passenger USING (passenger_id)
+    JOIN {{locations}} AS pickup ON pickup.location_id = pickup_location_id
+    JOIN {{locations}} AS dropoff ON dropoff.location_id = dropoff_location_id
+    """,
+)
+
 PROMO_USAGE = View(
     "promo_usage",
     (PROMO_CODES, TRIPS),
@@ -75,4 +92,20 @@ DRIVER_CANCELLATIONS = View(
     """,
 )
 
-VIEWS = (TRIP_DETAILS, PROMO_USAGE, DRIVER_CANCELLATIONS)
+VIEWS = (TRIP_DETAILS, COMPLETED_TRIPS, PROMO_USAGE, DRIVER_CANCELLATIONS)
+
+
+def view_totals(spark: SparkSession, database: str) -> DataFrame:
+    """What each view of a database shows now: its rows, the trips that it lists or counts, and their fares."""
+    listed = "count(*) AS trip_count, CAST(coalesce(sum(fare_amount), 0) AS DECIMAL(24,2)) AS total_fare"
+    figures = {
+        TRIP_DETAILS: listed,
+        COMPLETED_TRIPS: listed,
+        PROMO_USAGE: "coalesce(sum(times_used), 0), NULL",
+        DRIVER_CANCELLATIONS: "coalesce(sum(cancelled_trips), 0), NULL",
+    }
+    totals = (
+        f"SELECT '{view.name}' AS view_name, count(*) AS row_count, {own} FROM {catalog.quoted(database)}.{view.name}"
+        for view, own in figures.items()
+    )
+    return spark.sql(" UNION ALL ".join(totals))

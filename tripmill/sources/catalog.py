@@ -18,6 +18,11 @@ def quoted(name: str) -> str:
     return ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
 
 
+def parquet_files(path: str) -> str:
+    """SQL text for the Parquet files at a path or pattern, which are listed anew whenever it is read."""
+    return f"parquet.`{path.replace('`', '``')}`"
+
+
 def _column_definition(field: Field) -> str:
     return f"{quoted(field.name)} {field.type}" + (f" DEFAULT {field.default}" if field.default else "")
 
@@ -33,6 +38,18 @@ def create_table(spark: SparkSession, name: str, spec: TableSpec, location: str)
     spark.sql(statement, {"location": location})
 
 
+def location_of(spark: SparkSession, name: str) -> str | None:
+    """Where a table's files are; None if there is no such table."""
+    if not spark.catalog.tableExists(quoted(name)):
+        return None
+    return _details(spark, name).get("Location")
+
+
+def set_location(spark: SparkSession, name: str, location: str) -> None:
+    """Point a table at other files. Its views follow."""
+    spark.sql(f"ALTER TABLE {quoted(name)} SET LOCATION :location", {"location": location})
+
+
 def drop_table(spark: SparkSession, name: str) -> None:
     """Forget an external table, if it exists. A managed one is refused, as its files would go too."""
     if spark.catalog.tableExists(quoted(name)):
@@ -75,7 +92,7 @@ def widen_column(spark: SparkSession, name: str, column: str, data_type: str) ->
     old, new = schema[column].dataType, DataType.fromDDL(data_type)
     if not _holds(new, old):
         raise ValueError(f"{new.simpleString()} cannot hold every {old.simpleString()} of {name}.{column}")
-    details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {quoted(name)}").collect()}
+    details = _details(spark, name)
     if "# Partition Information" in details or "Num Buckets" in details:
         raise ValueError(f"{name} is partitioned or bucketed, and declaring it again would lose that")
     widened = [StructField(column, new, True, field.metadata) if field.name == column else field for field in schema]
@@ -83,6 +100,10 @@ def widen_column(spark: SparkSession, name: str, column: str, data_type: str) ->
     spark.catalog.createTable(quoted(name), details["Location"], "parquet", StructType(widened))
 
 
+def _details(spark: SparkSession, name: str) -> dict[str, str]:
+    return {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {quoted(name)}").collect()}
+
+
 def _holds(wide: DataType, narrow: DataType) -> bool:
     if isinstance(wide, DecimalType) and isinstance(narrow, DecimalType):
         return wide.scale >= narrow.scale and wide.precision - wide.scale >= narrow.precision - narrow.scale

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.schema import TableSpec
+from tripmill.sources.catalog import parquet_files
 from tripmill.sources.filesystem import exists, has_match, is_file, list_names
-from tripmill.sources.table import Table, current_folders
+from tripmill.sources.table import Table, current_loads, scan_loads
 
 
 def export_path(folder: str, spec: TableSpec) -> str:
@@ -32,6 +33,15 @@ def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     raise FileNotFoundError(f"no table {spec.name} in {folder}")
 
 
+def live_source(spark: SparkSession, folder: str, spec: TableSpec) -> str:
+    """SQL text for one table that, unlike a frame, gives the rows it has whenever it is read."""
+    if exists(spark, export := export_path(folder, spec)):
+        return parquet_files(export)
+    if (stored := Table.under(spark, folder, spec)).exists():
+        return stored.temporary_view()
+    raise FileNotFoundError(f"no table {spec.name} in {folder}")
+
+
 def read_for_parsing(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """Scan a table of raw text, which costs far more to parse than to move.
 
@@ -66,7 +76,7 @@ def discover_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
         if name != entry:
             tables[name] = spark.read.parquet(path)
             continue
-        loads = current_folders(spark, path)
-        if any(has_match(spark, f"{load}/{{*,*/*,*/*/*}}.parquet") for load in loads):
-            tables[name] = spark.read.option("basePath", path).parquet(*loads).drop("load")
+        loads = current_loads(spark, path)
+        if any(has_match(spark, f"{load.folder}/{{*,*/*,*/*/*}}.parquet") for load in loads):
+            tables[name] = scan_loads(spark.read.format("parquet"), path, loads)
     return tables

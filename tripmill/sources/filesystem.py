@@ -12,6 +12,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The one full URI of a path, however it is written."""
+    filesystem, hadoop_path = locate(spark, path)
+    return filesystem.makeQualified(hadoop_path).toString()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern, sorted."""
     filesystem, path = locate(spark, pattern)

@@ -1,46 +1,64 @@
 """A stored table: a folder with one subfolder per load.
 
 Every write goes to a new subfolder, which counts only once Spark has put its ``_SUCCESS`` marker
-there. Appending and replacing are therefore all or nothing, a table can be rewritten from its own
-rows, and no file is ever overwritten or removed. A table takes one writer at a time.
+there. All writes are therefore all or nothing, a table can be rewritten from its own rows, and no
+file is ever overwritten or removed. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from tripmill.schema import TableSpec
+from tripmill.sources import publishing
 from tripmill.sources.filesystem import glob
 from tripmill.sources.generated import no_rows
 
 
-class _Load(NamedTuple):
+class Load(NamedTuple):
+    """A completed write. Its rows stand in for the earlier ones with the same values of ``keys``, if it has any."""
+
     number: int
     mode: str
+    keys: tuple[str, ...]
     folder: str
 
 
-def _completed_loads(spark: SparkSession, path: str) -> list[_Load]:
-    loads = []
-    for marker in glob(spark, f"{path}/load=*/_SUCCESS"):
-        folder = marker.removesuffix("/_SUCCESS")
-        number, mode, _attempt = folder.rpartition("/load=")[2].split("-")
-        loads.append(_Load(int(number), mode, folder))
-    return sorted(loads)
-
+def _described(folder: str) -> Load:
+    number, kind, _attempt = folder.rpartition("/load=")[2].split("-")
+    mode, *keys = kind.split(".")
+    return Load(int(number), mode, tuple(keys), folder)
 
-def current_folders(spark: SparkSession, path: str) -> list[str]:
-    """The folders that hold a table's content: its latest replacement and the appends after it.
 
-    Any other load folder holds replaced rows or a failed write, and may be expired.
-    """
-    loads = _completed_loads(spark, path)
+def current_loads(spark: SparkSession, path: str) -> list[Load]:
+    """The loads that hold a table's content: its latest replacement and those after it."""
+    loads = sorted(_described(marker.removesuffix("/_SUCCESS")) for marker in glob(spark, f"{path}/load=*/_SUCCESS"))
     first = max((load.number for load in loads if load.mode == "replace"), default=0)
-    return [load.folder for load in loads if load.number >= first]
+    return [load for load in loads if load.number >= first]
+
+
+def obsolete_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of replaced rows and failed writes, which may be removed once no job is using the table."""
+    return sorted(set(glob(spark, f"{path}/load=*")) - {load.folder for load in current_loads(spark, path)})
+
+
+def scan_loads(reader: DataFrameReader, path: str, loads: Sequence[Load]) -> DataFrame:
+    """The rows of some loads of the table at ``path``, without those that a later one of them supersedes."""
+    reader, number = reader.option("basePath", path), F.substring_index("load", "-", 1).cast("int")
+    rows = reader.load([load.folder for load in loads])
+    columns = [name for name in rows.columns if name != "load"]
+    for keys in sorted({load.keys for load in loads[1:] if load.keys}):
+        newer = reader.load([load.folder for load in loads[1:] if load.keys == keys])
+        claims = newer.groupBy(*(F.col(key).alias(f"_{key}") for key in keys)).agg(F.max(number).alias("_latest"))
+        same_keys = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
+        rows = rows.join(claims, [*same_keys, number < F.col("_latest")], "left_anti")
+    return rows.select(columns)
 
 
 def gathered(rows: DataFrame) -> DataFrame:
@@ -65,9 +83,12 @@ class Table:
         """The table that lives under ``root`` in a folder of its own name."""
         return cls(spark, f"{root}/{spec.name}", spec, format)
 
+    def loads(self) -> list[Load]:
+        """The loads that hold the present content, oldest first."""
+        return current_loads(self.spark, self.path)
+
     def folders(self) -> list[str]:
-        """The load folders that hold the present content."""
-        return current_folders(self.spark, self.path)
+        return [load.folder for load in self.loads()]
 
     def exists(self) -> bool:
         """Whether any load has been completed."""
@@ -75,7 +96,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows stored now. Later writes don't change what the frame returns."""
-        return self._scan(self.folders())
+        return self.scan(self.loads())
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, matching columns by name, and return them as stored."""
@@ -85,22 +106,50 @@ class Table:
         """Make ``rows`` the whole content and return them as stored. A failure keeps the old content."""
         return self._write(rows, "replace")
 
+    def supersede(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Store ``rows`` in place of those with the same ``keys``, and return them as stored.
+
+        Only these rows are written. Readers leave out the old ones by a join, until the table is compacted.
+        """
+        return self._write(rows, ".".join(["supersede", *keys]))
+
     def compact(self) -> None:
         """Rewrite a table of several loads as one, in files of a good size."""
         if len(self.folders()) > 1:
             self.replace(self.read().hint("rebalance", *self.spec.partition_by))
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
+    def publish(self, name: str) -> None:
+        """Declare this table in the catalog, where it follows all later writes."""
+        publishing.publish(self.spark, name, self.spec, self.path, self._plain_folders())
+
+    def temporary_view(self) -> str:
+        """The name of a view of this table for this session, which follows the later writes of this process."""
+        return publishing.watch(self.spark, self.spec, self.path, self._plain_folders())
+
+    def scan(self, loads: Sequence[Load]) -> DataFrame:
+        """The rows of some of the table's loads."""
+        if not loads:
             return no_rows(self.spark, self.spec.ddl)
         reader = self.spark.read.format(self.format).schema(self.spec.ddl).option("mode", "FAILFAST")
-        if not self.spec.partition_by:
-            return reader.load(folders)
-        return reader.option("basePath", self.path).load(folders).select(*self.spec.columns)
-
-    def _write(self, rows: DataFrame, mode: str) -> DataFrame:
-        number = max((load.number for load in _completed_loads(self.spark, self.path)), default=0) + 1
-        folder = f"{self.path}/load={number:06d}-{mode}-{uuid4().hex[:8]}"
+        if self.spec.partition_by or any(load.keys for load in loads[1:]):
+            return scan_loads(reader, self.path, loads).select(*self.spec.columns)
+        return reader.load([load.folder for load in loads])
+
+    def _plain_folders(self) -> list[str]:
+        """The present folders, provided that plain SQL over their files gives the table's rows."""
+        loads = self.loads()
+        if not loads or self.format != "parquet" or self.spec.partition_by or any(load.keys for load in loads):
+            raise ValueError(f"{self.spec.name} must be loaded, unpartitioned Parquet without superseded rows")
+        return [load.folder for load in loads]
+
+    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
+        followed = publishing.is_followed(self.spark, self.path)
+        number = max((load.number for load in self.loads()), default=0) + 1
+        load = _described(f"{self.path}/load={number:06d}-{kind}-{uuid4().hex[:8]}")
+        if followed and load.keys:
+            raise ValueError(f"SQL readers of {self.spec.name} would still see the superseded rows")
         writer = self.spec.conform(rows).write.format(self.format).partitionBy(*self.spec.partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
-        return self._scan([folder])
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(load.folder)
+        if followed:
+            publishing.announce(self.spark, self.path, self._plain_folders())
+        return self.scan([load])
