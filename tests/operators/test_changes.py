@@ -1,10 +1,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, rows_of
+from tests.builders import column_of, driver, frame, licence, ride, rows_of
 from tripmill.operators.changes import Update, delete_where, snapshot, update_matching, update_rows, upsert
+from tripmill.operators.constraints import ConstraintViolation
 from tripmill.operators.ordering import page
-from tripmill.schema import Field, TableSpec
+from tripmill.operators.rulebook import Rulebook
+from tripmill.plans.operational.tables import DRIVER_LICENSES, DRIVERS
+from tripmill.plans.rides.tables import RIDES
+from tripmill.schema import Check, Field, TableSpec
 
 PAIRS = TableSpec("pairs", (Field("id", "int"), Field("a", "int", nullable=True), Field("b", "int", nullable=True)))
 ROWS = [(1, 10, 11), (2, 20, 21), (3, None, 31)]
@@ -53,3 +57,45 @@ def test_changes_that_match_nothing_write_nothing(table):
 def test_an_upsert_replaces_whole_groups(spark, table):
     upsert(table, frame(spark, PAIRS, [(4, None, 41), (5, None, 51), (6, 60, 61)]), ["a"])
     assert rows_of(table.read(), "id") == [(1,), (2,), (4,), (5,), (6,)]
+
+
+@pytest.fixture(scope="module")
+def rides(spark):
+    table = snapshot(frame(spark, RIDES, [ride(1), ride(2), ride(3)]), RIDES)
+    Rulebook(table).alter(Check("cash_only", "payment_method = 'cash'"))
+    return table
+
+
+@pytest.mark.parametrize(
+    ("column", "value", "rule"),
+    [
+        ("rating", 9.9, "rating"),
+        ("rating", 10, "type:rating"),
+        ("driver_name", None, "not_null:driver_name"),
+        ("pickup_city", "x" * 101, "length:pickup_city"),
+        ("ride_id", 1, "unique:ride_id"),
+        ("payment_method", "barter", "cash_only"),
+    ],
+)
+def test_an_update_that_breaks_a_constraint_names_it_and_changes_nothing(rides, column, value, rule):
+    folders = rides.folders()
+    with pytest.raises(ConstraintViolation, match=f"2 updated rows of rides would break {rule}$"):
+        update_rows(rides, Update(F.col("ride_id") > 1, {column: F.lit(value)}))
+    assert rides.folders() == folders
+
+
+def test_an_old_fault_in_another_column_blocks_an_update_unless_it_is_to_be_kept(spark):
+    table = snapshot(frame(spark, RIDES, [ride(1, fare_amount="-1")]), RIDES)
+    rerate = Update(F.lit(True), {"rating": F.lit(3)})
+    with pytest.raises(ConstraintViolation, match="fare_amount"):
+        update_rows(table, rerate)
+    assert update_rows(table, rerate, keep_old_faults=True) == [1]
+
+
+def test_an_updated_foreign_key_needs_its_parent(spark, root):
+    snapshot(frame(spark, DRIVERS, [driver(1), driver(2)]), DRIVERS, f"{root}/drivers")
+    licences = snapshot(frame(spark, DRIVER_LICENSES, [licence(1, 1)]), DRIVER_LICENSES, f"{root}/driver_licenses")
+    with pytest.raises(ConstraintViolation, match="foreign_key:driver_id"):
+        update_rows(licences, Update(F.lit(True), {"driver_id": F.lit(9)}))
+    update_rows(licences, Update(F.lit(True), {"driver_id": F.lit(2)}))
+    assert column_of(licences.read(), "driver_id") == [2]

@@ -1,9 +1,10 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import column_of, driver, frame, licence, ride, rows_of, trip
 from tripmill.operators.constraints import ConstraintViolation
-from tripmill.operators.gates import insert_all_or_nothing, insert_whole_units
-from tripmill.operators.rulebook import Rulebook
+from tripmill.operators.gates import BatchRefused, insert_all_or_nothing, insert_whole_units, without_offenders
+from tripmill.operators.rulebook import Default, Nullability, Rulebook
 from tripmill.plans.operational.tables import DRIVER_LICENSES, DRIVERS, TRIPS
 from tripmill.plans.rides.queries import PAYMENT_RULE
 from tripmill.plans.rides.tables import RIDES
@@ -49,6 +50,52 @@ def test_one_bad_row_keeps_the_whole_batch_out(spark, drivers, licences, new_dri
     assert not licences.exists()
 
 
+def newcomers(spark, drivers, licences, statuses):
+    """Drivers without ids, each labelled with their name and with a licence that points to that label."""
+    labelled = [(name, name, status) for name, status in statuses.items()]
+    terms = [(number, name, f"L-{name}", "2030-01-01") for number, name in enumerate(statuses)]
+    return {
+        drivers: frame(spark, "driver_ref string, name string, status string", labelled),
+        licences: frame(spark, "license_id int, driver_ref string, license_number string, expiry_date date", terms),
+    }
+
+
+def test_a_stopped_batch_is_completed_under_the_ids_that_it_was_given(spark, drivers, licences, stopping_before):
+    batch = newcomers(spark, drivers, licences, {"Ada": "active", "Bo": "active"})
+    with stopping_before("driver_licenses"):
+        insert_all_or_nothing(batch)
+    stored = rows_of(drivers.read())
+    ids = insert_all_or_nothing(batch)
+
+    assert rows_of(drivers.read()) == stored and len(drivers.folders()) == 2
+    linked = licences.read().join(drivers.read(), "driver_id").where(F.col("driver_id") == ids.of(F.col("name")))
+    assert rows_of(linked, "name", "license_number") == [("Ada", "L-Ada"), ("Bo", "L-Bo")]
+
+
+def test_a_refusal_lists_the_offenders_who_can_then_be_left_out_with_their_children(spark, drivers, licences):
+    batch = newcomers(spark, drivers, licences, {"Ada": "active", "Bo": "unheard of"})
+    with pytest.raises(BatchRefused) as refusal:
+        insert_all_or_nothing(batch)
+    assert rows_of(refusal.value.offenders.drop("row_id")) == [("drivers", "Bo", "rule", "status")]
+    rest = without_offenders(batch, refusal.value.offenders)
+    assert [column_of(rows, "driver_ref") for rows in rest.values()] == [["Ada"], ["Ada"]]
+
+
+def test_a_column_becomes_required_only_without_nulls_and_then_takes_its_default(spark, root):
+    rides = Table.under(spark, root, RIDES)
+    rides.append(frame(spark, RIDES, [ride(1, rating=None)]))
+    with pytest.raises(ConstraintViolation, match="1 stored rides break not_null:rating"):
+        Rulebook(rides).alter(Default("rating", "3"), Nullability("rating", False))
+    assert Rulebook(rides).rules() == []
+
+    Rulebook(rides).alter(Default("payment_method", "'card'"), Nullability("payment_method", False))
+    unpaid = frame(spark, RIDES, [ride(2, payment_method=None)])
+    with pytest.raises(ConstraintViolation, match="not_null:payment_method"):
+        insert_all_or_nothing({rides: unpaid})
+    insert_all_or_nothing({rides: unpaid.drop("payment_method")})
+    assert rows_of(rides.read(), "ride_id", "payment_method") == [(1, "cash"), (2, "card")]
+
+
 def test_a_rule_is_refused_while_a_stored_row_breaks_it(spark, root):
     rides = Table.under(spark, root, RIDES)
     rides.append(frame(spark, RIDES, [ride(1, payment_method="Cash"), ride(2, payment_method=None)]))

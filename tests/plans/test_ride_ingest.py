@@ -57,6 +57,18 @@ def test_a_reload_replaces_the_table_and_accounts_for_every_line(ingest, folder,
     ]
 
 
+def test_daily_runs_carry_on_from_the_ledger_of_a_reload(ingest, folder, deliver, root):
+    mixed, header_only = deliver(1, ride_line(1), ride_line(2), ride_line(2), "half a line"), deliver(2)
+    reload_rides(folder, root)
+    later = deliver(3, ride_line(3))
+    assert ingest.run(folder) == [later]
+    assert rows_of(ingest.ledger.read(), *LEDGER) == [
+        (mixed, "loaded", 4, 1, 2),
+        (header_only, "loaded", 0, 0, 0),
+        (later, "loaded", 1, 0, 1),
+    ]
+
+
 def test_a_strict_reload_with_a_bad_line_keeps_the_old_content(ingest, folder, deliver, root):
     name = deliver(1, ride_line(1), ride_line(2, rating=9))
     with pytest.raises(ConstraintViolation, match=f"{name} has a bad line: rating:check"):

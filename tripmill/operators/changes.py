@@ -1,7 +1,7 @@
 """Updates, deletes and upserts on stored tables.
 
 Files cannot be edited in place, so a change writes the table anew. It takes effect whole or not at
-all, and an update or delete that matches no row writes nothing.
+all, and an update or delete that matches no row writes nothing. Updates obey the table's constraints.
 """
 
 from __future__ import annotations
@@ -13,8 +13,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.operators.constraints import ConstraintViolation, broken_rules, repeated_values
 from tripmill.operators.joins import join_null_safe
-from tripmill.schema import TableSpec
+from tripmill.operators.rulebook import Rulebook
+from tripmill.schema import TableSpec, Unique
 from tripmill.scratch import scratch_path, scratch_scope, stage
 from tripmill.sources.table import Table
 
@@ -43,35 +45,74 @@ def snapshot(rows: DataFrame, spec: TableSpec, path: str | None = None) -> Table
     return copy
 
 
-def update_rows(table: Table, *updates: Update) -> list[int]:
-    """Apply updates one after the other, in a single rewrite; return how many rows each matched."""
-    return _rewrite(table, table.read(), updates)
+def update_rows(table: Table, *updates: Update, keep_old_faults: bool = False) -> list[int]:
+    """Apply updates one after the other, in a single rewrite; return how many rows each matched.
 
+    If a matched row would then break a declared or adopted constraint, in any column, nothing changes
+    and ``ConstraintViolation`` names it. Foreign keys are checked against the tables stored beside this
+    one. For a table that was stored unchecked, ``keep_old_faults`` lets pass what was wrong before.
+    """
+    with scratch_scope(table.spark):
+        return _rewrite(table, table.read(), updates, keep_old_faults)
 
-def update_matching(table: Table, keys: DataFrame, values: Mapping[str, Column]) -> int:
+
+def update_matching(table: Table, keys: DataFrame, values: Mapping[str, Column], keep_old_faults: bool = False) -> int:
     """Update the rows that match a row of ``keys`` on all of its columns; return how many.
 
-    A key that comes several times updates its row once, and an unknown key does nothing.
+    A key that comes several times updates its row once, and an unknown key does nothing. Constraints
+    apply as in ``update_rows``.
     """
     with scratch_scope(table.spark):
         chosen = stage(keys.distinct()).withColumn("_chosen", F.lit(True))
         marked = table.read().join(chosen, keys.columns, "left")
-        (matched,) = _rewrite(table, marked, [Update(F.col("_chosen"), values)])
+        (matched,) = _rewrite(table, marked, [Update(F.col("_chosen"), values)], keep_old_faults)
     return matched
 
 
-def _rewrite(table: Table, rows: DataFrame, updates: Sequence[Update]) -> list[int]:
-    flags = [f"_matched_{index}" for index in range(len(updates))]
+def _rewrite(table: Table, rows: DataFrame, updates: Sequence[Update], keep_old_faults: bool) -> list[int]:
+    spec, flags = Rulebook(table).amended(), [f"_matched_{index}" for index in range(len(updates))]
+    assigned = {name for update in updates for name in update.values}
+    rows = rows.withColumn("_excused", broken_rules(spec) if keep_old_faults else F.lit(""))
     for flag, update in zip(flags, updates):
         rows = update.apply(rows.withColumn(flag, update.condition))
-    counts = list(rows.agg(*map(F.count_if, flags)).first())
+
+    judged = _with_faults(table, spec, rows, assigned, assigned if keep_old_faults else set(spec.columns))
+    fault = F.when(F.expr(" OR ".join(flags)), F.array_min("_faults"))
+    *counts, violating, example = judged.agg(*map(F.count_if, flags), F.count(fault), F.min(fault)).first()
+    if violating:
+        raise ConstraintViolation(f"{violating} updated rows of {spec.name} would break {example}", violating)
     if any(counts):
         table.replace(rows)
     for count in counts:
-        logger.info("%s: %d rows updated", table.spec.name, count)
+        logger.info("%s: %d rows updated", spec.name, count)
     return counts
 
 
+def _with_faults(table: Table, spec: TableSpec, rows: DataFrame, assigned: set[str], compared: set[str]) -> DataFrame:
+    """Add the ``_faults`` of each row that are not ``_excused``.
+
+    Only constraints on the ``compared`` columns are checked against other rows, since that takes a shuffle.
+    """
+    typed = {field.name: F.col(field.name).try_cast(field.type) for field in spec.pick(*assigned)}
+    misfits = (F.when(F.col(name).isNotNull() & value.isNull(), f"type:{name}") for name, value in typed.items())
+    rows = judged = rows.withColumn("_misfits", F.concat_ws(",", *misfits)).withColumns(typed)
+    faults = [F.col("_misfits"), broken_rules(spec)]
+    for unique in (Unique(spec.key, (spec.key,)), *spec.uniques):
+        if unique.where or compared.intersection(unique.columns):
+            mark = f"unique:{unique.name}"
+            shared = stage(repeated_values(rows, spec, unique).select(*unique.columns)).withColumn(mark, F.lit(mark))
+            judged = judged.join(shared, list(unique.columns), "left")
+            faults.append(F.when(F.expr(unique.where or "true"), F.col(mark)))
+    for key in spec.foreign_keys:
+        parent, mark = Table.under(table.spark, table.path.rpartition("/")[0], key.parent), f"foreign_key:{key.column}"
+        if key.column in compared and parent.exists():
+            known = parent.read().select(F.col(key.parent.key).alias(key.column), F.lit(True).alias(mark))
+            judged = judged.join(known, key.column, "left")
+            faults.append(F.when(F.col(key.column).isNotNull() & F.col(mark).isNull(), mark))
+    excused = F.array_append(F.split("_excused", ","), "")
+    return judged.withColumn("_faults", F.array_except(F.split(F.concat_ws(",", *faults), ","), excused))
+
+
 def delete_where(table: Table, condition: Column) -> int:
     """Delete the rows for which ``condition`` is true, not those where it is null; return how many."""
     rows = table.read()

@@ -24,7 +24,11 @@ REFUSAL_KINDS = ("bad", "duplicate", "orphan")
 
 
 class ConstraintViolation(ValueError):
-    """Rows break a constraint, and nothing was written."""
+    """Rows break a constraint, and nothing was written. ``rows`` is how many, where they were counted."""
+
+    def __init__(self, message: str, rows: int | None = None) -> None:
+        super().__init__(message)
+        self.rows = rows
 
 
 def _row_id(spec: TableSpec) -> Column:

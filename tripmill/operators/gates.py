@@ -7,61 +7,157 @@ checking everything before the first write.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.concurrency import for_each
 from tripmill.operators import constraints
-from tripmill.operators.joins import with_child_figures
+from tripmill.operators.joins import join_null_safe, with_child_figures
 from tripmill.operators.keys import absent_rows, stored_in_range
+from tripmill.operators.ordering import first_per_key
 from tripmill.operators.reshape import union_all
 from tripmill.operators.rulebook import Rulebook
-from tripmill.schema import TableSpec, Unique, parents_first
-from tripmill.scratch import scratch_scope, stage
+from tripmill.schema import Field, TableSpec, Unique, parents_first
+from tripmill.scratch import scratch_path, scratch_scope, stage
 from tripmill.sources.table import Table
 
+# What can be wrong with an offered row, in order of precedence.
+OFFENCES = ("rule", "duplicate", "orphan")
 
-def insert_all_or_nothing(batch: Mapping[Table, DataFrame], parents: Sequence[Table] = ()) -> None:
-    """Append rows to several tables, or raise ``ConstraintViolation`` and append to none.
+
+class BatchRefused(constraints.ConstraintViolation):
+    """``offenders`` has each bad row's ``table_name``, ``row_id``, ``ref``, first ``offence`` and its ``rule``."""
+
+    def __init__(self, offenders: DataFrame) -> None:
+        first, count = offenders.orderBy("table_name", "row_id").first(), offenders.count()
+        example = f"{first.table_name} row {first.ref or first.row_id} breaks {first.rule}"
+        super().__init__(f"{example}; offending rows: {count}", count)
+        self.offenders = offenders
+
+
+def ref_column(id_column: str) -> str:
+    """The column in which a batch labels a row that has no id yet: ``driver_ref`` for ``driver_id``."""
+    return f"{id_column.removesuffix('_id')}_ref"
+
+
+def insert_all_or_nothing(batch: Mapping[Table, DataFrame], parents: Sequence[Table] = ()) -> GeneratedIds:
+    """Append rows to several tables, or raise ``BatchRefused`` and append to none.
 
     Rows are checked against declared and adopted rules, and together with the stored rows against
     keys and unique sets. A foreign key may point into the batch, or to a stored row of one of its
-    tables or of ``parents``. Parents are written first, so a stop between writes leaves no orphan.
+    tables or of ``parents``.
+
+    A row without its id gets one. Its children point to it by giving the same label in the column
+    that ``ref_column`` names, in place of the id. The result tells which id each label got.
+
+    Parents are written first, so a stop between writes leaves no orphan. A row that is stored with
+    the very values offered counts as written, so offering the batch again completes it.
     """
     if not batch:
-        return
+        return GeneratedIds(0)
     by_spec = {table.spec: table for table in batch}
     tables = [by_spec[spec] for spec in parents_first(by_spec)]
-    visible = {table.spec: table.read() for table in parents}
-    with scratch_scope(tables[0].spark):
+    spark, report = tables[0].spark, scratch_path(tables[0].spark, "offenders")
+    with scratch_scope(spark):
         # Staging makes sure that the rows written are the very rows that were checked.
-        offered = {table: stage(table.spec.conform(batch[table])) for table in tables}
-        for table, rows in offered.items():
-            if example := _violations(table, rows, visible).first():
-                raise constraints.ConstraintViolation(f"{table.spec.name} row {example.row_id} breaks {example.rule}")
-            visible[table.spec] = table.read().unionByName(rows)
-        for table, rows in offered.items():
-            table.append(rows)
+        offered = for_each(spark, tables, lambda table: stage(batch[table]))
+        ids = GeneratedIds.of_batch(list(offered.values()))
+        specs = {table: Rulebook(table).amended() for table in tables}
+        keyed = {table: ids.fill(table.spec, rows) for table, rows in offered.items()}
+        new = for_each(spark, tables, lambda table: _unwritten(table, specs[table], keyed[table]))
+
+        visible = {table.spec: table.read() for table in parents}
+        visible |= {table.spec: table.read().unionByName(new[table].drop("_ref")) for table in tables}
+        found = for_each(spark, tables, lambda table: _offenders(table, specs[table], new[table], visible))
+        if not (offenders := stage(union_all(found.values()))).isEmpty():
+            offenders.write.parquet(report)
+            raise BatchRefused(spark.read.parquet(report))
+        for table in tables:
+            if not new[table].isEmpty():
+                table.append(new[table])
+    return ids
+
+
+def without_offenders(batch: Mapping[Table, DataFrame], offenders: DataFrame) -> dict[Table, DataFrame]:
+    """A refused batch less its offenders and the rows that point to one, known by their ids or labels."""
+    rest = {}
+    for table, rows in batch.items():
+        pointers = [(table.spec.key, table.spec), *((key.column, key.parent) for key in table.spec.foreign_keys)]
+        for column, target in (pointer for pointer in pointers if pointer[1] in {other.spec for other in batch}):
+            theirs = offenders.where(F.col("table_name") == target.name)
+            for name, reported_as in ((column, "row_id"), (ref_column(column), "ref")):
+                if name in rows.columns:
+                    rows = rows.join(theirs.select(F.col(reported_as).alias(name)), name, "left_anti")
+        rest[table] = rows
+    return rest
+
+
+@dataclass(frozen=True)
+class GeneratedIds:
+    """The ids for one batch: 63-bit hashes of its whole content and a row's label, or else the row itself.
+
+    They take no counter and no coordination, and the same batch gets the same ids whenever it is offered.
+    In the rare event that one is taken, the check of the primary key refuses the batch.
+    """
+
+    fingerprint: int
+
+    @classmethod
+    def of_batch(cls, frames: Sequence[DataFrame]) -> GeneratedIds:
+        hashes = union_all(rows.select(F.xxhash64(_content(rows)).alias("hash")) for rows in frames)
+        return cls(hashes.agg(F.bit_xor("hash")).first()[0] or 0)
 
+    def of(self, label: Column) -> Column:
+        """The id for a label; null for null."""
+        hashed = F.xxhash64(F.lit(self.fingerprint).cast("bigint"), label.cast("string"))
+        return F.when(label.isNotNull(), F.shiftrightunsigned(hashed, 1))
 
-def _violations(table: Table, rows: DataFrame, parents: Mapping[TableSpec, DataFrame]) -> DataFrame:
-    """``row_id`` and ``rule`` for what is wrong with new rows. Faults among the stored rows alone don't count."""
-    spec = table.spec.with_checks(*Rulebook(table).rules())
+    def fill(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """Give ``rows`` the primary keys that they lack, and the foreign keys for which they hold a label."""
 
-    def clashes(stored: DataFrame, unique: Unique) -> DataFrame:
+        def given(name: str) -> Column:
+            return F.col(name) if name in rows.columns else F.lit(None)
+
+        pointers = (key.column for key in spec.foreign_keys if ref_column(key.column) in rows.columns)
+        labels = {column: F.col(ref_column(column)) for column in pointers}
+        labels[spec.key] = F.coalesce(given(ref_column(spec.key)).cast("string"), _content(rows))
+        return rows.withColumns({column: F.coalesce(given(column), self.of(label)) for column, label in labels.items()})
+
+
+def _content(rows: DataFrame) -> Column:
+    return F.to_json(F.struct(*sorted(rows.columns)), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+
+
+def _unwritten(table: Table, spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """The offered rows that are not stored as offered, completed by the defaults and with their label as ``_ref``."""
+    offered_columns, ref = [name for name in spec.columns if name in rows.columns], ref_column(spec.key)
+    labelled = spec.with_fields(Field("_ref", "string", nullable=True)).conform(rows.withColumnRenamed(ref, "_ref"))
+    stored = stored_in_range(table, labelled, spec.key).select(*offered_columns)
+    return stage(join_null_safe(labelled, stored, offered_columns, "left_anti"))
+
+
+def _offenders(table: Table, spec: TableSpec, labelled: DataFrame, parents: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    """The first thing that is wrong with each new row. Faults among the stored rows alone don't count."""
+    rows = labelled.drop("_ref")
+
+    def offences(found: DataFrame, offence: str, rule: str) -> DataFrame:
+        return found.selectExpr("row_id", f"'{offence}' AS offence", f"{rule} AS rule")
+
+    def clashes(unique: Unique) -> DataFrame:
+        stored = stored_in_range(table, rows, spec.key) if unique.columns == (spec.key,) else table.read()
         sharing = constraints.unique_violations(stored.unionByName(rows), spec, unique)
-        new = sharing.join(rows.select(F.col(spec.key).alias("row_id")).distinct(), "row_id", "left_semi")
-        return new.select("row_id", F.lit(f"unique:{unique.name}").alias("rule"))
-
-    dangling = constraints.orphans(rows, spec, parents)
-    return union_all(
-        [
-            constraints.rule_violations(rows, spec),
-            clashes(stored_in_range(table, rows, spec.key), Unique(spec.key, (spec.key,))),
-            *(clashes(table.read(), unique) for unique in spec.uniques),
-            dangling.select("row_id", F.concat(F.lit("foreign_key:"), "column_name").alias("rule")),
-        ]
-    )
+        return offences(sharing, "duplicate", "'unique:' || rule")
+
+    found = [
+        offences(constraints.rule_violations(rows, spec), "rule", "rule"),
+        *for_each(table.spark, [Unique(spec.key, (spec.key,)), *spec.uniques], clashes).values(),
+        offences(constraints.orphans(rows, spec, parents), "orphan", "'foreign_key:' || column_name"),
+    ]
+    precedence = F.array_position(F.lit(list(OFFENCES)), F.col("offence"))
+    named = labelled.selectExpr(f"'{spec.name}' AS table_name", f"{spec.key} AS row_id", "_ref AS ref")
+    return named.join(first_per_key(union_all(found), ["row_id"], [precedence, "rule"]), "row_id")
 
 
 def insert_whole_units(parent_table: Table, parents: DataFrame, child_table: Table, children: DataFrame) -> DataFrame:
@@ -73,8 +169,7 @@ def insert_whole_units(parent_table: Table, parents: DataFrame, child_table: Tab
     """
     key = parent_table.spec.key
     parent_is_bad, child_is_bad = (
-        constraints.broken_rules(table.spec.with_checks(*Rulebook(table).rules())) != ""
-        for table in (parent_table, child_table)
+        constraints.broken_rules(Rulebook(table).amended()) != "" for table in (parent_table, child_table)
     )
     figures = {"children_offered": F.count("*"), "bad_children": F.count_if(child_is_bad)}
     units = with_child_figures(parents.select(key, parent_is_bad.alias("is_bad")), children, key, figures)

@@ -1,51 +1,109 @@
-"""Rules adopted for a stored table after it was declared."""
+"""Changes to a stored table's constraints and defaults after it was declared."""
 
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.operators.constraints import ConstraintViolation, broken_rules
 from tripmill.schema import Check, Field, TableSpec
 from tripmill.sources.generated import literal_rows
 from tripmill.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
-ADOPTED_RULES = TableSpec("adopted_rules", (Field("name", "string"), Field("condition", "string")))
+# Each row has one of the three settings.
+ADOPTED_RULES = TableSpec(
+    "adopted_rules",
+    (
+        Field("name", "string"),
+        Field("condition", "string", nullable=True),
+        Field("nullable", "boolean", nullable=True),
+        Field("default", "string", nullable=True),
+    ),
+)
+
+
+@dataclass(frozen=True)
+class Nullability:
+    """Allows or forbids nulls in the named column."""
+
+    name: str
+    nullable: bool
+
+
+@dataclass(frozen=True)
+class Default:
+    """The SQL expression that the named column takes where a batch omits it."""
+
+    name: str
+    default: str
+
+
+Amendment = Check | Nullability | Default
+_SETTINGS = {"condition": Check, "nullable": Nullability, "default": Default}
 
 
 @dataclass(frozen=True)
 class Rulebook:
-    """A table's adopted rules. They are kept in its folder; checked inserts, file loads and merges obey them.
+    """A table's amendments. They are kept in its folder, and checked inserts, updates, loads and streams obey them.
 
     An adopted rule replaces a declared one of the same name, so a rule can also be relaxed.
     """
 
     table: Table
 
-    def rules(self) -> list[Check]:
-        """The rules adopted so far."""
-        return [Check(*rule) for rule in self._store.read().collect()] if self._store.exists() else []
+    def rules(self) -> list[Amendment]:
+        """The amendments in force."""
+        rows = self._store.read().collect() if self._store.exists() else []
+        return [kind(row.name, row[name]) for row in rows for name, kind in _SETTINGS.items() if row[name] is not None]
+
+    def amended(self, declared: TableSpec | None = None) -> TableSpec:
+        """The table's declaration, or that of some of its columns, as it now stands."""
+        return _with_amendments(declared or self.table.spec, self.rules())
 
-    def blockers(self, rule: Check) -> DataFrame:
-        """The stored rows that break a proposed rule."""
-        return self.table.read().where(~F.expr(rule.condition))
+    def blockers(self, *proposed: Amendment) -> DataFrame:
+        """The stored rows that break any proposed constraint, with the names of those as ``broken``."""
+        unconstrained = tuple(Field(field.name, field.type, nullable=True) for field in self.table.spec.fields)
+        broken = broken_rules(_with_amendments(TableSpec(self.table.spec.name, unconstrained), proposed))
+        return self.table.read().where(broken != "").withColumn("broken", broken)
+
+    def alter(self, *proposed: Amendment) -> None:
+        """Adopt all the amendments, or raise ``ConstraintViolation`` if a stored row breaks one. No row changes."""
+        for amendment in proposed:
+            if not amendment.name.isidentifier():
+                raise ValueError(f"a rule is named with letters, digits and underscores, not {amendment.name!r}")
+            if not isinstance(amendment, Check) and amendment.name not in self.table.spec.columns:
+                raise ValueError(f"{self.table.spec.name} has no column {amendment.name}")
+        count, broken = self.blockers(*proposed).agg(F.count("*"), F.min("broken")).first()
+        if count:
+            raise ConstraintViolation(f"{count} stored {self.table.spec.name} break {broken}", count)
+        in_force = {(type(amendment), amendment.name): asdict(amendment) for amendment in (*self.rules(), *proposed)}
+        self._store.replace(literal_rows(self.table.spark, list(in_force.values()), ADOPTED_RULES.ddl))
+        logger.info("%s: adopted %s", self.table.spec.name, proposed)
 
     def adopt(self, rule: Check) -> bool:
-        """Adopt a rule, unless a stored row breaks it. No row is changed either way."""
-        if not rule.name.isidentifier():
-            raise ValueError(f"a rule is named with letters, digits and underscores, not {rule.name!r}")
-        if not self.blockers(rule).isEmpty():
-            logger.warning("%s: rule %s refused, since stored rows break it", self.table.spec.name, rule.name)
+        """Adopt a rule unless a stored row breaks it, and say whether it was."""
+        try:
+            self.alter(rule)
+        except ConstraintViolation as refusal:
+            logger.warning("rule refused: %s", refusal)
             return False
-        kept = [asdict(other) for other in self.rules() if other.name != rule.name]
-        self._store.replace(literal_rows(self.table.spark, [*kept, asdict(rule)], ADOPTED_RULES.ddl))
-        logger.info("%s: rule %s adopted", self.table.spec.name, rule.name)
         return True
 
     @property
     def _store(self) -> Table:
         return Table.under(self.table.spark, self.table.path, ADOPTED_RULES)
+
+
+def _with_amendments(spec: TableSpec, amendments: Iterable[Amendment]) -> TableSpec:
+    for amendment in amendments:
+        if isinstance(amendment, Check):
+            spec = spec.with_checks(amendment)
+        elif amendment.name in spec.columns:
+            spec = spec.with_fields(replace(*spec.pick(amendment.name), **asdict(amendment)))
+    return spec

@@ -18,7 +18,7 @@ from tripmill.sources.table import Table
 def suspend_unlicensed(drivers: Table, licenses: DataFrame, today: date) -> int:
     """Suspend the drivers who have a current licence that expired before ``today``; return how many."""
     expired = licenses.where(F.col("is_current") & (F.col("expiry_date") < F.lit(today)))
-    return update_matching(drivers, expired.select("driver_id"), {"status": F.lit("suspended")})
+    return update_matching(drivers, expired.select("driver_id"), {"status": F.lit("suspended")}, keep_old_faults=True)
 
 
 def onboard_drivers(drivers: DataFrame, trips: DataFrame, root: str) -> DataFrame:

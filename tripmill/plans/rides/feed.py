@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.operators.rulebook import Rulebook
 from tripmill.plans.rides.tables import RIDES
-from tripmill.schema import Check
+from tripmill.schema import TableSpec
 from tripmill.scratch import stage
 from tripmill.sources.csv_lines import list_problems, parse_lines
 from tripmill.sources.table import Table
@@ -28,15 +26,15 @@ def arrival() -> Column:
     return F.struct("arrived_at", "line_id")
 
 
-def parse_daily_lines(lines: DataFrame, adopted_rules: Sequence[Check] = ()) -> DataFrame:
+def parse_daily_lines(lines: DataFrame, rules: TableSpec = RIDES) -> DataFrame:
     """The typed data lines of the daily files, with their ``problems``; other files are ignored."""
     daily = lines.where(F.col("file_name").rlike(rf"\A{DAILY_FILE}\z"))
-    return parse_lines(daily, RIDES.with_checks(*adopted_rules))
+    return parse_lines(daily, rules)
 
 
-def valid_rides(lines: DataFrame, adopted_rules: Sequence[Check] = ()) -> DataFrame:
+def valid_rides(lines: DataFrame, rules: TableSpec = RIDES) -> DataFrame:
     """The rides on the valid lines of the daily files, repeats included."""
-    return parse_daily_lines(lines, adopted_rules).where(F.col("problems").isNull()).drop("line", "problems")
+    return parse_daily_lines(lines, rules).where(F.col("problems").isNull()).drop("line", "problems")
 
 
 def line_violations(lines: DataFrame) -> DataFrame:
@@ -77,7 +75,7 @@ def merge_ratings(table: Table, lines: DataFrame) -> DataFrame:
     """
     values = F.struct(*(name for name in table.spec.columns if name not in ("ride_id", "action")))
     offered = (
-        valid_rides(lines, Rulebook(table).rules())
+        valid_rides(lines, Rulebook(table).amended(RIDES))
         .withColumnRenamed("file_name", "source_file")
         .groupBy("ride_id")
         .agg(

@@ -7,13 +7,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.concurrency import side_by_side
 from tripmill.operators.changes import delete_where
 from tripmill.operators.constraints import ConstraintViolation
-from tripmill.operators.counts import row_counts
 from tripmill.operators.joins import with_child_figures
 from tripmill.operators.keys import insert_absent
 from tripmill.operators.rulebook import Rulebook
@@ -38,7 +37,7 @@ class ReloadCounts(NamedTuple):
 
 def _checked_lines(source: DropFolder, names: Sequence[str], target: Table) -> DataFrame:
     """The data lines of the named files, typed and checked against the target's declared and adopted rules."""
-    lines = parse_lines(source.read_lines(names), RIDES.with_checks(*Rulebook(target).rules()))
+    lines = parse_lines(source.read_lines(names), Rulebook(target).amended(RIDES))
     return lines.withColumn("source_file", F.col("file_name"))
 
 
@@ -46,21 +45,41 @@ def reload_rides(source: DropFolder, root: str, strict: bool = False) -> ReloadC
     """Replace the rides table under ``root`` with the content of all daily files.
 
     Invalid lines, and lines that repeat an earlier line's ride id, replace the quarantine beside
-    it. With ``strict``, one such line raises ``ConstraintViolation`` instead. The table is written
-    last, so any failure keeps its old content.
+    it. With ``strict``, one such line raises ``ConstraintViolation`` instead. A failure to read, check or
+    write the rides keeps the old ones. The ledger is replaced last and lists every file as loaded, with
+    the rides that it supplied, so that daily runs carry on from the reload.
     """
-    spark = source.spark
-    rides, quarantine = Table.under(spark, root, SOURCED_RIDES), Table.under(spark, root, QUARANTINED_LINES)
-    with scratch_scope(spark):
-        lines = _with_refusal_reason(stage(_checked_lines(source, source.names(DAILY_FILE), rides)))
-        refused = lines.where(F.col("reason").isNotNull())
-        if strict and (example := refused.first()):
+    target, names = DailyIngest.under(source.spark, root), source.names(DAILY_FILE)
+    with scratch_scope(source.spark):
+        lines = _with_refusal_reason(stage(_checked_lines(source, names, target.rides)))
+        is_loaded = F.col("reason").isNull()
+        if strict and (example := lines.where(~is_loaded).first()):
             raise ConstraintViolation(f"{example.file_name} has a bad line: {example.reason}")
-        quarantined = quarantine.replace(gathered(refused))
-        loaded = rides.replace(lines.where(F.col("reason").isNull()))
-    counts = row_counts({"loaded": loaded, "quarantined": quarantined})
-    logger.info("rides reloaded: %d loaded, %d quarantined", counts["loaded"], counts["quarantined"])
-    return ReloadCounts(counts["loaded"], counts["quarantined"])
+        # The ledger's figures are one row per daily file.
+        files, _ = side_by_side(
+            source.spark,
+            lambda: _file_figures(names, lines, F.count_if(is_loaded).alias("row_count")).collect(),
+            lambda: target.quarantine.replace(gathered(lines.where(~is_loaded))),
+        )
+        target.rides.replace(lines.where(is_loaded))
+    entries = [file.asDict() | {"status": "loaded"} for file in files]
+    target.ledger.replace(literal_rows(source.spark, entries, FILE_LEDGER.without_fields("processed_at").ddl))
+    loaded = sum(file.row_count for file in files)
+    counts = ReloadCounts(loaded, sum(file.data_lines for file in files) - loaded)
+    logger.info("rides reloaded: %d loaded, %d quarantined", *counts)
+    return counts
+
+
+def _file_figures(names: Sequence[str], lines: DataFrame, *more: Column) -> DataFrame:
+    """What the ledger records of each named file's lines, for those without data lines too."""
+    figures = lines.groupBy(F.col("file_name").alias("filename")).agg(
+        F.count("*").alias("data_lines"),
+        F.count("problems").alias("invalid_lines"),
+        F.min("problems").alias("reason"),
+        *more,
+    )
+    files = literal_rows(lines.sparkSession, [{"filename": name} for name in names], "filename string")
+    return files.join(figures, "filename", "left").fillna(0).withColumn("batch_date", batch_date(F.col("filename")))
 
 
 def _with_refusal_reason(lines: DataFrame) -> DataFrame:
@@ -110,7 +129,8 @@ class DailyIngest:
         with scratch_scope(source.spark):
             text_if_invalid = F.when(F.col("problems").isNotNull(), F.col("line"))
             lines = stage(_checked_lines(source, names, self.rides).withColumn("line", text_if_invalid))
-            files = stage(self._judge_files(names, lines))
+            status = F.when(F.col("invalid_lines") > 0, "rejected").otherwise("loaded")
+            files = stage(_file_figures(names, lines).withColumn("status", status))
             side_by_side(source.spark, lambda: self._store_rides(lines, files), lambda: self._set_aside(lines))
             self._record(names, files)
         return names
@@ -131,17 +151,6 @@ class DailyIngest:
         delete_where(self.ledger, is_rejected)
         return True
 
-    def _judge_files(self, names: Sequence[str], lines: DataFrame) -> DataFrame:
-        """One row per file, those without data lines included, with its ``status`` and the figures behind it."""
-        figures = lines.groupBy(F.col("file_name").alias("filename")).agg(
-            F.count("*").alias("data_lines"),
-            F.count("problems").alias("invalid_lines"),
-            F.min("problems").alias("reason"),
-        )
-        files = literal_rows(self.ledger.spark, [{"filename": name} for name in names], "filename string")
-        status = F.when(F.col("invalid_lines") > 0, "rejected").otherwise("loaded")
-        return files.join(figures, "filename", "left").fillna(0).withColumn("status", status)
-
     def _store_rides(self, lines: DataFrame, files: DataFrame) -> None:
         sound_files = files.where(F.col("status") == "loaded").select(F.col("filename").alias("source_file"))
         insert_absent(self.rides, lines.join(sound_files, "source_file", "left_semi"), ["ride_id"], _LINE_ORDER)
@@ -155,7 +164,7 @@ class DailyIngest:
         # Counting in the table rather than in this run includes what a stopped run had stored.
         added = self.rides.read().select(F.col("source_file").alias("filename")).where(F.col("filename").isin(*names))
         counted = with_child_figures(files, added, "filename", {"row_count": F.count("*")})
-        entries = self.ledger.append(counted.withColumn("batch_date", batch_date(F.col("filename"))))
+        entries = self.ledger.append(counted)
         for file in sorted(entries.collect()):
             if file.status == "loaded":
                 logger.info("%s: %d rides added", file.filename, file.row_count)

@@ -201,6 +201,7 @@ def rides_snapshot_update(
         copy,
         Update(is_theirs, {"phone_number": F.lit(old_phone)}),
         Update(is_theirs & (F.col("requested_at") >= moment(changed_at)), {"phone_number": F.lit(new_phone)}),
+        keep_old_faults=True,
     )
     return copy.read()
 

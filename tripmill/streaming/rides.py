@@ -11,24 +11,23 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmill.concurrency import side_by_side
 from tripmill.operators.keys import insert_absent, stored_in_range
 from tripmill.operators.ordering import first_per_key
+from tripmill.operators.rulebook import Rulebook
 from tripmill.plans.rides.feed import arrival, parse_daily_lines
-from tripmill.plans.rides.tables import QUARANTINED_FEED_LINES, RIDE_FILE_LINES, SOURCED_RIDES
-from tripmill.schema import Field
+from tripmill.plans.rides.tables import QUARANTINED_FEED_LINES, RIDE_FILE_LINES, RIDES, SOURCED_RIDES
 from tripmill.scratch import scratch_scope, stage
-from tripmill.sources.table import Table
+from tripmill.sources.table import Table, gathered
 from tripmill.streaming import runner
 
-RIDE_ARRIVALS = SOURCED_RIDES.renamed("ride_arrivals").with_fields(
-    *RIDE_FILE_LINES.pick("arrived_at", "line_id"), Field("displaces_line_id", "bigint", nullable=True)
-)
+# The rides table, with the line that each ride came from.
+STREAMED_RIDES = SOURCED_RIDES.with_fields(*RIDE_FILE_LINES.pick("arrived_at", "line_id"))
 
 
 @dataclass(frozen=True)
 class RideStream:
-    """Keeps each ride once, as it first arrived, in whatever order the stream brings the lines.
+    """Keeps each ride once in the ``rides`` table, as it first arrived, in whatever order the lines come.
 
-    A line may be read after one for the same ride that arrived later. It is then appended with the
-    id of the line that it displaces, so one atomic write corrects the table without rewriting it.
+    A line may be read after one for the same ride that arrived later. It then supersedes that one, so
+    the table is corrected without being rewritten. A ride stored by a batch load is never displaced.
     """
 
     spark: SparkSession
@@ -40,9 +39,8 @@ class RideStream:
         return Table.under(self.spark, self.root, QUARANTINED_FEED_LINES)
 
     @property
-    def arrivals(self) -> Table:
-        """The stored lines, displaced ones included."""
-        return Table.under(self.spark, self.root, RIDE_ARRIVALS)
+    def table(self) -> Table:
+        return Table.under(self.spark, self.root, STREAMED_RIDES)
 
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume applying a stream of feed lines."""
@@ -50,36 +48,37 @@ class RideStream:
 
     def rides(self) -> DataFrame:
         """One row per ride, with the file that supplied it."""
-        return self._undisplaced().select(*SOURCED_RIDES.columns)
+        return self.table.read().select(*SOURCED_RIDES.columns)
 
     def compact(self) -> None:
-        """Rewrite the table as a single load without displaced rows. The stream must not be running."""
-        with scratch_scope(self.spark):
-            self.arrivals.replace(self._undisplaced().drop("displaces_line_id"))
-        self.quarantine.compact()
+        """Rewrite each table as a single load. The stream must not be running."""
+        side_by_side(self.spark, self.table.compact, self.quarantine.compact)
 
     def apply_batch(self, lines: DataFrame) -> None:
-        """Store the new and the earlier-arrived rides among ``lines``, and quarantine the invalid lines."""
-        is_invalid = F.col("problems").isNotNull()
+        """Store the new and the earlier-arrived rides among ``lines``, and quarantine the invalid lines.
+
+        Lines are judged by the rules that the table has adopted by the time of their batch.
+        """
+        is_invalid, rules = F.col("problems").isNotNull(), Rulebook(self.table).amended(RIDES)
         with scratch_scope(self.spark):
-            parsed = stage(parse_daily_lines(lines).withColumn("line", F.when(is_invalid, F.col("line"))))
+            parsed = stage(parse_daily_lines(lines, rules).withColumn("line", F.when(is_invalid, F.col("line"))))
             valid, invalid = parsed.where(~is_invalid), parsed.where(is_invalid)
             side_by_side(self.spark, lambda: self._store(valid), lambda: self._set_aside(invalid))
 
     def _store(self, valid: DataFrame) -> None:
-        offered = first_per_key(valid, ["ride_id"], ["arrived_at", "line_id"])
-        rivals = stored_in_range(self.arrivals, valid, "ride_id")
-        holders = rivals.groupBy("ride_id").agg(F.min(arrival()).alias("holder"))
-        holder = F.col("holder")
-        winners = offered.join(holders, "ride_id", "left").where(holder.isNull() | (arrival() < holder))
-        self.arrivals.append(winners.selectExpr("*", "file_name AS source_file", "holder.line_id AS displaces_line_id"))
+        sourced = valid.withColumnRenamed("file_name", "source_file")
+        offered = first_per_key(sourced, ["ride_id"], ["arrived_at", "line_id"])
+        if not self.table.exists():
+            self.table.append(offered)
+            return
+        holders = stored_in_range(self.table, valid, "ride_id").select("ride_id", arrival().alias("holder"))
+        is_new = F.col("holder").isNull()
+        winners = stage(offered.join(holders, "ride_id", "left").where(is_new | (arrival() < F.col("holder"))))
+        self.table.append(winners.where(is_new))
+        if not (earlier := winners.where(~is_new)).isEmpty():
+            self.table.supersede(gathered(earlier), ["ride_id"])
 
     def _set_aside(self, invalid: DataFrame) -> None:
         if not invalid.isEmpty():
             reasoned = invalid.select(*RIDE_FILE_LINES.columns, F.col("problems").alias("reason"))
             insert_absent(self.quarantine, reasoned, ["line_id"], first_by=["arrived_at"])
-
-    def _undisplaced(self) -> DataFrame:
-        rows = self.arrivals.read()
-        displaced = stage(rows.select(F.col("displaces_line_id").alias("line_id")).dropna())
-        return rows.join(displaced, "line_id", "left_anti")
