@@ -79,7 +79,7 @@ def test_a_search_is_completed_once_its_missing_page_is_fetched(spark, landing):
     landing.land_searches(log(spark, page(1, "tt1", "tt2"), page(3, "tt4"), other))
     assert hits() == [("cold", 1, "tt9", None), ("heat", 1, "tt1", False), ("heat", 2, "tt2", False)]
 
-    landing.land_searches(log(spark, page(1, "tt1", "tt2"), page(2, "tt3"), page(3, "tt4"), page(4, "tt5")))
+    landing.land_searches(log(spark, page(2, "tt3"), page(3, "tt4"), page(4, "tt5")))
     assert hits() == [("cold", 1, "tt9", None), *(("heat", place, f"tt{place}", True) for place in (1, 2, 3, 4))]
 
 
@@ -93,6 +93,9 @@ def test_a_stopped_load_shows_no_half_movie_and_later_ones_add_only_what_is_new(
     assert warehouse.movies().count() == 0
     assert warehouse.refresh(landing, TODAY) == 1
     first = rows_of(warehouse.movies())
+    # Corrupted for the test: reading what is already loaded would now fail.
+    (landed,) = (tmp_path / "raw" / "payloads").rglob("*.json")
+    landed.write_text("not JSON")
 
     by_hand = {
         "tt0.json": json.dumps(json.loads(movie_body("tt0", Genre="Drama, Noir")), indent=2),

@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.concurrency import side_by_side
-from tripmill.operators.changes import upsert
 from tripmill.operators.joins import unmatched
-from tripmill.operators.keys import insert_absent
+from tripmill.operators.keys import absent_rows, insert_absent
 from tripmill.plans.movies.responses import earliest_good, of_kind, request_key, with_answer
 from tripmill.plans.movies.search import collect_hits, search_pages
-from tripmill.plans.movies.tables import FAILED_ANSWERS, MANIFEST, PAYLOADS, SEARCH_HITS
+from tripmill.plans.movies.tables import FAILED_ANSWERS, MANIFEST, PAYLOADS, SEARCH_HITS, SEARCH_PAGES
 from tripmill.schema import TableSpec
 from tripmill.scratch import scratch_scope, stage
 from tripmill.sources.documents import read_documents
-from tripmill.sources.table import Table
+from tripmill.sources.table import Load, Table
 
 logger = logging.getLogger(__name__)
 
@@ -32,7 +32,7 @@ def _shard(imdb_id: Column) -> Column:
 
 @dataclass(frozen=True)
 class MovieLanding:
-    """Four JSON-lines tables under one folder. Many payloads share a file, as a file each would not scale."""
+    """JSON-lines tables under one folder. Many payloads share a file, as a file each would not scale."""
 
     spark: SparkSession
     root: str
@@ -58,27 +58,35 @@ class MovieLanding:
             self.table(MANIFEST).append(earliest_good(answers, "request_key"))
 
     def land_searches(self, responses: DataFrame) -> None:
-        """Store the combined list of hits of each keyword in ``responses``, in place of its earlier list."""
+        """Keep the new good pages, and list again the hits of their keywords from the pages of all runs."""
         with scratch_scope(self.spark):
             pages = stage(search_pages(responses))
-            side_by_side(
-                self.spark,
-                lambda: upsert(self.table(SEARCH_HITS), collect_hits(pages), ["keyword"]),
-                lambda: self._add_failures(pages),
-            )
+            side_by_side(self.spark, lambda: self._add_pages(pages), lambda: self._add_failures(pages))
 
     def find(self, imdb_id: str) -> DataFrame:
         """The landed row of one movie, read from the only folder that can hold it."""
         wanted = F.lit(imdb_id)
         return self.table(PAYLOADS).read().where((F.col("shard") == _shard(wanted)) & (F.col("imdb_id") == wanted))
 
-    def payloads(self) -> DataFrame:
-        """The ``payload`` of each landed movie, then of each ``tt*.json`` file put into the folder by hand.
+    def payloads(self, loads: Sequence[Load], known: DataFrame) -> DataFrame:
+        """The ``payload`` of each movie in some loads, then of each ``tt*.json`` file put into the folder by hand.
 
-        ``precedence`` gives that order. Search results and the manifest are never among them.
+        ``precedence`` gives that order. Landed movies whose ``imdb_id`` is ``known`` are left out unparsed.
         """
-        landed = self.table(PAYLOADS).read().select("payload", F.lit("").alias("precedence"))
-        return landed.union(read_documents(self.spark, self.root, "tt*.json").select("text", "file_name"))
+        landed = self.table(PAYLOADS).scan(loads).join(known, "imdb_id", "left_anti")
+        by_hand = read_documents(self.spark, self.root, "tt*.json").select("text", "file_name")
+        return landed.select("payload", F.lit("").alias("precedence")).union(by_hand)
+
+    def _add_pages(self, pages: DataFrame) -> None:
+        """The pages are written last, so after a stop they are still new and their keywords are listed again."""
+        stored = Table.under(self.spark, self.root, SEARCH_PAGES)
+        good = SEARCH_PAGES.conform(pages.where(F.col("outcome") == "ok"))
+        new = stage(absent_rows(stored, good, ["response_id"], first_by=["fetched_at"]))
+        if new.isEmpty():
+            return
+        earlier = stored.read().join(new.select("request_text").distinct(), "request_text", "left_semi")
+        self.table(SEARCH_HITS).supersede(collect_hits(earlier.unionByName(new)), ["keyword"])
+        stored.append(new)
 
     def _add_movies(self, answers: DataFrame) -> None:
         payloads = self.table(PAYLOADS)

@@ -33,6 +33,16 @@ FAILED_ANSWERS = TableSpec(
     ),
 )
 
+# The good answers to searches, kept so that pages fetched in different runs can be merged.
+SEARCH_PAGES = TableSpec(
+    "search_pages",
+    (
+        *MOVIE_RESPONSES.pick("response_id", "request_text", "page_number", "fetched_at"),
+        Field("announced", "bigint", nullable=True),
+        Field("hits", "array<struct<imdbID:string,Title:string,Year:string,Type:string,Poster:string>>"),
+    ),
+)
+
 SEARCH_HITS = TableSpec(
     "search_hits",
     (
@@ -103,3 +113,6 @@ FACT_MOVIE = TableSpec(
         *MOVIE_MEASURES,
     ),
 )
+
+# The load folders of the raw layer whose movies are all in the warehouse.
+LOADED_LANDINGS = TableSpec("loaded_landings", (Field("folder", "string"),))

@@ -26,13 +26,16 @@ from tripmill.plans.movies.tables import (
     DIM_MOVIE,
     DIM_RELEASE_DATE,
     FACT_MOVIE,
+    LOADED_LANDINGS,
     MOVIE_MEASURES,
     NAME_DIMENSIONS,
+    PAYLOADS,
     SINGLE_VALUED_DIMENSIONS,
 )
 from tripmill.plans.warehouse.calendars import calendar_days
 from tripmill.schema import TableSpec
 from tripmill.scratch import scratch_scope, stage
+from tripmill.sources.generated import literal_rows
 from tripmill.sources.table import Table
 
 logger = logging.getLogger(__name__)
@@ -67,9 +70,14 @@ class MovieWarehouse:
         return self.table(spec).read()
 
     def refresh(self, landing: MovieLanding, today: date) -> int:
-        """Load the landed movies that have no fact yet and return how many there were."""
+        """Load the landed movies that have no fact yet and return how many there were.
+
+        Each load of the raw layer is noted once its movies are in, and is never read again.
+        """
+        done = {landed.folder for landed in self.read(LOADED_LANDINGS).collect()}
+        pending = [load for load in landing.table(PAYLOADS).loads() if load.folder not in done]
         loaded = self.read(DIM_MOVIE).join(self.read(FACT_MOVIE), "movie_key", "left_semi")
-        absent = unmatched(movies_in_payloads(landing.payloads(), today), loaded, ["imdb_id"])
+        absent = unmatched(movies_in_payloads(landing.payloads(pending, loaded), today), loaded, ["imdb_id"])
         with scratch_scope(self.spark):
             movies, _ = side_by_side(
                 self.spark,
@@ -80,6 +88,9 @@ class MovieWarehouse:
                 self.load_dimensions(movies, [DIM_MOVIE, *NAME_DIMENSIONS])
                 self.load_bridge(movies)
                 self._load_facts(movies)
+        if pending:
+            folders = [{"folder": load.folder} for load in pending]
+            self.table(LOADED_LANDINGS).append(literal_rows(self.spark, folders, LOADED_LANDINGS.ddl))
         logger.info("%s: %d inserted", FACT_MOVIE.name, count)
         return count
 
