@@ -1,16 +1,18 @@
 from datetime import date, datetime, timedelta
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import builders as build
 from tests.builders import column_of, evaluate, frame, frames, rows_of, trip
+from tripmill.operators.counts import row_counts
 from tripmill.plans.operational import tables as operational
-from tripmill.plans.warehouse import dimensions
+from tripmill.plans.warehouse import dimensions, facts
 from tripmill.plans.warehouse.calendars import calendar_days, quarter_hours
 from tripmill.plans.warehouse.store import Progress, RideWarehouse
-from tripmill.plans.warehouse.tables import DIM_DRIVER, DIM_PROMO_CODE, FACT_TRIPS, LOAD_AUDIT, REJECTED_TRIPS
+from tripmill.plans.warehouse.tables import DIM_DATE, DIM_DRIVER, DIM_PROMO_CODE, FACT_TRIPS, LOAD_AUDIT, REJECTED_TRIPS
 
 NOW = datetime(2026, 8, 31)
 COUNTS = ("load_run", "extracted", "inserted", "already_present", "skipped", "rows_after")
@@ -74,6 +76,34 @@ def test_trips_at_or_before_the_mark_need_a_lookback(spark, warehouse):
     assert warehouse.progress() == Progress(3, datetime(2025, 3, 4, 8))
 
 
+def test_the_calendar_grows_to_the_day_of_the_load_and_a_replay_leaves_the_mark(spark, warehouse):
+    days = {1: "2027-01-07 23:00:00", 2: "2027-01-08 00:00:00", 3: "2027-01-09 00:00:00"}
+    trips = [trip(id, requested_at=day) for id, day in days.items()]
+    warehouse.refresh(source(spark, trips), datetime(2027, 1, 7))
+    assert rows_of(warehouse.open_rejects(), "trip_id", "reason") == [(2, "date"), (3, "date")]
+
+    for _ in range(2):
+        warehouse.replay_rejects(source(spark, [*trips, trip(4)]), datetime(2027, 1, 8))
+    assert rows_of(warehouse.read(FACT_TRIPS), "source_trip_id", "load_run") == [(1, 1), (2, 2)]
+    assert column_of(warehouse.open_rejects(), "trip_id") == [3]
+    assert column_of(warehouse.read(DIM_DATE), "date_key")[-2:] == [20270107, 20270108]
+    assert warehouse.progress() == Progress(3, datetime(2027, 1, 7, 23))
+
+
+def test_a_refresh_looks_keys_up_once_and_counts_only_the_new_facts(spark, warehouse, monkeypatch):
+    warehouse.refresh(source(spark, [trip(1), trip(2)]), NOW)
+    (old_facts,) = warehouse.table(FACT_TRIPS).folders()
+    lookups, counts = Mock(wraps=facts._with_keys), Mock(wraps=row_counts)
+    monkeypatch.setattr(facts, "_with_keys", lookups)
+    monkeypatch.setattr("tripmill.plans.warehouse.store.row_counts", counts)
+    warehouse.refresh(source(spark, [trip(3)]), NOW)
+
+    counted = [file for call in counts.call_args_list for file in call.args[0][FACT_TRIPS].inputFiles()]
+    assert lookups.call_count == 1
+    assert counted and not any(old_facts.rpartition("/")[2] in file for file in counted)
+    assert column_of(warehouse.read(LOAD_AUDIT).where("table_name = 'fact_trips'"), "rows_after") == [2, 3]
+
+
 def test_a_placeholder_member_is_added_once(spark, root):
     warehouse = RideWarehouse(spark, root, placeholders=True)
     promos = frame(spark, operational.PROMO_CODES, [build.promo_code(1)])

@@ -8,11 +8,14 @@ import pytest
 
 from tests import builders as build
 from tests.builders import column_of, feed_line, frame, frames, ride_line, rows_of, trip
+from tripmill.operators.rulebook import Rulebook
+from tripmill.plans.adhoc import run_sql
 from tripmill.plans.operational.tables import DRIVERS, LOCATIONS, PASSENGERS, TRIPS
-from tripmill.plans.rides.tables import RIDE_FILE_LINES
+from tripmill.plans.rides.queries import PAYMENT_RULE, ride_totals
+from tripmill.plans.rides.tables import RIDE_FILE_LINES, SOURCED_RIDES
 from tripmill.plans.warehouse.dimensions import DRIVER
 from tripmill.plans.warehouse.store import RideWarehouse
-from tripmill.plans.warehouse.tables import FACT_TRIPS, REJECTED_TRIPS, SOURCE_TABLES
+from tripmill.plans.warehouse.tables import DIM_DATE, FACT_TRIPS, REJECTED_TRIPS, SOURCE_TABLES
 from tripmill.sources.table import Table
 from tripmill.streaming import runner
 from tripmill.streaming.demand import DAILY_DEMAND, daily_demand, start_demand_stream
@@ -45,12 +48,14 @@ def test_a_ride_keeps_its_first_arrival_in_whatever_order_lines_are_read(spark,
         target.start(lines).awaitTermination()
     expected = [(1, 1, "rides_20260701.csv")]
     assert rows_of(target.rides(), "ride_id", "fare_amount", "source_file") == expected
+    assert rows_of(run_sql(spark, root, "SELECT ride_id, fare_amount, source_file FROM rides")) == expected
+    assert column_of(ride_totals(spark, root), "total_rides") == [1]
 
     target.compact()
-    assert rows_of(target.arrivals.read(), "ride_id", "fare_amount", "source_file") == expected
+    assert rows_of(target.table.read(), "ride_id", "fare_amount", "source_file") == expected
 
 
-@pytest.mark.parametrize("table_name", ["ride_arrivals", "quarantined_feed_lines"])
+@pytest.mark.parametrize("table_name", ["rides", "quarantined_feed_lines"])
 def test_a_replayed_batch_of_lines_doubles_nothing(spark, root, publish, stopping_before, table_name):
     target = RideStream(spark, root)
     lines = publish(RIDE_FILE_LINES, feed_line(1, ride_line(1)), feed_line(2, ride_line(2, rating=0)))
@@ -61,6 +66,26 @@ def test_a_replayed_batch_of_lines_doubles_nothing(spark, root, publish, stoppin
     assert rows_of(target.quarantine.read(), "line_id", "reason") == [(2, "rating:check")]
 
 
+def test_the_stream_obeys_an_adopted_rule_and_leaves_a_batch_loaded_ride_alone(spark, root, publish):
+    rides, target = Table.under(spark, root, SOURCED_RIDES), RideStream(spark, root)
+    rides.append(frame(spark, SOURCED_RIDES, [build.ride(1)]))
+    Rulebook(rides).alter(PAYMENT_RULE)
+    texts = [ride_line(1, fare_amount=5), ride_line(2, payment_method="paypal"), ride_line(3)]
+    target.start(publish(RIDE_FILE_LINES, *(feed_line(*line) for line in enumerate(texts)))).awaitTermination()
+    assert rows_of(rides.read(), "ride_id", "fare_amount") == [(1, 100), (3, 100)]
+    assert column_of(target.quarantine.read(), "reason") == ["payment_method:check"]
+
+
+def test_the_fact_stream_takes_trips_up_to_the_day_of_its_batch(spark, root, publish):
+    warehouse = RideWarehouse(spark, root)
+    members = {DRIVERS: [build.driver(1)], PASSENGERS: [build.passenger(1)], LOCATIONS: [build.location(1)]}
+    warehouse.load_dimensions(frames(spark, dict.fromkeys(SOURCE_TABLES, []) | members), NOW, run=0)
+    trips = publish(TRIPS, trip(1, requested_at="2027-01-07 09:00:00"), trip(2, requested_at="2027-01-08 09:00:00"))
+    start_fact_stream(trips, warehouse, now=lambda: datetime(2027, 1, 7)).awaitTermination()
+    assert column_of(warehouse.read(FACT_TRIPS).join(warehouse.read(DIM_DATE), "date_key"), "source_trip_id") == [1]
+    assert rows_of(warehouse.read(REJECTED_TRIPS), "trip_id", "reason") == [(2, "date")]
+
+
 def test_facts_load_once_despite_replays_and_resends(spark, root, publish, stopping_before):
     warehouse = RideWarehouse(spark, root)
     members = {DRIVERS: [build.driver(1)], PASSENGERS: [build.passenger(1)], LOCATIONS: [build.location(1)]}
@@ -77,21 +102,22 @@ def test_facts_load_once_despite_replays_and_resends(spark, root, publish, stopp
 
 
 def test_a_late_trip_corrects_its_day_and_a_replay_counts_nothing_twice(spark, root, publish, monkeypatch):
-    replace = Table.replace
+    supersede = Table.supersede
 
-    def replace_then_stop(table, rows):
-        replace(table, rows)
+    def store_then_stop(table, rows, keys):
+        supersede(table, rows, keys)
         raise RuntimeError("crash made up for the test")
 
     early = [trip(1), trip(2, requested_at="2026-06-30 12:00:00")]
     late = [trip(3, status="cancelled"), trip(4), trip(5, requested_at="2001-01-01 00:00:00")]
     with monkeypatch.context() as patch, pytest.raises(Exception, match="crash made up"):
-        patch.setattr(Table, "replace", replace_then_stop)
+        patch.setattr(Table, "supersede", store_then_stop)
         start_demand_stream(publish(TRIPS, *early), root).awaitTermination()
     start_demand_stream(publish(TRIPS, *late), root).awaitTermination()
 
-    stored = Table.under(spark, root, DAILY_DEMAND).read()
-    assert rows_of(stored) == rows_of(daily_demand(frame(spark, TRIPS, early + late)))
+    stored = Table.under(spark, root, DAILY_DEMAND)
+    assert rows_of(stored.read()) == rows_of(daily_demand(frame(spark, TRIPS, early + late)))
+    assert [day.year for day in column_of(stored.scan(stored.loads()[-1:]), "trip_date")] == [2001, 2025]
 
 
 def test_batches_are_handled_with_adaptive_execution_which_splits_hot_keys(root, publish):

@@ -42,6 +42,11 @@ def test_from_csv_files_to_normalised_tables_and_a_database(spark, run, ask, tmp
     run("ingest-rides", drop, root)
     feed = write_dataset(spark, tmp_path / "feed", {RIDE_FILE_LINES: [feed_line(1, ride_line(1, rating=3.5))]})
     run("merge-ratings", feed, root)
+    run("alter-ride-column", root, "rating", "--nulls", "forbid")
+    with pytest.raises(ConstraintViolation, match="not_null:rating"):
+        run("update-rides", root, "ride_id = 2", "rating=NULL")
+    run("list-obsolete", root)
+    assert capsys.readouterr().out.count("/rides/load=") == 2
 
     by_name = "SELECT clean_name(driver_name) AS name, count(*) AS rides FROM rides GROUP BY name"
     assert rows_of(ask("sql", by_name, root)) == [("Asha Vel", 2)]
@@ -66,7 +71,7 @@ def test_from_a_source_database_to_the_star_schema(spark, run, ask, awkward_data
         for spec in (*SOURCE_TABLES, TRIP_CANCELLATIONS):
             database.insert(read_table(spark, awkward_data, spec), spec.name)
         configure({f"{SETTINGS_PREFIX}.source.url": database.url})
-        run("refresh-warehouse", root, "--incremental")
+        run("refresh-warehouse", root, "--incremental", "--as-of", "2026-12-31", "--placeholders")
 
     summary, rejects = (ask("report-warehouse", root, report) for report in ("quarters", "rejects"))
     assert rows_of(summary) == rows_of(warehouse_queries.star_measure_summary(spark, awkward_data))
@@ -74,13 +79,13 @@ def test_from_a_source_database_to_the_star_schema(spark, run, ask, awkward_data
 
     run("refresh-warehouse", root, "--dataset", awkward_data, "--incremental", "--last-year", 2027)
     added = read_table(spark, root, FACT_TRIPS).where("load_run = 2")
-    assert set(column_of(added, "year")) == {2027}
+    assert set(column_of(added, "year")) == {2027} and None not in column_of(added, "promo_code_key")
     assert "passenger" in column_of(added, "cancelled_by")
     assert ask("sql", "SELECT * FROM fact_trips WHERE year = 2027", root).count() == added.count()
 
 
 def test_checked_tables_take_only_sound_batches(spark, run, ask, sample_data, tmp_path, root):
-    run("load-operational", sample_data, root)
+    run("load-operational", sample_data, root, "--catalog", "checked")
     assert ask("query", "foreign_key_orphans", root).count() == 0
 
     stored = read_table(spark, root, TRIPS).first()
@@ -90,6 +95,7 @@ def test_checked_tables_take_only_sound_batches(spark, run, ask, sample_data, tm
     with pytest.raises(ConstraintViolation, match="trips row -2"):
         run("insert-operational", write_dataset(spark, tmp_path / "spoilt", batch | {TRIPS: [sound, spoilt]}), root)
     run("insert-operational", write_dataset(spark, tmp_path / "sound", batch), root)
+    assert column_of(spark.table("checked.completed_trips").where("trip_id = -1"), "driver_name") == ["Driver -1"]
 
     run("cluster-trips", root, root)
     assert column_of(ask("find-trips", root, "--driver", -1, "--status", "completed"), "trip_id") == [-1]
@@ -110,13 +116,16 @@ def test_from_the_response_log_to_movie_reports(spark, run, ask, awkward_data, t
 def test_streams_can_share_a_target(spark, run, ask, awkward_data, root):
     trips, lines = (f"{awkward_data}/{spec.name}.parquet" for spec in (TRIPS, RIDE_FILE_LINES))
     run("stream-rides", lines, root)
-    run("compact", "ride-stream", root)
     run("stream-demand", trips, root, "--files-per-batch", 1)
     statement = """
         SELECT (SELECT sum(trip_count) FROM daily_demand) AS trips,
-               (SELECT count(*) = count(DISTINCT ride_id) FROM ride_arrivals) AS rides_are_unique
+               (SELECT count(*) = count(DISTINCT ride_id) FROM rides) AS rides_are_unique
     """
-    assert rows_of(ask("sql", statement, root)) == [(read_table(spark, awkward_data, TRIPS).count(), True)]
+    expected = [(read_table(spark, awkward_data, TRIPS).count(), True)]
+    assert rows_of(ask("sql", statement, root)) == expected
+    for store in ("ride-stream", "demand"):
+        run("compact", store, root)
+    assert rows_of(ask("sql", statement, root)) == expected
 
 
 def test_a_target_that_was_never_loaded_is_an_error(run, awkward_data, root):

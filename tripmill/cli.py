@@ -5,41 +5,43 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripmill.operators.gates import insert_all_or_nothing
-from tripmill.operators.rulebook import Rulebook
+from tripmill.operators.changes import Update, update_rows
+from tripmill.operators.gates import BatchRefused, insert_all_or_nothing
+from tripmill.operators.rulebook import Default, Nullability, Rulebook
 from tripmill.plans.adhoc import run_sql
 from tripmill.plans.movies import reports as movie_reports
 from tripmill.plans.movies.landing import MovieLanding
-from tripmill.plans.movies.tables import MOVIE_RESPONSES
+from tripmill.plans.movies.tables import MOVIE_RESPONSES, SEARCH_HITS
 from tripmill.plans.movies.warehouse import MovieWarehouse
 from tripmill.plans.operational.extract import extract_tables, with_cancelling_side
+from tripmill.plans.operational.handovers import VehicleHistory
 from tripmill.plans.operational.load import checked_load
 from tripmill.plans.operational.lookup import ClusteredTrips
-from tripmill.plans.operational.tables import OPERATIONAL_TABLES, TRIP_CANCELLATIONS, TRIPS
+from tripmill.plans.operational.tables import OPERATIONAL_TABLES, TRIP_CANCELLATIONS, TRIPS, VEHICLE_ASSIGNMENTS
 from tripmill.plans.rides.feed import merge_ratings
 from tripmill.plans.rides.ingest import DailyIngest, reload_rides
 from tripmill.plans.rides.normalize import NormalizedRides
 from tripmill.plans.rides.summary import publish_report, report_text
 from tripmill.plans.rides.tables import RIDE_FILE_LINES, RIDES, SOURCED_RIDES
-from tripmill.plans.warehouse.calendars import RIDE_CALENDAR
 from tripmill.plans.warehouse.reports import quarterly_summary
 from tripmill.plans.warehouse.store import RideWarehouse
 from tripmill.plans.warehouse.tables import FACT_TRIPS, SOURCE_TABLES
-from tripmill.schema import Check
+from tripmill.schema import Check, TableSpec
 from tripmill.scratch import scratch_scope
 from tripmill.session import build_session
 from tripmill.sources.database import SETTINGS_PREFIX, Database
-from tripmill.sources.dataset import has_table, read_database, read_for_parsing, read_table
+from tripmill.sources.dataset import discover_tables, read_database, read_for_parsing, read_table
 from tripmill.sources.drop_folder import DropFolder
-from tripmill.sources.filesystem import exists
-from tripmill.sources.table import Table
+from tripmill.sources.filesystem import exists, list_names
+from tripmill.sources.table import Table, obsolete_folders
 from tripmill.standard import describe_queries, run_query, standard_queries
-from tripmill.streaming.demand import start_demand_stream
+from tripmill.streaming.demand import DAILY_DEMAND, start_demand_stream
 from tripmill.streaming.facts import start_fact_stream
 from tripmill.streaming.rides import RideStream
 from tripmill.streaming.runner import read_stream
@@ -85,7 +87,8 @@ _DROP_FOLDER = _argument("drop_folder", "folder in which the daily CSV files arr
 _RAW_FOLDER = _argument("raw_folder", "folder of the landed JSON")
 _STRICT = _argument("--strict", "write nothing if any row is refused", action="store_true")
 _AS_OF = _argument("--as-of", "the time to treat as now", type=datetime.fromisoformat)
-_LAST_YEAR = _argument("--last-year", "end of the calendar (%(default)s)", type=int, default=RIDE_CALENDAR[1].year)
+_LAST_YEAR = _argument("--last-year", "end the calendar with this year, not on the day of the load", type=int)
+_SOURCE_DATASET = _argument("--dataset", "read this folder instead of the source database")
 _PARAMETER = _argument(
     "--param", "set a parameter", action="append", type=_name_and_value, default=[], metavar="NAME=VALUE"
 )
@@ -114,9 +117,15 @@ def _existing_target(spark: SparkSession, args: Namespace) -> str:
     return args.target
 
 
-def _warehouse(spark: SparkSession, args: Namespace) -> RideWarehouse:
-    first_day, last_day = RIDE_CALENDAR
-    return RideWarehouse(spark, args.target, calendar=(first_day, last_day.replace(year=args.last_year)))
+def _warehouse(spark: SparkSession, args: Namespace, placeholders: bool = False) -> RideWarehouse:
+    return RideWarehouse(spark, args.target, date(args.last_year, 12, 31) if args.last_year else None, placeholders)
+
+
+def _warehouse_source(spark: SparkSession, args: Namespace, after: datetime | None) -> dict[TableSpec, DataFrame]:
+    if not args.dataset:
+        return extract_tables(_database(spark, "source"), SOURCE_TABLES, after)
+    source = read_database(spark, args.dataset, SOURCE_TABLES)
+    return source | {TRIPS: with_cancelling_side(source[TRIPS], read_table(spark, args.dataset, TRIP_CANCELLATIONS))}
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
@@ -151,9 +160,33 @@ def _merge_ratings(spark: SparkSession, args: Namespace) -> None:
 @_command("adopt-ride-rule", _TARGET, _argument("name", "the rule's name"), _argument("condition", "its SQL condition"))
 def _adopt_ride_rule(spark: SparkSession, args: Namespace) -> None:
     """Make later loads of the rides table obey a new rule, unless stored rides break it."""
-    rulebook, rule = Rulebook(Table.under(spark, args.target, SOURCED_RIDES)), Check(args.name, args.condition)
-    if not rulebook.adopt(rule):
-        raise ValueError(f"{rulebook.blockers(rule).count()} stored rides break the rule")
+    Rulebook(Table.under(spark, args.target, SOURCED_RIDES)).alter(Check(args.name, args.condition))
+
+
+@_command(
+    "alter-ride-column",
+    _TARGET,
+    _argument("column", "the column to change", choices=RIDES.columns, metavar="column"),
+    _argument("--nulls", "whether it may be null", choices=("allow", "forbid")),
+    _argument("--default", "its SQL expression where a batch omits it"),
+)
+def _alter_ride_column(spark: SparkSession, args: Namespace) -> None:
+    """Change whether a column of the rides table may be null, or its default, unless stored rides forbid it."""
+    nullability = [Nullability(args.column, args.nulls == "allow")] if args.nulls else []
+    default = [Default(args.column, args.default)] if args.default else []
+    Rulebook(Table.under(spark, args.target, SOURCED_RIDES)).alter(*nullability, *default)
+
+
+@_command(
+    "update-rides",
+    _TARGET,
+    _argument("condition", "SQL condition for the rides to change"),
+    _argument("values", "a column and its new SQL expression", nargs="+", type=_name_and_value, metavar="NAME=VALUE"),
+)
+def _update_rides(spark: SparkSession, args: Namespace) -> None:
+    """Update stored rides, or none of them if any would break a constraint."""
+    update = Update(F.expr(args.condition), {name: F.expr(value) for name, value in args.values})
+    update_rows(Table.under(spark, _existing_target(spark, args), SOURCED_RIDES), update)
 
 
 @_command("normalize-rides", _DATASET, _TARGET)
@@ -180,13 +213,23 @@ def _load_operational(spark: SparkSession, args: Namespace) -> None:
     checked_load(spark, read_database(spark, args.dataset, OPERATIONAL_TABLES), args.target, args.catalog, args.strict)
 
 
-@_command("insert-operational", _DATASET, _TARGET)
+@_command("insert-operational", _DATASET, _TARGET, *_RESULT)
 def _insert_operational(spark: SparkSession, args: Namespace) -> None:
-    """Append whichever operational tables the dataset has, all of them or none."""
+    """Append whichever operational tables the dataset has, all of them or none; else list the offenders."""
     tables = [Table.under(spark, args.target, spec) for spec in OPERATIONAL_TABLES]
-    offered = [table for table in tables if has_table(spark, args.dataset, table.spec)]
-    batch = {table: read_table(spark, args.dataset, table.spec) for table in offered}
-    insert_all_or_nothing(batch, parents=[table for table in tables if not table.spec.optional or table.exists()])
+    offered = discover_tables(spark, args.dataset)
+    batch = {table: offered[table.spec.name] for table in tables if table.spec.name in offered}
+    try:
+        insert_all_or_nothing(batch, parents=[table for table in tables if not table.spec.optional or table.exists()])
+    except BatchRefused as refusal:
+        _deliver(refusal.offenders, args)
+        raise
+
+
+@_command("apply-handovers", _DATASET, _TARGET)
+def _apply_handovers(spark: SparkSession, args: Namespace) -> None:
+    """Add vehicle assignments to the history, each ending the one before it."""
+    VehicleHistory(spark, args.target).apply(read_table(spark, args.dataset, VEHICLE_ASSIGNMENTS))
 
 
 @_command("cluster-trips", _DATASET, _TARGET)
@@ -210,7 +253,8 @@ def _find_trips(spark: SparkSession, args: Namespace) -> None:
 @_command(
     "refresh-warehouse",
     _TARGET,
-    _argument("--dataset", "read this folder instead of the source database"),
+    _SOURCE_DATASET,
+    _argument("--placeholders", "add the 'Unknown' and 'No Promo' members for null ids", action="store_true"),
     _argument("--incremental", "take only trips after the high-water mark", action="store_true"),
     _argument("--lookback-days", "start this long before the mark", type=int, default=0),
     _AS_OF,
@@ -218,14 +262,16 @@ def _find_trips(spark: SparkSession, args: Namespace) -> None:
 )
 def _refresh_warehouse(spark: SparkSession, args: Namespace) -> None:
     """Load the ride star schema from the source database or from a dataset."""
-    warehouse = _warehouse(spark, args)
+    warehouse = _warehouse(spark, args, args.placeholders)
     after = warehouse.progress().extract_start(timedelta(days=args.lookback_days)) if args.incremental else None
-    if args.dataset:
-        source = read_database(spark, args.dataset, SOURCE_TABLES)
-        source[TRIPS] = with_cancelling_side(source[TRIPS], read_table(spark, args.dataset, TRIP_CANCELLATIONS))
-    else:
-        source = extract_tables(_database(spark, "source"), SOURCE_TABLES, after)
-    warehouse.refresh(source, args.as_of or datetime.now(), after)
+    warehouse.refresh(_warehouse_source(spark, args, after), args.as_of or datetime.now(), after)
+
+
+@_command("replay-rejects", _TARGET, _SOURCE_DATASET, _AS_OF, _LAST_YEAR)
+def _replay_rejects(spark: SparkSession, args: Namespace) -> None:
+    """Bring the dimensions up to date and try again the trips that the warehouse has skipped."""
+    _existing_target(spark, args)
+    _warehouse(spark, args).replay_rejects(_warehouse_source(spark, args, after=None), args.as_of or datetime.now())
 
 
 @_command("report-warehouse", _TARGET, _argument("report", "which report", choices=("quarters", "rejects")), *_RESULT)
@@ -288,11 +334,27 @@ def _stream_demand(spark: SparkSession, args: Namespace) -> None:
     start_demand_stream(trips, args.target, args.interval).awaitTermination()
 
 
-@_command("compact", _argument("store", "what the target holds", choices=("warehouse", "ride-stream")), _TARGET)
+_COMPACTABLE = {
+    "warehouse": RideWarehouse,
+    "ride-stream": RideStream,
+    "demand": lambda spark, root: Table.under(spark, root, DAILY_DEMAND),
+    "handovers": lambda spark, root: VehicleHistory(spark, root).table,
+    "searches": lambda spark, root: MovieLanding(spark, root).table(SEARCH_HITS),
+}
+
+
+@_command("compact", _argument("store", "what the target holds", choices=list(_COMPACTABLE)), _TARGET)
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Fold the many small loads of a stopped stream, or of many runs, into one per table."""
-    store = RideWarehouse if args.store == "warehouse" else RideStream
-    store(spark, _existing_target(spark, args)).compact()
+    _COMPACTABLE[args.store](spark, _existing_target(spark, args)).compact()
+
+
+@_command("list-obsolete", _TARGET)
+def _list_obsolete(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of replaced rows and failed writes, which you may remove while no job is running."""
+    for name in list_names(spark, args.target):
+        for folder in obsolete_folders(spark, f"{args.target}/{name}"):
+            print(folder)
 
 
 @_command(

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tripmill.functions import dates
 from tripmill.sources.generated import date_series
 
-# The first and last day of the ride calendar. A trip outside it is taken to have a wrong clock.
-RIDE_CALENDAR = (date(2023, 1, 1), date(2026, 12, 31))
+# A trip outside the calendar is taken to have a wrong clock. A warehouse's calendar normally runs up to the
+# day of each load; the standard queries use this fixed one, so that their results can be reproduced.
+FIRST_RIDE_DAY = date(2023, 1, 1)
+RIDE_CALENDAR = (FIRST_RIDE_DAY, date(2026, 12, 31))
 
 # The first and last hour of each part of the day; the remaining hours are night.
 _PARTS_OF_DAY = {"Morning": (6, 11), "Afternoon": (12, 16), "Evening": (17, 20)}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions import dates
 from tripmill.functions.trips import warehouse_fare, warehouse_minutes
+from tripmill.operators.joins import join_null_safe
 from tripmill.plans.warehouse.calendars import RIDE_CALENDAR
 from tripmill.plans.warehouse.dimensions import DRIVER, LOCATION, PASSENGER, PAYMENT_METHOD, PROMO_CODE, Dimension
 from tripmill.plans.warehouse.tables import FACT_TRIPS
@@ -61,22 +62,20 @@ def in_calendar(calendar: tuple[date, date]) -> Column:
 
 
 def _with_keys(trips: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """A null optional id takes the key of its dimension's placeholder member, if that has one."""
     for role in ROLES:
-        trips = trips.join(role.lookup(dimensions), role.id_column, "left")
+        lookup, ids = role.lookup(dimensions), [role.id_column]
+        trips = join_null_safe(trips, lookup, ids, "left") if role.optional else trips.join(lookup, ids, "left")
     return trips
 
 
-def trip_facts(trips: DataFrame, dimensions: Dimensions, calendar: tuple[date, date] = RIDE_CALENDAR) -> DataFrame:
-    """The fact of each trip for which every lookup succeeds.
+def _as_facts(keyed: DataFrame, *more: str) -> DataFrame:
+    """A fact is one trip and nothing points to it, so its key is simply the trip's id.
 
-    A fact is one trip and nothing points to it, so its key is simply the trip's id. Numbering the
-    largest table instead would cost a further shuffle of it and tie its keys to the order of loads.
+    Numbering the largest table instead would cost a further shuffle of it and tie its keys to the order of loads.
     """
-    resolved = _with_keys(trips.where(in_calendar(calendar)), dimensions)
-    for role in ROLES:
-        resolved = resolved.where(role.is_resolved())
     requested = F.col("requested_at")
-    facts = resolved.withColumns(
+    facts = keyed.withColumns(
         {
             "trip_key": F.col("trip_id"),
             "source_trip_id": F.col("trip_id"),
@@ -88,11 +87,11 @@ def trip_facts(trips: DataFrame, dimensions: Dimensions, calendar: tuple[date, d
             "duration_minutes": warehouse_minutes(),
         }
     )
-    return facts.select(*(name for name in FACT_TRIPS.columns if name in facts.columns))
+    return facts.select(*(name for name in FACT_TRIPS.columns if name in facts.columns), *more)
 
 
-def rejects(trips: DataFrame, dimensions: Dimensions, calendar: tuple[date, date] = RIDE_CALENDAR) -> DataFrame:
-    """Every other trip, with the first lookup that fails as ``reason`` and the ``missing_key``."""
+def resolve(trips: DataFrame, dimensions: Dimensions, calendar: tuple[date, date] = RIDE_CALENDAR) -> DataFrame:
+    """Every trip as a fact, with the first lookup that fails, if any, as ``reason`` and its ``missing_key``."""
 
     def failure(reason: str, missing_key: Column) -> Column:
         return F.struct(F.lit(reason).alias("reason"), missing_key.cast("bigint").alias("missing_key"))
@@ -100,8 +99,20 @@ def rejects(trips: DataFrame, dimensions: Dimensions, calendar: tuple[date, date
     first = F.when(~in_calendar(calendar).eqNullSafe(True), failure("date", dates.date_key(F.col("requested_at"))))
     for role in ROLES:
         first = first.when(~role.is_resolved(), failure(role.name, F.col(role.id_column)))
-    judged = _with_keys(trips, dimensions).select("trip_id", first.alias("failure"))
-    return judged.where(F.col("failure").isNotNull()).select("trip_id", "failure.*")
+    return _as_facts(_with_keys(trips, dimensions).withColumn("failure", first), "failure.*")
+
+
+def rejects(resolved: DataFrame) -> DataFrame:
+    """The ``trip_id``, ``reason`` and ``missing_key`` of the resolved trips that cannot load."""
+    return resolved.where("reason IS NOT NULL").selectExpr("source_trip_id AS trip_id", "reason", "missing_key")
+
+
+def trip_facts(trips: DataFrame, dimensions: Dimensions, calendar: tuple[date, date] = RIDE_CALENDAR) -> DataFrame:
+    """Only the facts of the trips for which every lookup succeeds, with filters that reach the scan."""
+    keyed = _with_keys(trips.where(in_calendar(calendar)), dimensions)
+    for role in ROLES:
+        keyed = keyed.where(role.is_resolved())
+    return _as_facts(keyed)
 
 
 def with_source_ids(facts: DataFrame, dimensions: Dimensions) -> DataFrame:

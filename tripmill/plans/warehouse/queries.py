@@ -33,7 +33,7 @@ _EXISTS_SINCE = {TRIPS: "recorded_at", DRIVERS: "joined_at", PASSENGERS: "create
 
 
 def _new_warehouse(spark: SparkSession, placeholders: bool = False) -> RideWarehouse:
-    return RideWarehouse(spark, scratch_path(spark, "warehouse"), placeholders=placeholders)
+    return RideWarehouse(spark, scratch_path(spark, "warehouse"), RIDE_CALENDAR[1], placeholders)
 
 
 def _as_of(source: dict[TableSpec, DataFrame], time: datetime, *specs: TableSpec) -> dict[TableSpec, DataFrame]:
@@ -100,13 +100,45 @@ def warehouse_load_audit(
     source, warehouse = read_database(spark, data_dir, SOURCE_TABLES), _new_warehouse(spark)
     warehouse.refresh(_as_of(source, first_load_at, TRIPS, DRIVERS, PASSENGERS), first_load_at)
     warehouse.refresh(source, REPORTING_TIME)
-    return warehouse.read(LOAD_AUDIT).drop("high_water_mark", "finished_at")
+    return warehouse.read(LOAD_AUDIT).drop("last_load", "high_water_mark", "finished_at")
+
+
+def warehouse_placeholder_load(spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
+    """Load the star schema with its 'Unknown' and 'No Promo' members; show revenue per payment method and promo."""
+    warehouse = _new_warehouse(spark, placeholders=True)
+    warehouse.refresh(read_database(spark, data_dir, SOURCE_TABLES), as_of)
+    return reports.payment_promo_revenue(warehouse.read(FACT_TRIPS), warehouse.dimensions())
+
+
+def warehouse_reject_replay(
+    spark: SparkSession,
+    data_dir: str,
+    accounts_until: datetime = datetime(2026, 1, 1),
+    first_load_at: datetime = REPORTING_TIME,
+    as_of: datetime = datetime(2027, 1, 1),
+) -> DataFrame:
+    """What a replay makes of the trips that were skipped while the export of accounts lagged behind."""
+    source = read_database(spark, data_dir, SOURCE_TABLES)
+    warehouse = RideWarehouse(spark, scratch_path(spark, "warehouse"))
+    warehouse.refresh(_as_of(source, accounts_until, DRIVERS, PASSENGERS), first_load_at)
+    skipped = warehouse.read(REJECTED_TRIPS).selectExpr("trip_id", "reason AS first_reason")
+    replay = warehouse.replay_rejects(source, as_of)
+
+    still_skipped = warehouse.open_rejects().selectExpr("trip_id", "reason AS final_reason")
+    added = warehouse.read(FACT_TRIPS).where(F.col("load_run") == replay).withColumnRenamed("source_trip_id", "trip_id")
+    keyed = added.select("trip_id", "date_key", "driver_key", "passenger_key", "fare_amount")
+    recovered = facts.with_source_ids(keyed, warehouse.dimensions())
+    return (
+        skipped.join(still_skipped, "trip_id", "left")
+        .join(recovered, "trip_id", "left")
+        .select("trip_id", "first_reason", "final_reason", "date_key", "driver_id", "passenger_id", "fare_amount")
+    )
 
 
 def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the trips that a load skips, each with the first lookup that fails."""
     source = read_database(spark, data_dir, SOURCE_TABLES)
-    rejected = facts.rejects(source[TRIPS], dimensions.preview_dimensions(source))
+    rejected = facts.rejects(facts.resolve(source[TRIPS], dimensions.preview_dimensions(source)))
     return _new_warehouse(spark).table(REJECTED_TRIPS.without_fields("load_run")).append(gathered(rejected))
 
 
@@ -153,7 +185,7 @@ def dim_payment_promo_members(spark: SparkSession, data_dir: str) -> DataFrame:
         return (
             reports.with_trip_counts(members, natural_key, trips, F.col(natural_key))
             .withColumn("dimension", F.lit(name))
-            .withColumn("member", F.coalesce(F.col(natural_key).cast("string"), F.lit("none")))
+            .withColumn("member", reports.member_label(dimension))
             .withColumnsRenamed({dimension.spec.key: "member_key", label_column: "label", kind_column: "kind"})
         )
 

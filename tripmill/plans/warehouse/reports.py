@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripmill.functions.dates import month_label, period_start
 from tripmill.functions.numbers import percentage, ratio
 from tripmill.operators.joins import join_null_safe
-from tripmill.plans.warehouse.dimensions import LOCATION, PAYMENT_METHOD, Dimension
+from tripmill.plans.warehouse.dimensions import LOCATION, PAYMENT_METHOD, PROMO_CODE, Dimension
 from tripmill.plans.warehouse.tables import ADDITIVE_MEASURES, AVERAGED_MEASURES
 
 
@@ -37,6 +37,31 @@ def quarterly_summary(facts: DataFrame, dimensions: Mapping[Dimension, DataFrame
     )
 
 
+def payment_promo_revenue(facts: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """Trips, discounts and fares per payment method and promo code, from facts that were loaded with placeholders."""
+    totals = facts.groupBy(PAYMENT_METHOD.spec.key, PROMO_CODE.spec.key).agg(
+        F.count("*").alias("trip_count"),
+        F.sum("discount_amount").alias("total_discount"),
+        F.sum("fare_amount").alias("total_fare"),
+    )
+    for dimension in (PAYMENT_METHOD, PROMO_CODE):
+        totals = totals.join(dimensions[dimension], dimension.spec.key)
+    return totals.select(
+        member_label(PAYMENT_METHOD).alias("payment_member"),
+        member_label(PROMO_CODE).alias("promo_member"),
+        F.col("name").alias("payment_name"),
+        F.col("code").alias("promo_code"),
+        "trip_count",
+        "total_discount",
+        "total_fare",
+    )
+
+
+def member_label(dimension: Dimension) -> Column:
+    """A member's natural id as text, or ``none`` for the placeholder."""
+    return F.coalesce(F.col(dimension.source.key).cast("string"), F.lit("none"))
+
+
 def with_trip_counts(members: DataFrame, key: str, trips: DataFrame, trip_key: Column) -> DataFrame:
     """Add to every member of a dimension the number of trips whose ``trip_key`` is its ``key``.
 

@@ -8,17 +8,19 @@ from tripmill.plans.warehouse.dimensions import US_REGIONS
 
 _EXACT_FARE = "CAST(base_fare * surge_multiplier + tip_amount - discount_amount AS DECIMAL(30,4))"
 
-# Every trip with its warehouse figures, and the `failure` of its first unsuccessful lookup, if any.
-RESOLVED_TRIPS = f"""(
+
+def _resolved(last_day: str = "2026-12-31", drivers: str = "drivers", passengers: str = "passengers") -> str:
+    """Every trip with its warehouse figures, and the ``failure`` of its first unsuccessful lookup, if any."""
+    return f"""(
     SELECT *, CAST(strftime(requested_at, '%Y%m%d') AS INT) AS date_key,
            CAST(hour(requested_at) * 100 + minute(requested_at) // 15 * 15 AS INT) AS time_key,
            {half_even(f"CAST({_EXACT_FARE} * 10000 AS BIGINT)", 100, 14, 2)} AS fare_amount,
            CASE WHEN status = 'completed' THEN {half_even(MICROSECONDS, 6_000_000, 12, 1)} END AS duration_minutes,
-           CASE WHEN year(requested_at) NOT BETWEEN 2023 AND 2026
+           CASE WHEN CAST(requested_at AS DATE) NOT BETWEEN DATE '2023-01-01' AND DATE '{last_day}'
                 THEN {{reason: 'date', missing_key: CAST(date_key AS BIGINT)}}
-                WHEN driver_id NOT IN (SELECT driver_id FROM drivers)
+                WHEN driver_id NOT IN (SELECT driver_id FROM {drivers})
                 THEN {{reason: 'driver', missing_key: driver_id}}
-                WHEN passenger_id NOT IN (SELECT passenger_id FROM passengers)
+                WHEN passenger_id NOT IN (SELECT passenger_id FROM {passengers})
                 THEN {{reason: 'passenger', missing_key: passenger_id}}
                 WHEN pickup_location_id NOT IN (SELECT location_id FROM locations)
                 THEN {{reason: 'pickup_location', missing_key: pickup_location_id}}
@@ -33,6 +35,9 @@ RESOLVED_TRIPS = f"""(
     FROM trips
 )"""
 
+
+RESOLVED_TRIPS = _resolved()
+
 LOADABLE_TRIPS = f"(FROM {RESOLVED_TRIPS} WHERE failure IS NULL)"
 
 TRIP_FACTS = f"""
@@ -45,6 +50,27 @@ FROM {LOADABLE_TRIPS}
 
 REJECTED_TRIPS = f"SELECT trip_id, failure.reason, failure.missing_key FROM {RESOLVED_TRIPS} WHERE failure IS NOT NULL"
 
+_EARLY_DRIVERS = "drivers WHERE joined_at < TIMESTAMP '2026-01-01'"
+_EARLY_PASSENGERS = "passengers WHERE created_at < TIMESTAMP '2026-01-01'"
+
+REPLAYED_REJECTS = f"""
+WITH early AS {_resolved("2026-07-01", _EARLY_DRIVERS, _EARLY_PASSENGERS)}, late AS {_resolved("2027-01-01")}
+SELECT trip_id, early.failure.reason AS first_reason, late.failure.reason AS final_reason,
+       fact.date_key, fact.driver_id, fact.passenger_id, fact.fare_amount
+FROM early JOIN late USING (trip_id) LEFT JOIN (FROM late WHERE failure IS NULL) AS fact USING (trip_id)
+WHERE early.failure IS NOT NULL
+"""
+
+PAYMENT_PROMO_REVENUE = f"""
+SELECT coalesce(CAST(payment_method_id AS TEXT), 'none') AS payment_member,
+       coalesce(CAST(promo_code_id AS TEXT), 'none') AS promo_member,
+       coalesce(name, 'Unknown') AS payment_name, coalesce(code, 'No Promo') AS promo_code, count(*) AS trip_count,
+       CAST(sum(discount_amount) AS DECIMAL(18,2)) AS total_discount,
+       CAST(sum(fare_amount) AS DECIMAL(24,2)) AS total_fare
+FROM {LOADABLE_TRIPS} LEFT JOIN payment_methods USING (payment_method_id) LEFT JOIN promo_codes USING (promo_code_id)
+GROUP BY ALL
+"""
+
 STAR_MEASURE_SUMMARY = f"""
 SELECT CAST(year(requested_at) AS SMALLINT) AS year, CAST(quarter(requested_at) AS SMALLINT) AS quarter,
        city_name AS pickup_city, coalesce(name, 'Unknown') AS payment_name, count(*) AS trip_count,

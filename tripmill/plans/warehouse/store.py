@@ -7,7 +7,7 @@ carry the high-water mark, go last. A run that stopped anywhere is completed by
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from typing import NamedTuple
@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from tripmill.concurrency import for_each, side_by_side
 from tripmill.functions.dates import moment
 from tripmill.operators.counts import row_counts
-from tripmill.operators.keys import absent_rows, fill_gaps, insert_absent, insert_members
+from tripmill.operators.keys import absent_rows, fill_gaps, insert_members
 from tripmill.operators.ordering import first_per_key
 from tripmill.plans.operational.tables import TRIPS
 from tripmill.plans.warehouse import facts
-from tripmill.plans.warehouse.calendars import RIDE_CALENDAR, calendar_days, quarter_hours
+from tripmill.plans.warehouse.calendars import FIRST_RIDE_DAY, calendar_days, quarter_hours
 from tripmill.plans.warehouse.dimensions import DIMENSIONS, Dimension
 from tripmill.plans.warehouse.tables import DIM_DATE, DIM_TIME, FACT_TRIPS, LOAD_AUDIT, REJECTED_TRIPS
 from tripmill.schema import TableSpec
@@ -56,13 +56,14 @@ class TableLoad(NamedTuple):
 class RideWarehouse:
     """The star schema under ``root``.
 
-    With ``placeholders``, the payment and promo dimensions get a member that stands for no value,
-    for tools that cannot show a null. Facts keep their null keys either way.
+    The calendar grows to the as-of day of each load, unless ``last_day`` fixes its end. With
+    ``placeholders``, the payment and promo dimensions get a member that stands for no value, and from
+    then on facts point to it instead of having a null key.
     """
 
     spark: SparkSession
     root: str
-    calendar: tuple[date, date] = RIDE_CALENDAR
+    last_day: date | None = None
     placeholders: bool = False
 
     def table(self, spec: TableSpec) -> Table:
@@ -74,6 +75,10 @@ class RideWarehouse:
     def dimensions(self) -> dict[Dimension, DataFrame]:
         return {dimension: self.read(dimension.spec) for dimension in DIMENSIONS}
 
+    def calendar(self, as_of: datetime) -> tuple[date, date]:
+        """The first and last day whose trips a load at this time takes."""
+        return FIRST_RIDE_DAY, self.last_day or as_of.date()
+
     def progress(self) -> Progress:
         """How far the latest complete run came, as the audit table records it."""
         audit = self.table(LOAD_AUDIT)
@@ -96,8 +101,22 @@ class RideWarehouse:
         run = before.run + 1
         trips = source[TRIPS].where(F.col("requested_at") > moment(after)) if after else source[TRIPS]
         loads = self.load_dimensions(source, as_of, run)
-        loads[FACT_TRIPS] = self.load_facts(trips, run)
-        self._close_run(run, loads, before.mark)
+        loads[FACT_TRIPS] = self.load_facts(trips, as_of, run)
+        self._close_run(run, loads, lambda: self._latest_request(before.mark))
+        return run
+
+    def replay_rejects(self, source: Mapping[TableSpec, DataFrame], as_of: datetime) -> int:
+        """Bring the calendar and dimensions up to date, then offer again just the trips still skipped, however old.
+
+        The high-water mark stays, since no other trip was looked at. Returns the number of the run.
+        """
+        before = self.progress()
+        run = before.run + 1
+        loads = self.load_dimensions(source, as_of, run)
+        with scratch_scope(self.spark):
+            retried = stage(source[TRIPS].join(stage(self.open_rejects()), "trip_id", "left_semi"))
+            loads[FACT_TRIPS] = self.load_facts(retried, as_of, run)
+            self._close_run(run, loads, lambda: before.mark)
         return run
 
     def load_dimensions(
@@ -111,29 +130,32 @@ class RideWarehouse:
         loads, _, _ = side_by_side(
             self.spark,
             lambda: for_each(self.spark, DIMENSIONS, load),
-            lambda: fill_gaps(self.table(DIM_DATE), calendar_days(self.spark, *self.calendar)),
+            lambda: self.extend_calendar(as_of),
             lambda: fill_gaps(self.table(DIM_TIME), quarter_hours(self.spark)),
         )
         return {dimension.spec: outcome for dimension, outcome in loads.items()}
 
+    def extend_calendar(self, as_of: datetime) -> None:
+        """Add the days that the date dimension lacks for a load at this time."""
+        fill_gaps(self.table(DIM_DATE), calendar_days(self.spark, *self.calendar(as_of)))
+
     def load_dimension(self, dimension: Dimension, rows: DataFrame, as_of: datetime, run: int) -> TableLoad:
         """Insert the absent members of one dimension. Stored members never change."""
         members = dimension.members(rows, as_of, self.placeholders).withColumn("load_run", F.lit(run))
         return TableLoad(members, insert_members(self.table(dimension.spec), members, dimension.source.key))
 
-    def load_facts(self, trips: DataFrame, run: int) -> TableLoad:
+    def load_facts(self, trips: DataFrame, as_of: datetime, run: int) -> TableLoad:
         """Append a fact for each of ``trips``, unique by id, that has none; record those that cannot load.
 
         A skipped trip is tried again whenever it is offered again. Without any trips nothing is written.
         """
         if trips.isEmpty():
             return TableLoad(trips, no_rows(self.spark, FACT_TRIPS.ddl))
-        dimensions = self.dimensions()
-        inserted, skipped = side_by_side(
-            self.spark,
-            lambda: self._append_facts(trips, dimensions, run),
-            lambda: self._record_rejects(trips, dimensions, run),
-        )
+        with scratch_scope(self.spark):
+            resolved = stage(facts.resolve(trips, self.dimensions(), self.calendar(as_of)))
+            inserted, skipped = side_by_side(
+                self.spark, lambda: self._append_facts(resolved, run), lambda: self._record_rejects(resolved, run)
+            )
         return TableLoad(trips, inserted, skipped)
 
     def compact(self) -> None:
@@ -141,21 +163,17 @@ class RideWarehouse:
         specs = [FACT_TRIPS, REJECTED_TRIPS, LOAD_AUDIT, *(dimension.spec for dimension in DIMENSIONS)]
         for_each(self.spark, specs, lambda spec: self.table(spec).compact())
 
-    def _append_facts(self, trips: DataFrame, dimensions: facts.Dimensions, run: int) -> DataFrame:
+    def _append_facts(self, resolved: DataFrame, run: int) -> DataFrame:
         table = self.table(FACT_TRIPS)
-        # An old trip with a wrong clock is in every extract, and would widen the id range to compare.
-        candidates = trips.where(facts.in_calendar(self.calendar)).withColumn("source_trip_id", F.col("trip_id"))
-        new = facts.trip_facts(absent_rows(table, candidates, ["source_trip_id"]), dimensions, self.calendar)
+        new = absent_rows(table, resolved.where("reason IS NULL"), ["source_trip_id"])
         # Rebalancing gathers a quiet month into one file and splits a busy one among many tasks.
         return table.append(new.withColumn("load_run", F.lit(run)).hint("rebalance", *FACT_TRIPS.partition_by))
 
-    def _record_rejects(self, trips: DataFrame, dimensions: facts.Dimensions, run: int) -> int:
-        # This second pass reads only the ids, which is much cheaper than keeping every resolved trip.
-        with scratch_scope(self.spark):
-            found = facts.rejects(trips, dimensions, self.calendar)
-            rejected = stage(gathered(found)).withColumn("load_run", F.lit(run))
-            if skipped := rejected.count():
-                insert_absent(self.table(REJECTED_TRIPS), rejected, ["trip_id", "reason"])
+    def _record_rejects(self, resolved: DataFrame, run: int) -> int:
+        rejected = facts.rejects(resolved).withColumn("load_run", F.lit(run))
+        if skipped := rejected.count():
+            table = self.table(REJECTED_TRIPS)
+            table.append(gathered(absent_rows(table, rejected, ["trip_id", "reason"])))
         return skipped
 
     def _latest_request(self, old_mark: datetime | None) -> datetime | None:
@@ -165,13 +183,33 @@ class RideWarehouse:
             stored = stored.where((F.col("year") >= old_mark.year) & (F.col("requested_at") > moment(old_mark)))
         return stored.agg(F.max("requested_at")).first()[0] or old_mark
 
-    def _close_run(self, run: int, loads: Mapping[TableSpec, TableLoad], old_mark: datetime | None) -> None:
-        extracted, inserted, rows_after, mark = side_by_side(
+    def _sizes(self, specs: Collection[TableSpec]) -> dict[TableSpec, dict[str, int | None]]:
+        """Each table's ``rows_after`` its ``last_load``. Only the loads since the audit's last entry are counted."""
+        audit, audited = self.table(LOAD_AUDIT), {}
+        if audit.exists():
+            latest = F.max_by(F.struct("last_load", "rows_after"), "load_run")
+            audited = dict(audit.read().groupBy("table_name").agg(latest).collect())
+        sizes, uncounted = {}, {}
+        for spec in specs:
+            loads = {load.number: load for load in self.table(spec).loads()}
+            counted_load, rows = audited.get(spec.name, (0, 0))
+            if counted_load not in loads:  # never audited, or compacted since
+                counted_load = rows = 0
+            sizes[spec] = {"rows_after": rows, "last_load": max(loads, default=None)}
+            uncounted[spec] = self.table(spec).scan([load for load in loads.values() if load.number > counted_load])
+        for spec, rows in row_counts(uncounted).items():
+            sizes[spec]["rows_after"] += rows
+        return sizes
+
+    def _close_run(
+        self, run: int, loads: Mapping[TableSpec, TableLoad], find_mark: Callable[[], datetime | None]
+    ) -> None:
+        extracted, inserted, sizes, mark = side_by_side(
             self.spark,
             lambda: row_counts({spec: load.extracted for spec, load in loads.items()}),
             lambda: row_counts({spec: load.inserted for spec, load in loads.items()}),
-            lambda: row_counts({spec: self.read(spec) for spec in loads}),
-            lambda: self._latest_request(old_mark),
+            lambda: self._sizes(loads),
+            find_mark,
         )
         entries = [
             {
@@ -181,7 +219,7 @@ class RideWarehouse:
                 "inserted": inserted[spec],
                 "already_present": extracted[spec] - inserted[spec] - load.skipped,
                 "skipped": load.skipped,
-                "rows_after": rows_after[spec],
+                **sizes[spec],
                 "high_water_mark": mark,
             }
             for spec, load in loads.items()

@@ -143,6 +143,7 @@ LOAD_AUDIT = TableSpec(
         _LOAD_RUN,
         Field("table_name", "string"),
         *(Field(name, "bigint") for name in ("extracted", "inserted", "already_present", "skipped", "rows_after")),
+        Field("last_load", "int", nullable=True),  # the latest of the table's loads that rows_after includes
         Field("high_water_mark", "timestamp_ntz", nullable=True),
         Field("finished_at", "timestamp", default="current_timestamp()"),
     ),

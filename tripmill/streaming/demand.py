@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,7 +38,9 @@ def start_demand_stream(trips: DataFrame, root: str, interval: str | None = None
     """Maintain the daily demand table under ``root``. A late trip corrects its day, however old.
 
     The running figures are streaming state: one row per day and location, whatever the number of
-    trips. Each batch replaces the table with all of them, so storing a batch twice does no harm.
+    trips. Each batch writes only the rows that it changed, with their full figures, so storing a batch
+    twice does no harm.
     """
     table = Table.under(trips.sparkSession, root, DAILY_DEMAND)
-    return runner.start(daily_demand(trips), table.replace, f"{root}/demand_progress", interval, mode="complete")
+    store = partial(table.supersede, keys=["trip_date", "pickup_location_id"])
+    return runner.start(daily_demand(trips), store, f"{root}/demand_progress", interval, mode="update")

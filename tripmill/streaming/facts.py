@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -22,17 +24,22 @@ def _one_per_trip(batch: DataFrame) -> DataFrame:
     return first_per_key(batch, ["trip_id"], batch.columns)
 
 
-def start_fact_stream(trips: DataFrame, warehouse: RideWarehouse, interval: str | None = None) -> StreamingQuery:
+def start_fact_stream(
+    trips: DataFrame, warehouse: RideWarehouse, interval: str | None = None, now: Callable[[], datetime] = datetime.now
+) -> StreamingQuery:
     """Append a fact or a reject for each trip, once even if the trip is sent again.
 
     Every batch looks its keys up in the dimensions as they are stored at that time, so they can be
-    loaded while the stream runs. Facts carry the number of the latest complete batch run.
+    loaded while the stream runs, and grows the calendar to its own day. Facts carry the number of the
+    latest complete batch run.
     """
     if not all(warehouse.table(dimension.spec).exists() for dimension in DIMENSIONS):
         raise ValueError(f"load the dimensions under {warehouse.root} first, or every trip would be skipped")
 
     def load(batch: DataFrame) -> None:
-        outcome = warehouse.load_facts(_one_per_trip(batch), warehouse.progress().run)
+        as_of = now()
+        warehouse.extend_calendar(as_of)
+        outcome = warehouse.load_facts(_one_per_trip(batch), as_of, warehouse.progress().run)
         logger.info("fact_trips: %d inserted, %d skipped", outcome.inserted.count(), outcome.skipped)
 
     return runner.start(trips, load, f"{warehouse.root}/fact_progress", interval)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmill.plans import REPORTING_TIME
 from tripmill.plans.operational.tables import TRIPS
 from tripmill.plans.rides.tables import RIDE_FILE_LINES
+from tripmill.plans.warehouse.calendars import RIDE_CALENDAR
 from tripmill.plans.warehouse.facts import with_source_ids
 from tripmill.plans.warehouse.store import RideWarehouse
 from tripmill.plans.warehouse.tables import FACT_TRIPS, SOURCE_TABLES
@@ -36,7 +37,7 @@ def rides_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_trips_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the dimensions, stream the trips into the fact table, and read the facts back through their keys."""
-    warehouse = RideWarehouse(spark, scratch_path(spark, "warehouse"))
+    warehouse = RideWarehouse(spark, scratch_path(spark, "warehouse"), last_day=RIDE_CALENDAR[1])
     warehouse.load_dimensions(read_database(spark, data_dir, SOURCE_TABLES), REPORTING_TIME, run=0)
     start_fact_stream(_stream(spark, data_dir, TRIPS), warehouse).awaitTermination()
     timing, outcome = ["source_trip_id", "date_key", "time_key"], ["status", "fare_amount"]
