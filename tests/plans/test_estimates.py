@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import column_of, frame, rows_of, trip
 from tests.comparison import run_sql
@@ -100,6 +101,24 @@ def test_risks_beat_the_surge_alone_and_are_calibrated(spark, sample_data, sampl
     assert scored.risk.mean() == pytest.approx((past.status == "cancelled").mean(), abs=0.02)
 
 
+@pytest.mark.parametrize(
+    ("surge", "status"),
+    [
+        ("least(surge_multiplier + 4, 99)", "status"),
+        (
+            "1 + pmod(xxhash64(trip_id), 901) / 100",
+            "if(pmod(xxhash64(trip_id, 1), 1000) < 60 * surge_multiplier, 'cancelled', 'completed')",
+        ),
+    ],
+)
+def test_high_surges_are_told_apart(spark, sample_data, surge, status):
+    trips = read_table(spark, sample_data, TRIPS).withColumn("surge_multiplier", F.expr(surge).cast("decimal(4,2)"))
+    trips, is_past = trips.withColumn("status", F.expr(status)), F.year("requested_at") < 2026
+    scored = CancellationModel.fit(trips.where(is_past)).predict(trips.where(~is_past))
+    risks, surges, cancelled = zip(*rows_of(scored, "risk", "surge_multiplier", F.col("status") == "cancelled"))
+    assert area_under_curve(risks, cancelled) > area_under_curve(list(map(float, surges)), cancelled) - 0.01
+
+
 @pytest.mark.parametrize(("model", "column"), MODELS)
 def test_predictions_do_not_depend_on_partitioning(spark, sample_data, model, column):
     trips = read_table(spark, sample_data, TRIPS)

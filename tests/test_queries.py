@@ -67,6 +67,8 @@ STATEMENTS = {
     operational.trip_detail_view: operational_sql.TRIP_DETAILS,
     operational.promo_usage_view: operational_sql.PROMO_USAGE,
     operational.high_cancellation_drivers: operational_sql.HIGH_CANCELLATION_DRIVERS,
+    operational.operational_live_views: operational_sql.VIEW_READINGS,
+    operational.vehicle_handover_history: operational_sql.VEHICLE_PERIODS,
     operational.driver_onboarding_gate: operational_sql.ONBOARDING_VERDICTS,
     operational.drivers_update_by_subquery: operational_sql.DRIVERS_AFTER_SUSPENSION,
     operational.drivers_delete_cascade: operational_sql.DRIVER_DELETE_EFFECTS,
@@ -90,6 +92,8 @@ STATEMENTS = {
     analytics.trip_time_labels: analytics_sql.TRIP_TIME_LABELS,
     analytics.trip_time_buckets: analytics_sql.TRIP_TIME_BUCKETS,
     analytics.recent_trip_activity: analytics_sql.RECENT_TRIP_ACTIVITY,
+    analytics.cancellation_breakdown: analytics_sql.CANCELLATIONS_BY_CAUSE,
+    analytics.served_routes: analytics_sql.SERVED_ROUTES,
     analytics.route_matrix: analytics_sql.ROUTE_MATRIX,
     analytics.unused_payment_methods: analytics_sql.UNUSED_PAYMENT_METHODS,
     analytics.vehicles_not_in_trips: analytics_sql.VEHICLES_NOT_IN_TRIPS,
@@ -98,6 +102,8 @@ STATEMENTS = {
     warehouse.ride_warehouse_refresh: warehouse_sql.TRIP_FACTS,
     warehouse.ride_warehouse_incremental: warehouse_sql.INCREMENTALLY_LOADED_FACTS,
     warehouse.warehouse_load_audit: warehouse_sql.LOAD_AUDIT,
+    warehouse.warehouse_placeholder_load: warehouse_sql.PAYMENT_PROMO_REVENUE,
+    warehouse.warehouse_reject_replay: warehouse_sql.REPLAYED_REJECTS,
     warehouse.rejected_trips: warehouse_sql.REJECTED_TRIPS,
     warehouse.star_measure_summary: warehouse_sql.STAR_MEASURE_SUMMARY,
     warehouse.late_trip_lookback: warehouse_sql.LATE_RECORDINGS,

@@ -18,6 +18,7 @@ from tripmill.plans.operational.tables import (
     LOCATIONS,
     PASSENGERS,
     PAYMENT_METHODS,
+    TRIP_CANCELLATIONS,
     TRIPS,
     VEHICLE_ASSIGNMENTS,
 )
@@ -114,6 +115,16 @@ def recent_trip_activity(spark: SparkSession, data_dir: str, as_of: datetime = R
     return trips.recent_activity(read_table(spark, data_dir, TRIPS), as_of, RECENT_WINDOWS)
 
 
+def cancellation_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who cancels trips and why, how soon after the request, and how much fare is lost."""
+    return trips.cancellations_by_cause(*read_tables(spark, data_dir, TRIPS, TRIP_CANCELLATIONS))
+
+
+def served_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed trips and fares on just the routes that have any, which suits any number of places."""
+    return routes.served_routes(read_table(spark, data_dir, TRIPS))
+
+
 def route_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The origin and destination matrix of completed trips, which also shows the unserved routes."""
     return routes.origin_destination_matrix(*read_tables(spark, data_dir, TRIPS, LOCATIONS))

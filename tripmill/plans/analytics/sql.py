@@ -142,6 +142,19 @@ SELECT period, starts_at, count(trip_id) AS trip_count, count(*) FILTER (status
 FROM periods LEFT JOIN trips ON requested_at >= starts_at AND requested_at < TIMESTAMP '2026-07-01' GROUP BY ALL
 """
 
+CANCELLATIONS_BY_CAUSE = f"""
+SELECT cancelled_by, coalesce(cancellation_reason, '') AS reason, count(*) AS cancelled_trips,
+       100 * count(*) / sum(count(*)) OVER () AS pct_of_all,
+       avg(epoch_us(cancelled_at) - epoch_us(requested_at)) / 60e6 AS avg_wait_minutes,
+       CAST(sum({FARE}) AS DECIMAL(24,2)) AS lost_fare
+FROM trips JOIN trip_cancellations USING (trip_id) WHERE status = 'cancelled' GROUP BY cancelled_by, reason
+"""
+
+SERVED_ROUTES = f"""
+SELECT pickup_location_id, dropoff_location_id, count(*) AS trip_count, CAST(sum({FARE}) AS DECIMAL(24,2)) AS total_fare
+FROM trips WHERE status = 'completed' GROUP BY ALL
+"""
+
 ROUTE_MATRIX = f"""
 WITH cells AS (
     SELECT location_id AS pickup_location_id, city_name AS pickup_city,

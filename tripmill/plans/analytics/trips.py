@@ -13,6 +13,7 @@ from tripmill.functions.numbers import ratio
 from tripmill.functions.trips import is_cancelled, is_completed, trip_fare, trip_seconds
 from tripmill.operators.joins import with_absence
 from tripmill.operators.reshape import labelled_values
+from tripmill.scratch import stage
 from tripmill.sources.generated import literal_rows
 
 
@@ -31,6 +32,23 @@ def completed_log(trips: DataFrame, drivers: DataFrame, passengers: DataFrame, l
     )
 
 
+def cancellations_by_cause(trips: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """The cancelled trips per cancelling side and reason: their share, how long they had waited, and their fares."""
+    waited = F.expr("CAST(cancelled_at - requested_at AS DECIMAL(18,6))")
+    cancelled = trips.where(is_cancelled()).select("trip_id", "requested_at", trip_fare().alias("fare_amount"))
+    causes = stage(
+        cancelled.join(cancellations, "trip_id")
+        .groupBy("cancelled_by", F.coalesce("cancellation_reason", F.lit("")).alias("reason"))
+        .agg(
+            F.count("*").alias("cancelled_trips"),
+            ratio(F.sum(waited), F.count("*") * 60).alias("avg_wait_minutes"),
+            F.sum("fare_amount").alias("lost_fare"),
+        )
+    )
+    share = ratio(F.col("cancelled_trips") * 100, causes.agg(F.sum("cancelled_trips")).scalar()).alias("pct_of_all")
+    return causes.select("cancelled_by", "reason", "cancelled_trips", share, "avg_wait_minutes", "lost_fare")
+
+
 def time_labels(trips: DataFrame) -> DataFrame:
     """Each trip's request time as fields and as labels, and its duration to a tenth of a minute."""
     requested = F.col("requested_at")
