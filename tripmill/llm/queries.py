@@ -25,10 +25,10 @@ END_ID = 2
 SOURCE_WEIGHTS = cyclic_weights((5, 2, 1))
 
 
-def token_index(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write documents to a new token store in the shared folder, and list what reading it back gives."""
+def token_index(docs: DataFrame, store: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write documents to a new token ``store``, by default in the shared folder, and list what reading it gives."""
     spark, folder = docs.sparkSession, tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    store = scratch_path(spark, "tokens")
+    store = store or scratch_path(spark, "tokens")
     write_tokens(docs, store, os.path.join(folder, TOKENIZER_FILE), END_ID)
     return read_tokens(spark, store).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
