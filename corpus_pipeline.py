@@ -8,6 +8,8 @@ nulls in the columns it doesn't use, and gives no rows for no rows.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.llm.corpus import is_held_out, read_corpus_table
@@ -17,6 +19,10 @@ from tripmill.llm.near_dedup import drop_near_duplicates
 from tripmill.llm.quality import fit_quality_model, keep_good
 from tripmill.llm.queries import SOURCE_WEIGHTS, token_index
 from tripmill.llm.runtime import settle
+from tripmill.scratch import scratch_scope
+from tripmill.session import build_session
+
+STORE_SETTING = "spark.tripmill.tokens.path"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +47,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row, repeats too, to a token store, and list where each lies in it."""
-    return token_index(docs)
+    """Write every row, repeats too, to a token store, and list where each lies in it.
+
+    The store is at the path that ``STORE_SETTING`` names in the session, or else in the shared folder.
+    """
+    return token_index(docs, spark.conf.get(STORE_SETTING, None))
 
 
 STAGES = [
@@ -60,3 +69,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         rows = settle(apply_stage(spark, rows, sf_dir))
     return rows
+
+
+def main() -> None:
+    """Run the pipeline into a token store that outlasts its scratch data, and show the store's size."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("dataset", help="folder of the documents, labels and benchmark")
+    parser.add_argument("store", help="new folder for the packed token ids")
+    args = parser.parse_args()
+    with build_session(settings={STORE_SETTING: args.store}) as spark, scratch_scope(spark):
+        run(spark, args.dataset).selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
