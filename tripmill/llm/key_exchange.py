@@ -1,8 +1,8 @@
 """Finding the places in a corpus whose key also occurs somewhere else, when every word has a key.
 
 One Spark row per key would be several times the size of the text. Tasks therefore deal their keys into
-buckets and send each bucket's share as one packed value. A key that repeats within a batch is decided
-there and sent once, so no key is hot however often it occurs.
+buckets and send each bucket's share as one packed value, and the answers travel back the same way. A key
+that repeats within a batch is decided there and sent once, so no key is hot however often it occurs.
 """
 
 from __future__ import annotations
@@ -11,9 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tripmill.llm.arrays import from_blobs, run_starts, scramble, to_blobs, to_lists
+from tripmill.llm.arrays import from_blobs, offsets_of, run_starts, scramble, to_blobs, to_lists
 
 PACKET = "bucket long, kind long, keys binary, places binary"
 PLACE = np.dtype([("doc_id", "<i8"), ("position", "<i4")])
@@ -38,17 +37,16 @@ def pack_keys(keys: np.ndarray, asking: np.ndarray, places: np.ndarray, buckets:
     examples = np.empty(len(counts), np.int64)
     examples[codes] = np.arange(len(keys))
     others = np.delete(examples, codes[asked])
-    decided = places[repeated]
     return pa.concat_batches(
         [
             _packets(_ASKING, keys[asked, 0] % buckets, keys[asked, 1:], places[~repeated]),
             _packets(_OCCURRING, keys[others, 0] % buckets, keys[others, 1:], None),
-            _packets(_REPEATED, scramble(decided["doc_id"].astype(np.uint64)) % buckets, None, decided),
+            _by_document(places[repeated], buckets),
         ]
     )
 
 
-def repeated_places(packets: DataFrame, lanes: int) -> DataFrame:
+def repeated_places(packets: DataFrame, lanes: int, buckets: int) -> DataFrame:
     """Per ``doc_id``, the ascending ``positions`` whose key of so many ``lanes`` occurs more than once."""
 
     def answer(bucket: pa.Table) -> pa.Table:
@@ -59,16 +57,22 @@ def repeated_places(packets: DataFrame, lanes: int) -> DataFrame:
         asked = contents(_ASKING, "keys", key)
         codes, counts = _tally(np.concatenate([asked, contents(_OCCURRING, "keys", key)]))
         confirmed = contents(_ASKING, "places", PLACE)[counts[codes[: len(asked)]] > 1]
-        found = np.concatenate([confirmed, contents(_REPEATED, "places", PLACE)])
-        order = np.argsort(found["doc_id"])
-        doc_ids, positions = found["doc_id"][order], found["position"][order]
-        firsts = run_starts(doc_ids)
-        return pa.table({"doc_id": doc_ids[firsts], "positions": to_lists(positions, np.append(firsts, len(order)))})
-
-    answers = packets.groupBy("bucket").applyInArrow(answer, "doc_id long, positions array<int>")
-    # Lists gain nothing from being gathered before the shuffle as well as after it.
-    gathered = answers.repartition("doc_id").groupBy("doc_id")
-    return gathered.agg(F.sort_array(F.flatten(F.collect_list("positions"))).alias("positions"))
+        return pa.table(_by_document(np.concatenate([confirmed, contents(_REPEATED, "places", PLACE)]), buckets))
+
+    answers = packets.groupBy("bucket").applyInArrow(answer, PACKET)
+    return answers.groupBy("bucket").applyInArrow(_list_positions, "doc_id long, positions array<int>")
+
+
+def _by_document(places: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Packets of places known to repeat, in which all those of a document go to the same bucket."""
+    return _packets(_REPEATED, scramble(places["doc_id"].astype(np.uint64)) % buckets, None, places)
+
+
+def _list_positions(bucket: pa.Table) -> pa.Table:
+    found = from_blobs(bucket["places"], PLACE)
+    doc_ids, document, counts = np.unique(found["doc_id"], return_inverse=True, return_counts=True)
+    positions = np.sort(document << 32 | found["position"]).astype(np.int32)
+    return pa.table({"doc_id": doc_ids, "positions": to_lists(positions, offsets_of(counts))})
 
 
 def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -97,7 +97,8 @@ def _contenders(sketches: DataFrame, threshold: int) -> DataFrame:
         keys = scramble(tokens.view(np.uint64)).view(np.uint32).reshape(-1, 2)
         yield pack_keys(keys, np.arange(len(keys)), places, buckets)
 
-    shared = repeated_places(map_batches(sketches.select("doc_id", "signature"), post, PACKET), lanes=2)
+    postings = map_batches(sketches.select("doc_id", "signature"), post, PACKET)
+    shared = repeated_places(postings, lanes=2, buckets=buckets)
     crowded = sketches.join(shared.where(F.size("positions") >= threshold), "doc_id", "left_semi")
     return crowded.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
 

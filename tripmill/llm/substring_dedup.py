@@ -62,11 +62,11 @@ def _spans(texts: DataFrame, window: int) -> DataFrame:
     buckets = bucket_count(texts.sparkSession, text_bytes // _USUAL_BYTES_PER_WORD)
 
     probes = map_texts(texts, partial(_probe_blocks, block=block, buckets=buckets), PACKET)
-    anchors = settle(repeated_places(probes, lanes=2))
+    anchors = settle(repeated_places(probes, lanes=2, buckets=buckets))
     # Sorted, a task that is run again forms the same batches, and so decides the same keys by itself.
     anchored = texts.join(anchors, "doc_id").sortWithinPartitions("doc_id")
     extensions = map_texts(anchored, partial(_extend_anchors, block=block, window=window, buckets=buckets), PACKET)
-    windows = repeated_places(extensions, lanes=4)
+    windows = repeated_places(extensions, lanes=4, buckets=buckets)
     return settle(windows.select("doc_id", _joined_windows(F.col("positions"), window).alias("spans")))
 
 
