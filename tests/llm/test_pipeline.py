@@ -31,7 +31,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     texts, marks = zip(*map(labelled_text, range(240)))
     good = {doc_id for doc_id, mark in enumerate(marks) if mark}
     copies = {300: texts[1], 301: f"{texts[2]} kalo"}
-    others = {302: f"{prose(302, 80)} {ITEM}.", 303: f"{prose(303, 30_000)}."}
+    others = {302: f"{prose(302, 80)} {ITEM}.", 303: " ".join(f"{prose(seed, 100)}." for seed in range(400, 700))}
     docs = [(doc_id, text, None, "rare" if doc_id < 40 else None) for doc_id, text in enumerate(texts)]
     docs += [docs[4], *((doc_id, text, "xx", None) for doc_id, text in (copies | others).items())]
     folder = write_corpus(spark, tmp_path, docs, list(enumerate(marks)), [(1, ITEM), (2, None)])

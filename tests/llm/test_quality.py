@@ -65,6 +65,11 @@ def test_features_are_shares_of_each_text_alone():
     assert measured == pytest.approx(per_byte | per_word | others)
 
 
+def test_the_variety_of_words_does_not_fall_with_length():
+    short, long = text_features(pa.array([prose(1, 1000), prose(2, 100_000)]))[:, FEATURES.index("distinct_words")]
+    assert long == pytest.approx(short, abs=0.05)
+
+
 def test_a_pair_table_learns_what_single_features_cannot():
     rows = np.random.default_rng(0).random((4000, 4))
     marks = (rows[:, 1] > 0.5) ^ (rows[:, 3] > 0.5)

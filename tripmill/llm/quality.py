@@ -31,7 +31,8 @@ _KIND_OF_BYTE = bytes(
     next((kind for kind, members in enumerate(_BYTE_KINDS.values(), 1) if byte in members), 0) for byte in range(256)
 )
 _IS_LETTER = np.array([byte >= 128 or chr(byte).isalpha() for byte in range(256)])
-_TEXT_NUMBER_BITS = 20
+# Even good prose runs out of new words as it goes on, so their variety is measured in stretches of this many.
+_STRETCH_WORDS = 100
 
 # All but the first two are shares of the text's bytes or words.
 FEATURES = (
@@ -114,8 +115,8 @@ def text_features(texts: pa.Array) -> np.ndarray:
             per_word(~_IS_LETTER[words.data[words.starts]]),
             per_word(~_IS_LETTER[words.data[words.ends - 1]]),
             per_word(echoes),
-            *_variety(words.hashes, words.counts),
-            *_variety(words.run_hashes(ranges(words.offsets[:-1], trigrams), 3), trigrams),
+            *_variety(words.hashes, words.counts, _STRETCH_WORDS),
+            *_variety(words.run_hashes(ranges(words.offsets[:-1], trigrams), 3), trigrams, stretch=len(lengths) + 1),
         ]
     )
 
@@ -128,12 +129,14 @@ def _byte_shares(words: Words) -> np.ndarray:
     return counts.reshape(-1, len(_BYTE_KINDS)) / np.maximum(np.diff(words.text_starts) - 1, 1)[:, None]
 
 
-def _variety(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per text with ``counts`` hashes: the share that is distinct, and the share that repeats the commonest."""
-    hash_bits = 64 - _TEXT_NUMBER_BITS
-    keys = np.sort(owners(counts).view(np.uint64) << hash_bits | hashes >> _TEXT_NUMBER_BITS)
+def _variety(hashes: np.ndarray, counts: np.ndarray, stretch: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per text with ``counts`` hashes: the share that is new to its ``stretch``, and that repeats its commonest."""
+    stretches = -(-counts // stretch)
+    text, hash_bits = owners(stretches), 64 - int(stretches.sum()).bit_length() - 1
+    sizes = np.minimum(counts[text] - ranges(0, stretches) * stretch, stretch)
+    keys = np.sort(owners(sizes).view(np.uint64) << hash_bits | hashes >> (64 - hash_bits))
     firsts = run_starts(keys)
-    text, repeats = (keys[firsts] >> hash_bits).view(np.int64), np.zeros(len(counts), np.int64)
-    np.maximum.at(repeats, text, np.diff(firsts, append=len(keys)) - 1)
+    part, repeats = (keys[firsts] >> hash_bits).view(np.int64), np.zeros(len(text), np.int64)
+    np.maximum.at(repeats, part, np.diff(firsts, append=len(keys)) - 1)
     total = np.maximum(counts, 1)
-    return np.bincount(text, minlength=len(counts)) / total, repeats / total
+    return np.bincount(text[part], minlength=len(counts)) / total, np.bincount(text, repeats, len(counts)) / total
