@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.llm.runtime import settle
@@ -11,6 +11,9 @@ from tripmill.scratch import stage
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_LOTS = 1 << 40
+_SPARE_LOTS = 50
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan ``documents``, ``labels``, ``benchmark`` or ``embeddings`` with whatever columns it has."""
@@ -45,6 +48,19 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
     return one_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
 
 
+def bounded_sample(rows: DataFrame, group: str, count: int, *identity: str) -> DataFrame:
+    """At most ``count`` rows of each group: those with the lowest hashes of their ``identity``, with their ``place``.
+
+    Hashes too high to make it, going by the size of their group, are dropped first. A group's task so
+    ranks about twice ``count`` rows, however many other tasks there are.
+    """
+    lot = F.pmod(F.xxhash64(*identity), _LOTS)
+    highest = F.greatest(F.min(lot), (2 * count + _SPARE_LOTS) / F.count("*") * _LOTS).alias("highest")
+    likely = rows.join(stage(rows.groupBy(group).agg(highest)), group).where(lot <= F.col("highest"))
+    place = F.row_number().over(Window.partitionBy(group).orderBy(lot, *identity)).alias("place")
+    return likely.select(*rows.columns, place).where(F.col("place") <= count)
+
+
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not among ``unwanted``, with their columns in order."""
     ids = settle(unwanted.select("doc_id"))

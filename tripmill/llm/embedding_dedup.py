@@ -17,11 +17,11 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.llm.arrays import chunks, from_lists, offsets_of, ranges, scramble
-from tripmill.llm.corpus import lowest_reachable, one_per_id
+from tripmill.llm.corpus import bounded_sample, lowest_reachable, one_per_id
 from tripmill.llm.cover_tree import SLACK, CoverTree, chord, close_nodes, unit_rows
 from tripmill.llm.runtime import map_batches, settle, ship_package
 
@@ -113,8 +113,7 @@ def _tree_pairs(distinct: DataFrame, threshold: float, cell_values: int) -> Data
 def _divide(points: DataFrame, crowded: DataFrame) -> DataFrame:
     """Move the points of crowded balls into child balls. Each ball is worked on in parts that fit a task."""
     members, lot = points.join(crowded, "cell"), F.xxhash64("vec_id", "cell")
-    place = F.row_number().over(Window.partitionBy("cell").orderBy(lot, "vec_id"))
-    candidates = settle(members.withColumn("place", place).where(F.col("place") <= _CENTRE_CANDIDATES))
+    candidates = settle(bounded_sample(members, "cell", _CENTRE_CANDIDATES, "vec_id"))
     for_each_part = candidates.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     in_parts = members.withColumn("part", F.pmod(lot, F.col("parts")))
     schema = f"{points.schema.toNullable().toDDL()}, parent string, distance double, centre array<double>"

@@ -13,11 +13,12 @@ from itertools import chain, zip_longest
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.llm.alphabet import PADDING, Alphabet
 from tripmill.llm.arrays import offsets_of, owners, ranges
+from tripmill.llm.corpus import bounded_sample
 from tripmill.llm.runtime import ship_package, text_slices
 from tripmill.llm.suffix_automaton import PhraseParser
 
@@ -69,7 +70,7 @@ class LanguageModel:
 def fit_language_model(
     docs: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE, characters: int = MODEL_CHARACTERS
 ) -> LanguageModel:
-    """Learn each ``lang`` from at most ``per_language`` of its documents, chosen by a hash of their ids.
+    """Learn each ``lang`` from at most ``per_language`` of its documents, chosen by a hash so that reruns agree.
 
     The samples of all languages together hold at most ``characters``, and the model takes under 800 bytes
     for each. Rows without a language or a letter teach nothing, and repeated wording is learnt once.
@@ -77,15 +78,13 @@ def fit_language_model(
     ship_package(docs.sparkSession)
     labelled = docs.select("doc_id", "lang", "text").where(F.col("lang").isNotNull())
     share = characters // max(labelled.select("lang").distinct().count(), 1)
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "text"))
-    ranked = labelled.where(F.col("text").rlike(r"\p{L}")).select("lang", "text", place.alias("place"))
+    chosen = bounded_sample(labelled.where(F.col("text").rlike(r"\p{L}")), "lang", per_language, "doc_id", "text")
 
     def sample(rows: pa.Table) -> pa.Table:
         texts = rows.sort_by("place")["text"].to_pylist()
         return pa.table({"lang": rows["lang"][:1], "text": [_varied_sample(texts, share)]})
 
-    chosen = ranked.where(F.col("place") <= per_language).groupBy("lang")
-    return LanguageModel(dict(chosen.applyInArrow(sample, "lang string, text string").collect()))
+    return LanguageModel(dict(chosen.groupBy("lang").applyInArrow(sample, "lang string, text string").collect()))
 
 
 def predicted_language(spark: SparkSession, model: LanguageModel, text: Column | str = "text") -> Column:

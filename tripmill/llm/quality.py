@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tripmill.llm.additive_model import AdditiveModel, fit_additive_model
 from tripmill.llm.arrays import from_lists, owners, ranges, run_starts, to_lists
-from tripmill.llm.corpus import texts_by_id
+from tripmill.llm.corpus import bounded_sample, texts_by_id
 from tripmill.llm.runtime import map_texts, ship_package, text_slices
 from tripmill.llm.words import Words
+from tripmill.scratch import stage
 
 ACCEPT_SCORE = 0.7
 MAX_TRAINING_ROWS = 30_000
@@ -60,7 +61,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TR
     """
     texts = texts_by_id(docs)
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
-    chosen = known.join(texts, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    usable = known.join(texts, "doc_id", "left_semi").withColumn("all", F.lit(True))
+    chosen = stage(bounded_sample(stage(usable), "all", max_rows, "doc_id").select("doc_id", "label"))
 
     def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
         features = to_lists(text_features(batch["text"]).ravel(), np.arange(len(batch) + 1) * len(FEATURES))
