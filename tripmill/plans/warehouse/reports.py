@@ -14,27 +14,34 @@ from tripmill.plans.warehouse.dimensions import LOCATION, PAYMENT_METHOD, PROMO_
 from tripmill.plans.warehouse.tables import ADDITIVE_MEASURES, AVERAGED_MEASURES
 
 
-def summarise(facts: DataFrame, *attributes: Column | str) -> DataFrame:
-    """Group facts, summing the additive measures and only averaging the others. Nulls are skipped."""
-    return facts.groupBy(*attributes).agg(
+def subtotals(facts: DataFrame, *keys: Column | str) -> DataFrame:
+    """Facts reduced to one row per combination of keys, in figures that can be added up further."""
+    return facts.groupBy(*keys).agg(
         F.count("*").alias("trip_count"),
-        *(F.sum(measure).alias(name) for measure, name in ADDITIVE_MEASURES.items()),
-        *(ratio(F.sum(measure), F.count(measure)).alias(name) for measure, name in AVERAGED_MEASURES.items()),
+        *(F.sum(measure).alias(measure) for measure in ADDITIVE_MEASURES | AVERAGED_MEASURES),
+        *(F.count(measure).alias(f"{measure}_count") for measure in AVERAGED_MEASURES),
+    )
+
+
+def summarise(parts: DataFrame, *attributes: Column | str) -> DataFrame:
+    """Group ``subtotals``, summing the additive measures and only averaging the others. Nulls are skipped."""
+    types = dict(parts.dtypes)
+    return parts.groupBy(*attributes).agg(
+        F.sum("trip_count").alias("trip_count"),
+        *(F.sum(measure).cast(types[measure]).alias(name) for measure, name in ADDITIVE_MEASURES.items()),
+        *(ratio(F.sum(measure), F.sum(f"{measure}_count")).alias(name) for measure, name in AVERAGED_MEASURES.items()),
     )
 
 
 def quarterly_summary(facts: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """The measures per quarter, pickup city and payment method."""
+    """The measures per quarter, pickup city and payment method. Only subtotals look their names up."""
     cities = dimensions[LOCATION].select("location_key", "city_name").toDF("pickup_location_key", "pickup_city")
     payments = dimensions[PAYMENT_METHOD].select("payment_method_key", "name")
     _, unknown = PAYMENT_METHOD.placeholder
-    return summarise(
-        facts.join(cities, "pickup_location_key").join(payments, "payment_method_key", "left"),
-        "year",
-        F.quarter("requested_at").cast("smallint").alias("quarter"),
-        "pickup_city",
-        F.coalesce("name", F.lit(unknown)).alias("payment_name"),
-    )
+    quarter = F.quarter("requested_at").cast("smallint").alias("quarter")
+    parts = subtotals(facts, "year", quarter, "pickup_location_key", "payment_method_key")
+    named = parts.join(cities, "pickup_location_key").join(payments, "payment_method_key", "left")
+    return summarise(named, "year", "quarter", "pickup_city", F.coalesce("name", F.lit(unknown)).alias("payment_name"))
 
 
 def payment_promo_revenue(facts: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
