@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -19,7 +21,8 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, which a cluster names in ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave that unset; it then gets a temporary folder.
+    Only a session on a single machine may leave that unset; it then gets a temporary folder, which
+    goes when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -27,7 +30,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not runs_on_one_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tripmill-"))
+    own_folder = tempfile.mkdtemp(prefix="tripmill-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
