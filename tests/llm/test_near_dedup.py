@@ -40,7 +40,7 @@ def edited(text, changes, rng):
 
 
 def test_groups_equal_brute_force_on_copies_chains_and_borderline_families(spark, monkeypatch):
-    monkeypatch.setattr("tripmill.llm.near_dedup.TILE_SIDE", 16)
+    monkeypatch.setattr("tripmill.llm.near_dedup.TILE_SIDE", 3000)
     rng, long_text, sliding = random.Random(1), prose(1, 50_000), prose(2, 600).split()
     texts = [*ODD_TEXTS, *ODD_TEXTS, "Two  WORDS", "two\nwords", "Ünï", "ünï", long_text, edited(long_text, 500, rng)]
     texts += [prose(3, 80)] * 40 + [edited(prose(3, 80), rng.randint(1, 4), rng) for _ in range(150)]

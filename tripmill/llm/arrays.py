@@ -45,6 +45,15 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def unite(leaders: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Give each pair of ``a`` and ``b`` the same entry in ``leaders``, along with all that follow either."""
+    while (apart := leaders[a] != leaders[b]).any():
+        a, b = leaders[a[apart]], leaders[b[apart]]
+        np.minimum.at(leaders, np.maximum(a, b), np.minimum(a, b))
+        while ((followed := leaders[leaders]) != leaders).any():
+            leaders[:] = followed
+
+
 def to_lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 

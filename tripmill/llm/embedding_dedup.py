@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.llm.arrays import chunks, from_lists, offsets_of, ranges, scramble
+from tripmill.llm.arrays import chunks, from_lists, offsets_of, ranges, scramble, unite
 from tripmill.llm.corpus import bounded_sample, lowest_reachable, one_per_id
 from tripmill.llm.cover_tree import SLACK, CoverTree, chord, close_nodes, unit_rows
 from tripmill.llm.runtime import map_batches, settle, ship_package
@@ -200,12 +200,12 @@ def _links(batch: pa.RecordBatch, threshold: float) -> Iterator[pa.RecordBatch]:
         link_steps, chain_steps = np.zeros((2, len(ids) + 1), np.int64)
         for a, b in close_nodes(left, right, threshold):
             one, other = (left.start[a], left.end[a]), (shift + right.start[b], shift + right.end[b])
-            _unite(leaders, one[0], other[0])
+            unite(leaders, one[0], other[0])
             for (start, end), (first, last) in [(one, other)] if left is right else [(one, other), (other, one)]:
                 _note_at_ends(link_steps, start, end, copies_before[last] - copies_before[first])
                 _note_at_ends(chain_steps, start + 1, end, 1)
         chained = np.flatnonzero(np.cumsum(chain_steps))
-        _unite(leaders, chained - 1, chained)
+        unite(leaders, chained - 1, chained)
         n_links = np.cumsum(link_steps)[:-1] - (copies if left is right else 0)
         linked = n_links > 0
         yield pa.record_batch({"vec_id": ids[linked], "n_links": n_links[linked], "linked_to": ids[leaders[linked]]})
@@ -214,12 +214,3 @@ def _links(batch: pa.RecordBatch, threshold: float) -> Iterator[pa.RecordBatch]:
 def _note_at_ends(steps: np.ndarray, start: np.ndarray, end: np.ndarray, amount: np.ndarray | int) -> None:
     np.add.at(steps, start, amount)
     np.subtract.at(steps, end, amount)
-
-
-def _unite(leaders: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Give each pair the same leader, along with all points that follow either."""
-    while (apart := leaders[a] != leaders[b]).any():
-        a, b = leaders[a[apart]], leaders[b[apart]]
-        np.minimum.at(leaders, np.maximum(a, b), np.minimum(a, b))
-        while ((followed := leaders[leaders]) != leaders).any():
-            leaders[:] = followed

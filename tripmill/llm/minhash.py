@@ -5,10 +5,12 @@ from __future__ import annotations
 from bisect import bisect_right
 from itertools import accumulate
 from math import comb
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
 from tripmill.llm.arrays import chunks, offsets_of, ranges, run_starts, scramble
 from tripmill.llm.words import Words
@@ -19,6 +21,8 @@ _PERMUTATIONS = scramble(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | 1
 _SHINGLES_IN_CACHE = 1 << 15
 _COORDINATES_PER_STEP = 32
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The sorted 64-bit hashes of each text's distinct runs of ``width`` words, with A to Z in lower case.
@@ -50,6 +54,11 @@ def match_threshold(similarity: float, miss_chance: float) -> int:
     return max(1, bisect_right(list(accumulate(chances)), miss_chance))
 
 
+def is_similar(shared: Counts, both_sizes: Counts, percent: int) -> Counts:
+    """Whether two sets with so many ``shared`` elements have a Jaccard similarity of ``percent`` or more."""
+    return (100 + percent) * shared >= percent * both_sizes
+
+
 def colliding_pairs(
     left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.ndarray, threshold: int
 ) -> tuple[np.ndarray, np.ndarray]:

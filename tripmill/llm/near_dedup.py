@@ -7,10 +7,11 @@ a threshold of coordinates are candidates, and are linked if their full shingle
    sets go on as one.
 2. Prefix filter: with tokens ordered from rare to common, a document's last ``threshold - 1`` lists can
    be skipped, as they alone cannot make it a candidate. Those are the long lists of boilerplate.
-3. Each list's members are compared with its most typical one. That unites a group of near copies of any
-   size in a number of comparisons proportional to it.
-4. The lists are merged again for the pairs that are still apart, skipping those already united. Long
-   lists are cut into tiles for this, so no task holds one and no pair is lost.
+3. Each document is compared with the most typical member of its lists. That unites a group of near copies
+   of any size with one comparison each.
+4. The lists whose members are still apart are merged, skipping the pairs already united. Lists with the
+   same most typical member go together as a family, so that a document travels once for all of them, and
+   large families are cut into tiles. No task holds a long list, and no pair is lost or leaves its task.
 """
 
 from __future__ import annotations
@@ -24,17 +25,18 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.llm.arrays import chunks, from_lists, offsets_of, owners, ranges, scramble, to_lists
+from tripmill.llm.arrays import from_lists, offsets_of, scramble, to_lists
 from tripmill.llm.corpus import lowest_reachable, one_per_id, texts_by_id, without_ids
 from tripmill.llm.key_exchange import PACKET, PLACE, bucket_count, pack_keys, repeated_places
-from tripmill.llm.minhash import COORDINATES, colliding_pairs, match_threshold, shingle_sets, signatures
+from tripmill.llm.list_merging import merge_lists
+from tripmill.llm.minhash import COORDINATES, is_similar, match_threshold, shingle_sets, signatures
 from tripmill.llm.runtime import map_batches, map_texts, settle
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 MISS_CHANCE = 1e-6
-TILE_SIDE = 512
-_PAIRS_AT_ONCE = 20_000
+# The shingles and signature coordinates on each side of a tile.
+TILE_SIDE = 1 << 18
 
 
 def near_duplicate_groups(
@@ -55,9 +57,10 @@ def near_duplicate_groups(
     contenders = settle(_contenders(sketches, threshold))
     profiles = settle(_with_shingles(_prefixes(contenders, threshold), texts, width))
 
-    to_leaders = settle(_confirmed(_leader_pairs(profiles), profiles, threshold, percent))
-    between_groups = _confirmed(_pairs_still_apart(profiles, to_leaders, threshold), profiles, threshold, percent)
-    components = lowest_reachable(to_leaders.select("a", "b").union(between_groups)).toDF("doc_id", "lowest")
+    to_leaders = settle(_links_to_leaders(profiles, threshold, percent))
+    merge = partial(merge_lists, threshold=threshold, percent=percent)
+    between_groups = map_batches(_tiles(_families(profiles, to_leaders), profiles), merge, "a long, b long")
+    components = lowest_reachable(to_leaders.union(between_groups)).toDF("doc_id", "lowest")
 
     lowest = F.coalesce("lowest", "doc_id")
     by_digest = settle(contenders.join(components, "doc_id", "left").select("digest", lowest.alias("lowest")))
@@ -100,7 +103,8 @@ def _contenders(sketches: DataFrame, threshold: int) -> DataFrame:
     postings = map_batches(sketches.select("doc_id", "signature"), post, PACKET)
     shared = repeated_places(postings, lanes=2, buckets=buckets)
     crowded = sketches.join(shared.where(F.size("positions") >= threshold), "doc_id", "left_semi")
-    return crowded.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
+    equal_sets = crowded.groupBy("digest", "n_shingles")
+    return equal_sets.agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
 
 
 def _prefixes(contenders: DataFrame, threshold: int) -> DataFrame:
@@ -111,7 +115,7 @@ def _prefixes(contenders: DataFrame, threshold: int) -> DataFrame:
     ordered = postings.join(lengths, "token").groupBy("doc_id").agg(rare_first, F.sum("count").alias("typicality"))
     prefix = F.slice("tokens", 1, F.size("tokens") - threshold + 1).alias("prefix")
     prefixes = ordered.where(F.size("tokens") >= threshold).select("doc_id", "typicality", prefix)
-    return prefixes.join(contenders.select("doc_id", "signature"), "doc_id")
+    return prefixes.join(contenders.drop("digest"), "doc_id")
 
 
 def _with_shingles(prefixes: DataFrame, texts: DataFrame, width: int) -> DataFrame:
@@ -120,53 +124,57 @@ def _with_shingles(prefixes: DataFrame, texts: DataFrame, width: int) -> DataFra
         shingles = to_lists(np.concatenate(sets).view(np.int64), offsets_of(list(map(len, sets))))
         return batch.drop_columns("text").append_column("shingles", shingles)
 
-    profile = "doc_id long, typicality long, prefix array<long>, signature array<long>, shingles array<long>"
+    profile = f"{prefixes.schema.toNullable().toDDL()}, shingles array<long>"
     return map_texts(prefixes.join(texts, "doc_id"), add_sets, profile)
 
 
-def _leader_pairs(profiles: DataFrame) -> DataFrame:
-    """Each document ``a`` with the most typical member ``b`` of each of its lists, and the ``typicality`` of that."""
-    postings = profiles.select("doc_id", "typicality", F.explode("prefix").alias("token"))
-    leaders = settle(postings.groupBy("token").agg(F.max(F.struct("typicality", "doc_id")).alias("leader")))
-    pairs = postings.join(leaders, "token").selectExpr("doc_id AS a", "leader.doc_id AS b", "leader.typicality")
-    return pairs.where("a != b").distinct()
+def _leader() -> Column:
+    """Aggregate: the ``typicality`` and ``doc_id`` of a list's most typical member."""
+    return F.max(F.struct("typicality", "doc_id")).alias("leader")
 
 
-def _confirmed(pairs: DataFrame, profiles: DataFrame, threshold: int, percent: int) -> DataFrame:
-    """The pairs whose signatures collide often enough and whose full sets are similar enough."""
+def _links_to_leaders(profiles: DataFrame, threshold: int, percent: int) -> DataFrame:
+    """Each document ``a`` with the most typical leader ``b`` of its lists, if they collide and their sets agree."""
 
     def side(name: str) -> DataFrame:
         return profiles.select("doc_id", "signature", "shingles").toDF(name, f"signature_{name}", f"shingles_{name}")
 
+    postings = profiles.select("doc_id", "typicality", F.explode("prefix").alias("token"))
+    led = postings.join(settle(postings.groupBy("token").agg(_leader())), "token")
+    pairs = led.groupBy("doc_id").agg(F.max("leader")["doc_id"]).toDF("a", "b").where("a != b")
     collisions = F.size(F.array_intersect("signature_a", "signature_b"))
     shared = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
-    both_sizes = F.size("shingles_a").cast("long") + F.size("shingles_b")
-    similar = (collisions >= threshold) & ((100 + percent) * shared >= percent * both_sizes)
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(similar).select(pairs.columns)
-
-
-def _pairs_still_apart(profiles: DataFrame, to_leaders: DataFrame, threshold: int) -> DataFrame:
-    """The colliding pairs that share a list but not a leader, each once."""
-    groups = to_leaders.groupBy("a").agg(F.max(F.struct("typicality", "b"))["b"]).toDF("doc_id", "group")
-    posted = F.transform("prefix", lambda token: F.pmod(token, COORDINATES).cast("byte")).alias("posted")
-    entry = F.struct("doc_id", F.coalesce("group", "doc_id").alias("group"), "signature", posted).alias("entry")
-    entries = profiles.join(groups, "doc_id", "left").select(entry, "prefix")
-    postings = entries.select("entry", "entry.group", F.explode("prefix").alias("token"))
-
-    # Only the members outside a list's largest group have to probe it. A list of two has been compared.
-    shares = postings.groupBy("token", "group").count()
-    lists = shares.groupBy("token").agg(F.max(F.struct("count", "group")).alias("main"), F.sum("count").alias("length"))
-    mixed_lists = lists.where("length > greatest(main.count, 2)").select(
-        "token",
-        F.col("main.group").alias("main_group"),
-        F.ceil((F.col("length") - F.col("main.count")) / TILE_SIDE).alias("rows"),
-        F.ceil(F.col("length") / TILE_SIDE).alias("columns"),
+    confirmed = is_similar(shared, F.size("shingles_a").cast("long") + F.size("shingles_b"), percent)
+    return pairs.join(side("a"), "a").join(side("b"), "b").where((collisions >= threshold) & confirmed).select("a", "b")
+
+
+def _families(profiles: DataFrame, to_leaders: DataFrame) -> DataFrame:
+    """Each member of each ``family``, with its ``tokens`` there, its ``group`` so far and its ``weight`` in a tile."""
+    postings = profiles.join(to_leaders.toDF("doc_id", "group"), "doc_id", "left").select(
+        "doc_id",
+        "typicality",
+        F.coalesce("group", "doc_id").alias("group"),
+        (F.col("n_shingles") + COORDINATES).alias("weight"),
+        F.explode("prefix").alias("token"),
+    )
+    lists = postings.groupBy("token").agg(_leader(), (F.min("group") != F.max("group")).alias("apart"))
+    posted = postings.join(settle(lists.where("apart").selectExpr("token", "leader.doc_id AS family")), "token")
+    return settle(posted.groupBy("family", "doc_id", "group", "weight").agg(F.collect_list("token").alias("tokens")))
+
+
+def _tiles(families: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each family as a grid of ``probes`` against ``members``. Those of its largest group need not probe."""
+    shares = families.groupBy("family", "group").agg(F.sum("weight").alias("weight"))
+    grids = shares.groupBy("family").agg(
+        F.max(F.struct("weight", "group"))["group"].alias("main_group"),
+        F.ceil((F.sum("weight") - F.max("weight")) / TILE_SIDE).alias("rows"),
+        F.ceil(F.sum("weight") / TILE_SIDE).alias("columns"),
     )
 
     def tiles(probes: bool) -> Column:
         """A probe goes to all tiles of its row, and a member to all of its column."""
         own, across = ("rows", "columns") if probes else ("columns", "rows")
-        line = F.pmod(F.xxhash64("entry.doc_id"), F.col(own))
+        line = F.pmod(F.xxhash64("doc_id"), F.col(own))
 
         def tile(other: Column) -> Column:
             row, column = (line, other) if probes else (other, line)
@@ -175,40 +183,13 @@ def _pairs_still_apart(profiles: DataFrame, to_leaders: DataFrame, threshold: in
         return F.transform(F.sequence(F.lit(0), F.col(across) - 1), tile)
 
     as_probe = F.when(F.col("group") != F.col("main_group"), tiles(probes=True)).otherwise(F.array())
-    dealt = postings.join(settle(mixed_lists), "token").select(
-        "token", "main_group", "entry", F.inline(F.concat(as_probe, tiles(probes=False)))
+    entry = F.struct("doc_id", "group", "tokens", "signature", "shingles").alias("entry")
+    dealt = (
+        families.join(settle(grids), "family")
+        .join(profiles, "doc_id")
+        .select("family", "main_group", entry, F.inline(F.concat(as_probe, tiles(probes=False))))
     )
-    filled = dealt.groupBy("token", "tile", "main_group").agg(
+    return dealt.groupBy("family", "tile", "main_group").agg(
         F.collect_list(F.when(F.col("probes"), F.col("entry"))).alias("probes"),
         F.collect_list(F.when(~F.col("probes"), F.col("entry"))).alias("members"),
     )
-    return map_batches(filled, partial(_merge_tiles, threshold=threshold), "a long, b long")
-
-
-class _Entries:
-    """The probes or the members of a batch of tiles."""
-
-    def __init__(self, lists: pa.ListArray) -> None:
-        entries = lists.flatten()
-        self.counts = lists.value_lengths().to_numpy()
-        self.doc_ids, self.groups = entries.field("doc_id").to_numpy(), entries.field("group").to_numpy()
-        self.signatures = from_lists(entries.field("signature"))[0].reshape(-1, COORDINATES)
-        coordinates, per_entry = from_lists(entries.field("posted"))
-        self.posted = np.zeros(self.signatures.shape, bool)
-        self.posted[owners(per_entry), coordinates] = True
-
-
-def _merge_tiles(tiles: pa.RecordBatch, threshold: int) -> Iterator[pa.RecordBatch]:
-    probes, members = _Entries(tiles["probes"]), _Entries(tiles["members"])
-    tile = owners(probes.counts)
-    coordinate, main_group = tiles["token"].to_numpy()[tile] % COORDINATES, tiles["main_group"].to_numpy()[tile]
-    first_member, partners = offsets_of(members.counts)[tile], members.counts[tile]
-    for part in chunks(partners, _PAIRS_AT_ONCE):
-        a, b = part.start + owners(partners[part]), ranges(first_member[part], partners[part])
-        one_way = (members.groups[b] == main_group[a]) | (probes.doc_ids[a] < members.doc_ids[b])
-        apart = one_way & (probes.groups[a] != members.groups[b])
-        a, b = colliding_pairs(probes.signatures, members.signatures, a[apart], b[apart], threshold)
-        # A pair meets in every list that it shares, and is reported from the first.
-        shared_lists = (probes.signatures[a] == members.signatures[b]) & probes.posted[a] & members.posted[b]
-        here = shared_lists.argmax(axis=1) == coordinate[a]
-        yield pa.record_batch({"a": probes.doc_ids[a[here]], "b": members.doc_ids[b[here]]})
