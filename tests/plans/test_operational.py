@@ -123,6 +123,17 @@ def test_a_lookup_needs_few_of_the_clustered_files(spark, sample_data, root):
     assert 2 * sum(low <= 100 <= high for _, low, high in files) < len(files)
 
 
+def test_a_lookup_opens_only_the_files_that_can_hold_its_driver(spark, sample_data, root):
+    trips = read_table(spark, sample_data, tables.TRIPS)
+    clustered, expected = ClusteredTrips.write(trips, root), rows_of(trips.where("driver_id = 3"))
+    assert rows_of(ClusteredTrips(clustered.rows, files=[]).find(driver_id=3)) == expected
+
+    others = {name for name, low, high in clustered.files if not low <= 3 <= high}
+    for path in (path for path in Path(root).rglob("*.parquet") if path.name in others):
+        path.write_text("corrupted for the test")
+    assert others and rows_of(clustered.find(driver_id=3)) == expected
+
+
 def test_lookup_arguments_are_values_and_never_sql(spark, root):
     clustered = ClusteredTrips.write(frame(spark, tables.TRIPS, [build.trip(1), build.trip(2, status="it's")]), root)
     assert column_of(clustered.find(status="it's"), "trip_id") == [2]

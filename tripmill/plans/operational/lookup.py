@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import cached_property, reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.trips import trip_fare
 from tripmill.plans.operational.tables import TRIP_STATUSES, TRIPS
-from tripmill.schema import Field
+from tripmill.schema import Field, TableSpec
 from tripmill.sources.dataset import read_table
 from tripmill.sources.table import Table
 
@@ -17,7 +19,14 @@ CLUSTERED_TRIPS = replace(
     TRIPS.with_fields(Field("status_group", "string")), name="clustered_trips", partition_by=("status_group",)
 )
 
+DRIVER_RANGES = TableSpec(
+    "clustered_trip_files", (Field("file_name", "string"), Field("low", "bigint"), Field("high", "bigint"))
+)
+
 _CLUSTER_KEYS = ("status_group", "driver_id")
+_FILE_NAME = "_metadata.file_name"
+# Files smaller than a usual task let several tasks share even a single driver's trips.
+_FILES_PER_PARTITION = 4
 
 
 def _status_group(status: Column) -> Column:
@@ -27,36 +36,51 @@ def _status_group(status: Column) -> Column:
 
 @dataclass(frozen=True)
 class ClusteredTrips:
-    """Trips in one folder per status, sorted by driver inside it.
+    """Trips in one folder per status, sorted by driver inside it, with the range of drivers in each file.
 
-    A status selects a folder, and Parquet statistics narrow a driver down to a few row groups.
+    A status selects a folder and a driver a few of its files, before any task starts. Parquet statistics
+    then narrow the driver down to a few pages.
     """
 
     rows: DataFrame
+    files: list[Row]
 
     @classmethod
     def write(cls, trips: DataFrame, root: str) -> ClusteredTrips:
         """Store ``trips`` under ``root``. Ending the ranges with the id spreads a busy driver over many files."""
-        grouped = trips.withColumn("status_group", _status_group(F.col("status")))
-        clustered = grouped.repartitionByRange(*_CLUSTER_KEYS, "trip_id").sortWithinPartitions(*_CLUSTER_KEYS)
-        return cls(Table.under(trips.sparkSession, root, CLUSTERED_TRIPS).replace(clustered))
+        spark, grouped = trips.sparkSession, trips.withColumn("status_group", _status_group(F.col("status")))
+        ranges = _FILES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        clustered = grouped.repartitionByRange(ranges, *_CLUSTER_KEYS, "trip_id").sortWithinPartitions(*_CLUSTER_KEYS)
+        rows = Table.under(spark, root, CLUSTERED_TRIPS).replace(clustered)
+        per_file = rows.groupBy(_FILE_NAME).agg(F.min("driver_id").alias("low"), F.max("driver_id").alias("high"))
+        return cls(rows, Table.under(spark, root, DRIVER_RANGES).replace(per_file).collect())
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> ClusteredTrips:
-        """The copy stored under ``root``."""
-        return cls(read_table(spark, root, CLUSTERED_TRIPS))
+        """The copy stored under ``root``. Its ranges are one row per file, like Spark's own list of them."""
+        return cls(read_table(spark, root, CLUSTERED_TRIPS), Table.under(spark, root, DRIVER_RANGES).read().collect())
 
     def find(self, driver_id: int | None = None, status: str | None = None) -> DataFrame:
-        """The trips of a driver, with a status, or both. The arguments are values and never become SQL."""
-        trips = self.rows
+        """The trips of a driver, with a status, or both. The arguments are values and are never run as SQL."""
+        conditions = []
         if driver_id is not None:
             if not isinstance(driver_id, int) or isinstance(driver_id, bool):
                 raise TypeError(f"driver_id must be an integer, got {driver_id!r}")
-            trips = trips.where(F.col("driver_id") == driver_id)
+            conditions.append(F.expr(f"driver_id = {driver_id:d} AND {self._in_files_of(driver_id)}"))
         if status is not None:
             folder = status if status in TRIP_STATUSES else "other"
-            trips = trips.where((F.col("status_group") == folder) & (F.col("status") == status))
-        return trips.drop("status_group")
+            conditions += [F.col("status_group") == folder, F.col("status") == status]
+        return self.rows.where(reduce(and_, conditions, F.lit(True))).drop("status_group")
+
+    @cached_property
+    def _unlisted_files(self) -> set[str]:
+        """Files without a range, as after a write that stopped half way. They may hold any driver."""
+        return {path.rpartition("/")[2] for path in self.rows.inputFiles()} - {file.file_name for file in self.files}
+
+    def _in_files_of(self, driver_id: int) -> str:
+        names = {name for name, low, high in self.files if low is not None and low <= driver_id <= high}
+        names |= self._unlisted_files
+        return f"{_FILE_NAME} IN ({', '.join(map(repr, sorted(names)))})" if names else "false"
 
 
 def with_fare_total(trips: DataFrame) -> DataFrame:
