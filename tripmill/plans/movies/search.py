@@ -37,8 +37,8 @@ def search_pages(responses: DataFrame) -> DataFrame:
 def collect_hits(pages: DataFrame) -> DataFrame:
     """One row per hit of each keyword, in reading order, and whether the list reaches its announced total.
 
-    Each page is taken from the earliest of the good answers in ``pages``.
-    Pages count from 1 up to the first that is missing, or until they hold the total that page 1 announced.
+    Each page is taken from the earliest of the good answers in ``pages``. Pages count from 1 up to the
+    first that is missing, or until they hold the total that page 1 announced.
     """
     page, size = F.col("page_number"), F.array_size("hits")
     answered = pages.where(page >= 1).withColumnRenamed("request_text", "keyword")
