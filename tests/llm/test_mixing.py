@@ -15,9 +15,9 @@ def corpus(spark, rows):
 
 
 def test_weights_go_round_the_sources_by_code_point_with_null_last(spark, many_partitions):
-    rows = [(source, 100) for source in (None, "😀", "￿", "b", "a9", "a10", "Z", "")]
+    rows = [(source, 100) for source in (None, "😀", "\uffff", "b", "a9", "a10", "Z", "")]
     targets = by_id(source_rates(sizes(spark, rows), cyclic_weights((5, 2, 1))), "target")
-    weights = {"": 5, "Z": 2, "a10": 1, "a9": 5, "b": 2, "￿": 1, "😀": 5, None: 2}
+    weights = {"": 5, "Z": 2, "a10": 1, "a9": 5, "b": 2, "\uffff": 1, "😀": 5, None: 2}
     assert targets == pytest.approx({source: 800 * weight / 23 for source, weight in weights.items()})
 
 

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from tests.llm.texts import words_of
 from tripmill.llm.words import Words
 
-texts = st.lists(st.none() | st.text("ab\x00é😀 \t\n\x0b\x0c\r\x1f ", max_size=40), max_size=6)
+texts = st.lists(st.none() | st.text("ab\x00é😀 \t\n\x0b\x0c\r\x1f\u00a0", max_size=40), max_size=6)
 
 
 @given(texts)

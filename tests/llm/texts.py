@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripmill.llm.corpus import WORD
 
-ODD_TEXTS = [None, "", " \t\r\n ", "x", "\x00", "no break  wide", "Ünï ΟΔΟΣ 東京 😀 é", "y" * 5000]
+ODD_TEXTS = [None, "", " \t\r\n ", "x", "\x00", "no\u00a0break \u2003wide", "Ünï ΟΔΟΣ 東京 😀 e\u0301", "y" * 5000]
 
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (

@@ -16,6 +16,7 @@ wrongly taken for a repeat is about 2**-75 however large the corpus is.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -61,12 +62,13 @@ def _spans(texts: DataFrame, window: int) -> DataFrame:
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = bucket_count(texts.sparkSession, text_bytes // _USUAL_BYTES_PER_WORD)
 
-    probes = map_texts(texts, partial(_probe_blocks, block=block, buckets=buckets), PACKET)
-    anchors = settle(repeated_places(probes, lanes=2, buckets=buckets))
-    # Sorted, a task that is run again forms the same batches, and so decides the same keys by itself.
-    anchored = texts.join(anchors, "doc_id").sortWithinPartitions("doc_id")
-    extensions = map_texts(anchored, partial(_extend_anchors, block=block, window=window, buckets=buckets), PACKET)
-    windows = repeated_places(extensions, lanes=4, buckets=buckets)
+    def exchange(rows: DataFrame, pack: Callable[..., pa.RecordBatch], lanes: int) -> DataFrame:
+        # Sorted, a task that is run again forms the same batches, and so decides the same keys by itself.
+        packets = map_texts(rows.sortWithinPartitions("doc_id"), partial(pack, block=block, buckets=buckets), PACKET)
+        return repeated_places(packets, lanes, buckets)
+
+    anchors = settle(exchange(texts, _probe_blocks, lanes=2))
+    windows = exchange(texts.join(anchors, "doc_id"), partial(_extend_anchors, window=window), lanes=4)
     return settle(windows.select("doc_id", _joined_windows(F.col("positions"), window).alias("spans")))
 
 
