@@ -70,7 +70,8 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(monkeypatch):
     plain, batched = Tokenizer.from_file(tokenizer_file()), BatchTokenizer(Path(tokenizer_file()).read_text())
     assert batched.works_by_word
     assert not BatchTokenizer(Path(tokenizer_file(BY_TEXT)).read_text()).works_by_word
-    tricky = st.sampled_from([*" \t\n\x0b\x1c\x85 ́Σİ'sa1.", "<|endoftext|>", "'ll"]) | st.characters(codec="utf-8")
+    pieces = [*" \t\n\x0b\x1c\x85\xa0\u0301\u030c\u0958ΣİJ'sSa1.,", "<|endoftext|>", "<|ENDOFTEXT|>", "'ll"]
+    tricky = st.sampled_from(pieces) | st.characters(codec="utf-8")
 
     @given(st.lists(st.lists(tricky, max_size=25).map("".join), max_size=5))
     @settings(deadline=None, database=None, max_examples=300)

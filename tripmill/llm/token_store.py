@@ -99,7 +99,7 @@ def _pack_segment(shard: int, offset: int, doc_ids: pa.Array, lengths: np.ndarra
             "first_doc_id": pa.array(named[:1], pa.int64()),
             "last_doc_id": pa.array(named[-1:], pa.int64()),
             "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
-            "lengths": [lengths],
+            "lengths": [lengths.astype(np.int64)],
             "words": [packed.words.tobytes()],
             "block_offsets": [packed.block_offsets],
             "escapes": [packed.escapes.tobytes()],

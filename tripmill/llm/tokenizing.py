@@ -2,80 +2,104 @@
 
 from __future__ import annotations
 
-from array import array
+import os
+import string
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tripmill.llm.arrays import chunks, offsets_of, ranges
+from tripmill.llm.arrays import chunks, from_blobs, from_lists, offsets_of, to_blobs, to_lists
 
-CACHED_WORDS = 1_000_000
-_LONGEST_CACHED_WORD = 32
-_CHARACTERS_PER_CALL = 100_000
-_PROBE = " It's 12 o'clock,  Zoë!\tA\nb\r\n\n(c)\x0bd\x0će ΟΔΟΣ 東京 . . "
+CACHED_WORDS = 400_000
+_CHARACTERS_PER_CALL = 50_000
+_WORDS_PER_TEXT = 64
+_ID_LISTS = pa.list_(pa.uint32())
+_PROBE = " It's 12 o'clock,  Zoë!\tA\nb\r\n\n(c)\x0bd\x0ce\u0301 ΟΔΟΣ 東京 . . U.S. etc... The END, 3.5 "
 
 
 class BatchTokenizer:
     """Gives the ids that the tokenizer gives each whole text, without special tokens, padding or truncation.
 
-    Many tokenizers end every token at white space and drop that space. A text's ids are then those of
-    its words in turn, so each distinct word is encoded once and remembered, which is several times
-    faster. Any other tokenizer is handed the texts themselves.
+    Many tokenizers ignore case, drop white space, and end every token there and before punctuation. A
+    text's ids are then those of its words in turn, so each distinct word is encoded once and remembered,
+    which is several times faster. Any other tokenizer is handed the texts themselves.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids, self._uses = pa.array([], pa.string()), pa.array([], _ID_LISTS), np.zeros(0, np.int64)
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._word_ends = [id for token, id in self._tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        same_by_word = self._encode_each([_PROBE]) == [b"".join(self._encode_each(_PROBE.split()))]
-        self.works_by_word = same_by_word and all(token.split() == [token] for token in added)
+        probe = [" ".join([_PROBE, *added])]
+        self.works_by_word = self._encode_by_word(pa.array(probe)).equals(self._encode_each(probe))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and how many each text has. Null has none."""
         texts = texts.fill_null("")
-        if not self.works_by_word:
-            return _joined(self._encode_each(texts.to_pylist()))
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        ids, lengths = _joined(self._encode_words(coded.dictionary.to_pylist()))
-        occurrences = coded.indices.to_numpy()
-        counts = lengths[occurrences]
-        text_ends = offsets_of(counts)[offsets_of(pc.list_value_length(words).to_numpy())]
-        return ids[ranges(offsets_of(lengths)[occurrences], counts)], np.diff(text_ends)
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > CACHED_WORDS:
-            # Frequent words are met early, so the newest entries are the ones to make room.
-            for word in list(islice(reversed(self._known), len(self._known) - CACHED_WORDS * 4 // 5)):
-                del self._known[word]
-        encoded = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(missing, self._encode_each([words[place] for place in missing])):
-            encoded[place] = ids
-            if len(words[place]) <= _LONGEST_CACHED_WORD:
-                self._known[words[place]] = ids
-        return encoded
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        return [
-            array("I", encoding.ids).tobytes()
+        return from_lists(self._encode_by_word(texts) if self.works_by_word else self._encode_each(texts.to_pylist()))
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
+        words, known = pc.ascii_split_whitespace(_with_stops_apart(texts)), len(self._words)
+        # Coming first, the known words keep their numbers, and new ones are numbered after them.
+        numbered = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
+        self._words, occurrences = numbered.dictionary, numbered.indices[known:]
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(self._words[known:])])
+        per_word = self._ids.take(occurrences)
+        self._forget_rare_words(occurrences.to_numpy())
+        return pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)
+
+    def _forget_rare_words(self, occurrences: np.ndarray) -> None:
+        earlier, self._uses = self._uses, np.bincount(occurrences, minlength=len(self._words))
+        self._uses[: len(earlier)] += earlier
+        if len(self._words) > CACHED_WORDS:
+            kept = np.sort(np.argsort(self._uses, kind="stable")[-CACHED_WORDS * 3 // 4 :])
+            self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept]
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        spelt = words.to_numpy(zero_copy_only=False)
+        of_letters = np.array([word.isalpha() for word in spelt], bool)
+        parts = [self._encode_each(spelt[~of_letters].tolist()), self._encode_together(spelt[of_letters].tolist())]
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(of_letters, kind="stable")))
+
+    def _encode_together(self, words: list[str]) -> pa.ListArray:
+        """Encode words of letters as running text, which spares a call for each, if it can be cut at their ends."""
+        texts = [" ".join(words[first : first + _WORDS_PER_TEXT]) for first in range(0, len(words), _WORDS_PER_TEXT)]
+        ids, _ = from_lists(self._encode_each(texts if self._word_ends else []))
+        ends = np.flatnonzero(np.isin(ids, self._word_ends)) + 1
+        return to_lists(ids, np.append(0, ends)) if len(ends) == len(words) else self._encode_each(words)
+
+    def _encode_each(self, texts: list[str]) -> pa.ListArray:
+        encode = self._tokenizer.encode_batch_fast
+        parts = [
+            pa.array([encoding.ids for encoding in encode(texts[part], add_special_tokens=False)], _ID_LISTS)
             for part in chunks([len(text) for text in texts], _CHARACTERS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(texts[part], add_special_tokens=False)
         ]
+        return pa.chunked_array(parts, _ID_LISTS).combine_chunks()
 
 
 @lru_cache(maxsize=1)
 def load_tokenizer(definition: str) -> BatchTokenizer:
     """The tokenizer for a JSON definition, kept with the words it knows from one task to the next."""
+    # Spark gives each task one core, for which the library's own threads would only compete.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return BatchTokenizer(definition)
 
 
+def _with_stops_apart(texts: pa.Array) -> pa.Array:
+    """Put a space between each ASCII letter and a full stop or comma, so that a word is the same before either."""
+    data = from_blobs(texts.cast(pa.large_binary()), np.uint8)
+    stops = 1 + np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    stops = stops[np.isin(data[stops - 1], list(string.ascii_letters.encode()))]
+    offsets = offsets_of(pc.binary_length(texts).to_numpy())
+    return to_blobs(np.insert(data, stops, ord(" ")), offsets + np.searchsorted(stops, offsets)).view(pa.string())
+
+
 def _joined(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     ids = np.frombuffer(b"".join(encoded), np.uint32)
     return ids, np.fromiter(map(len, encoded), np.int64, len(encoded)) // ids.itemsize
