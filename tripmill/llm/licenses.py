@@ -3,13 +3,14 @@
 A licence is usually a small part of its document, so each sentence, line and short run of paragraphs is
 compared on its own. Two exact bounds keep that cheap. A passage can reach a coefficient ``d`` only with
 templates whose size is within a factor ``(2 - d) / d`` of its own, and only if it has one of the
-template's cue words, without which too few bigrams are left to share.
+template's cues: those of its bigrams without which too few are left to share.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -40,11 +41,7 @@ def find_licenses(
     document with the greatest of their texts. Other columns are ignored, and no rows give no rows.
     """
     wordings = _template_words(docs.sparkSession, templates)
-    cues = F.lit(" ".join(_cue_words((row.words for row in wordings.collect()), percent)))
-
-    def has_cue(words: Column) -> Column:
-        return F.arrays_overlap(words, F.split(cues, " "))
-
+    has_cue = partial(_has_any, bigrams=_cues((row.words for row in wordings.collect()), percent))
     passages = _passages(texts_by_id(docs).where(has_cue(_words("text"))), has_cue)
     size, template_size = F.col("size"), F.col("template_size")
     comparable = (200 - percent) * F.least(size, template_size) >= percent * F.greatest(size, template_size)
@@ -81,14 +78,29 @@ def _template_words(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
     return rows.select("template", F.col("pair")[0].alias("license"), _words(F.col("pair")[1]).alias("words"))
 
 
-def _cue_words(templates: Iterable[list[str]], percent: int) -> list[str]:
-    """Words of which every match has one. Long ones are taken first, as they are rare in other text."""
-    cues: set[str] = set()
+def _cues(templates: Iterable[list[str]], percent: int) -> set[tuple[str, str]]:
+    """Bigrams of which every match has one. Long ones are taken first, as they are rare in other text."""
+    cues: set[tuple[str, str]] = set()
     for words in templates:
-        bigrams, shortest_first = set(pairwise(words)), sorted(set(words), key=lambda word: (len(word), word))
-        while bigrams and (200 - percent) * sum(map(cues.isdisjoint, bigrams)) >= percent * len(bigrams):
-            cues.add(shortest_first.pop())
-    return sorted(cues)
+        bigrams = set(pairwise(words))
+        others = sorted(bigrams - cues, key=lambda bigram: (len("".join(bigram)), bigram))
+        while others and (200 - percent) * len(others) >= percent * len(bigrams):
+            cues.add(others.pop())
+    return cues
+
+
+def _has_any(words: Column, bigrams: set[tuple[str, str]]) -> Column:
+    """Whether any of the bigrams occurs. Only a word that begins one is ever joined with the next."""
+    firsts, pairs = sorted({first for first, _ in bigrams}), sorted(map(" ".join, bigrams))
+
+    def occurs(listed: Column) -> Column:
+        def begins_one(word: Column, place: Column) -> Column:
+            return word.isin(firsts) & F.concat_ws(" ", word, F.get(listed, place + 1)).isin(pairs)
+
+        return F.size(F.filter(listed, begins_one)) > 0
+
+    # As the argument of a lambda, the words are computed once rather than for each of them.
+    return F.exists(F.array(words), occurs)
 
 
 def _passages(texts: DataFrame, has_cue: Callable[[Column], Column]) -> DataFrame:
