@@ -9,6 +9,8 @@ in the same scope.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,13 +23,17 @@ REACH = 200
 
 @dataclass(frozen=True)
 class Shape:
-    """Leftmost, non-overlapping matches of ``pattern`` count if they also match ``requires``."""
+    """Leftmost, non-overlapping matches of ``pattern`` count if they also match ``requires``.
+
+    Every match has one of the characters in ``marks``, if any are given, so other texts need no search.
+    """
 
     kind: str
     role: str
     pattern: str
     weak: bool = False
     requires: str = ""
+    marks: str = ""
 
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
@@ -40,6 +46,7 @@ SHAPES = (
         "secret",
         rf"(?i)(?:password|passwd|secret|token|api_?key){_ASSIGNED}{_VALUE}+",
         requires=rf"^\w+{_ASSIGNED}{_VALUE}{{8}}",
+        marks=":=",
     ),
     Shape("access", "identifier", r"AKIA[A-Z0-9]{12,}"),
     Shape("hex", "secret", r"[0-9a-f]{32,}"),
@@ -48,6 +55,7 @@ SHAPES = (
         "identifier",
         rf"(?i)(?:user(?:_?name)?|login|(?:client|account|key|app)_?s?id){_ASSIGNED}[\w.@-]{{3,}}",
         weak=True,
+        marks=":=",
     ),
     Shape(
         "passphrase",
@@ -55,8 +63,9 @@ SHAPES = (
         rf"(?i)(?:password|passwd|secret){_ASSIGNED}(?!{_VALUE}{{8}})[^\s\"',;]{{4,}}"
         rf"|(?<![a-z])(?:pwd|pass|passphrase){_ASSIGNED}[^\s\"',;]{{4,}}",
         weak=True,
+        marks=":=",
     ),
-    Shape("url_password", "secret", r":(?<=://[\w.%-]{1,64}:)[^\s/@]{3,}@", weak=True),
+    Shape("url_password", "secret", r":(?<=://[\w.%-]{1,64}:)[^\s/@]{3,}@", weak=True, marks="@"),
     Shape(
         "key",
         "secret",
@@ -94,9 +103,12 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
 
 def _parts(texts: DataFrame) -> DataFrame:
     """All candidates with their positions and scopes. Only the lengths of matches leave the scan."""
-    shapes = (*SHAPES, _SCOPE_BREAK)
-    found = (F.regexp_extract_all("text", F.lit(shape.pattern), 0).alias(shape.kind) for shape in shapes)
-    steps = texts.select("doc_id", "text", *found).select("doc_id", F.inline(F.concat(*map(_steps, shapes))))
+    # Weak identifiers, endpoints and scopes matter only in the few texts that may have a secret.
+    context = [*(shape for shape in SHAPES if shape.weak and shape.role != "secret"), _SCOPE_BREAK]
+    has_secret = F.size(F.concat(*(shape.kind for shape in SHAPES if shape.role == "secret"))) > 0
+    found = texts.withColumns({shape.kind: _matches(shape, F.lit(True)) for shape in SHAPES if shape not in context})
+    found = found.withColumns({shape.kind: _matches(shape, has_secret) for shape in context})
+    steps = found.select("doc_id", F.inline(F.concat(*map(_steps, (*SHAPES, _SCOPE_BREAK)))))
 
     so_far = Window.partitionBy("doc_id", "kind").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
     placed = steps.repartition("doc_id").withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far))
@@ -106,6 +118,12 @@ def _parts(texts: DataFrame) -> DataFrame:
     return scoped.where(~is_break).select("doc_id", "kind", "role", "weak", "scope", "start", "end")
 
 
+def _matches(shape: Shape, wanted: Column) -> Column:
+    if shape.marks:
+        wanted &= reduce(or_, map(F.col("text").contains, shape.marks))
+    return F.when(wanted, F.regexp_extract_all("text", F.lit(shape.pattern), 0)).otherwise(F.array())
+
+
 def _steps(shape: Shape) -> Column:
     """For each match of a shape, its length and that of the text since the match before."""
     matches = F.col(shape.kind)
