@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import pytest
@@ -40,7 +41,24 @@ def test_documents_come_the_whole_rate_or_once_more_and_reruns_agree(spark):
     assert (set(small), set(hot)) == ({2, 3}, {0, 1})
     assert (sum(small), sum(hot)) == pytest.approx((2500, 2500), rel=0.04)
     assert Counter(row.doc_id for row in mix_sources(docs.repartition(5), weighting).collect()) == copies
-    assert Counter(row.doc_id for row in mix_sources(docs, weighting, seed=1).collect()) != copies
+    assert Counter(row.doc_id for row in mix_sources(docs, weighting, seeds=[-1]).collect()) != copies
+
+
+def test_small_sources_of_unequal_documents_come_near_their_targets(spark):
+    rng = random.Random(0)
+    lengths = [1 + int(rng.lognormvariate(4, 1)) for _ in range(50)] * 12
+    docs = corpus(spark, [(number, "word " * length, f"s{number // 50}") for number, length in enumerate(lengths)])
+    taken = Counter()
+    for row in mix_sources(docs, cyclic_weights([1]), share=0.4).collect():
+        taken[row.source] += lengths[row.doc_id]
+    assert list(taken.values()) == pytest.approx([0.4 * sum(lengths) / 12] * 12, rel=0.03)
+
+
+def test_long_and_short_documents_keep_the_same_odds(spark):
+    lengths = [1, 10, 100] * 4000
+    docs = corpus(spark, [(number, "word " * length, f"s{number // 60}") for number, length in enumerate(lengths)])
+    drawn = Counter(lengths[row.doc_id] for row in mix_sources(docs, cyclic_weights([1]), share=0.3).collect())
+    assert drawn == pytest.approx({1: 1200, 10: 1200, 100: 1200}, rel=0.08)
 
 
 def test_odd_rows_come_back_with_all_their_columns(spark):

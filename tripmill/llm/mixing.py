@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.llm.corpus import word_count
@@ -12,6 +12,7 @@ from tripmill.operators.windows import with_running_totals
 from tripmill.scratch import stage
 
 MAX_REPEATS = 3
+SEEDS = range(48)
 _DRAW_BITS = 53
 
 # Adds a ``weight`` to a frame that has one row per ``source``.
@@ -40,6 +41,11 @@ def cyclic_weights(cycle: Sequence[float]) -> Weighting:
     return weigh
 
 
+def document_sizes(docs: DataFrame) -> DataFrame:
+    """The ``doc_id``, ``source`` and ``size`` in words of every row, stored so that texts are counted once."""
+    return stage(docs.select("doc_id", "source", word_count("text").alias("size")))
+
+
 def source_rates(
     sizes: DataFrame, weighting: Weighting, share: float = 1.0, max_repeats: float = MAX_REPEATS
 ) -> DataFrame:
@@ -69,26 +75,54 @@ def source_rates(
     return sources.select("source", "source_size", target.alias("target"), rate.alias("rate"))
 
 
-def repeat_at_rates(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
-    """Each row as often as the whole part of its source's rate, and once more with the fraction's probability.
+def with_best_seeds(rates: DataFrame, sizes: DataFrame, seeds: Sequence[int] = SEEDS) -> DataFrame:
+    """Add to each source's rate the ``seed`` whose draws take the number of words nearest to its target.
+
+    Under any one seed, a few long documents can put a source far off. One pass over the ``(doc_id, source,
+    size)`` rows adds up the draws of all ``seeds``, and the best of ``n`` misses by about an ``n``-th as
+    much. A tie goes to the lowest. Choosing shifts the odds of a document that makes up much of its
+    source, so give a single seed where draws must be strictly independent.
+    """
+    totals = F.array(*(F.sum(F.col("size") * _extra_copy(F.lit(seed))) for seed in seeds))
+    tried = _with_rates(sizes, rates).groupBy(*rates.columns).agg(totals.alias("totals"))
+    due = F.col("source_size") * (F.col("rate") % 1)
+    misses = F.zip_with(
+        "totals", F.lit(list(seeds)), lambda total, seed: F.struct(F.abs(total - due).alias("miss"), seed.alias("seed"))
+    )
+    return stage(tried.select(*rates.columns, F.array_min(misses)["seed"].alias("seed")))
+
+
+def repeat_at_rates(docs: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each row as often as the whole part of its source's ``rate``, and once more with the fraction's probability.
 
-    The draw is a hash of ``doc_id`` and ``seed``, so reruns and retried tasks agree.
+    The draw is a hash of ``doc_id`` and the source's ``seed``, so reruns and retried tasks agree.
     """
-    rows = docs.select("doc_id", "source", F.struct("*").alias("row"))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - _DRAW_BITS) / float(1 << _DRAW_BITS)
-    copies = F.floor("rate").cast("int") + (draw < F.col("rate") % 1).cast("int")
-    rated = rows.join(rates.selectExpr("source AS rated", "rate"), F.col("source").eqNullSafe(F.col("rated")))
+    rated = _with_rates(docs.select("doc_id", "source", F.struct("*").alias("row")), rates)
+    copies = F.floor("rate").cast("int") + _extra_copy(F.col("seed"))
     return rated.select("row", F.explode(F.array_repeat(F.lit(True), copies))).select("row.*")
 
 
 def mix_sources(
-    docs: DataFrame, weighting: Weighting, share: float = 1.0, max_repeats: float = MAX_REPEATS, seed: int = 0
+    docs: DataFrame,
+    weighting: Weighting,
+    share: float = 1.0,
+    max_repeats: float = MAX_REPEATS,
+    seeds: Sequence[int] = SEEDS,
 ) -> DataFrame:
     """Repeat and thin documents so that each ``source`` supplies its weight's part of the words.
 
     Rows come back with all their columns, whatever these are named. A null or empty text has no words
-    but is drawn like any other. Repeated rows each count, and rows with the same or no id share a draw.
-    No rows give no rows.
+    but is drawn like any other. Repeated rows each count, and a source's rows with the same or no id share
+    a draw. No rows give no rows. Other ``seeds`` give another mix with the same targets.
     """
-    rates = source_rates(docs.select("source", word_count("text").alias("size")), weighting, share, max_repeats)
-    return repeat_at_rates(docs, rates, seed)
+    sizes = document_sizes(docs)
+    return repeat_at_rates(docs, with_best_seeds(source_rates(sizes, weighting, share, max_repeats), sizes, seeds))
+
+
+def _with_rates(rows: DataFrame, rates: DataFrame) -> DataFrame:
+    return rows.join(rates.withColumnRenamed("source", "rated"), F.col("source").eqNullSafe(F.col("rated")))
+
+
+def _extra_copy(seed: Column) -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64(seed.cast("long"), "doc_id"), 64 - _DRAW_BITS) / float(1 << _DRAW_BITS)
+    return (draw < F.col("rate") % 1).cast("int")

@@ -7,18 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.llm.corpus import is_held_out, read_corpus_table, word_count
+from tripmill.llm.corpus import is_held_out, read_corpus_table
 from tripmill.llm.credentials import KINDS, find_secrets
 from tripmill.llm.decontamination import find_leaks
 from tripmill.llm.embedding_dedup import near_duplicate_vectors
 from tripmill.llm.language import fit_language_model, predicted_language
 from tripmill.llm.licenses import find_licenses
-from tripmill.llm.mixing import cyclic_weights, repeat_at_rates, source_rates
+from tripmill.llm.mixing import cyclic_weights, document_sizes, repeat_at_rates, source_rates, with_best_seeds
 from tripmill.llm.near_dedup import near_duplicate_groups
 from tripmill.llm.quality import ACCEPT_SCORE, fit_quality_model, quality_score
 from tripmill.llm.substring_dedup import remove_repeats
 from tripmill.llm.token_store import read_tokens, write_tokens
-from tripmill.scratch import scratch_path, stage
+from tripmill.scratch import scratch_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
@@ -103,8 +103,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the weighted mix takes from each document, beside its source's size and target."""
-    sizes = stage(_documents(spark, data_dir).select("doc_id", "source", word_count("text").alias("size")))
-    rates = source_rates(sizes, SOURCE_WEIGHTS)
+    sizes = document_sizes(_documents(spark, data_dir))
+    rates = with_best_seeds(source_rates(sizes, SOURCE_WEIGHTS), sizes)
     offered = sizes.withColumn("copies", F.lit(0))
     emitted = repeat_at_rates(sizes, rates).withColumn("copies", F.lit(1))
     counted = offered.union(emitted).groupBy(*sizes.columns).agg(F.sum("copies").alias("copies"))
