@@ -1,3 +1,5 @@
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -5,9 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.texts import documents, prose, with_clashing_columns
-from tripmill.llm.alphabet import PADDING
+from tripmill.llm.arrays import offsets_of
 from tripmill.llm.language import LanguageModel, fit_language_model, predicted_language
-from tripmill.llm.suffix_automaton import PhraseParser
+from tripmill.llm.suffix_automaton import Lanes, PhraseParser
 
 # Invented languages. The first two have the same letters and differ only in their order.
 SYLLABLES = {"aa": "ka lo mi nu pe", "bb": "ko li mu ne pa", "cc": "да ре ми со лю", "dd": "山 川 田 木 水"}
@@ -57,12 +59,27 @@ def test_a_tie_goes_to_the_first_name():
     assert twins.predict(pa.array(["words"])).to_pylist() == [{"lang": "yy", "score": 0.5}]
 
 
-@given(st.text("abc", min_size=3, max_size=60), st.data())
-@settings(deadline=None, database=None)
-def test_phrases_equal_those_of_a_plain_greedy_search(known, data):
-    text = data.draw(st.text(sorted(set(known)), min_size=1, max_size=60))
+def greedy_phrases(known, text):
     phrases, phrase = 1, ""
     for letter in text:
         phrases, phrase = (phrases, phrase + letter) if phrase + letter in known else (phrases + 1, letter)
-    lane = np.array([*text.encode(), PADDING, PADDING], np.uint8)[:, None]
-    assert PhraseParser(np.frombuffer(known.encode(), np.uint8), 100).count_phrases(lane).tolist() == [phrases]
+    return phrases
+
+
+def parsed_phrases(known, texts):
+    lanes = Lanes(np.frombuffer("".join(texts).encode(), np.uint8), offsets_of(list(map(len, texts))))
+    return PhraseParser(np.frombuffer(known.encode(), np.uint8), 128).count_phrases(lanes).tolist()
+
+
+@given(st.text("abc", min_size=3, max_size=60), st.integers(2, 70), st.data())
+@settings(deadline=None, database=None)
+def test_phrases_equal_those_of_a_plain_greedy_search_whatever_the_lanes(known, lane, data):
+    texts = data.draw(st.lists(st.text(sorted(set(known)), max_size=60), max_size=4))
+    with patch.multiple("tripmill.llm.suffix_automaton", _LANE=lane, _RUN_UP=2):
+        assert parsed_phrases(known, texts) == [greedy_phrases(known, text) for text in texts]
+
+
+def test_long_phrases_and_parses_that_never_fall_into_step_are_counted_exactly():
+    known = prose(1, 1000) + " zzzzzzz"
+    texts = [known, "z" * 50_000, prose(2, 3000), "", "kalo " * 5000]
+    assert parsed_phrases(known, texts) == [greedy_phrases(known, text) for text in texts]

@@ -16,17 +16,14 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.llm.alphabet import PADDING, Alphabet
-from tripmill.llm.arrays import offsets_of, owners, ranges
+from tripmill.llm.alphabet import Alphabet
 from tripmill.llm.corpus import bounded_sample
 from tripmill.llm.runtime import ship_package, text_slices
-from tripmill.llm.suffix_automaton import PhraseParser
+from tripmill.llm.suffix_automaton import Lanes, PhraseParser
 
 UNDETERMINED = "und"
 DOCUMENTS_PER_LANGUAGE = 300
 MODEL_CHARACTERS = 200_000
-# Texts are parsed in lanes of so many symbols side by side. Each lane begins a phrase, in all languages alike.
-LANE = 256
 
 _ALPHABET_SIZE = 96
 _PHRASE_LENGTH_BITS = 4
@@ -49,7 +46,8 @@ class LanguageModel:
         lengths = np.diff(offsets)
         winner, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
-            bits, has_letters = self._phrases(symbols, lengths) * self._bits_per_phrase, lengths > 0
+            lanes, has_letters = Lanes(symbols, offsets), lengths > 0
+            bits = np.column_stack([parser.count_phrases(lanes) for parser in self._parsers]) * self._bits_per_phrase
             # Chance differences between languages grow with the root of the length.
             lag = (bits - bits.min(axis=1, keepdims=True)) / np.sqrt(np.maximum(lengths, 1))[:, None]
             winner[has_letters] = bits.argmin(axis=1)[has_letters]
@@ -57,15 +55,6 @@ class LanguageModel:
         names = pa.array([*self.languages, UNDETERMINED]).take(winner)
         return pa.StructArray.from_arrays([names, pa.array(score)], ["lang", "score"])
 
-    def _phrases(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The phrases of each text in each language."""
-        lanes_per_text = -(-lengths // LANE)
-        first_lanes = offsets_of(lanes_per_text)
-        padded = np.full(first_lanes[-1] * LANE, PADDING, np.uint8)
-        padded[ranges(first_lanes[:-1] * LANE, lengths)] = symbols
-        lanes, text = np.ascontiguousarray(padded.reshape(-1, LANE).T), owners(lanes_per_text)
-        return np.column_stack([np.bincount(text, one.count_phrases(lanes), len(lengths)) for one in self._parsers])
-
 
 def fit_language_model(
     docs: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE, characters: int = MODEL_CHARACTERS

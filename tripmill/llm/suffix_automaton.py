@@ -6,11 +6,24 @@ import numpy as np
 
 from tripmill.llm.alphabet import PADDING
 
+_LANE = 1024
+_RUN_UP = 128
 _COST_BITS = 2
+_COST_MASK = (1 << _COST_BITS) - 1
 # A symbol that the known text lacks ends a phrase, and has to be spelt out as well.
 _CONTINUES, _NEW_PHRASE, _LITERAL = range(3)
 
 
+class Lanes:
+    """Texts one after another, each closed by ``PADDING``, in lanes of equal length that can be parsed side by side."""
+
+    def __init__(self, symbols: np.ndarray, offsets: np.ndarray) -> None:
+        stream = np.insert(symbols, offsets[1:], PADDING)
+        stream = np.pad(stream, (0, -len(stream) % _LANE), constant_values=PADDING)
+        self.steps = np.ascontiguousarray(stream.reshape(-1, _LANE).T)
+        self.text_starts = offsets[:-1] + np.arange(len(offsets) - 1)
+
+
 class PhraseParser:
     """The suffix automaton of a known text, as a table that also says what to do where a match ends."""
 
@@ -26,14 +39,35 @@ class PhraseParser:
         costs[:, PADDING] = _CONTINUES
         self._table = (targets * alphabet_size << _COST_BITS | costs).ravel()
 
-    def count_phrases(self, lanes: np.ndarray) -> np.ndarray:
-        """The phrases that each column of ``lanes`` takes. All columns advance together, a symbol at a time."""
-        row, phrases = np.zeros(lanes.shape[1], np.int32), np.ones(lanes.shape[1], np.int32)
-        for symbols in lanes:
-            entry = self._table.take(row + symbols)
-            phrases += entry & ((1 << _COST_BITS) - 1)
+    def count_phrases(self, lanes: Lanes) -> np.ndarray:
+        """The phrases that each text takes, exactly as if it were parsed from its beginning to its end.
+
+        Parses that start at different places soon fall into step, so a run-up through the end of the lane
+        before nearly always gives the state in which a lane begins. Where it doesn't, the lane is parsed again.
+        """
+        guesses = np.zeros(lanes.steps.shape[1], np.int32)
+        _, guesses[1:] = self._parse_together(lanes.steps[-_RUN_UP:, :-1], guesses[1:])
+        costs, ends = self._parse_together(lanes.steps, guesses)
+        for lane in range(1, len(guesses)):
+            if guesses[lane] != ends[lane - 1]:
+                costs[:, lane], ends[lane] = self._parse_alone(lanes.steps[:, lane].tolist(), int(ends[lane - 1]))
+        return 1 + np.add.reduceat(costs.T.ravel(), lanes.text_starts, dtype=np.int64)
+
+    def _parse_together(self, steps: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cost of each symbol in the columns of ``steps``, and the ``rows`` of the table in which they end."""
+        costs = np.empty_like(steps)
+        for step, symbols in enumerate(steps):
+            entries = self._table.take(rows + symbols)
+            costs[step], rows = entries & _COST_MASK, entries >> _COST_BITS
+        return costs, rows
+
+    def _parse_alone(self, symbols: list[int], row: int) -> tuple[list[int], int]:
+        costs, table = [], memoryview(self._table)
+        for symbol in symbols:
+            entry = table[row + symbol]
+            costs.append(entry & _COST_MASK)
             row = entry >> _COST_BITS
-        return phrases
+        return costs, row
 
 
 def _suffix_automaton(text: list[int]) -> list[dict[int, int]]:
