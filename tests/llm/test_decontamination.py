@@ -78,6 +78,28 @@ def test_a_benchmark_in_several_blocks_reports_each_item_once(spark):
     assert [row.item_id for row in leaks.orderBy("item_id").collect()] == [None, 0, 1, 2, 3, 4, 5, 20]
 
 
+def test_a_quote_from_anywhere_in_a_long_item_is_found(spark):
+    item = prose(3, 800)
+    quotes = [item[at : at + 95] for at in range(0, len(item) - 95, 7)]
+    leaks = find_leaks(documents(spark, [item, *quotes, prose(4, 800)]), benchmark(spark, [(1, item)]))
+    found = by_id(leaks, "edits", "coverage", "start", "end")
+    assert found[0] == (0, 1.0, 0, len(item))
+    assert {doc_id: edits for doc_id, (edits, *_) in found.items()} == dict.fromkeys(range(len(quotes) + 1), 0)
+
+
+def test_an_item_longer_than_a_block_is_spread_over_several(spark, monkeypatch):
+    item, indexed = prose(5, 20_000), []
+
+    def measured_index(pieces, rule):
+        indexed.append(sum(map(len, pieces.to_pylist())))
+        return QGramIndex(pieces, rule)
+
+    monkeypatch.setattr("tripmill.llm.decontamination.QGramIndex", measured_index)
+    docs = documents(spark, [item, prose(6, 20_000)])
+    assert by_id(find_leaks(docs, benchmark(spark, [(1, item)]), block_characters=50_000), "coverage") == {0: 1.0}
+    assert len(indexed) == 3 and max(indexed) < 51_100
+
+
 def test_contaminated_documents_go_and_the_others_keep_their_columns(spark):
     rows = [(1, ITEM), (1, ITEM), (2, "fine"), (2, "fine"), (3, None), (None, ITEM)]
     docs = with_clashing_columns(rows_frame(spark, rows))

@@ -1,12 +1,14 @@
 """Finding and dropping the documents that quote a benchmark, even in part or with small changes.
 
-The benchmark is indexed in blocks of a bounded size. Each block goes to the executors and is searched for
-in one pass over the corpus, so no text is shuffled.
+Long benchmark items are cut into overlapping pieces, and the pieces are indexed in blocks of a bounded size.
+Each block goes to the executors and is searched for in one pass over the corpus, so no document is shuffled.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import re
+from functools import partial, reduce
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,9 +17,16 @@ from pyspark.sql import functions as F
 from tripmill.llm.corpus import one_per_id, texts_by_id, without_ids
 from tripmill.llm.qgram_index import MatchRule, QGramIndex
 from tripmill.llm.runtime import map_texts
+from tripmill.operators.windows import with_running_totals
+from tripmill.scratch import stage
 
 BLOCK_CHARACTERS = 1_000_000
-_LEAK = "doc_id long, item_id long, edits long, coverage double, start long, end long"
+# Along a diagonal much longer than this, chance hits alone would reach the bound of the q-gram filter.
+_PIECE_SYMBOLS = 1000
+_LETTERS_AND_DIGITS = re.compile(r"[^\W_]+")
+# An item is known by its id and the digest of its text, and has so many windows in all its pieces.
+_ITEM_COLUMNS = ["item_id", "digest", "windows"]
+_ITEM = "item_id long, digest long, windows long"
 
 
 def find_leaks(
@@ -26,19 +35,24 @@ def find_leaks(
     """One row per ``doc_id`` and the ``item_id`` of each benchmark text that occurs in it under ``rule``.
 
     ``coverage`` is the share of the item's windows that occur and ``edits`` the cost of the best of them.
-    They lie between the code points ``start`` and ``end``, give or take their edits.
+    They lie between the code points ``start`` and ``end``, give or take their edits. The pieces of
+    a long item each have their own windows, and a block exceeds ``block_characters`` by one piece at most.
 
     Null and empty texts match nothing, on either side. Items with the same text are each reported, an
     item given twice once, and one without an id under null. Documents without an id are left out, and
     rows that share one are a single document with the greatest of their texts. Other columns are
     ignored, and if either table is empty so is the result.
     """
-    texts = texts_by_id(docs)
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").isNotNull())
-    blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_characters
-    block = F.pmod(F.xxhash64("item_id", "text"), blocks)
-    found = (_search(texts, items.where(block == number).distinct().toArrow(), rule) for number in range(blocks))
-    return reduce(DataFrame.union, found)
+    texts, pieces = texts_by_id(docs), _pieces_in_blocks(benchmark, rule, block_characters)
+    blocks = [row.block for row in pieces.select("block").distinct().collect()] or [0]
+    found = (_search(texts, pieces.where(F.col("block") == block).toArrow(), rule) for block in blocks)
+    leaks = reduce(DataFrame.union, found).groupBy("doc_id", *_ITEM_COLUMNS)
+    return leaks.agg(
+        F.min("edits").alias("edits"),
+        (F.sum("occurring") / F.col("windows")).alias("coverage"),
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+    ).drop("digest", "windows")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
@@ -47,24 +61,50 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = M
     return without_ids(rows, find_leaks(rows, benchmark, rule))
 
 
-def _search(texts: DataFrame, items: pa.Table, rule: MatchRule) -> DataFrame:
-    block = QGramIndex(items["text"].combine_chunks(), rule), items["item_id"].combine_chunks()
-    shared = texts.sparkSession.sparkContext.broadcast(block)
+def _pieces_in_blocks(benchmark: DataFrame, rule: MatchRule, block_characters: int) -> DataFrame:
+    items = benchmark.select(F.col("item_id").cast("long"), F.xxhash64("text").alias("digest"), "text").distinct()
+    cut = map_texts(items, partial(_cut_items, rule=rule), f"{_ITEM}, pieces array<string>")
+    pieces = stage(cut.select(*_ITEM_COLUMNS, F.posexplode("pieces").alias("number", "text")))
+    placed = with_running_totals(pieces, [], ["digest", "item_id", "number"], {"so_far": F.length("text")})
+    return stage(placed.select(*_ITEM_COLUMNS, "text", F.floor(F.col("so_far") / block_characters).alias("block")))
+
+
+def _cut_items(items: pa.RecordBatch, rule: MatchRule) -> pa.RecordBatch:
+    texts = items["text"].fill_null("").cast(pa.large_binary()).to_pylist()
+    cut = [_pieces(text.decode(errors="replace"), rule) for text in texts]
+    windows = pa.array([sum(rule.window_count(len(piece)) for piece in pieces) for pieces in cut], pa.int64())
+    pieces = pa.array(cut, pa.list_(pa.string()))
+    return items.drop_columns("text").append_column("windows", windows).append_column("pieces", pieces)
+
+
+def _pieces(text: str, rule: MatchRule) -> list[str]:
+    """The wording in about equal parts. They overlap, so that any stretch sure to hold a window lies within one."""
+    wording, overlap = " ".join(_LETTERS_AND_DIGITS.findall(text)), rule.window + rule.stride
+    if len(wording) < rule.shortest:
+        return []
+    count = -(-len(wording) // max(_PIECE_SYMBOLS, 4 * overlap))
+    cuts = (len(wording) * number // count for number in range(count + 1))
+    return [wording[start : end + overlap].strip() for start, end in pairwise(cuts)]
+
+
+def _search(texts: DataFrame, pieces: pa.Table, rule: MatchRule) -> DataFrame:
+    items = {name: pieces[name].combine_chunks() for name in _ITEM_COLUMNS}
+    shared = texts.sparkSession.sparkContext.broadcast((QGramIndex(pieces["text"].combine_chunks(), rule), items))
 
     def search(batch: pa.RecordBatch) -> pa.RecordBatch:
-        index, item_ids = shared.value
+        index, item_columns = shared.value
         figures = [("edits", "min"), ("window", "count_distinct"), ("start", "min"), ("end", "max")]
         leaks = index.search(batch["text"]).group_by(["text", "item"], use_threads=False).aggregate(figures)
-        text, item, edits, windows, start, end = (column.to_numpy() for column in leaks.columns)
+        text, piece, edits, occurring, start, end = (column.to_numpy() for column in leaks.columns)
         return pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(text),
-                "item_id": item_ids.take(item),
+                **{name: values.take(piece) for name, values in item_columns.items()},
                 "edits": edits,
-                "coverage": windows / index.window_counts[item],
+                "occurring": occurring,
                 "start": start,
                 "end": end,
             }
         )
 
-    return map_texts(texts, search, _LEAK)
+    return map_texts(texts, search, f"doc_id long, {_ITEM}, edits long, occurring long, start long, end long")

@@ -45,6 +45,10 @@ class MatchRule:
         """The edits allowed in a window, which always leave one of its q-grams whole."""
         return np.minimum(length * self.edit_percent // 100, length // Q - 1)
 
+    def window_count(self, length: np.ndarray | int) -> np.ndarray:
+        """The windows of an item of so many symbols."""
+        return 1 + -(-np.maximum(length - self.window, 0) // self.stride)
+
 
 class QGramIndex:
     """The q-grams of some items, which ignore case, punctuation and spacing."""
@@ -57,7 +61,7 @@ class QGramIndex:
         self._lengths = lengths = np.where(lengths >= rule.shortest, lengths, 0)
         self._window = np.minimum(lengths, rule.window)
         self._least_hits = self._window + 1 - Q * (rule.budget(self._window) + 1)
-        self.window_counts = 1 + -(-(lengths - self._window) // rule.stride)
+        self.window_counts = rule.window_count(lengths)
         # A band is two neighbouring strips of diagonals, so some band holds all those of any one match.
         self._most_edits = int(rule.budget(rule.window))
         self._strip_bits = self._most_edits.bit_length()
