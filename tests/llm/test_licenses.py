@@ -54,6 +54,17 @@ def test_licences_are_found_inside_other_text_whatever_the_layout(spark):
     assert stated(spark, [*texts, *ODD_TEXTS]) == expected + [[]] * len(ODD_TEXTS)
 
 
+def test_notices_that_differ_by_a_word_or_a_version_are_told_apart(spark):
+    notices = {
+        "Licensed under CC BY-NC 3.0.": "CC-BY-NC-3.0",
+        "SPDX-License-Identifier: CC-BY-SA-3.0": "CC-BY-SA-3.0",
+        "This file is licensed under the Eclipse Public License, version 2.0.": "EPL-2.0",
+        "Licensed under the Apache License, Version 1.1": "Apache-1.1",
+        "This work is licensed under the GNU Free Documentation License, version 1.3 or later": "GFDL-1.3",
+    }
+    assert stated(spark, list(notices)) == [[name] for name in notices.values()]
+
+
 def test_ties_go_to_the_first_name_and_repeated_rows_count_once(spark):
     docs = rows_frame(spark, [(1, "free to use"), (1, "free to use"), (None, "free to use")])
     found = find_licenses(docs, [("B", "Free to use."), ("A", "free to use"), ("C", "free")])

@@ -2,32 +2,61 @@
 
 from __future__ import annotations
 
-# The names that one-line notices use for each licence.
+from itertools import product
+
+# The terms of the Creative Commons licences, and what each version calls its worldwide form.
+_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_COMMONS_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+
+def _commons_names(code: str, version: str) -> tuple[str, str]:
+    terms = _COMMONS_TERMS[code] if version == "4.0" else _COMMONS_TERMS[code].replace("NoDerivatives", "NoDerivs")
+    return f"CC {code} {version}", f"a Creative Commons {terms} {version} {_COMMONS_VERSIONS[version]} License"
+
+
+# The names that one-line notices use for each licence. Such notices differ by a word or two, so one
+# whose licence is missing here may be taken for its nearest neighbour.
 _NAMES = {
     "MIT": ("the MIT License",),
+    "Apache-1.1": ("the Apache License, Version 1.1",),
     "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0 License"),
     "BSD-2-Clause": ("the BSD 2-Clause License",),
     "BSD-3-Clause": ("the BSD 3-Clause License",),
+    "BSD-4-Clause": ("the BSD 4-Clause License",),
     "ISC": ("the ISC License",),
+    "Zlib": ("the zlib License",),
+    "BSL-1.0": ("the Boost Software License, Version 1.0",),
+    "Artistic-2.0": ("the Artistic License, version 2.0",),
+    "EPL-1.0": ("the Eclipse Public License, version 1.0",),
+    "EPL-2.0": ("the Eclipse Public License, version 2.0",),
+    "CDDL-1.0": ("the Common Development and Distribution License, Version 1.0",),
+    "EUPL-1.2": ("the European Union Public Licence, version 1.2",),
+    "ODbL-1.0": ("the Open Database License, version 1.0",),
+    "OFL-1.1": ("the SIL Open Font License, Version 1.1",),
+    "BUSL-1.1": ("the Business Source License, version 1.1",),
+    "Elastic-2.0": ("the Elastic License, version 2.0",),
+    "SSPL-1.0": ("the Server Side Public License, version 1",),
+    "MPL-1.1": ("the Mozilla Public License, version 1.1",),
     "MPL-2.0": ("the Mozilla Public License, version 2.0",),
     "GPL-2.0": ("the GNU General Public License, version 2", "the GNU GPL v2"),
     "GPL-3.0": ("the GNU General Public License, version 3", "the GNU GPL v3"),
     "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
     "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
     "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
+    "GFDL-1.2": ("the GNU Free Documentation License, version 1.2",),
+    "GFDL-1.3": ("the GNU Free Documentation License, version 1.3",),
     "CC0-1.0": ("CC0 1.0 Universal",),
-    "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "CC-BY-ND-4.0": ("CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "CC-BY-NC-SA-4.0": (
-        "CC BY-NC-SA 4.0",
-        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-    ),
-    "CC-BY-NC-ND-4.0": (
-        "CC BY-NC-ND 4.0",
-        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
-    ),
+    **{
+        f"CC-{code}-{version}": _commons_names(code, version)
+        for code, version in product(_COMMONS_TERMS, _COMMONS_VERSIONS)
+    },
 }
 _NOTICE_OPENINGS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
 
