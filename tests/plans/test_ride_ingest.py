@@ -10,6 +10,7 @@ from tripmill.operators.rulebook import Rulebook
 from tripmill.plans.rides.ingest import DailyIngest, reload_rides
 from tripmill.plans.rides.tables import RIDES
 from tripmill.schema import Check
+from tripmill.scratch import stage
 from tripmill.sources.drop_folder import DropFolder
 
 LEDGER = ("filename", "status", "data_lines", "invalid_lines", "row_count")
@@ -57,6 +58,26 @@ def test_a_reload_replaces_the_table_and_accounts_for_every_line(ingest, folder,
     ]
 
 
+def test_repeats_are_quarantined_as_sent_though_plain_lines_are_staged_without_text(
+    ingest, folder, deliver, root, monkeypatch
+):
+    plain = "1,Ann,Bob,Here,There,5.50,2.00,cancelled,2026-03-08 02:30:00,,,cash"
+    unusual = [plain.replace("Ann", '"Ann"'), plain.replace("5.50", "05.5"), plain.replace(":00,", ":00.000,")]
+    staged_texts = []
+
+    def watched_stage(rows):
+        staged = stage(rows)
+        if "line" in staged.columns:
+            staged_texts.extend(column_of(staged.dropna(subset="line"), "line"))
+        return staged
+
+    monkeypatch.setattr("tripmill.plans.rides.ingest.stage", watched_stage)
+    deliver(1, plain, plain, *unusual)
+    assert reload_rides(folder, root) == (1, 4)
+    assert sorted(column_of(ingest.quarantine.read(), "line")) == sorted([plain, *unusual])
+    assert sorted(staged_texts) == sorted(unusual)
+
+
 def test_daily_runs_carry_on_from_the_ledger_of_a_reload(ingest, folder, deliver, root):
     mixed, header_only = deliver(1, ride_line(1), ride_line(2), ride_line(2), "half a line"), deliver(2)
     reload_rides(folder, root)

@@ -19,7 +19,7 @@ from tripmill.operators.rulebook import Rulebook
 from tripmill.plans.rides.feed import DAILY_FILE, batch_date
 from tripmill.plans.rides.tables import FILE_LEDGER, QUARANTINED_LINES, RIDES, SOURCED_RIDES
 from tripmill.scratch import scratch_scope, stage
-from tripmill.sources.csv_lines import parse_lines
+from tripmill.sources.csv_lines import parse_lines, plain_line
 from tripmill.sources.drop_folder import DropFolder
 from tripmill.sources.generated import literal_rows
 from tripmill.sources.table import Table, gathered
@@ -51,7 +51,7 @@ def reload_rides(source: DropFolder, root: str, strict: bool = False) -> ReloadC
     """
     target, names = DailyIngest.under(source.spark, root), source.names(DAILY_FILE)
     with scratch_scope(source.spark):
-        lines = _with_refusal_reason(stage(_checked_lines(source, names, target.rides)))
+        lines = _with_refusal_reason(_staged_compactly(_checked_lines(source, names, target.rides)))
         is_loaded = F.col("reason").isNull()
         if strict and (example := lines.where(~is_loaded).first()):
             raise ConstraintViolation(f"{example.file_name} has a bad line: {example.reason}")
@@ -70,6 +70,12 @@ def reload_rides(source: DropFolder, root: str, strict: bool = False) -> ReloadC
     return counts
 
 
+def _staged_compactly(lines: DataFrame) -> DataFrame:
+    """Stage parsed lines without the texts that their values spell exactly; these are restored where they are read."""
+    text, plain = F.col("line"), plain_line(RIDES)
+    return stage(lines.withColumn("line", F.when(text != plain, text))).withColumn("line", F.coalesce(text, plain))
+
+
 def _file_figures(names: Sequence[str], lines: DataFrame, *more: Column) -> DataFrame:
     """What the ledger records of each named file's lines, for those without data lines too."""
     figures = lines.groupBy(F.col("file_name").alias("filename")).agg(

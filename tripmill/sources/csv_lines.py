@@ -60,6 +60,11 @@ def list_problems(parsed: DataFrame) -> DataFrame:
     ).drop("problem", "problems")
 
 
+def plain_line(spec: TableSpec) -> Column:
+    """The typed values as a line without quotes. A line that equals this need not be kept beside its values."""
+    return F.concat_ws(",", *(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in spec.columns))
+
+
 def _split(line: Column, width: int) -> Column:
     """The fields of a line, still quoted; null if its quotes are wrong."""
     well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")
