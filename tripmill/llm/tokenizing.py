@@ -98,8 +98,3 @@ def _with_stops_apart(texts: pa.Array) -> pa.Array:
     stops = stops[np.isin(data[stops - 1], list(string.ascii_letters.encode()))]
     offsets = offsets_of(pc.binary_length(texts).to_numpy())
     return to_blobs(np.insert(data, stops, ord(" ")), offsets + np.searchsorted(stops, offsets)).view(pa.string())
-
-
-def _joined(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    ids = np.frombuffer(b"".join(encoded), np.uint32)
-    return ids, np.fromiter(map(len, encoded), np.int64, len(encoded)) // ids.itemsize
