@@ -15,6 +15,7 @@ from tests.llm.texts import (
     with_clashing_columns,
     words_of,
 )
+from tripmill.llm import near_dedup
 from tripmill.llm.minhash import COORDINATES, match_threshold, shingle_sets, signatures
 from tripmill.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 
@@ -76,3 +77,17 @@ def test_signatures_collide_as_independent_trials_at_the_similarity():
     assert collisions.mean() == pytest.approx(0.75 * COORDINATES, abs=1)
     assert collisions.std() == pytest.approx((COORDINATES * 0.75 * 0.25) ** 0.5, rel=0.15)
     assert collisions.min() > match_threshold(0.75, 1e-6) > COORDINATES / 2
+
+
+def test_documents_larger_than_a_tile_are_not_copied_into_tiles_without_partners(spark, monkeypatch):
+    shared, dealt, tiles = prose(1, 4000), [], near_dedup._tiles
+    texts = [f"{shared} {prose(seed, 800)}" for seed in (2, 3)]
+
+    def counted_tiles(families, profiles):
+        dealt.append(tiles(families, profiles).count())
+        return tiles(families, profiles)
+
+    monkeypatch.setattr(near_dedup, "TILE_SIDE", 200)
+    monkeypatch.setattr(near_dedup, "_tiles", counted_tiles)
+    assert by_id(near_duplicate_groups(documents(spark, texts)), "kept") == {0: True, 1: True}
+    assert 1 <= dealt[0] <= 2

@@ -164,11 +164,17 @@ def _families(profiles: DataFrame, to_leaders: DataFrame) -> DataFrame:
 
 def _tiles(families: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each family as a grid of ``probes`` against ``members``. Those of its largest group need not probe."""
-    shares = families.groupBy("family", "group").agg(F.sum("weight").alias("weight"))
+
+    def lines(weight: Column, documents: Column) -> Column:
+        """A document is never cut, so more lines than documents would only add copies of very long ones."""
+        return F.least(F.ceil(weight / TILE_SIDE), documents)
+
+    shares = families.groupBy("family", "group").agg(F.sum("weight").alias("weight"), F.count("*").alias("documents"))
+    main, weight, documents = F.max(F.struct("weight", "group", "documents")), F.sum("weight"), F.sum("documents")
     grids = shares.groupBy("family").agg(
-        F.max(F.struct("weight", "group"))["group"].alias("main_group"),
-        F.ceil((F.sum("weight") - F.max("weight")) / TILE_SIDE).alias("rows"),
-        F.ceil(F.sum("weight") / TILE_SIDE).alias("columns"),
+        main["group"].alias("main_group"),
+        lines(weight - main["weight"], documents - main["documents"]).alias("rows"),
+        lines(weight, documents).alias("columns"),
     )
 
     def tiles(probes: bool) -> Column:
