@@ -67,6 +67,16 @@ def test_the_pairs_themselves_equal_brute_force(spark):
     assert sorted(map(tuple, found.collect())) == exact_pairs(vectors)
 
 
+def test_a_length_that_fits_one_cell_is_searched_while_another_is_divided(spark):
+    many, few = np.random.default_rng(3).normal(size=(150, 4)), np.array([[1, 1], [1, 1.01], [-1, 1]])
+    pairs = exact_pairs(many) + [(len(many) + a, len(many) + b) for a, b in exact_pairs(few)]
+    vectors = many.tolist() + few.tolist()
+    links, lowest = Counter(node for pair in pairs for node in pair), lowest_linked(range(len(vectors)), pairs)
+    found = outcomes(embeddings(spark, enumerate(vectors)), cell_values=400)
+    assert found[151] == (1, 150, False)
+    assert found == {node: (links[node], lowest[node], lowest[node] == node) for node in lowest}
+
+
 def test_unusable_vectors_link_with_nothing_and_extreme_ones_still_do(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
     rows = [*enumerate(unusable), (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0, 0.0])]

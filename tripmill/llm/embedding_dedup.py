@@ -158,7 +158,9 @@ def _children_in_reach(pairs: DataFrame, level: DataFrame, threshold: float) ->
     squares = F.zip_with("of_a.centre", "of_b.centre", lambda x, y: (x - y) * (x - y))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     gap = distance - F.col("of_a.radius") - F.col("of_b.radius")
-    near = pairs.join(side("a"), "a").join(side("b"), "b").where(gap <= float(chord(threshold)) + SLACK)
+    # A root that was never divided has no centre and so no gap, but every cell is in reach of itself.
+    in_reach = (F.col("of_a.cell") == F.col("of_b.cell")) | (gap <= float(chord(threshold)) + SLACK)
+    near = pairs.join(side("a"), "a").join(side("b"), "b").where(in_reach)
     return near.selectExpr("of_a.cell AS a", "of_b.cell AS b")
 
 
