@@ -60,6 +60,29 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(rule, monkeypatch):
     assert expected and {(one["text"], one["item"], one["window"]): one["edits_min"] for one in best} == expected
 
 
+def test_edited_quotes_of_one_window_equal_brute_force_over_every_beginning():
+    rng, item, quotes = random.Random(0), prose(7, 20), []
+    windows = [item[at : at + 78] for at in range(len(item) - 77)]
+    for window in (window for window in windows if window == window.strip()):
+        # Typing errors made up for the test.
+        wrong = rng.sample(range(78), rng.choice([4, 5, 7, 8]))
+        quotes.append("".join("z" if place in wrong else letter for place, letter in enumerate(window)))
+    fewest = [min(fewest_edits(window, quote) for window in windows) for quote in quotes]
+    expected = {text: edits for text, edits in enumerate(fewest) if edits <= 7}
+    matches = QGramIndex(pa.array([item]), MatchRule()).search(pa.array(quotes))
+    best = matches.group_by("text").aggregate([("edits", "min")]).to_pylist()
+    assert 0 < len(expected) < len(quotes) and {one["text"]: one["edits_min"] for one in best} == expected
+
+
+def test_no_window_is_lost_where_a_long_item_is_cut(spark):
+    item = prose(8, 400)
+    windows = [window for at in range(len(item) - 77) if len(window := item[at : at + 78].strip()) == 78]
+    # Each quote has seven typing errors made up for the test, which leaves no edit for a wrong beginning.
+    quotes = [re.sub(r"(.{10}).", r"\1z", window) for window in windows]
+    leaks = find_leaks(documents(spark, quotes), benchmark(spark, [(1, item)]))
+    assert by_id(leaks, "edits") == dict.fromkeys(range(len(quotes)), 7)
+
+
 def test_quotes_are_found_whatever_their_form_and_clean_texts_are_left(spark):
     words = ITEM.split()
     quoting = [f"😀 {ITEM} end", ",\n ".join(words).upper(), " ".join(words[10:28]), f"{prose(2, 400_000)} {ITEM}"]

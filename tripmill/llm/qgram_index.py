@@ -2,8 +2,9 @@
 
 A window of ``m`` symbols that occurs with ``k`` edits keeps at least ``m + 1 - q * (k + 1)`` of its
 q-grams, on at most ``k + 1`` neighbouring diagonals (Jokinen and Ukkonen, 1991). Shared q-grams are
-counted in overlapping bands of diagonals, and only the bands that reach that bound are aligned. The
-filter therefore loses nothing that aligning everything would find.
+counted in overlapping bands of diagonals, first for a whole item and then for each of its windows, and only
+the windows that reach that bound are aligned. The filter therefore loses nothing that aligning everything
+would find.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from tripmill.llm.arrays import chunks, offsets_of, owners, ranges, run_starts
 Q = 8  # symbols, which is one 64-bit integer
 _SLOTS_PER_GRAM = 16
 _HITS_AT_ONCE = 1 << 19
+_GRAMS_AT_ONCE = 1 << 16
 _WINDOWS_AT_ONCE = 1 << 13
 _OVER_BUDGET = np.iinfo(np.int16).max
 
@@ -27,13 +29,14 @@ _OVER_BUDGET = np.iinfo(np.int16).max
 class MatchRule:
     """An item occurs where one of its windows does, with edits to at most ``edit_percent`` of the symbols.
 
-    Windows have ``window`` symbols, about thirteen words by default, and begin every ``stride`` symbols and
-    at the item's end. A shorter item is its only window. One under ``shortest`` could occur by chance and
-    matches nothing.
+    Symbols are letters, digits and one space between words. Windows have ``window`` of them and begin at
+    every symbol, so that is the shortest partial quote that is sure to be found, however many words it has.
+    A ``stride`` above 1 skips beginnings, and may miss quotes of under ``window + stride - 1`` symbols.
+    A shorter item is its only window. One under ``shortest`` could occur by chance and matches nothing.
     """
 
     window: int = 78
-    stride: int = 13
+    stride: int = 1
     edit_percent: int = 10
     shortest: int = 24
 
@@ -85,8 +88,13 @@ class QGramIndex:
         """
         spelling = self.alphabet.spell(texts)
         text, item, diagonal = self._dense_bands(spelling)
-        parts = chunks(self.window_counts[item], _WINDOWS_AT_ONCE) or [slice(0, 0)]
-        return pa.concat_tables([self._verify(spelling, text[part], item[part], diagonal[part]) for part in parts])
+        found = []
+        for bands in chunks(self._lengths[item], _GRAMS_AT_ONCE) or [slice(0, 0)]:
+            band, window = self._dense_windows(spelling, item[bands], diagonal[bands])
+            for part in chunks(np.ones_like(band), _WINDOWS_AT_ONCE) or [slice(0, 0)]:
+                of = bands.start + band[part]
+                found.append(self._verify(spelling, text[of], item[of], diagonal[of], window[part]))
+        return pa.concat_tables(found)
 
     def _slots(self, grams: np.ndarray) -> np.ndarray:
         """Different q-grams may share a slot. That adds hits, which can only cost an alignment."""
@@ -118,12 +126,34 @@ class QGramIndex:
         pair, strip = np.divmod(np.unique(np.concatenate(bands)), strips)
         return *np.divmod(pair, max(items, 1)), (strip << self._strip_bits) - self._longest
 
-    def _verify(self, spelling: Spelling, text: np.ndarray, item: np.ndarray, diagonal: np.ndarray) -> pa.Table:
-        """Align each window of each band's item inside that band."""
-        counts = self.window_counts[item]
-        text, item, diagonal = (np.repeat(values, counts) for values in (text, item, diagonal))
-        window, length = ranges(0, counts), self._window[item]
-        place = np.minimum(window * self.rule.stride, self._lengths[item] - length)
+    def _dense_windows(
+        self, spelling: Spelling, item: np.ndarray, diagonal: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The band and number of each window that has enough of its own q-grams in that band."""
+        width = 2 << self._strip_bits
+        # Each item's q-grams are followed by room for the band's last diagonal. No window counts the hits there.
+        sizes = self._lengths[item] - Q + width
+        own = _grams_at(self._symbols, ranges(self._offsets[item], sizes))
+        facing = _grams_at(spelling.symbols, ranges(diagonal, sizes))
+        hit = own == facing
+        for shift in range(1, width):
+            hit[:-shift] |= own[:-shift] == facing[shift:]
+
+        counts, hits_before = self.window_counts[item], offsets_of(hit)
+        band, window = owners(counts), ranges(0, counts)
+        first = offsets_of(sizes)[band] + self._places(item[band], window)
+        hits = hits_before[first + self._window[item[band]] - Q + 1] - hits_before[first]
+        dense = hits >= self._least_hits[item[band]]
+        return band[dense], window[dense]
+
+    def _places(self, item: np.ndarray, window: np.ndarray) -> np.ndarray:
+        return np.minimum(window * self.rule.stride, self._lengths[item] - self._window[item])
+
+    def _verify(
+        self, spelling: Spelling, text: np.ndarray, item: np.ndarray, diagonal: np.ndarray, window: np.ndarray
+    ) -> pa.Table:
+        """Align each window inside its band."""
+        place, length = self._places(item, window), self._window[item]
 
         # A band begins with its first hits, and the edits before those may lead further left.
         origin, width = diagonal + place - self._most_edits, self._most_edits + (2 << self._strip_bits)
@@ -145,6 +175,12 @@ def _grams(symbols: np.ndarray) -> np.ndarray:
     return np.ndarray(max(len(symbols) - Q + 1, 0), "<u8", symbols, strides=(1,))
 
 
+def _grams_at(symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """A position beyond either end gives the nearest q-gram, which can only cost an alignment."""
+    grams = _grams(symbols)
+    return grams[positions.clip(0, len(grams) - 1)]
+
+
 def _banded_distance(
     patterns: np.ndarray, regions: np.ndarray, lengths: np.ndarray, budgets: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
