@@ -22,6 +22,18 @@ def dice(one, other):
     return 2 * len(first & second) / (len(first) + len(second))
 
 
+def best_window(text, templates):
+    """Brute force for a text with one notice: the licence that shares most with a window, and its best score."""
+    words, matches = text.split(), []
+    for name, wording in templates:
+        length = len(wording.split())
+        for at in range(max(len(words) - length, 0) + 1):
+            window = words[at : at + length]
+            if (score := dice(" ".join(window), wording)) >= 0.8:
+                matches.append((-len(set(pairwise(window)) & set(pairwise(wording.split()))), -score, name))
+    return min((match[1:] for match in matches if match[2] == min(matches)[2]), default=(0, None))
+
+
 def test_every_template_is_taken_for_its_own_licence_alone(spark):
     texts = [f"{prose(1, 30)}\n\n{wording}\n\n{prose(2, 30)}" for _, wording in TEMPLATES]
     assert stated(spark, texts) == [[name] for name, _ in TEMPLATES]
@@ -36,6 +48,9 @@ def test_the_bounds_lose_no_match_that_comparing_everything_finds(spark):
     best = [min((-dice(text, wording), name) for name, wording in templates) for text in texts]
     expected = {doc_id: (name, pytest.approx(-score)) for doc_id, (score, name) in enumerate(best) if -score >= 0.8}
     assert 50 < len(expected) < 250
+    for doc_id, (score, name) in enumerate(best_window(text, templates) for text in texts):
+        if name:
+            expected.setdefault(doc_id, (name, pytest.approx(-score)))
     assert by_id(find_licenses(documents(spark, texts), templates), "license", "dice") == expected
 
 
@@ -54,6 +69,27 @@ def test_licences_are_found_inside_other_text_whatever_the_layout(spark):
     assert stated(spark, [*texts, *ODD_TEXTS]) == expected + [[]] * len(ODD_TEXTS)
 
 
+def test_every_template_is_found_in_the_middle_of_a_sentence(spark):
+    texts = [f"{prose(1, 60)} {' '.join(wording.split()).rstrip('.')} {prose(2, 60)}" for _, wording in TEMPLATES]
+    assert stated(spark, texts) == [[name] for name, _ in TEMPLATES]
+
+
+def test_short_notices_are_found_beside_other_words_and_each_other(spark):
+    reserved = "LicenseRef-All-Rights-Reserved"
+    # Notices made up for the test.
+    notices = {
+        "This project is licensed under the MIT License": ["MIT"],
+        "This software is released under the MIT License": ["MIT"],
+        "Copyright 2020 Acme, all rights reserved": [reserved],
+        "Licensed under the Apache License, Version 2.0, all rights reserved": ["Apache-2.0", reserved],
+        "Licensed under the MIT License.\nThe manual of this project is licensed under the ISC License": ["ISC", "MIT"],
+        "This project is licensed under the Imaginary License": [],
+    }
+    assert stated(spark, list(notices)) == list(notices.values())
+    found = find_licenses(documents(spark, ["one\n\ntwo\n\nThis project is licensed under the MIT License"]))
+    assert by_id(found, "license", "dice", "paragraph") == {0: ("MIT", 1.0, 2)}
+
+
 def test_notices_that_differ_by_a_word_or_a_version_are_told_apart(spark):
     notices = {
         "Licensed under CC BY-NC 3.0.": "CC-BY-NC-3.0",

@@ -4,11 +4,15 @@ A licence is usually a small part of its document, so each sentence, line and sh
 compared on its own. Two exact bounds keep that cheap. A passage can reach a coefficient ``d`` only with
 templates whose size is within a factor ``(2 - d) / d`` of its own, and only if it has one of the
 template's cues: those of its bigrams without which too few are left to share.
+
+A notice may also share its sentence with any number of other words, so each template is compared as well
+with every window of its own length around its cues.
 """
 
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from itertools import pairwise
@@ -35,14 +39,17 @@ def find_licenses(
     ``templates`` are pairs of a licence and a wording of up to ``MAX_PARAGRAPHS`` paragraphs. Case,
     punctuation and layout are ignored. A passage states the licence that it resembles most, or on a tie
     the one whose name sorts first. Where runs of paragraphs overlap, the one that shares most with its
-    template decides, so a licence is not also reported as a shorter one that it extends.
+    template decides, so a licence is not also reported as a shorter one that it extends. The same holds
+    among windows, which count wherever no matching passage has decided on their wording already.
 
     Null and empty texts state none. Rows without an id are left out, and rows that share one are a single
     document with the greatest of their texts. Other columns are ignored, and no rows give no rows.
     """
     wordings = _template_words(docs.sparkSession, templates)
-    has_cue = partial(_has_any, bigrams=_cues((row.words for row in wordings.collect()), percent))
-    passages = _passages(texts_by_id(docs).where(has_cue(_words("text"))), has_cue)
+    listed = [(row.license, row.words) for row in wordings.collect()]
+    has_cue = partial(_has_any, bigrams=_cues((words for _, words in listed), percent))
+    texts = texts_by_id(docs).where(has_cue(_words("text")))
+    passages = _passages(texts, has_cue).withColumn("wording", F.array_join("words", " "))
     size, template_size = F.col("size"), F.col("template_size")
     comparable = (200 - percent) * F.least(size, template_size) >= percent * F.greatest(size, template_size)
     # The templates came from this process, so they are small enough to go to every executor.
@@ -50,11 +57,13 @@ def find_licenses(
     shared = _with_bigrams(passages).join(known, "bigram").where(comparable)
 
     passage = ["doc_id", "paragraph", "paragraphs", "number"]
-    overlaps = shared.groupBy(*passage, "size", "template", "license", "template_size").count()
+    overlaps = shared.groupBy(*passage, "wording", "size", "template", "license", "template_size").count()
     similar = overlaps.where(200 * F.col("count") >= percent * (size + template_size))
     scored = similar.withColumn("dice", 2 * F.col("count") / (size + template_size))
     closest = _first(scored.repartition("doc_id"), passage, F.desc("dice"), "license")
-    stated = _first(_without_outdone_runs(closest), ["doc_id", "license"], F.desc("dice"), "paragraph")
+    wholes = _without_outdone_runs(closest).join(F.broadcast(wordings.drop("license")), "template")
+    matches = _with_undecided_windows(wholes, _matching_windows(texts, listed, percent))
+    stated = _first(matches, ["doc_id", "license"], F.desc("dice"), "paragraph")
     return stated.select("doc_id", "license", "dice", "paragraph")
 
 
@@ -64,10 +73,14 @@ def _words(text: Column | str) -> Column:
     return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
+def _bigrams(words: str) -> Column:
+    pairs = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(F.slice(words, 1, pairs), F.slice(words, 2, pairs), lambda a, b: F.concat_ws(" ", a, b))
+
+
 def _with_bigrams(rows: DataFrame) -> DataFrame:
     """In place of ``words``, a row for each distinct ``bigram`` with their number as ``size``."""
-    pairs = F.greatest(F.size("words") - 1, F.lit(0))
-    joined = F.zip_with(F.slice("words", 1, pairs), F.slice("words", 2, pairs), lambda a, b: F.concat_ws(" ", a, b))
+    joined = _bigrams("words")
     bigrams = rows.withColumn("words", F.array_distinct(joined)).withColumn("size", F.size("words").cast("long"))
     return bigrams.withColumn("bigram", F.explode_outer("words")).drop("words")
 
@@ -131,6 +144,99 @@ def _without_outdone_runs(matches: DataFrame) -> DataFrame:
     return matches.withColumn("nearby", F.collect_list(run).over(around)).where((end == first) | ~outdone)
 
 
+def _templates_by_cue(templates: Sequence[tuple[str, list[str]]], percent: int) -> list[dict]:
+    """Each template with cues of its own. Those that the fewest other templates have are taken first."""
+    joined = [(name, list(map(" ".join, pairwise(words)))) for name, words in templates]
+    uses, described = Counter(bigram for _, bigrams in joined for bigram in set(bigrams)), []
+    for name, bigrams in joined:
+        known = sorted(set(bigrams), key=lambda bigram: (uses[bigram], -len(bigram), bigram))
+        least_shared = -(-percent * len(known) // (200 - percent))
+        cues = known[: len(known) - least_shared + 1]
+        described.append({"license": name, "known": known, "length": len(bigrams), "cues": cues})
+    return described
+
+
+def _around_cues(texts: DataFrame, cues: set[str], reach: int) -> DataFrame:
+    """Each ``cue`` with its place ``at`` among the text's bigrams, and those ``nearby`` from ``offset`` on.
+
+    ``paragraph_of`` has the paragraph in which each of those begins.
+    """
+    blocks = texts.select("doc_id", F.transform(F.split("text", _PARAGRAPH_BREAK), _words).alias("blocks"))
+    numbers = F.transform("blocks", lambda block, number: F.array_repeat(number, F.size(block)))
+    words = blocks.select("doc_id", F.flatten("blocks").alias("words"), F.flatten(numbers).alias("numbers"))
+    bigrams = words.select("doc_id", "numbers", _bigrams("words").alias("bigrams"))
+    places = F.array_compact(F.transform("bigrams", lambda bigram, at: F.when(bigram.isin(sorted(cues)), at)))
+    at, offset = F.col("at"), F.greatest(F.col("at") - reach, F.lit(0))
+    return bigrams.withColumn("at", F.explode_outer(places)).select(
+        "doc_id",
+        "at",
+        F.get("bigrams", at).alias("cue"),
+        offset.alias("offset"),
+        F.slice("bigrams", offset + 1, 2 * reach).alias("nearby"),
+        F.slice("numbers", offset + 1, 2 * reach).alias("paragraph_of"),
+    )
+
+
+def _matching_windows(texts: DataFrame, templates: Sequence[tuple[str, list[str]]], percent: int) -> DataFrame:
+    """The windows that resemble a template of their length, unless they overlap a better one of another licence."""
+    described = _templates_by_cue(templates, percent)
+    reach = max((template["length"] for template in described), default=0)
+    schema = "array<struct<license: string, known: array<string>, length: int, cues: array<string>>>"
+    listed = F.inline(F.from_json(F.lit(json.dumps(described)), schema))
+    by_cue = texts.sparkSession.range(1, numPartitions=1).select(listed).withColumn("cue", F.explode("cues"))
+    cues = {cue for template in described for cue in template["cues"]}
+    hits = _around_cues(texts, cues, reach).join(F.broadcast(by_cue), "cue")
+
+    cue_place, start, shared = F.col("at") - F.col("offset"), F.col("start"), F.col("shared")
+    starts = F.sequence(F.greatest(cue_place - F.col("length") + 1, F.lit(0)), cue_place)
+    # A text that is shorter than the template is its only window.
+    fitting = (start == 0) | (start + F.col("length") <= F.size("nearby"))
+    window = F.slice("nearby", start + 1, F.col("length"))
+    windows = hits.withColumn("start", F.explode(starts)).where(fitting)
+    count, sizes = F.size(shared), F.size(F.array_distinct(window)) + F.size("known")
+    similar = windows.withColumn("shared", F.array_intersect(window, "known")).where(200 * count >= percent * sizes)
+    first, last = (start + F.array_position(window, F.element_at(shared, end)).cast("int") - 1 for end in (1, -1))
+    scored = similar.select(
+        "doc_id",
+        "license",
+        "shared",
+        (2 * count / sizes).alias("dice"),
+        F.get("paragraph_of", first).alias("paragraph"),
+        (F.col("offset") + first).alias("first"),
+        (F.col("offset") + last).alias("last"),
+    )
+    return _without_outdone_windows(scored.repartition("doc_id").distinct(), reach)
+
+
+def _without_outdone_windows(windows: DataFrame, reach: int) -> DataFrame:
+    rank = F.struct((-F.size("shared")).alias("count"), (-F.col("dice")).alias("dice"), "license")
+    around = Window.partitionBy("doc_id").orderBy("first").rangeBetween(-reach, reach)
+    rivals = F.collect_list(F.struct("license", "first", "last", rank.alias("rank"))).over(around)
+
+    def outdoes(other: Column) -> Column:
+        overlaps = (other.first <= F.col("last")) & (F.col("first") <= other.last)
+        return overlaps & (other.license != F.col("license")) & (other.rank < rank)
+
+    return windows.withColumn("rivals", rivals).where(~F.exists("rivals", outdoes))
+
+
+def _with_undecided_windows(wholes: DataFrame, windows: DataFrame) -> DataFrame:
+    """Both kinds of match. A window goes if a passage holds its shared bigrams and matched most of them itself."""
+    match, paragraph = ["doc_id", "license", "dice", "paragraph"], F.col("paragraph")
+    end = paragraph + F.greatest("paragraphs", F.lit(1))
+    passage = F.struct(end.alias("end"), _bigrams("wording").alias("own"), _bigrams("words").alias("known"))
+    passages = wholes.withColumn("wording", F.split("wording", " ")).select(*match, passage.alias("passage"))
+    both = passages.unionByName(windows.select(*match, "shared"), allowMissingColumns=True)
+    before = Window.partitionBy("doc_id").orderBy("paragraph").rangeBetween(1 - MAX_PARAGRAPHS, 0)
+
+    def decides(other: Column) -> Column:
+        holds = (paragraph < other.end) & (F.size(F.array_except("shared", other.own)) == 0)
+        return holds & (2 * F.size(F.array_intersect("shared", other.known)) > F.size("shared"))
+
+    nearby = both.withColumn("passages", F.collect_set("passage").over(before))
+    return nearby.where(F.col("shared").isNull() | ~F.exists("passages", decides)).select(match)
+
+
 def _first(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where("place = 1").drop("place")
