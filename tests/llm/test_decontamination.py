@@ -4,6 +4,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import Broadcast, SparkContext
 
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, rows_frame, with_clashing_columns
 from tripmill.llm.decontamination import drop_contaminated, find_leaks
@@ -123,6 +124,16 @@ def test_an_item_longer_than_a_block_is_spread_over_several(spark, monkeypatch):
     assert len(indexed) == 3 and max(indexed) < 51_100
 
 
+def test_each_block_is_released_before_the_next_is_sent(spark, monkeypatch):
+    steps, broadcast, destroy = [], SparkContext.broadcast, Broadcast.destroy
+    monkeypatch.setattr(SparkContext, "broadcast", lambda *given: steps.append("sent") or broadcast(*given))
+    monkeypatch.setattr(Broadcast, "destroy", lambda *given: steps.append("released") or destroy(*given))
+    items = [prose(seed, 60) for seed in range(20, 23)]
+    leaks = find_leaks(documents(spark, items), benchmark(spark, enumerate(items)), block_characters=100)
+    assert steps == ["sent", "released"] * 3
+    assert by_id(leaks, "item_id") == {0: 0, 1: 1, 2: 2}
+
+
 def test_contaminated_documents_go_and_the_others_keep_their_columns(spark):
     rows = [(1, ITEM), (1, ITEM), (2, "fine"), (2, "fine"), (3, None), (None, ITEM)]
     docs = with_clashing_columns(rows_frame(spark, rows))

@@ -2,6 +2,7 @@
 
 Long benchmark items are cut into overlapping pieces, and the pieces are indexed in blocks of a bounded size.
 Each block goes to the executors and is searched for in one pass over the corpus, so no document is shuffled.
+Its findings are stored and its index is released before the next is built, so only one is held at a time.
 """
 
 from __future__ import annotations
@@ -107,4 +108,8 @@ def _search(texts: DataFrame, pieces: pa.Table, rule: MatchRule) -> DataFrame:
             }
         )
 
-    return map_texts(texts, search, f"doc_id long, {_ITEM}, edits long, occurring long, start long, end long")
+    schema = f"doc_id long, {_ITEM}, edits long, occurring long, start long, end long"
+    try:
+        return stage(map_texts(texts, search, schema))
+    finally:
+        shared.destroy()
