@@ -44,6 +44,21 @@ def test_the_whole_of_a_long_text_counts(spark, model):
     assert predictions(spark, model, [text, text]) == [("bb", 1.0)] * 2
 
 
+def test_a_language_is_learnt_from_beyond_the_openings_of_its_texts(spark):
+    opening = prose(0, 500, SYLLABLES["cc"])
+    rows = [(seed, f"{opening} {prose(seed, 500, SYLLABLES[lang])}", lang) for seed, lang in enumerate(["aa", "bb"])]
+    learnt = fit_language_model(corpus(spark, rows), characters=2000)
+    guesses = learnt.predict(pa.array([prose(9, 100, SYLLABLES[lang]) for lang in ("aa", "bb")]))
+    assert guesses.field("lang").to_pylist() == ["aa", "bb"]
+
+
+def test_more_languages_leave_each_its_whole_sample(spark):
+    rows = [(seed, prose(seed, 500, SYLLABLES[lang]), lang) for seed, lang in enumerate(SYLLABLES)]
+    with patch("tripmill.llm.language.LanguageModel", dict):
+        samples = fit_language_model(corpus(spark, rows), characters=1000)
+    assert {lang: len(sample) for lang, sample in samples.items()} == dict.fromkeys(SYLLABLES, 1000)
+
+
 def test_texts_without_a_letter_are_undetermined(spark, model):
     *letterless, foreign = predictions(spark, model, [None, "", " \n", "12 + 3 😀 ½", "ὦ"])
     assert letterless == [("und", 0.0)] * 4 and foreign[0] in SYLLABLES

@@ -8,6 +8,7 @@ needs the fewest wins.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from hashlib import blake2b
 from itertools import chain, zip_longest
 
 import numpy as np
@@ -23,7 +24,7 @@ from tripmill.llm.suffix_automaton import Lanes, PhraseParser
 
 UNDETERMINED = "und"
 DOCUMENTS_PER_LANGUAGE = 300
-MODEL_CHARACTERS = 200_000
+CHARACTERS_PER_LANGUAGE = 50_000
 
 _ALPHABET_SIZE = 96
 _PHRASE_LENGTH_BITS = 4
@@ -57,21 +58,21 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE, characters: int = MODEL_CHARACTERS
+    docs: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE, characters: int = CHARACTERS_PER_LANGUAGE
 ) -> LanguageModel:
     """Learn each ``lang`` from at most ``per_language`` of its documents, chosen by a hash so that reruns agree.
 
-    The samples of all languages together hold at most ``characters``, and the model takes under 800 bytes
-    for each. Rows without a language or a letter teach nothing, and repeated wording is learnt once.
+    Each language's sample holds at most ``characters``, drawn from all parts of those documents, and the
+    model takes under 800 bytes for each. Rows without a language or a letter teach nothing, and repeated
+    wording is learnt once.
     """
     ship_package(docs.sparkSession)
     labelled = docs.select("doc_id", "lang", "text").where(F.col("lang").isNotNull())
-    share = characters // max(labelled.select("lang").distinct().count(), 1)
     chosen = bounded_sample(labelled.where(F.col("text").rlike(r"\p{L}")), "lang", per_language, "doc_id", "text")
 
     def sample(rows: pa.Table) -> pa.Table:
         texts = rows.sort_by("place")["text"].to_pylist()
-        return pa.table({"lang": rows["lang"][:1], "text": [_varied_sample(texts, share)]})
+        return pa.table({"lang": rows["lang"][:1], "text": [_varied_sample(texts, characters)]})
 
     return LanguageModel(dict(chosen.groupBy("lang").applyInArrow(sample, "lang string, text string").collect()))
 
@@ -93,9 +94,16 @@ def predicted_language(spark: SparkSession, model: LanguageModel, text: Column |
 
 
 def _varied_sample(texts: Iterable[str], length: int) -> str:
-    """Distinct stretches of a few words, from each text in turn, so that no long or repetitive one prevails."""
+    """Distinct stretches of a few words, from each text in turn, so that no long or repetitive one prevails.
+
+    A hash orders the stretches of a text, so that its end is as likely to be learnt as its beginning.
+    """
     stretches = [
-        [" ".join(words[at : at + _STRETCH_WORDS]) for at in range(0, len(words), _STRETCH_WORDS)]
+        sorted({" ".join(words[at : at + _STRETCH_WORDS]) for at in range(0, len(words), _STRETCH_WORDS)}, key=_lot)
         for words in map(_LETTERS.findall, texts)
     ]
     return " ".join(dict.fromkeys(filter(None, chain.from_iterable(zip_longest(*stretches)))))[:length]
+
+
+def _lot(stretch: str) -> bytes:
+    return blake2b(stretch.encode(), digest_size=16).digest()
