@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
 from tests.builders import column_of, frame, rows_of, trip
@@ -126,6 +127,20 @@ def test_predictions_do_not_depend_on_partitioning(spark, sample_data, model, co
     assert one == other
 
 
+@pytest.mark.parametrize("model", [DurationModel, CancellationModel])
+def test_cells_are_fitted_by_several_tasks_and_reruns_agree(spark, sample_data, many_partitions, monkeypatch, model):
+    tasks, fit = [], Estimator.fit
+
+    def measured_fit(estimator, cells):
+        tasks.append(cells.select(F.spark_partition_id()).distinct().count())
+        return fit(estimator, cells)
+
+    monkeypatch.setattr(Estimator, "fit", measured_fit)
+    trips = read_table(spark, sample_data, TRIPS)
+    assert model.fit(trips).line == model.fit(trips.repartition(7)).line
+    assert min(tasks) > 1
+
+
 @pytest.mark.parametrize(("model", "column"), MODELS)
 def test_extreme_trips_get_possible_predictions(spark, awkward_data, model, column):
     trips = read_table(spark, awkward_data, TRIPS)

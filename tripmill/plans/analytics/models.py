@@ -3,7 +3,7 @@
 Both models depend on a few coarse features. All training trips are therefore summed, exactly and in
 one pass, into one weighted cell per combination of features, and MLlib fits the cells. The fit equals
 the one on the trips themselves, the number of cells is bounded by the column types whatever the number
-of trips, and the result doesn't depend on how the trips are partitioned.
+of trips, and the cells don't depend on how the trips are partitioned.
 """
 
 from __future__ import annotations
@@ -30,6 +30,9 @@ _NIGHT_ENDS = 5
 # Doubles are summed as whole numbers of this unit, because such sums don't depend on their order.
 _SUMMING_UNIT = 1e-6
 
+# MLlib adds up the sums of its tasks in any order. Rounding drops the last bits, in which reruns differ.
+_COEFFICIENT_DECIMALS = 8
+
 
 @dataclass(frozen=True)
 class Line:
@@ -44,13 +47,15 @@ class Line:
 
 def _fit(estimator: LinearRegression | LogisticRegression, cells: DataFrame) -> Line | None:
     """Fit cells that have a ``label``, a ``weight`` and otherwise features; None if there are none."""
-    # Floating-point sums depend on their order, so the bounded table of cells is given a fixed one.
-    ordered = stage(cells.repartition(1).sortWithinPartitions(*cells.columns)).coalesce(1)
+    # Floating-point sums depend on their order, so the cells of each task are given a fixed one.
+    ordered = stage(cells.repartition(*cells.columns).sortWithinPartitions(*cells.columns))
     if ordered.isEmpty():
         return None
     names = [name for name in cells.columns if name not in ("label", "weight")]
     model = estimator.setWeightCol("weight").fit(ordered.withColumn("features", array_to_vector(F.array(*names))))
-    return Line(model.intercept, dict(zip(names, map(float, model.coefficients))))
+    fitted = (model.intercept, *model.coefficients)
+    intercept, *slopes = (round(float(value), _COEFFICIENT_DECIMALS) for value in fitted)
+    return Line(intercept, dict(zip(names, slopes)))
 
 
 def timed_trips(trips: DataFrame) -> DataFrame:
