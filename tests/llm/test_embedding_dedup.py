@@ -1,4 +1,5 @@
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -6,6 +7,7 @@ import pytest
 from tests.llm.texts import by_id, lowest_linked, with_clashing_columns
 from tripmill.llm.cover_tree import CoverTree, close_nodes, unit_rows
 from tripmill.llm.embedding_dedup import near_duplicate_vectors, similar_pairs
+from tripmill.scratch import scratch_path, scratch_scope
 
 
 def embeddings(spark, rows):
@@ -77,6 +79,36 @@ def test_a_length_that_fits_one_cell_is_searched_while_another_is_divided(spark)
     assert found == {node: (links[node], lowest[node], lowest[node] == node) for node in lowest}
 
 
+@pytest.mark.parametrize("unused_dimensions", [0, 40])
+def test_pairs_a_hair_from_the_threshold_are_told_apart_in_wide_trees(unused_dimensions):
+    base, aside = np.random.default_rng(4).normal(size=(2, 700, 64))
+    base = unit_rows(base)
+    aside = unit_rows(aside - base * (aside * base).sum(axis=1, keepdims=True))
+    cosine = 0.95 + np.resize([1e-11, -1e-11], (700, 1))
+    turned = cosine * base + np.sqrt(1 - cosine**2) * aside
+    left, right = (plant(np.pad(side, [(0, 0), (unused_dimensions, 0)])) for side in (base, turned))
+    found = [
+        pair
+        for a, b in close_nodes(left, right, 0.95)
+        for pair in zip(left.labels[left.start[a]], right.labels[right.start[b]])
+    ]
+    assert sorted(found) == [(row, row) for row in range(0, 700, 2)]
+
+
+def test_cells_that_all_reach_each_other_are_stored_once_and_searched_without_a_shuffle(spark, configure):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(4000, 64)).astype(np.float32)
+    vectors[:200] = vectors[-200:] + 0.3 * rng.normal(size=(200, 64))
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with scratch_scope(spark):
+        found = similar_pairs(rows, cell_values=64 * 200)
+        assert sorted(map(tuple, found.collect())) == exact_pairs(vectors.astype(np.float64))
+        stored = Path(scratch_path(spark, "any")).parent.rglob("*.parquet")
+        assert vectors.nbytes < sum(file.stat().st_size for file in stored) < 2 * vectors.nbytes
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_unusable_vectors_link_with_nothing_and_extreme_ones_still_do(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
     rows = [*enumerate(unusable), (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0, 0.0])]

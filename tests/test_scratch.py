@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tripmill.concurrency import side_by_side
-from tripmill.scratch import scratch_scope, shared_folder, stage
+from tripmill.scratch import rolling_stage, scratch_scope, shared_folder, stage
 
 
 def staged_file(spark) -> Path:
@@ -28,3 +28,13 @@ def test_a_scope_removes_what_was_staged_inside_it_and_nothing_else(spark):
         (inside,) = side_by_side(spark, lambda: staged_file(spark))
         assert inside.exists()
     assert before.exists() and not inside.exists()
+
+
+def test_a_rolling_stage_keeps_its_latest_state_and_touches_no_other(spark):
+    with rolling_stage(spark) as replace:
+        first, other = replace(spark.range(3)), staged_file(spark)
+        second = replace(first.selectExpr("id + 1 AS id"))
+        files = [Path(urlparse(state.inputFiles()[0]).path) for state in (first, second)]
+        assert [file.exists() for file in files] == [False, True]
+        assert sorted(row.id for row in second.collect()) == [1, 2, 3]
+    assert other.exists() and not files[1].exists()

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import io
 from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,8 @@ _SMALL_NODE = 8
 _WIDE_PAIR = 1024
 _PAIRS_AT_ONCE = 4096
 _PRODUCTS_AT_ONCE = 1 << 19
+_TILE = 512
+_FEW_SURVIVORS = 1 / 64
 
 NodePairs = tuple[np.ndarray, np.ndarray]
 
@@ -128,16 +131,62 @@ def _child_pairs(left: CoverTree, right: CoverTree, a: np.ndarray, b: np.ndarray
     wide = counts > _WIDE_PAIR
     for left_node, right_node in zip(a[wide], b[wide]):
         rows, columns = left.children(left_node), right.children(right_node)
-        others = right.centres(columns).T
-        least_cosine = 1 - (reach + SLACK + left.radius[rows] + right.radius[columns].max()) ** 2 / 2
-        for part in chunks(np.full(len(rows), len(columns)), _PRODUCTS_AT_ONCE):
-            near = np.flatnonzero(left.centres(rows[part]) @ others >= least_cosine[part, None])
-            for first in range(0, len(near), _PAIRS_AT_ONCE):
-                row, column = np.divmod(near[first : first + _PAIRS_AT_ONCE], len(columns))
-                yield rows[part][row], columns[column]
+        yield from _gathered(_balls_in_reach(left, right, rows, columns, reach))
 
     a, b, counts = a[~wide], b[~wide], counts[~wide]
     for part in chunks(counts, _PAIRS_AT_ONCE):
         pair = part.start + owners(counts[part])
         row, column = np.divmod(ranges(0, counts[part]), right.child_count[b[pair]])
         yield left.first_child[a[pair]] + row, right.first_child[b[pair]] + column
+
+
+def _balls_in_reach(
+    left: CoverTree, right: CoverTree, rows: np.ndarray, columns: np.ndarray, reach: float
+) -> Iterator[NodePairs]:
+    """All pairs of these nodes whose balls come within ``reach``, and few others, in batches.
+
+    Unit vectors x and y are at most p + q apart if x.y + pq + q*q/2 + p*p/2 >= 1, which is one dot product
+    with three more coordinates. It is taken between sketches first, and in full where they rule out too little.
+    """
+    # With the wide balls together, most tiles hold none of them and no pair at all.
+    rows = rows[np.argsort(left.radius[rows], kind="stable")]
+    columns = columns[np.argsort(right.radius[columns], kind="stable")]
+    x, y = left.centres(rows), right.centres(columns)
+    p, q = left.radius[rows] + reach + SLACK, right.radius[columns]
+    more_x, more_y = np.column_stack([p, np.ones(len(p)), p * p / 2]), np.column_stack([q, q * q / 2, np.ones(len(q))])
+    sketch_x, sketch_y = _sketch(x, more_x), _sketch(y, more_y)
+    rounding = sketch_x.shape[1] * np.finfo(np.float32).eps * (1 + (p.max() + q.max()) ** 2 / 2)
+    least = np.float32(1 - 2 * rounding)
+    for top, side in product(range(0, len(rows), _TILE), range(0, len(columns), _TILE)):
+        down, across = slice(top, top + _TILE), slice(side, side + _TILE)
+        bounds = sketch_x[down] @ sketch_y[across].T
+        if bounds.max() < least:
+            continue
+        near = np.flatnonzero(bounds >= least)
+        if len(near) > _FEW_SURVIVORS * bounds.size:
+            near = np.flatnonzero(np.hstack([x[down], more_x[down]]) @ np.hstack([y[across], more_y[across]]).T >= 1)
+        for first in range(0, len(near), _PAIRS_AT_ONCE):
+            row, column = np.divmod(near[first : first + _PAIRS_AT_ONCE], bounds.shape[1])
+            yield rows[down][row], columns[across][column]
+
+
+def _gathered(batches: Iterator[NodePairs]) -> Iterator[NodePairs]:
+    """The same pairs, with small batches put together."""
+    waiting, count = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        count += len(batch[0])
+        if count >= _PAIRS_AT_ONCE:
+            yield tuple(np.hstack(waiting))
+            waiting, count = [], 0
+    if waiting:
+        yield tuple(np.hstack(waiting))
+
+
+def _sketch(points: np.ndarray, more: np.ndarray) -> np.ndarray:
+    """The first third of each point, the length of its rest, and ``more``, in single precision.
+
+    By Cauchy and Schwarz, putting the lengths in place of the rests can only raise a dot product.
+    """
+    head, rest = np.hsplit(points, [points.shape[1] // 3 + 1])
+    return np.hstack([head, np.sqrt(np.einsum("ij,ij->i", rest, rest))[:, None], more], dtype=np.float32)

@@ -5,6 +5,10 @@ among centres far from each other, until every cell fits. Joins traverse these l
 of balls that their radii show to be out of reach. Below that, each cell is a tree of halving radii, and
 tasks go on with the traversal for the pairs of cells that are left.
 
+A cell may be in reach of all others, so its tree is never copied for a partner. The trees are stored once,
+several to a grove, and tasks read them from there side by side: the disk needed follows the vectors rather
+than the pairs of cells, at the price of scanning the stored groves once for each of their partitions.
+
 The result is exact whatever the data, but the cost is not. Radii prune well where vectors are clustered
 or of low intrinsic dimension. Where they are spread evenly over many dimensions, no balls are far apart
 and the work approaches that of blocked matrix products.
@@ -12,21 +16,25 @@ and the work approaches that of blocked matrix products.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.llm.arrays import chunks, from_lists, offsets_of, ranges, scramble, unite
 from tripmill.llm.corpus import bounded_sample, lowest_reachable, one_per_id
 from tripmill.llm.cover_tree import SLACK, CoverTree, chord, close_nodes, unit_rows
 from tripmill.llm.runtime import map_batches, settle, ship_package
+from tripmill.scratch import Stager, rolling_stage
 
 COSINE = 0.95
 CELL_VALUES = 1 << 19
+_FULL_CELLS_PER_GROVE = 4
 _MOST_CHILDREN = 32
 _CENTRE_CANDIDATES = 256
 _TIE = 1e-12
@@ -47,16 +55,22 @@ def near_duplicate_vectors(
     other than ``vec_id`` and ``embedding`` are ignored, and no rows give no rows.
     """
     vectors = _vectors_by_id(embeddings)
-    distinct = _distinct_vectors(vectors)
-    trees, link = _tree_pairs(distinct, threshold, cell_values), "vec_id long, n_links long, linked_to long"
-    links = settle(map_batches(trees, partial(_links, threshold=threshold), link))
-    counts = links.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
-    components = lowest_reachable(links.selectExpr("vec_id AS a", "linked_to AS b")).toDF("vec_id", "lowest")
-
-    n_links, lowest = F.coalesce("n_links", F.lit(0)), F.coalesce("lowest", "vec_id")
-    outcomes = distinct.join(counts, "vec_id", "left").join(components, "vec_id", "left")
-    by_value = outcomes.select("embedding", (n_links + F.col("copies") - 1).alias("n_links"), lowest.alias("lowest"))
-    return vectors.join(settle(by_value.where("n_links > 0")), "embedding", "left").select(
+    with rolling_stage(vectors.sparkSession) as replace:
+        distinct = settle(_distinct_vectors(vectors), replace)
+        repeated = distinct.where("copies > 1").withColumnRenamed("vec_id", "original")
+        equals = settle(vectors.join(repeated, "embedding").drop("embedding"))
+        groves = _groves(distinct, threshold, cell_values, replace)
+    link = "original long, n_links long, linked_to long"
+    links = settle(map_batches(_grove_pairs(groves), partial(_links, threshold=threshold), link))
+    counts = links.groupBy("original").agg(F.sum("n_links").alias("n_links"))
+    components = lowest_reachable(links.selectExpr("original AS a", "linked_to AS b")).toDF("original", "lowest")
+
+    members = vectors.select("vec_id").join(equals, "vec_id", "left")
+    members = members.withColumn("original", F.coalesce("original", "vec_id"))
+    outcomes = members.join(counts, "original", "left").join(components, "original", "left")
+    n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
+    lowest = F.coalesce("lowest", "original")
+    return outcomes.select(
         "vec_id", n_links.alias("n_links"), lowest.alias("component_id"), (lowest == F.col("vec_id")).alias("kept")
     )
 
@@ -67,8 +81,10 @@ def similar_pairs(embeddings: DataFrame, threshold: float = COSINE, cell_values:
     Rows are treated as in :func:`near_duplicate_vectors`, which suits dense clusters better: their pairs
     are as many as the square of their size.
     """
-    trees = _tree_pairs(_distinct_vectors(_vectors_by_id(embeddings)), threshold, cell_values)
-    return map_batches(trees, partial(_pairs, threshold=threshold), "a long, b long")
+    with rolling_stage(embeddings.sparkSession) as replace:
+        distinct = settle(_distinct_vectors(_vectors_by_id(embeddings)), replace)
+        groves = _groves(distinct, threshold, cell_values, replace)
+    return map_batches(_grove_pairs(groves), partial(_pairs, threshold=threshold), "a long, b long")
 
 
 def _vectors_by_id(embeddings: DataFrame) -> DataFrame:
@@ -78,11 +94,14 @@ def _vectors_by_id(embeddings: DataFrame) -> DataFrame:
 def _distinct_vectors(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     usable = vectors.where(finite & F.exists("embedding", lambda value: value != 0))
-    return settle(usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
+    return usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+
 
+def _groves(distinct: DataFrame, threshold: float, cell_values: int, replace: Stager) -> DataFrame:
+    """Stored rows of a few ``cells`` with their ``trees``, and for each the ``partners`` to be searched from it.
 
-def _tree_pairs(distinct: DataFrame, threshold: float, cell_values: int) -> DataFrame:
-    """Each pair of cells within reach of each other once, as ``left`` and ``right`` trees; null is the same tree."""
+    Each pair of cells within reach of each other is listed once. ``replace`` stages the vectors level by level.
+    """
     ship_package(distinct.sparkSession)
     # Each length of vector has its own root, which is the whole sphere. A cell is named by its path.
     points = distinct.select(F.size("embedding").cast("string").alias("cell"), "vec_id", "copies", "embedding")
@@ -90,24 +109,42 @@ def _tree_pairs(distinct: DataFrame, threshold: float, cell_values: int) -> Data
     parts = F.ceil(F.count("*") / capacity).alias("parts")
     centre = F.lit(None).cast("array<double>").alias("centre")
     balls = settle(points.groupBy("cell").agg(parts, F.lit(2.0).alias("radius"), centre))
-    pairs, placed = balls.selectExpr("cell AS a", "cell AS b"), []
+    pairs, grove_count = balls.selectExpr("cell AS a", "cell AS b"), _grove_count(balls)
 
     while not (crowded := balls.where("parts > 1").select("cell", "parts")).isEmpty():
-        placed.append(points.join(crowded, "cell", "left_anti"))
-        divided = settle(_divide(points, crowded))
-        points = divided.select(points.columns)
-        children = divided.groupBy("parent", "cell").agg(
+        # Stored without their centres, the balls are known to be small, and joining them moves no vectors.
+        crowded = settle(crowded)
+        placed = points.join(crowded, "cell", "left_anti")
+        divided = settle(_divide(points, crowded).unionByName(placed, allowMissingColumns=True), replace)
+        points, moved = divided.select(points.columns), divided.where("parent IS NOT NULL")
+        children = moved.groupBy("parent", "cell").agg(
             parts, F.max("distance").alias("radius"), F.first("centre", ignorenulls=True).alias("centre")
         )
         level = settle(children.unionByName(balls.where("parts = 1").withColumn("parent", F.col("cell"))))
         pairs, balls = _children_in_reach(pairs, level, threshold), level.drop("parent")
 
-    trees = reduce(DataFrame.union, placed, points).groupBy("cell").applyInArrow(_plant, "cell string, tree binary")
-    trees = settle(trees)
-    # A hash chooses which way round a pair goes, so that all cells have about as many partners.
-    one_way = pairs.where("a = b OR (a < b) = (pmod(xxhash64(least(a, b), greatest(a, b)), 2) = 0)")
-    both = one_way.join(trees.toDF("a", "left"), "a").join(trees.toDF("b", "right"), "b")
-    return both.select("left", F.when(F.col("a") != F.col("b"), F.col("right")).alias("right"))
+    def grove(cell: str) -> Column:
+        return F.pmod(F.xxhash64(cell), F.lit(grove_count))
+
+    # All pairs between two groves go the same way round, so that each grove leads to about half of the others.
+    a, b = grove("a"), grove("b")
+    one_way = pairs.where(F.when(a == b, F.col("a") <= F.col("b")).otherwise((a < b) == ((a + b) % 2 == 0)))
+    members, searches = points.withColumn("grove", grove("cell")), one_way.withColumn("grove", a)
+    schema = "cells array<string>, trees array<binary>, partners array<array<string>>"
+    return settle(members.groupBy("grove").cogroup(searches.groupBy("grove")).applyInArrow(_plant_grove, schema))
+
+
+def _grove_count(roots: DataFrame) -> int:
+    """Enough groves for two to fit a task, and for their pairs to keep all cores busy."""
+    full_cells = roots.agg(F.sum("parts")).first()[0] or 0
+    cores = roots.sparkSession.sparkContext.defaultParallelism
+    return math.ceil(max(full_cells / _FULL_CELLS_PER_GROVE, math.sqrt(2 * cores)))
+
+
+def _grove_pairs(groves: DataFrame) -> DataFrame:
+    """Each grove beside each one that holds partners of its cells, read from their files without a shuffle."""
+    others = groves.selectExpr("cells AS other_cells", "trees AS other_trees").hint("shuffle_replicate_nl")
+    return groves.join(others, F.arrays_overlap(F.flatten("partners"), "other_cells"), "cross")
 
 
 def _divide(points: DataFrame, crowded: DataFrame) -> DataFrame:
@@ -143,8 +180,12 @@ def _assign(members: pa.Table, candidates: pa.Table) -> pa.Table:
 
 
 def _spread_out(points: np.ndarray, count: int) -> np.ndarray:
-    """``count`` of the points, each the farthest from those before it."""
-    chosen, nearest = [0], points @ points[0]
+    """``count`` of the points, each the farthest from those before it.
+
+    The first is at the rim too: one in the middle would draw most members, and leave them for another level.
+    """
+    chosen = [(points @ points[0]).argmin()]
+    nearest = points @ points[chosen[0]]
     while len(chosen) < count:
         chosen.append(nearest.argmin())
         nearest = np.maximum(nearest, points @ points[chosen[-1]])
@@ -164,24 +205,45 @@ def _children_in_reach(pairs: DataFrame, level: DataFrame, threshold: float) ->
     return near.selectExpr("of_a.cell AS a", "of_b.cell AS b")
 
 
+def _given_vectors(rows: pa.Table) -> np.ndarray:
+    return from_lists(rows["embedding"].combine_chunks())[0].reshape(len(rows), -1)
+
+
 def _unit_vectors(rows: pa.Table) -> np.ndarray:
-    return unit_rows(from_lists(rows["embedding"].combine_chunks())[0].reshape(len(rows), -1))
+    return unit_rows(_given_vectors(rows))
 
 
-def _plant(cell: pa.Table) -> pa.Table:
+def _plant_grove(members: pa.Table, searches: pa.Table) -> pa.Table:
+    cells = members["cell"].unique().to_pylist()
+    trees = [_plant(members.filter(pc.equal(members["cell"], cell))) for cell in cells]
+    partners = [searches["b"].filter(pc.equal(searches["a"], cell)).to_pylist() for cell in cells]
+    return pa.table({"cells": [cells], "trees": [trees], "partners": [partners]})
+
+
+def _plant(cell: pa.Table) -> bytes:
+    """The tree of a cell, stored with its vectors as given: in double precision, floats would take twice the room."""
     cell = cell.sort_by("vec_id")
-    tree = CoverTree.build(_unit_vectors(cell), np.column_stack([cell["vec_id"].to_numpy(), cell["copies"].to_numpy()]))
-    return pa.table({"cell": cell["cell"][:1], "tree": [tree.to_bytes()]})
+    given, ids = _given_vectors(cell), cell["vec_id"].to_numpy()
+    tree = CoverTree.build(unit_rows(given), np.column_stack([ids, cell["copies"].to_numpy()]))
+    return tree._replace(points=given[np.searchsorted(ids, tree.labels[:, 0])]).to_bytes()
 
 
-def _trees(batch: pa.RecordBatch) -> Iterator[tuple[CoverTree, CoverTree]]:
-    for left, right in zip(batch["left"], batch["right"]):
-        tree = CoverTree.from_bytes(left.as_py())
-        yield tree, CoverTree.from_bytes(right.as_py()) if right.is_valid else tree
+def _searches(batch: pa.RecordBatch) -> Iterator[tuple[dict[str, CoverTree], list[tuple[str, str]]]]:
+    """For each pair of groves, the trees needed there by cell, and the pairs of cells to be searched."""
+    for number in range(len(batch)):
+        (row,) = batch.slice(number, 1).to_pylist()
+        stored = dict(zip(row["cells"] + row["other_cells"], row.pop("trees") + row.pop("other_trees")))
+        others, trees = set(row["other_cells"]), {}
+        pairs = [(a, b) for a, partners in zip(row["cells"], row["partners"]) for b in partners if b in others]
+        for cell in sorted({cell for pair in pairs for cell in pair}):
+            tree = CoverTree.from_bytes(stored.pop(cell))
+            trees[cell] = tree._replace(points=unit_rows(tree.points))
+        yield trees, pairs
+        trees.clear()
 
 
 def _pairs(batch: pa.RecordBatch, threshold: float) -> Iterator[pa.RecordBatch]:
-    for left, right in _trees(batch):
+    for left, right in ((trees[a], trees[b]) for trees, pairs in _searches(batch) for a, b in pairs):
         for a, b in close_nodes(left, right, threshold):
             rows, b = ranges(left.start[a], left.sizes(a)), np.repeat(b, left.sizes(a))
             for part in chunks(right.sizes(b), _PAIRS_PER_BATCH):
@@ -193,24 +255,29 @@ def _pairs(batch: pa.RecordBatch, threshold: float) -> Iterator[pa.RecordBatch]:
 
 
 def _links(batch: pa.RecordBatch, threshold: float) -> Iterator[pa.RecordBatch]:
-    """For each pair of trees, how many links each vector has there, and one vector of those it is chained to."""
-    for left, right in _trees(batch):
-        shift = 0 if left is right else len(left.points)
-        ids, copies = np.concatenate([left.labels[:shift], right.labels]).T
-        copies_before, leaders = offsets_of(copies), np.arange(len(ids))
+    """For each pair of groves, how many links each vector has there, and one vector of those it is chained to."""
+    for trees, pairs in _searches(batch):
+        shift = dict(zip(trees, offsets_of([len(tree.points) for tree in trees.values()])))
+        ids, copies = np.concatenate([tree.labels for tree in trees.values()]).T
+        copies_before, leaders, own_copies = offsets_of(copies), np.arange(len(ids)), np.zeros_like(copies)
         # Nodes are runs of points, so what applies to a node is noted at its two ends and summed up afterwards.
         link_steps, chain_steps = np.zeros((2, len(ids) + 1), np.int64)
-        for a, b in close_nodes(left, right, threshold):
-            one, other = (left.start[a], left.end[a]), (shift + right.start[b], shift + right.end[b])
-            unite(leaders, one[0], other[0])
-            for (start, end), (first, last) in [(one, other)] if left is right else [(one, other), (other, one)]:
-                _note_at_ends(link_steps, start, end, copies_before[last] - copies_before[first])
-                _note_at_ends(chain_steps, start + 1, end, 1)
+        for cell, partner in pairs:
+            left, right = trees[cell], trees[partner]
+            if left is right:
+                own_copies[shift[cell] : shift[cell] + len(left.points)] = left.labels[:, 1]
+            for a, b in close_nodes(left, right, threshold):
+                one = (shift[cell] + left.start[a], shift[cell] + left.end[a])
+                other = (shift[partner] + right.start[b], shift[partner] + right.end[b])
+                unite(leaders, one[0], other[0])
+                for (start, end), (first, last) in [(one, other)] if left is right else [(one, other), (other, one)]:
+                    _note_at_ends(link_steps, start, end, copies_before[last] - copies_before[first])
+                    _note_at_ends(chain_steps, start + 1, end, 1)
         chained = np.flatnonzero(np.cumsum(chain_steps))
         unite(leaders, chained - 1, chained)
-        n_links = np.cumsum(link_steps)[:-1] - (copies if left is right else 0)
+        n_links = np.cumsum(link_steps)[:-1] - own_copies
         linked = n_links > 0
-        yield pa.record_batch({"vec_id": ids[linked], "n_links": n_links[linked], "linked_to": ids[leaders[linked]]})
+        yield pa.record_batch({"original": ids[linked], "n_links": n_links[linked], "linked_to": ids[leaders[linked]]})
 
 
 def _note_at_ends(steps: np.ndarray, start: np.ndarray, end: np.ndarray, amount: np.ndarray | int) -> None:
