@@ -1,10 +1,12 @@
 import random
+import re
 from collections import Counter
 
 import pytest
 
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, rows_frame, with_clashing_columns, words_of
 from tripmill.llm.substring_dedup import remove_repeats, repeated_spans
+from tripmill.scratch import stage
 
 
 def words_outside_repeats(texts, window):
@@ -48,6 +50,15 @@ def test_a_passage_in_most_documents_goes_from_all_of_them(spark):
     assert_equals_brute_force(documents(spark, texts), texts, 35)
 
 
+def test_the_texts_are_shuffled_once_for_their_anchors_and_their_spans(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    texts = [f"{prose(seed, 30)} {prose(999, 40)}" for seed in range(20)]
+    cleaned = remove_repeats(stage(documents(spark, texts)))
+    assert [words_of(row.text) for row in sorted(cleaned.collect())] == words_outside_repeats(texts, 35)
+    plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ReusedExchange \[doc_id#\w+, text#\w+\]", plan)
+
+
 def test_spans_are_maximal_and_the_rest_keeps_its_layout(spark):
     docs = documents(spark, ["one\ta b c d\ntwo  three a b c", "a b c", "b  c d", None])
     assert sorted(map(tuple, repeated_spans(docs, 3).collect())) == [(0, 1, 5), (0, 7, 10), (1, 0, 3), (2, 0, 3)]

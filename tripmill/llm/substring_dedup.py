@@ -39,7 +39,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
     Rows are treated as in :func:`remove_repeats`.
     """
-    return _spans(texts_by_id(docs), window).select("doc_id", F.inline("spans"))
+    texts = texts_by_id(docs)
+    return settle(_spans(texts, texts, window)).select("doc_id", F.inline("spans"))
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -51,11 +52,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     document with the greatest of their texts. Other columns are ignored, and no rows give no rows.
     """
     texts = texts_by_id(docs)
-    marked = texts.join(_spans(texts, window), "doc_id", "left")
+    # The texts meet their anchors and then their spans. Within one plan, both joins read the same shuffle.
+    by_document = texts.repartition("doc_id")
+    marked = by_document.join(_spans(texts, by_document, window), "doc_id", "left")
     return map_texts(marked, _cut_spans, "doc_id long, text string, n_words long, n_removed long")
 
 
-def _spans(texts: DataFrame, window: int) -> DataFrame:
+def _spans(texts: DataFrame, joinable: DataFrame, window: int) -> DataFrame:
+    """The ``spans`` per ``doc_id``. ``texts`` are probed where they lie, and meet their anchors as ``joinable``."""
     if window < 1:
         raise ValueError("a window needs at least one word")
     block = (window + 1) // 2
@@ -68,8 +72,8 @@ def _spans(texts: DataFrame, window: int) -> DataFrame:
         return repeated_places(packets, lanes, buckets)
 
     anchors = settle(exchange(texts, _probe_blocks, lanes=2))
-    windows = exchange(texts.join(anchors, "doc_id"), partial(_extend_anchors, window=window), lanes=4)
-    return settle(windows.select("doc_id", _joined_windows(F.col("positions"), window).alias("spans")))
+    windows = exchange(joinable.join(anchors, "doc_id"), partial(_extend_anchors, window=window), lanes=4)
+    return windows.select("doc_id", _joined_windows(F.col("positions"), window).alias("spans"))
 
 
 def _probe_blocks(batch: pa.RecordBatch, block: int, buckets: int) -> pa.RecordBatch:
