@@ -1,11 +1,18 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import column_of, driver, frame, licence, ride, rows_of, trip
+from tests.builders import column_of, driver, frame, licence, location, plan_of, ride, rows_of, trip
+from tripmill import scratch
 from tripmill.operators.constraints import ConstraintViolation
-from tripmill.operators.gates import BatchRefused, insert_all_or_nothing, insert_whole_units, without_offenders
+from tripmill.operators.gates import (
+    BatchRefused,
+    GeneratedIds,
+    insert_all_or_nothing,
+    insert_whole_units,
+    without_offenders,
+)
 from tripmill.operators.rulebook import Default, Nullability, Rulebook
-from tripmill.plans.operational.tables import DRIVER_LICENSES, DRIVERS, TRIPS
+from tripmill.plans.operational.tables import DRIVER_LICENSES, DRIVERS, LOCATIONS, TRIPS
 from tripmill.plans.rides.queries import PAYMENT_RULE
 from tripmill.plans.rides.tables import RIDES
 from tripmill.sources.table import Table
@@ -24,6 +31,19 @@ def licences(spark, root):
     return Table.under(spark, root, DRIVER_LICENSES)
 
 
+@pytest.fixture
+def staged(monkeypatch):
+    """The columns and the plan of every frame that is staged during the test."""
+    seen, stage_at = [], scratch._stage_at
+
+    def record(rows, path):
+        seen.append((rows.columns, plan_of(rows)))
+        return stage_at(rows, path)
+
+    monkeypatch.setattr(scratch, "_stage_at", record)
+    return seen
+
+
 def test_a_sound_batch_may_point_into_itself_and_to_stored_rows(spark, drivers, licences):
     new_licences = frame(spark, DRIVER_LICENSES, [licence(1, driver_id=1), licence(2, driver_id=5)])
     new_drivers = frame(spark, "driver_id bigint, name string", [(1, "Only A Name")])
@@ -81,6 +101,56 @@ def test_a_refusal_lists_the_offenders_who_can_then_be_left_out_with_their_child
     assert [column_of(rows, "driver_ref") for rows in rest.values()] == [["Ada"], ["Ada"]]
 
 
+def test_rows_with_new_keys_are_copied_once_and_not_compared_whole(spark, drivers, staged):
+    insert_all_or_nothing({drivers: frame(spark, DRIVERS, [driver(1), driver(9)])})
+    assert column_of(drivers.read(), "driver_id") == [1, 5, 9]
+    assert sum("name" in columns for columns, _ in staged) == 1
+    assert not any("LeftAnti" in plan for _, plan in staged)
+
+
+def test_a_repeated_key_offends_in_each_row_that_is_not_stored_as_offered(spark, drivers):
+    drivers.append(frame(spark, DRIVERS, [driver(1), driver(2), driver(4), driver(4)]))
+    resent, changed = [driver(1), driver(1), driver(2)], [driver(2, name="Other")]
+    repeated = [driver(3), driver(3), driver(6), driver(6, name=None)]
+    with pytest.raises(BatchRefused) as refusal:
+        insert_all_or_nothing({drivers: frame(spark, DRIVERS, [*resent, *changed, *repeated, driver(7)])})
+    assert rows_of(refusal.value.offenders, "row_id", "rule") == [
+        (2, "unique:driver_id"),
+        (3, "unique:driver_id"),
+        (3, "unique:driver_id"),
+        (6, "not_null:name"),
+        (6, "not_null:name"),
+    ]
+    insert_all_or_nothing({drivers: frame(spark, DRIVERS, [*resent, driver(7)])})
+    assert column_of(drivers.read(), "driver_id") == [1, 2, 4, 4, 5, 7]
+
+
+def test_rows_with_a_null_key_and_no_label_get_ids_from_their_content(spark, drivers):
+    rows = frame(spark, DRIVERS, [driver(None, name="Ada"), driver(None, name="Bo"), driver(1)])
+    for _ in range(2):
+        ids = insert_all_or_nothing({drivers: rows})
+        assert ids == GeneratedIds.of_batch([rows])
+        assert rows_of(drivers.read().where("driver_id != 5")) == rows_of(ids.fill(DRIVERS, rows))
+
+
+def test_a_batch_without_rows_writes_nothing(spark, drivers, licences):
+    insert_all_or_nothing({drivers: frame(spark, DRIVERS, []), licences: frame(spark, DRIVER_LICENSES, [])})
+    assert len(drivers.folders()) == 1 and not licences.exists()
+
+
+def test_a_failing_cast_in_an_unchecked_column_keeps_every_table_as_it_was(spark, root, drivers):
+    places = Table.under(spark, root, LOCATIONS)
+    unreadable = frame(spark, LOCATIONS, [location(1)]).withColumn("latitude", F.concat("city_name", F.lit("?")))
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        insert_all_or_nothing({drivers: frame(spark, DRIVERS, [driver(1)]), places: unreadable})
+    assert len(drivers.folders()) == 1 and not places.exists()
+
+
+def test_defaults_are_fixed_before_they_are_checked(spark, drivers, staged):
+    insert_all_or_nothing({drivers: frame(spark, DRIVERS, [driver(1)]).drop("joined_at")})
+    assert any("joined_at" in columns for columns, _ in staged)
+
+
 def test_a_column_becomes_required_only_without_nulls_and_then_takes_its_default(spark, root):
     rides = Table.under(spark, root, RIDES)
     rides.append(frame(spark, RIDES, [ride(1, rating=None)]))

operational_batch_insert: check keys before comparing whole rows

Symptom: Every attempt shuffled the whole batch to look for rows already written and staged it a second time, even when none of its keys was stored.
Evidence: On 0.06 GB the query read 10,032,674 rows in 150 scans, with 51 exchanges, 43 writes, 76 MB of shuffle and 29.9 CPU s; the key range was also computed twice per table.
Fix: Check the primary key first, over one key range. If no key is shared, the anti join drops out of the plan and the first staged copy is used; shared keys, defaults and casts still get the second copy.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 855 -> 846 s, shuffle 2.44 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 2.22 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 189 -> 177 MB; at 6 GB of input CPU 3536 -> 2796 s, shuffle 27.65 -> 15.23 GB, spill 0.00 -> 0.00 GB, read 22.27 -> 13.66 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 570 -> 575 MB; with hot keys, at 1 GB of input CPU 900 -> 726 s, shuffle 2.43 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.21 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 189 -> 177 MB.

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ from tripmill.sources.table import Table
 # What can be wrong with an offered row, in order of precedence.
 OFFENCES = ("rule", "duplicate", "orphan")
 
+# Staged with a batch, so that reading a row's id doesn't take all its other columns.
+_ID_SEED = "_id_seed"
+
 
 class BatchRefused(constraints.ConstraintViolation):
     """``offenders`` has each bad row's ``table_name``, ``row_id``, ``ref``, first ``offence`` and its ``rule``."""
@@ -62,21 +66,21 @@ def insert_all_or_nothing(batch: Mapping[Table, DataFrame], parents: Sequence[Ta
     spark, report = tables[0].spark, scratch_path(tables[0].spark, "offenders")
     with scratch_scope(spark):
         # Staging makes sure that the rows written are the very rows that were checked.
-        offered = for_each(spark, tables, lambda table: stage(batch[table]))
-        ids = GeneratedIds.of_batch(list(offered.values()))
+        seeded = {table: rows.withColumn(_ID_SEED, _id_seed(table.spec, rows)) for table, rows in batch.items()}
+        offered = for_each(spark, tables, lambda table: stage(seeded[table]))
+        ids = GeneratedIds.of_batch([rows.drop(_ID_SEED) for rows in offered.values()])
         specs = {table: Rulebook(table).amended() for table in tables}
-        keyed = {table: ids.fill(table.spec, rows) for table, rows in offered.items()}
-        new = for_each(spark, tables, lambda table: _unwritten(table, specs[table], keyed[table]))
+        new = for_each(spark, tables, lambda table: _unwritten(table, specs[table], offered[table], ids))
 
         visible = {table.spec: table.read() for table in parents}
-        visible |= {table.spec: table.read().unionByName(new[table].drop("_ref")) for table in tables}
+        visible |= {table.spec: table.read().unionByName(new[table].rows.drop("_ref")) for table in tables}
         found = for_each(spark, tables, lambda table: _offenders(table, specs[table], new[table], visible))
         if not (offenders := stage(union_all(found.values()))).isEmpty():
             offenders.write.parquet(report)
             raise BatchRefused(spark.read.parquet(report))
         for table in tables:
-            if not new[table].isEmpty():
-                table.append(new[table])
+            if not new[table].rows.isEmpty():
+                table.append(new[table].rows)
     return ids
 
 
@@ -116,47 +120,72 @@ class GeneratedIds:
 
     def fill(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Give ``rows`` the primary keys that they lack, and the foreign keys for which they hold a label."""
-
-        def given(name: str) -> Column:
-            return F.col(name) if name in rows.columns else F.lit(None)
-
         pointers = (key.column for key in spec.foreign_keys if ref_column(key.column) in rows.columns)
         labels = {column: F.col(ref_column(column)) for column in pointers}
-        labels[spec.key] = F.coalesce(given(ref_column(spec.key)).cast("string"), _content(rows))
-        return rows.withColumns({column: F.coalesce(given(column), self.of(label)) for column, label in labels.items()})
+        labels[spec.key] = F.col(_ID_SEED) if _ID_SEED in rows.columns else _id_seed(spec, rows)
+        filled = {column: F.coalesce(_given(rows, column), self.of(label)) for column, label in labels.items()}
+        return rows.withColumns(filled)
+
+
+def _given(rows: DataFrame, name: str) -> Column:
+    return F.col(name) if name in rows.columns else F.lit(None)
+
+
+def _id_seed(spec: TableSpec, rows: DataFrame) -> Column:
+    """What a row's id is generated from: its label, or else its content. Null for a row that has an id."""
+    label = _given(rows, ref_column(spec.key)).cast("string")
+    return F.when(_given(rows, spec.key).isNull(), F.coalesce(label, _content(rows)))
 
 
 def _content(rows: DataFrame) -> Column:
     return F.to_json(F.struct(*sorted(rows.columns)), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
 
 
-def _unwritten(table: Table, spec: TableSpec, rows: DataFrame) -> DataFrame:
-    """The offered rows that are not stored as offered, completed by the defaults and with their label as ``_ref``."""
+class _Unwritten(NamedTuple):
+    """A table's new ``rows``, and the violations of its primary key, which were looked for among all offered rows."""
+
+    rows: DataFrame
+    key_clashes: DataFrame
+
+
+def _unwritten(table: Table, spec: TableSpec, offered: DataFrame, ids: GeneratedIds) -> _Unwritten:
+    """The staged rows that are not stored as offered, completed by ids and defaults and with their label as ``_ref``.
+
+    The primary key is checked first, since only a row that shares its key can have been stored before.
+    """
+    rows = ids.fill(spec, offered)
     offered_columns, ref = [name for name in spec.columns if name in rows.columns], ref_column(spec.key)
     labelled = spec.with_fields(Field("_ref", "string", nullable=True)).conform(rows.withColumnRenamed(ref, "_ref"))
-    stored = stored_in_range(table, labelled, spec.key).select(*offered_columns)
-    return stage(join_null_safe(labelled, stored, offered_columns, "left_anti"))
+    stored, primary_key = stored_in_range(table, labelled, spec.key), Unique(spec.key, (spec.key,))
+    key_clashes = constraints.unique_violations(stored.unionByName(labelled.drop("_ref")), spec, primary_key)
+    if keys_are_new := key_clashes.isEmpty():
+        # Frames known to be empty drop out of the plans, and with them the shuffle of whole rows.
+        stored, key_clashes = stored.limit(0), key_clashes.limit(0)
+    new = join_null_safe(labelled, stored.select(*offered_columns), offered_columns, "left_anti")
+
+    # A default may change from read to read and a cast may fail, so both are settled before anything is written.
+    is_as_declared = {(field.name, field.type) for field in spec.fields} <= set(offered.dtypes)
+    return _Unwritten(new if keys_are_new and is_as_declared else stage(new), key_clashes)
 
 
-def _offenders(table: Table, spec: TableSpec, labelled: DataFrame, parents: Mapping[TableSpec, DataFrame]) -> DataFrame:
+def _offenders(table: Table, spec: TableSpec, new: _Unwritten, parents: Mapping[TableSpec, DataFrame]) -> DataFrame:
     """The first thing that is wrong with each new row. Faults among the stored rows alone don't count."""
-    rows = labelled.drop("_ref")
+    rows = new.rows.drop("_ref")
 
     def offences(found: DataFrame, offence: str, rule: str) -> DataFrame:
         return found.selectExpr("row_id", f"'{offence}' AS offence", f"{rule} AS rule")
 
     def clashes(unique: Unique) -> DataFrame:
-        stored = stored_in_range(table, rows, spec.key) if unique.columns == (spec.key,) else table.read()
-        sharing = constraints.unique_violations(stored.unionByName(rows), spec, unique)
-        return offences(sharing, "duplicate", "'unique:' || rule")
+        return constraints.unique_violations(table.read().unionByName(rows), spec, unique)
 
+    sharing = [new.key_clashes, *for_each(table.spark, spec.uniques, clashes).values()]
     found = [
         offences(constraints.rule_violations(rows, spec), "rule", "rule"),
-        *for_each(table.spark, [Unique(spec.key, (spec.key,)), *spec.uniques], clashes).values(),
+        offences(union_all(sharing), "duplicate", "'unique:' || rule"),
         offences(constraints.orphans(rows, spec, parents), "orphan", "'foreign_key:' || column_name"),
     ]
     precedence = F.array_position(F.lit(list(OFFENCES)), F.col("offence"))
-    named = labelled.selectExpr(f"'{spec.name}' AS table_name", f"{spec.key} AS row_id", "_ref AS ref")
+    named = new.rows.selectExpr(f"'{spec.name}' AS table_name", f"{spec.key} AS row_id", "_ref AS ref")
     return named.join(first_per_key(union_all(found), ["row_id"], [precedence, "rule"]), "row_id")
 
 
