@@ -25,6 +25,13 @@ def test_nulls_never_collide_but_empty_text_does(spark):
     assert rows_of(unique_violations(drivers, DRIVERS, DRIVERS.uniques[0])) == [("email", 3, 3, 2), ("email", 4, 3, 2)]
 
 
+def test_rows_that_are_not_listed_still_count_as_sharing_a_value(spark):
+    emails = {1: "a", 2: "b", 3: "b", 4: None, 5: "a", 6: None, 7: "c"}
+    drivers = frame(spark, DRIVERS, [driver(id, email=email) for id, email in emails.items()])
+    sharing = unique_violations(drivers, DRIVERS, DRIVERS.uniques[0], among=drivers.where("driver_id > 4"))
+    assert rows_of(sharing) == [("email", 5, 1, 2)]
+
+
 def test_keys_into_an_optional_table_are_checked_only_if_it_is_given(spark):
     assignments = frame(spark, VEHICLE_ASSIGNMENTS, [assignment(1, 7, 1), assignment(2, 8, 9)])
     drivers = {DRIVERS: frame(spark, DRIVERS, [driver(1)])}

@@ -108,6 +108,21 @@ def test_rows_with_new_keys_are_copied_once_and_not_compared_whole(spark, driver
     assert not any("LeftAnti" in plan for _, plan in staged)
 
 
+def test_offenders_with_new_keys_are_listed_without_going_back_to_stored_rows_or_the_batch(spark, drivers, staged):
+    # The addresses are made up for the test.
+    drivers.append(frame(spark, DRIVERS, [driver(6, email="five@example.test")]))
+    rows = [driver(1, email="five@example.test"), driver(2, name=None), driver(9)]
+    with pytest.raises(BatchRefused) as refusal:
+        insert_all_or_nothing({drivers: frame(spark, DRIVERS, rows)})
+    assert rows_of(refusal.value.offenders) == [
+        (1, "drivers", None, "duplicate", "unique:email"),
+        (2, "drivers", None, "rule", "not_null:name"),
+    ]
+    # The batch is scanned for its rules, and for each unique set together with that set's repeated values.
+    (plan,) = (plan for columns, plan in staged if "offence" in columns)
+    assert plan.count(") Scan parquet") == 1 + 2 * len(DRIVERS.uniques)
+
+
 def test_a_repeated_key_offends_in_each_row_that_is_not_stored_as_offered(spark, drivers):
     drivers.append(frame(spark, DRIVERS, [driver(1), driver(2), driver(4), driver(4)]))
     resent, changed = [driver(1), driver(1), driver(2)], [driver(2, name="Other")]

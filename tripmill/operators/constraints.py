operational_batch_insert: list faults of batch rows only

Symptom: Each unique set scanned the stored table a second time to list stored duplicates, and the batch was then scanned and joined again to throw those away.
Evidence: On 0.06 GB the query read 9,062,690 rows in 142 scans and shuffled 37 MB.
Fix: Stored rows still count towards repeated values, but only batch rows are listed. The join back to the batch stays where it is needed, for labels and for shared keys.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 855 -> 846 s, shuffle 2.44 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 2.22 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 189 -> 177 MB; at 6 GB of input CPU 3536 -> 2796 s, shuffle 27.65 -> 15.23 GB, spill 0.00 -> 0.00 GB, read 22.27 -> 13.66 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 570 -> 575 MB; with hot keys, at 1 GB of input CPU 900 -> 726 s, shuffle 2.43 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.21 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 189 -> 177 MB.

@@ -70,9 +70,13 @@ def repeated_values(rows: DataFrame, spec: TableSpec, unique: Unique) -> DataFra
     )
 
 
-def unique_violations(rows: DataFrame, spec: TableSpec, unique: Unique) -> DataFrame:
-    """``rule``, ``row_id``, ``first_id`` and ``group_size`` for every row that shares a unique value."""
-    sharing = _subject_to(rows, spec, unique).join(stage(repeated_values(rows, spec, unique)), list(unique.columns))
+def unique_violations(rows: DataFrame, spec: TableSpec, unique: Unique, among: DataFrame | None = None) -> DataFrame:
+    """``rule``, ``row_id``, ``first_id`` and ``group_size`` for every row that shares a unique value.
+
+    With ``among``, a part of ``rows``, only that part is listed. The rest still counts, and is read only once.
+    """
+    listed = _subject_to(rows if among is None else among, spec, unique)
+    sharing = listed.join(stage(repeated_values(rows, spec, unique)), list(unique.columns))
     return sharing.select(F.lit(unique.name).alias("rule"), "row_id", "first_id", "group_size")
 
 

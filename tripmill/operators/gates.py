@@ -142,10 +142,15 @@ def _content(rows: DataFrame) -> Column:
 
 
 class _Unwritten(NamedTuple):
-    """A table's new ``rows``, and the violations of its primary key, which were looked for among all offered rows."""
+    """A table's new ``rows``, and the violations of its primary key, which were looked for among all offered rows.
+
+    ``keys_are_new`` says that there are none: no offered key is stored or comes twice.
+    """
 
     rows: DataFrame
     key_clashes: DataFrame
+    keys_are_new: bool
+    has_labels: bool
 
 
 def _unwritten(table: Table, spec: TableSpec, offered: DataFrame, ids: GeneratedIds) -> _Unwritten:
@@ -165,7 +170,9 @@ def _unwritten(table: Table, spec: TableSpec, offered: DataFrame, ids: Generated
 
     # A default may change from read to read and a cast may fail, so both are settled before anything is written.
     is_as_declared = {(field.name, field.type) for field in spec.fields} <= set(offered.dtypes)
-    return _Unwritten(new if keys_are_new and is_as_declared else stage(new), key_clashes)
+    if not (keys_are_new and is_as_declared):
+        new = stage(new)
+    return _Unwritten(new, key_clashes, keys_are_new, has_labels=ref in offered.columns)
 
 
 def _offenders(table: Table, spec: TableSpec, new: _Unwritten, parents: Mapping[TableSpec, DataFrame]) -> DataFrame:
@@ -176,7 +183,9 @@ def _offenders(table: Table, spec: TableSpec, new: _Unwritten, parents: Mapping[
         return found.selectExpr("row_id", f"'{offence}' AS offence", f"{rule} AS rule")
 
     def clashes(unique: Unique) -> DataFrame:
-        return constraints.unique_violations(table.read().unionByName(rows), spec, unique)
+        # Faults go by key, so those of stored rows can matter only if a key is shared.
+        among = rows if new.keys_are_new else None
+        return constraints.unique_violations(table.read().unionByName(rows), spec, unique, among)
 
     sharing = [new.key_clashes, *for_each(table.spark, spec.uniques, clashes).values()]
     found = [
@@ -185,8 +194,13 @@ def _offenders(table: Table, spec: TableSpec, new: _Unwritten, parents: Mapping[
         offences(constraints.orphans(rows, spec, parents), "orphan", "'foreign_key:' || column_name"),
     ]
     precedence = F.array_position(F.lit(list(OFFENCES)), F.col("offence"))
-    named = new.rows.selectExpr(f"'{spec.name}' AS table_name", f"{spec.key} AS row_id", "_ref AS ref")
-    return named.join(first_per_key(union_all(found), ["row_id"], [precedence, "rule"]), "row_id")
+    faults = first_per_key(union_all(found), ["row_id"], [precedence, "rule"])
+    if new.keys_are_new and not new.has_labels:
+        # Each fault is that of exactly one new row, and there is no label to look up.
+        named = faults.withColumn("ref", F.lit(None).cast("string"))
+    else:
+        named = new.rows.selectExpr(f"{spec.key} AS row_id", "_ref AS ref").join(faults, "row_id")
+    return named.select("row_id", F.lit(spec.name).alias("table_name"), "ref", "offence", "rule")
 
 
 def insert_whole_units(parent_table: Table, parents: DataFrame, child_table: Table, children: DataFrame) -> DataFrame:
